@@ -30,7 +30,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, a constant key gives no row, and so no null sketch, for no values.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
         F.sum("total").alias("total"),
     )

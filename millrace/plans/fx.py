@@ -45,16 +45,10 @@ def read_snapshots(
 
 def rebase_rates(snapshots: DataFrame) -> DataFrame:
     """One row per date and currency, all from the date's latest usable snapshot."""
-    usable = _with_answer(snapshots, "rates string").where(_is_usable())
-    latest = latest_per_key(
-        usable.select("run_date", "fetched_at", "sgd_per_usd", "answer.rates"),
-        keys=["run_date"],
-        order=["fetched_at"],
-    )
-    members = F.posexplode(F.from_json("rates", "map<string, variant>"))
-    quotes = latest.select(
-        "run_date", "fetched_at", "sgd_per_usd", members.alias("place", "target_currency", "quote")
-    ).withColumn("quote", json_number(F.col("quote")))
+    usable = _with_quotes(snapshots).where(_is_usable()).drop("body")
+    latest = latest_per_key(usable, keys=["run_date"], order=["fetched_at"])
+    listed = latest.select("*", F.posexplode("quotes").alias("place", "member"))
+    quotes = listed.select("run_date", "fetched_at", "sgd_per_usd", "place", "member.*")
     # A JSON object may repeat a name; the last one counts.
     quotes = latest_per_key(quotes, keys=["run_date", "target_currency"], order=["place"])
     return _stamped(
@@ -67,7 +61,7 @@ def rebase_rates(snapshots: DataFrame) -> DataFrame:
 
 def failed_fetches(snapshots: DataFrame) -> DataFrame:
     """One row per date with a failed fetch, about the latest one, even if another succeeded."""
-    members = "rates string, error variant, status variant, message variant, description variant"
+    members = "error variant, status variant, message variant, description variant"
     answer = F.col("answer")
     reason = (
         F.when(answer.isNull(), "unreadable")
@@ -81,7 +75,8 @@ def failed_fetches(snapshots: DataFrame) -> DataFrame:
         "message": json_string(answer["message"]),
         "description": json_string(answer["description"]),
     }
-    failed = _with_answer(snapshots, members).where(~_is_usable()).withColumns(details)
+    failed = _with_quotes(snapshots).where(~_is_usable())
+    failed = with_json_object(failed, "answer", F.col("body"), members).withColumns(details)
     latest = latest_per_key(
         failed.select("run_date", "fetched_at", *details), keys=["run_date"], order=["fetched_at"]
     )
@@ -90,7 +85,7 @@ def failed_fetches(snapshots: DataFrame) -> DataFrame:
 
 def fetch_counts(snapshots: DataFrame) -> DataFrame:
     """Count each date's ``usable_fetches`` and ``failed_fetches``."""
-    dates = _with_answer(snapshots, "rates string").groupBy("run_date")
+    dates = _with_quotes(snapshots).groupBy("run_date")
     return dates.agg(
         F.count_if(_is_usable()).alias("usable_fetches"),
         F.count_if(~_is_usable()).alias("failed_fetches"),
@@ -171,11 +166,17 @@ def read_run_log(spark: SparkSession, run_log_path: str) -> DataFrame:
     return read_folders(spark, run_log_path, RUN_LOG_SCHEMA)
 
 
-def _with_answer(snapshots: DataFrame, members: str) -> DataFrame:
-    answers = with_json_object(snapshots, "answer", F.col("body"), members)
-    base = F.from_json("answer.rates", f"{BASE_CURRENCY} variant")[BASE_CURRENCY]
-    answers = with_column_once(answers, "sgd_per_usd", base)
-    return answers.withColumn("sgd_per_usd", json_number(F.col("sgd_per_usd")))
+def _with_quotes(snapshots: DataFrame) -> DataFrame:
+    """Add the members of each answer's rates as the list ``quotes``, and its ``sgd_per_usd``."""
+
+    def quote(member: Column) -> Column:
+        number = json_number(member["value"])
+        return F.struct(member["key"].alias("target_currency"), number.alias("quote"))
+
+    answers = with_json_object(snapshots, "quotes", F.col("body"), "rates map<string, variant>")
+    quoted = with_column_once(answers, "quotes", F.transform(F.map_entries("quotes.rates"), quote))
+    base_quotes = F.filter("quotes", lambda each: each["target_currency"] == BASE_CURRENCY)
+    return quoted.withColumn("sgd_per_usd", F.try_element_at(base_quotes, F.lit(-1))["quote"])
 
 
 def _is_usable() -> Column:

@@ -5,13 +5,13 @@ from millrace.queries.fx_sql import WITH_RATES
 
 def _amount(column: str) -> str:
     plain = f"replace(trim({column}, ' '), ',', '')"
-    is_amount = rf"{plain} ~ '-?[0-9]{{1,15}}(\.[0-9]{{1,2}})?'"
+    is_amount = rf"{plain} SIMILAR TO '-?[0-9]{{1,15}}(\.[0-9]{{1,2}})?'"
     return f"if({is_amount}, try_cast({plain} AS DECIMAL(17, 2)), NULL)"
 
 
 _WITH_TRANSACTIONS = f"""{WITH_RATES}, parsed AS (
     SELECT *,
-           CASE WHEN trim(value_date, ' ') ~ '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{2}}'
+           CASE WHEN trim(value_date, ' ') SIMILAR TO '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{2}}'
                 THEN try_strptime(regexp_replace(trim(value_date, ' '), '(..)$', '20\\1'),
                                   '%d-%b-%Y')::DATE END AS day,
            nullif(trim(withdrawal_currency, ' '), '') AS out_code,

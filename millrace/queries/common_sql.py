@@ -29,7 +29,8 @@ def json_number(value: str) -> str:
 
 def whole_number(text: str, max_digits: int) -> str:
     """The number in trimmed text of ASCII digits."""
-    return f"if(trim({text}, ' ') ~ '[0-9]{{1,{max_digits}}}', try_cast({text} AS BIGINT), NULL)"
+    is_number = f"trim({text}, ' ') SIMILAR TO '[0-9]{{1,{max_digits}}}'"
+    return f"if({is_number}, try_cast({text} AS BIGINT), NULL)"
 
 
 def utf8_text(raw: str) -> str:

@@ -18,7 +18,7 @@ WITH RECURSIVE lines AS (
     SELECT DISTINCT business_id, category FROM listings WHERE business_id IS NOT NULL
 ), dated AS (
     SELECT *, if(stars BETWEEN 1 AND 5, stars, NULL) AS valid_stars,
-           CASE WHEN review_date[:10] ~ '\d{{4}}-\d\d-\d\d' AND review_date >= '0001'
+           CASE WHEN review_date[:10] SIMILAR TO '\d{{4}}-\d\d-\d\d' AND review_date >= '0001'
                 THEN try_cast(review_date[:10] AS DATE) END AS review_day
     FROM reviews
 )"""

@@ -7,10 +7,15 @@ WITH_RATES = f"""
 WITH answers AS (
     SELECT run_date, {utc_time("fetched_at")} AS fetched_at, {json_object("body")} AS answer
     FROM fx_snapshots
+), rate_members AS (
+    SELECT run_date, fetched_at, arg_max(member.value, member.id) AS listed
+    FROM answers, json_each(answer) AS member
+    WHERE member.key = 'rates'
+    GROUP BY ALL
 ), quotes AS (
     SELECT run_date, fetched_at, member.key AS currency, {json_number("member.value")} AS quote
-    FROM answers, json_each(answer, '$.rates') AS member
-    WHERE json_type(answer, '$.rates') = 'OBJECT'
+    FROM rate_members, json_each(listed) AS member
+    WHERE json_type(listed) = 'OBJECT'
     QUALIFY member.id = max(member.id) OVER (PARTITION BY run_date, fetched_at, member.key)
 ), snapshots AS (
     SELECT answers.*, base.quote AS sgd_per_usd

@@ -13,7 +13,7 @@ LIMIT 10
 
 HOURLY_ACTIVITY_SQL = r"""
 SELECT channel,
-       CASE WHEN edit_time ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?Z'
+       CASE WHEN edit_time SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?Z'
              AND edit_time >= '0001'
             THEN try_strptime(edit_time[:13], '%Y-%m-%dT%H') END AS edit_hour,
        count(*) AS edit_count,

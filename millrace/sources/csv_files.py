@@ -53,8 +53,11 @@ def read_headerless_csv(
 def stream_csv(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of CSV files with a header. Values that do not fit the schema are null."""
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS)
+    """Follow a folder of CSV files with a header.
+
+    Absent values and those that do not fit the schema are null; quoted empty text stays empty.
+    """
+    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, nullValue=_UNUSED_NULL_MARKER)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(path)

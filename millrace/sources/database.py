@@ -22,6 +22,14 @@ SLICE_COLUMN = "load_slice"
 _SLICES = 1024
 _LOAD_ATTEMPTS = 3
 
+# How databases depart from the usual way to rename a table, by the product in their JDBC URL.
+_RENAME_STATEMENTS = {
+    "derby": "RENAME TABLE {} TO {}",
+    "db2": "RENAME TABLE {} TO {}",
+    "sqlserver": "EXEC sp_rename '{}', '{}'",
+}
+_RENAME_NEEDS_SCHEMA = ("mysql", "mariadb")
+
 
 class TableExistsError(RuntimeError):
     """A table that should be new is there already."""
@@ -73,7 +81,7 @@ class Database:
         if self.has_table(table):
             raise TableExistsError(f"The database already has a table {table}.")
         with self._staged(rows, table) as staging:
-            self._execute(table, self._dialect().renameTable(staging, table))
+            self._rename(staging, table)
 
     def insert_missing(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the table lacks, all or none. Creates the table if need be.
@@ -85,7 +93,7 @@ class Database:
             with self._staged(rows, table) as staging:
                 unique = ", ".join(map(quoted, keys))
                 self._execute(table, f"ALTER TABLE {staging} ADD UNIQUE ({unique})")
-                self._execute(table, self._dialect().renameTable(staging, table))
+                self._rename(staging, table)
             return
         columns = ", ".join(map(quoted, [*rows.columns, SLICE_COLUMN]))
         same_key = " AND ".join(f"t.{key} = s.{key}" for key in map(quoted, keys))
@@ -117,6 +125,13 @@ class Database:
         tally.watch(sliced, "rows_sent").write.save(format="jdbc", dbtable=table, **self._options())
         return tally.counts()["rows_sent"]
 
+    def _rename(self, table: str, new_name: str) -> None:
+        product = self.url.split(":")[1]
+        if product not in _RENAME_NEEDS_SCHEMA:
+            new_name = new_name.rpartition(".")[2]
+        statement = _RENAME_STATEMENTS.get(product, "ALTER TABLE {} RENAME TO {}")
+        self._execute(table, statement.format(table, new_name))
+
     def _row_count(self, table: str) -> int:
         return int(self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 

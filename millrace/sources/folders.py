@@ -61,7 +61,9 @@ def read_folders(
     below ``path``, or globs for them, and keeps it from even listing the others.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(schema).format(file_format).options(basePath=path, **options)
+    reader = spark.read.schema(schema).format(file_format).options(**options)
+    if only:
+        reader = reader.option("basePath", path)
     # By default every folder is listed in a task of its own, which costs more than the listing.
     with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         return reader.load([path] if only is None else list(only)).select(*schema.names)

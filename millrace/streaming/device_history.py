@@ -35,7 +35,6 @@ def archive_readings(
     below it, per batch. A batch is compared only with the days that it has readings for, and a
     repeated batch overwrites its own folders.
     """
-    filesystem.make_folder(stream.sparkSession, archive_path)
 
     def archive(batch: DataFrame, batch_id: int) -> None:
         set_aside = batch.where(F.col("device_id").isNull() | F.col("ts").isNull())
@@ -48,7 +47,7 @@ def archive_readings(
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Read all archived readings."""
-    archive = read_folders(spark, archive_path, _ARCHIVE_SCHEMA)
+    archive = read_folders(spark, archive_path, _ARCHIVE_SCHEMA, only=_days(spark, archive_path))
     return archive.select(*READING_COLUMNS, "first_delivery")
 
 
@@ -102,6 +101,10 @@ def _merge_sessions(parts: DataFrame) -> DataFrame:
     return merge_intervals(parts, "device_id", "first_ts", "last_ts", SESSION_GAP_SECONDS, totals)
 
 
+def _days(spark: SparkSession, archive_path: str) -> list[str]:
+    return filesystem.matching(spark, f"{archive_path}/reading_date=*")
+
+
 def _new_readings(batch: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
     spark = batch.sparkSession
     day = utc_wall_clock(F.col("ts")).cast("date")
@@ -110,8 +113,7 @@ def _new_readings(batch: DataFrame, batch_id: int, archive_path: str) -> DataFra
         F.min("delivery").alias("first_delivery")
     )
     (days,) = dated.agg(F.collect_set("reading_date").cast("array<string>")).first()
-    day_folders = filesystem.matching(spark, f"{archive_path}/reading_date=*")
-    touched = [folder for folder in day_folders if folder.rpartition("=")[2] in set(days)]
+    touched = [path for path in _days(spark, archive_path) if path.rpartition("=")[2] in days]
     archived = read_folders(spark, archive_path, _ARCHIVE_SCHEMA, only=touched)
     earlier = archived.where(F.col("batch_id") < batch_id)
     same = [readings[name].eqNullSafe(earlier[name]) for name in READING_COLUMNS]

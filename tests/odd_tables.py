@@ -281,7 +281,7 @@ def _business_lines() -> list[tuple]:
         line(5, "Numbered"),
         line("d", ["Listed"], city=""),
         line("e", 5, 7),
-        ('{"business_id": "x", "business_id": "f",\n"categories": "Aardvarks"}'.replace('"x"', '"f"'), 7),
+        ('{"business_id": "f", "business_id": "f",\n"categories": "Aardvarks"}', 7),
         ('{"business_id": "g", "categories": "Raw\nbreak"}', 1),
         (line("h", "Trailing", after_end=1)[0] + ",", 1),
         *((text, 2) for text in NOT_OBJECTS),
