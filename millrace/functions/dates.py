@@ -55,6 +55,11 @@ def floor_time(instant: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
 
 
+def hour_number(instant: Column) -> Column:
+    """The number of whole hours from 1970 UTC to a timestamp."""
+    return F.floor(F.unix_seconds(instant) / 3600)
+
+
 def calendar_columns(day: Column) -> dict[str, Column]:
     """A date's numbers, English month and day names and ISO 8601 week, by column name."""
     return {

@@ -20,8 +20,10 @@ def money_amount(text: Column) -> Column:
 
 def shortest_text(number: Column) -> Column:
     """A decimal without needless zeros: 123.0 is ``123``, 0.5 is ``.5`` and 0 is ``0``."""
-    no_trailing_zeros = F.regexp_replace(number.cast("string"), r"\.0*$|(\.[0-9]*?[1-9])0*$", "$1")
-    return F.regexp_replace(no_trailing_zeros, r"^(-?)0\.", "$1.")
+    whole = number.try_cast("bigint")
+    sign = F.when(number < 0, "-").otherwise("")
+    fractional = F.concat(sign, F.btrim(F.abs(number).cast("string"), F.lit("0")))
+    return F.when(number == whole, whole.cast("string")).otherwise(fractional)
 
 
 def whole_part(number: Column) -> Column:

@@ -2,9 +2,12 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
 is not so when one of them was just aggregated by the join key. These joins do not rely on it.
+They split each hot key of the large side over several tasks, which all get a copy of that key's
+rows on the other side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +15,8 @@ from pyspark.sql import functions as F
 from millrace.operators.partitions import fits_broadcast, salt
 from millrace.workspace import materialize
 
-SALT = "_salt"
-SALT_COUNT = "_salt_count"
+_SALT = "_salt"
+_SALT_COUNT = "_salt_count"
 
 
 def balanced_join(
@@ -26,52 +29,75 @@ def balanced_join(
     """Join ``large``, whose keys may be skewed, with ``other``. No row is lost or added.
 
     If ``other`` passes Spark's size check it is broadcast and ``large`` is not shuffled at all.
-    Beyond that, each hot key is split over several tasks, which all get a copy of its rows in
-    ``other``. ``key_source`` names cheaper rows with the same keys as ``large`` to count them in.
+    Beyond that, hot keys are counted first. ``key_source`` names cheaper rows with the same keys
+    as ``large`` to count them in.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A balanced join cannot keep unmatched rows of the other side: {how}")
-    keys = list(keys)
     if fits_broadcast(other):
-        return large.join(other, keys, how)
-    hot = hot_keys(large if key_source is None else key_source, keys)
-    if hot.isEmpty():
-        return large.join(other, keys, how)
-    scattered = scatter(large, hot, keys).drop(SALT_COUNT)
-    copied = replicate(_with_salt_count(other, hot, keys))
-    return scattered.join(copied, [*keys, SALT], how).drop(SALT)
+        return large.join(other, list(keys), how)
+    split = _KeySplit(large if key_source is None else key_source, keys)
+    return split.scatter(large).join(split.replicate(other), split.join_keys, how).drop(_SALT)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+@contextmanager
+def repeated_join(
+    large: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that joins ``large`` with a side of one row per key, again and again.
+
+    ``large`` is shuffled once and cached for the length of the block, so each join moves only
+    the other side. A lost executor's share of the cache is computed anew.
+    """
+    split = _KeySplit(large, keys)
+    placed = split.scatter(large).repartition(*split.join_keys).persist()
+
+    def join(other: DataFrame) -> DataFrame:
+        copies = split.replicate(other).hint("shuffle_hash")
+        return placed.join(copies, split.join_keys).drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
+class _KeySplit:
     """The keys with more rows than an average shuffle partition, and the tasks that each needs.
 
     There are fewer such keys than partitions, whatever the data, so they are safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    tasks = F.ceil(F.col("_rows") / total * partitions).cast("int")
-    hot = counts.select(*keys, tasks.alias(SALT_COUNT)).where(F.col(SALT_COUNT) > 1)
-    return materialize(hot, "hot-keys")
-
-
-def scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each row its key's number of salts and one of those salts."""
-    return _with_salt_count(rows, hot, keys).withColumn(SALT, salt(rows, F.col(SALT_COUNT)))
-
-
-def replicate(rows: DataFrame) -> DataFrame:
-    """Repeat each row once for every salt of its key."""
-    salts = F.sequence(F.lit(0), F.col(SALT_COUNT) - 1)
-    return rows.withColumn(SALT, F.explode(salts)).drop(SALT_COUNT)
-
-
-def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hot_names = {key: f"_hot_{key}" for key in keys}
-    # Null keys match nothing in the join itself, but an outer join still has to shuffle them.
-    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in hot_names.items()]
-    return (
-        rows.join(F.broadcast(hot.withColumnsRenamed(hot_names)), same_key, "left")
-        .drop(*hot_names.values())
-        .withColumn(SALT_COUNT, F.coalesce(SALT_COUNT, F.lit(1)))
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        tasks = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * partitions)
+        needs = counts.select(*keys, tasks.cast("int").alias(_SALT_COUNT))
+        hot = materialize(needs.where(F.col(_SALT_COUNT) > 1), "hot-keys")
+        self._keys = keys
+        self._hot = None if hot.isEmpty() else hot
+        self.join_keys = list(keys) if self._hot is None else [*keys, _SALT]
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of the salts of its key."""
+        if self._hot is None:
+            return rows
+        salted = self._with_salt_count(rows).withColumn(_SALT, salt(rows, F.col(_SALT_COUNT)))
+        return salted.drop(_SALT_COUNT)
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once for every salt of its key."""
+        if self._hot is None:
+            return rows
+        salts = F.explode(F.sequence(F.lit(0), F.col(_SALT_COUNT) - 1))
+        return self._with_salt_count(rows).withColumn(_SALT, salts).drop(_SALT_COUNT)
+
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        hot_names = {key: f"_hot_{key}" for key in self._keys}
+        # Null keys match nothing in the join itself, but an outer join still has to shuffle them.
+        same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in hot_names.items()]
+        return (
+            rows.join(F.broadcast(self._hot.withColumnsRenamed(hot_names)), same_key, "left")
+            .drop(*hot_names.values())
+            .withColumn(_SALT_COUNT, F.coalesce(_SALT_COUNT, F.lit(1)))
+        )

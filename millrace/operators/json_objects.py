@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import strict_utf8_text
+from millrace.operators.columns import with_column_once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -30,12 +31,3 @@ def with_json_object(rows: DataFrame, name: str, source: Column, members: str) -
     return with_column_once(rows, name, frame).withColumn(
         name, F.when(is_whole, F.get(parsed["values"], 0))
     )
-
-
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    The optimizer copies a plain column's expression into every later filter on it, but moves
-    nothing across a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from millrace.functions.text import empty_to_null
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
+def column_profile(records: DataFrame) -> DataFrame:
     """Describe each column by its rows, missing values, distinct values and largest group.
 
     Null and empty text are missing. All figures are exact and come from one scan: equal values
     are counted within each task first, so a frequent value costs the shuffle nothing.
     """
-    names = F.lit(rows.columns)
-    cells = F.array(*(empty_to_null(rows[name].cast("string")) for name in rows.columns))
-    groups = rows.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value")
+    names = F.lit(records.columns)
+    cells = F.array(*(empty_to_null(records[name].cast("string")) for name in records.columns))
+    groups = records.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value")
     # A group of no rows for every column, so that an empty table has a profile too.
-    no_rows = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
+    no_rows = records.sparkSession.range(len(records.columns), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None), F.lit(0)
     )
     is_missing, size = F.col("value").isNull(), F.col("count")

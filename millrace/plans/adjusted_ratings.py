@@ -7,12 +7,11 @@ The two kinds of offset are fitted in turn, each shrunk towards 0 where reviews
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import SALT, SALT_COUNT, hot_keys, replicate, scatter
+from millrace.operators.joins import repeated_join
 from millrace.plans.reviews import valid_stars
 from millrace.workspace import materialize
 
-_BUSINESS, _USER = "business_id", "user_id"
-_SWEEPS_PER_CUT = 2
+_SWEEPS_PER_CUT = 3
 
 
 def adjusted_ratings(reviews: DataFrame, sweeps: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -27,53 +26,30 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = 10, shrinkage: float = 5)
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
     pairs = materialize(
-        reviews.select(_BUSINESS, _USER, valid_stars().alias("stars"))
+        reviews.select("business_id", "user_id", valid_stars().alias("stars"))
         .dropna()
-        .groupBy(_BUSINESS, _USER)
+        .groupBy("business_id", "user_id")
         .agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars")),
         "review-pairs",
     )
-    mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
-    pairs = _with_salts(pairs)
-
-    def fit(key: str, rows: DataFrame) -> DataFrame:
-        unexplained = F.col("stars") - F.col("reviews") * (mean + F.col("offset"))
-        return rows.groupBy(key).agg(
-            (F.sum(unexplained) / (F.sum("reviews") + shrinkage)).alias("offset"),
-            F.max(key + SALT_COUNT).alias(SALT_COUNT),
-            F.sum("reviews").alias("review_count"),
-            F.sum("stars").alias("star_sum"),
-        )
-
-    placed = {key: pairs.repartition(key, key + SALT).persist() for key in (_BUSINESS, _USER)}
-    try:
-        businesses = fit(_BUSINESS, pairs.withColumn("offset", F.lit(0.0)))
+    plain_mean = F.try_divide(F.sum("stars"), F.sum("reviews"))
+    mean = pairs.agg(plain_mean).first()[0] or 0.0
+    unexplained = F.col("stars") - F.col("reviews") * (mean + F.col("offset"))
+    offset = (F.sum(unexplained) / (F.sum("reviews") + shrinkage)).alias("offset")
+
+    with (
+        repeated_join(pairs, ["business_id"]) as with_business_offsets,
+        repeated_join(pairs, ["user_id"]) as with_user_offsets,
+    ):
+        by_business = pairs.withColumn("offset", F.lit(0.0)).groupBy("business_id")
         for sweep in range(1, sweeps):
-            users = fit(_USER, _with_offsets(placed[_BUSINESS], businesses, _BUSINESS))
-            businesses = fit(_BUSINESS, _with_offsets(placed[_USER], users, _USER))
+            users = with_business_offsets(by_business.agg(offset)).groupBy("user_id").agg(offset)
             if sweep % _SWEEPS_PER_CUT == 0:
-                businesses = materialize(businesses, "offsets")
-        ratings = businesses.select(
-            _BUSINESS,
-            "review_count",
-            (F.col("star_sum") / F.col("review_count")).alias("avg_stars"),
-            (mean + F.col("offset")).alias("adjusted_stars"),
+                users = materialize(users, "user-offsets")
+            by_business = with_user_offsets(users).groupBy("business_id")
+        ratings = by_business.agg(
+            F.sum("reviews").alias("review_count"),
+            plain_mean.alias("avg_stars"),
+            (mean + offset).alias("adjusted_stars"),
         )
         return materialize(ratings, "adjusted-ratings")
-    finally:
-        for copy in placed.values():
-            copy.unpersist()
-
-
-def _with_salts(pairs: DataFrame) -> DataFrame:
-    """Give each pair a salt for its business and one for its user."""
-    salted = pairs
-    for key in (_BUSINESS, _USER):
-        salted = scatter(salted, hot_keys(pairs, [key]), [key])
-        salted = salted.withColumnsRenamed({SALT: key + SALT, SALT_COUNT: key + SALT_COUNT})
-    return salted
-
-
-def _with_offsets(placed: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
-    copies = replicate(offsets.select(key, "offset", SALT_COUNT)).withColumnRenamed(SALT, key + SALT)
-    return placed.join(copies.hint("shuffle_hash"), [key, key + SALT])

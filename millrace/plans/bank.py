@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import statement_date
 from millrace.functions.numbers import money_amount
 from millrace.functions.text import blank_to_null, trimmed_or_null
+from millrace.operators.columns import with_column_once
 from millrace.operators.joins import balanced_join
 from millrace.plans import fx
 from millrace.reporting import Report, Tally, report
 from millrace.sources import filesystem
 from millrace.sources.csv_files import read_csv
-from millrace.sources.folders import split_into_folders
+from millrace.sources.folders import write_folders
 
 SIDES = ("withdrawal", "deposit")
 PASSED_FOLDER = "verdict=passed"
@@ -47,7 +48,7 @@ def ledger(statement: DataFrame, rates: DataFrame, single_precision: bool = Fals
     ``single_precision`` multiplies in 32-bit floats, to reconcile with ledgers made that way.
     """
     number = "float" if single_precision else "double"
-    rated = _with_rates(_cleaned(statement), rates)
+    rated = _with_rates(_with_day(_cleaned(statement)), rates)
     return rated.withColumn("value_date", F.col("day").cast("string")).select(
         *statement.columns,
         *(_rate(side) for side in SIDES),
@@ -73,7 +74,7 @@ def build_ledger(
 def with_rejection_reason(statement: DataFrame, rates: DataFrame) -> DataFrame:
     """Name in ``reason`` the first check that a transaction fails; null if it can be valued."""
     reason = F.coalesce(*(F.when(failed, name) for name, failed in _checks().items()))
-    rated = _with_rates(statement, _positive(rates))
+    rated = _with_rates(_with_day(statement), _positive(rates))
     return rated.select(reason.alias("reason"), *statement.columns)
 
 
@@ -89,7 +90,7 @@ def validate_statement(statement: DataFrame, rates: DataFrame, output_path: str)
         **{name: reason == name for name in _checks()},
     )
     verdict = F.when(reason.isNull(), "passed").otherwise("quarantined")
-    split_into_folders(checked.withColumn("verdict", verdict), output_path, "verdict")
+    write_folders(checked.withColumn("verdict", verdict), output_path, ["verdict"], gather=False)
     for folder in (PASSED_FOLDER, QUARANTINE_FOLDER):
         filesystem.make_folder(statement.sparkSession, f"{output_path}/{folder}")
     return report("bank.validate_statement", **tally.counts())
@@ -103,8 +104,7 @@ def monthly_totals(statement: DataFrame, rates: DataFrame) -> DataFrame:
     worth = {side: F.try_divide(_amount(side).cast("double"), _rate(side)) for side in SIDES}
     unconverted = [F.count_if(_rate(side).isNull() & _amount(side).isNotNull()) for side in SIDES]
     return (
-        _with_rates(statement, _positive(rates))
-        .where(F.col("day").isNotNull())
+        _with_rates(_dated(statement), _positive(rates))
         .groupBy("account_no", F.trunc("day", "month").alias("month"))
         .agg(
             F.count("*").alias("txn_count"),
@@ -117,11 +117,11 @@ def monthly_totals(statement: DataFrame, rates: DataFrame) -> DataFrame:
 
 def dates_to_backfill(statement: DataFrame, snapshots: DataFrame) -> DataFrame:
     """List the statement's dates that have no usable snapshot, with their failed fetches."""
-    needed = statement.groupBy(_day().alias("run_date")).agg(F.count("*").alias("txn_count"))
-    fetches = fx.fetch_counts(snapshots)
     return (
-        needed.where(F.col("run_date").isNotNull())
-        .join(fetches, "run_date", "left")
+        _dated(statement)
+        .groupBy(F.col("day").alias("run_date"))
+        .agg(F.count("*").alias("txn_count"))
+        .join(fx.fetch_counts(snapshots), "run_date", "left")
         .fillna(0, ["usable_fetches", "failed_fetches"])
         .where(F.col("usable_fetches") == 0)
         .select("run_date", "txn_count", "failed_fetches")
@@ -136,9 +136,9 @@ def last_known_rates(statement: DataFrame, rates: DataFrame) -> DataFrame:
     """
     currencies = F.explode(F.array(*map(_currency, SIDES))).alias("currency")
     uses = (
-        statement.withColumn("day", _day())
+        _dated(statement)
         .select("day", currencies)
-        .where(F.col("day").isNotNull() & F.col("currency").isNotNull())
+        .where(F.col("currency").isNotNull())
         .groupBy("day", "currency")
         .agg(F.count("*").alias("use_count"))
     )
@@ -165,8 +165,10 @@ def last_known_rates(statement: DataFrame, rates: DataFrame) -> DataFrame:
 def daily_net_amounts(statement: DataFrame) -> DataFrame:
     """Total deposits minus withdrawals, exactly, per date and currency. Works on streams too."""
     signed = {"withdrawal": -_amount("withdrawal"), "deposit": _amount("deposit")}
-    sides = [F.struct(_currency(side).alias("currency"), signed[side].alias("net")) for side in SIDES]
-    entries = statement.withColumn("day", _day()).select("day", F.inline(F.array(*sides))).dropna()
+    sides = (
+        F.struct(_currency(side).alias("currency"), signed[side].alias("net")) for side in SIDES
+    )
+    entries = _dated(statement).select("day", F.inline(F.array(*sides))).dropna()
     return entries.groupBy("day", "currency").agg(
         F.count("*").alias("entry_count"), F.sum("net").cast("decimal(28,2)").alias("net_amount")
     )
@@ -200,9 +202,9 @@ def _checks() -> dict[str, Column]:
     }
 
 
-def _with_rates(statement: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add each transaction's ``day`` and, for each side, that day's rate for its currency."""
-    rated = dated = statement.withColumn("day", _day())
+def _with_rates(dated: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add, for each side of a transaction, the rate of its currency on its ``day``."""
+    rated = dated
     for side in SIDES:
         rated = balanced_join(
             rated.withColumn("currency", _currency(side)),
@@ -230,8 +232,12 @@ def _cleaned(statement: DataFrame) -> DataFrame:
     return statement.withColumn("withdrawal_currency", blank_to_null(F.col("withdrawal_currency")))
 
 
-def _day() -> Column:
-    return statement_date(F.col("value_date"))
+def _with_day(statement: DataFrame) -> DataFrame:
+    return with_column_once(statement, "day", statement_date(F.col("value_date")))
+
+
+def _dated(statement: DataFrame) -> DataFrame:
+    return _with_day(statement).where(F.col("day").isNotNull())
 
 
 def _currency(side: str) -> Column:

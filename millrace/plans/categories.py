@@ -33,10 +33,9 @@ def listings(lines: DataFrame, trim: bool = True) -> DataFrame:
         json_string(F.col("business.business_id")).alias("business_id"),
         json_string(F.col("business.categories")).alias("categories"),
     )
-    pieces = businesses.select("business_id", F.explode(F.split("categories", ",")).alias("category"))
-    if trim:
-        pieces = pieces.withColumn("category", F.trim("category"))
-    return pieces.where(F.col("category") != "")
+    pieces = businesses.select("business_id", F.explode(F.split("categories", ",")).alias("piece"))
+    category = F.trim("piece") if trim else F.col("piece")
+    return pieces.select("business_id", category.alias("category")).where(F.col("category") != "")
 
 
 def memberships(lines: DataFrame) -> DataFrame:
@@ -60,7 +59,9 @@ def save_dimension(
     return save_table(dimension(listed), database, "categories")
 
 
-def save_bridge(spark: SparkSession, input_path: str, database: str, trim: bool = True) -> DataFrame:
+def save_bridge(
+    spark: SparkSession, input_path: str, database: str, trim: bool = True
+) -> DataFrame:
     """Save ``categories`` and the bridge ``business_category``, which has a row per listing."""
     listed = materialize(listings(read_business_lines(spark, input_path), trim), "listings")
     categories = save_table(dimension(listed), database, "categories")

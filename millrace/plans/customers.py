@@ -4,6 +4,7 @@ Each cleaning rule gives new values for some columns. The rules are applied in o
 pass over the table, and the table is rewritten once.
 """
 
+import re
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -180,7 +181,7 @@ def _lacks_name() -> Column:
 
 
 def _lacks_suffix() -> Column:
-    return ~F.col("email_address").ilike(f"%{EMAIL_SUFFIX}%")
+    return ~F.col("email_address").rlike(f"(?i){re.escape(EMAIL_SUFFIX)}")
 
 
 def _phone_length() -> Column:

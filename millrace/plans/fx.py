@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import utc_text
 from millrace.functions.json_values import json_boolean, json_integer, json_number, json_string
-from millrace.operators.json_objects import with_column_once, with_json_object
+from millrace.operators.columns import with_column_once
+from millrace.operators.json_objects import with_json_object
 from millrace.operators.ranking import latest_per_key
 from millrace.reporting import Report, report
 from millrace.sources.folders import read_folders, replace_folders
@@ -43,6 +44,11 @@ def read_snapshots(
     return snapshots.where(run_date.isNotNull() if dates is None else run_date.isin(list(dates)))
 
 
+def write_snapshots(snapshots: DataFrame, landing: str) -> None:
+    """Add snapshots to a landing folder, as the files that :func:`read_snapshots` takes."""
+    snapshots.write.json(landing, "append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
+
+
 def rebase_rates(snapshots: DataFrame) -> DataFrame:
     """One row per date and currency, all from the date's latest usable snapshot."""
     usable = _with_quotes(snapshots).where(_is_usable()).drop("body")
@@ -92,6 +98,11 @@ def fetch_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def store_rates(rates: DataFrame, rates_path: str) -> None:
+    """Store rebased rates in one Parquet folder per date, replacing just those dates."""
+    replace_folders(rates, rates_path, ["run_date"])
+
+
 def backfill_rates(
     spark: SparkSession, landing: str, rates_path: str, dates: Sequence[datetime.date] | None = None
 ) -> None:
@@ -99,7 +110,7 @@ def backfill_rates(
 
     Only those dates' folders are replaced, so a stopped backfill can simply be run again.
     """
-    replace_folders(rebase_rates(read_snapshots(spark, landing, dates)), rates_path, ["run_date"])
+    store_rates(rebase_rates(read_snapshots(spark, landing, dates)), rates_path)
 
 
 def log_failed_fetches(snapshots: DataFrame, errors_path: str) -> None:
@@ -113,7 +124,7 @@ def load_snapshots(snapshots: DataFrame, rates_path: str, errors_path: str) -> D
     A date whose new fetches all failed keeps the rates it had and gets an error record.
     """
     rates = materialize(rebase_rates(snapshots), "rates")
-    replace_folders(rates, rates_path, ["run_date"])
+    store_rates(rates, rates_path)
     log_failed_fetches(snapshots, errors_path)
     return rates.groupBy("run_date").agg(F.count("*").alias("record_count"))
 
@@ -128,8 +139,8 @@ def load_day(
     """The daily run: load the snapshots of one date, by default today in UTC."""
     run_date = run_date or datetime.datetime.now(datetime.UTC).date()
     stored = load_snapshots(read_snapshots(spark, landing, [run_date]), rates_path, errors_path)
-    day = stored.first()
-    return report("fx.load_day", run_date=str(run_date), record_count=day.record_count if day else 0)
+    record_count = day.record_count if (day := stored.first()) else 0
+    return report("fx.load_day", run_date=str(run_date), record_count=record_count)
 
 
 def log_run(record_counts: DataFrame, run_log_path: str, run_no: int) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_number
-from millrace.operators.json_objects import with_column_once, with_json_object
+from millrace.operators.columns import with_column_once
+from millrace.operators.json_objects import with_json_object
 from millrace.sources.catalog import save_table
 
 # Columns of the details table and the members that they come from.

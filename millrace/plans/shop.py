@@ -9,24 +9,22 @@ from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from millrace.functions.dates import order_time
 from millrace.functions.text import empty_to_null
-from millrace.operators.json_objects import with_column_once
+from millrace.operators.columns import with_column_once
 from millrace.plans.shop_schema import ORDER_STATUSES, SHIPMENT_STATUSES, SHOP_TABLES
 from millrace.reporting import Report, Tally, report
-from millrace.sources.catalog import CatalogTable, create_database
+from millrace.sources.catalog import CatalogTable, qualified
 
 
 def create_tables(spark: SparkSession, database: str) -> None:
     """Create the shop's database and its seven documented tables, where they do not exist."""
-    create_database(spark, database)
     for name in SHOP_TABLES:
         shop_table(spark, database, name)
 
 
 def shop_table(spark: SparkSession, database: str, name: str) -> CatalogTable:
     """Open one of the shop's tables, creating it with its comments if need be."""
-    table = CatalogTable(spark, database, name)
-    table.create(SHOP_TABLES[name].schema(), SHOP_TABLES[name].comment)
-    return table
+    definition = SHOP_TABLES[name]
+    return CatalogTable(spark, database, name, definition.schema(), definition.comment)
 
 
 def load_table(source: DataFrame, database: str, name: str, quarantine_path: str) -> Report:
@@ -62,7 +60,7 @@ def load_tables(
     for name, source in sources.items():
         counts = load_table(source, database, name, f"{quarantine_path}/{name}")
         accounts.append(
-            spark.table(shop_table(spark, database, name).name).agg(
+            spark.table(qualified(database, name)).agg(
                 F.lit(name).alias("table_name"),
                 F.lit(counts["rows_read"]).cast("bigint").alias("rows_read"),
                 F.count("*").alias("rows_loaded"),
@@ -107,7 +105,7 @@ def _status_counts(name: str, rows: DataFrame, column: str, valid: Sequence[str]
 
 
 def _checked(source: DataFrame, name: str) -> DataFrame:
-    """Add each row's values in the table's types as ``_typed``, and any ``_reason`` to reject it."""
+    """Add a row's values in the table's types as ``_typed``, and any ``_reason`` to reject it."""
     definition = SHOP_TABLES[name]
     values, reasons = [], []
     for field in definition.schema():

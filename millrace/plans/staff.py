@@ -40,7 +40,8 @@ def adult_employees(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """List each adult employee with the name that the department itself goes by."""
     adults = employees.where(_is_adult()).select("employee_name", "age", "department_id")
     names = departments.select("department_id", "department_name")
-    return balanced_join(adults, names, ["department_id"]).select(*adults.columns, "department_name")
+    named = balanced_join(adults, names, ["department_id"])
+    return named.select(*adults.columns, "department_name")
 
 
 def export_adult_employees(

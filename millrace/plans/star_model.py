@@ -41,19 +41,18 @@ class StarModel:
         if len(self.review_counts) < 2:
             return reviews.select(*kept, F.lit(self.mean_stars).alias("predicted_stars"))
         words = _word_buckets(reviews, *kept).join(F.broadcast(self.evidence), "bucket", "left")
-        scored = words.groupBy(*kept).agg(
-            *(
-                (F.coalesce(F.sum(f"for_{stars}"), F.lit(0)) * _LOG_ODDS_UNIT + math.log(count)).alias(
-                    f"score_{stars}"
-                )
-                for stars, count in self.review_counts.items()
-            )
-        )
+        scored = words.groupBy(*kept).agg(*map(self._score, self.review_counts))
         scores = {stars: F.col(f"score_{stars}") for stars in self.review_counts}
-        odds = {stars: F.exp(score - F.greatest(*scores.values())) for stars, score in scores.items()}
+        best = F.greatest(*scores.values())
+        odds = {stars: F.exp(score - best) for stars, score in scores.items()}
         expected = sum(stars * weight for stars, weight in odds.items()) / sum(odds.values())
         return scored.select(*kept, F.round(expected, 9).alias("predicted_stars"))
 
+    def _score(self, stars: int) -> Column:
+        """The log odds of a rating, up to a constant, as an aggregate over a review's words."""
+        from_words = F.coalesce(F.sum(f"for_{stars}"), F.lit(0)) * _LOG_ODDS_UNIT
+        return (from_words + math.log(self.review_counts[stars])).alias(f"score_{stars}")
+
 
 def train(reviews: DataFrame) -> StarModel:
     """Fit the model on those reviews that have from 1 to 5 stars."""
@@ -76,7 +75,9 @@ def train(reviews: DataFrame) -> StarModel:
     return StarModel(counts.select("bucket", *evidence), review_counts, mean_stars)
 
 
-def rate_reviews(reviews: DataFrame, output_path: str, held_out_year: str = HELD_OUT_YEAR) -> Report:
+def rate_reviews(
+    reviews: DataFrame, output_path: str, held_out_year: str = HELD_OUT_YEAR
+) -> Report:
     """Write predicted stars for the unrated reviews and for a year that is held out of training.
 
     Reports the root mean squared error on that year, beside that of always guessing the mean.
@@ -84,8 +85,8 @@ def rate_reviews(reviews: DataFrame, output_path: str, held_out_year: str = HELD
     is_held_out = F.coalesce(F.col("review_date").startswith(held_out_year), F.lit(False))
     model = train(reviews.where(~is_held_out))
     unseen = reviews.where(is_held_out | valid_stars().isNull())
-    predictions = model.predict(unseen.select("review_id", valid_stars().alias("stars"), "review_text"))
-    predictions.write.parquet(output_path, mode="overwrite")
+    unseen = unseen.select("review_id", valid_stars().alias("stars"), "review_text")
+    model.predict(unseen).write.parquet(output_path, mode="overwrite")
 
     errors = reviews.sparkSession.read.parquet(output_path).agg(
         F.count("stars").alias("held_out_reviews"),
@@ -96,8 +97,8 @@ def rate_reviews(reviews: DataFrame, output_path: str, held_out_year: str = HELD
 
 
 def _word_buckets(reviews: DataFrame, *kept: str) -> DataFrame:
-    """One row per word, in any case. Having no words counts as a word of its own."""
-    words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """One row per run of letters or digits. Having no words counts as a word of its own."""
+    words = F.regexp_extract_all("review_text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return reviews.select(*kept, F.explode_outer(words).alias("word")).select(
         *kept, F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)).alias("bucket")
     )

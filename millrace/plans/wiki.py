@@ -60,7 +60,8 @@ def channel_counts(edits: DataFrame) -> DataFrame:
 
 def top_channels(edits: DataFrame, count: int = 10) -> DataFrame:
     """Rank the channels with the most edits; ties go by name, with no name last."""
-    return top_rows(channel_counts(edits), [F.desc("edit_count"), F.asc_nulls_last("channel")], count)
+    order = [F.desc("edit_count"), F.asc_nulls_last("channel")]
+    return top_rows(channel_counts(edits), order, count)
 
 
 def hourly_activity(edits: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ def store_human_edits(
 def store_channel_counts(spark: SparkSession, input_path: str, output_path: str) -> Report:
     """Store the number of edits per channel as Parquet, replacing earlier output."""
     tally = Tally()
-    channels = tally.watch(read_edits(spark, input_path).select("channel"), "rows_read")
-    counts = tally.watch(channel_counts(channels), "rows_written")
+    counts = channel_counts(read_edits(spark, input_path))
+    counts = tally.watch(counts, "rows_written", rows_read=F.col("edit_count"))
     counts.write.parquet(output_path, mode="overwrite")
     return report("wiki.store_channel_counts", **tally.counts())
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.partitions import spread
 from millrace.plans import bank, fx
-from millrace.queries.fx import backfilled_rates_path
 from millrace.sources.csv_files import text_schema, write_csv
 from millrace.sources.tables import read_table, stream_table, table_path
 from millrace.sources.versioned import VersionedTable
@@ -22,8 +21,8 @@ def bank_statement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_ledger_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written ledger: every transaction with its day's SGD-based rates and amounts."""
-    output = new_folder(spark, "ledger")
-    rates = backfilled_rates_path(spark, data_dir)
+    rates, output = new_folder(spark, "fx-rates"), new_folder(spark, "ledger")
+    fx.store_rates(_rates(spark, data_dir), rates)
     bank.build_ledger(spark, table_path(data_dir, "bank_txns"), rates, output)
     return spark.read.parquet(output)
 

@@ -74,16 +74,13 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_readings_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of distinct readings after the job ran once per delivery."""
+    """The archive of distinct readings once the job has caught up with all deliveries."""
     folder = new_folder(spark, "archive")
-    start = partial(
-        device_history.archive_readings,
-        archive_path=f"{folder}/readings",
-        quarantine_path=f"{folder}/quarantine",
-        progress=f"{folder}/progress",
-    )
-    replay_deliveries(read_table(spark, data_dir, _TABLE), "delivery", start)
-    return device_history.read_archive(spark, f"{folder}/readings")
+    archive, quarantine = f"{folder}/readings", f"{folder}/quarantine"
+    stream = stream_table(spark, data_dir, _TABLE)
+    run = device_history.archive_readings(stream, archive, quarantine, f"{folder}/progress")
+    run.awaitTermination()
+    return device_history.read_archive(spark, archive)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

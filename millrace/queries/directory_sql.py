@@ -46,7 +46,9 @@ MEMBER_TYPES_SQL = f"""{_WITH_DIRECTORY}, members AS (
 )
 FROM typed
 WHERE NOT EXISTS (
-    FROM typed above WHERE above.data_type <> 'struct' AND starts_with(typed.path, above.path || '.'))
+    FROM typed above
+    WHERE above.data_type <> 'struct' AND starts_with(typed.path, above.path || '.')
+)
 """
 
 CURRENT_BUSINESSES_SQL = f"""{_WITH_DIRECTORY}

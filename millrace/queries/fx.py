@@ -16,18 +16,12 @@ _RUN_STARTS = (
 )
 
 
-def backfilled_rates_path(spark: SparkSession, data_dir: str) -> str:
-    """Backfill the rates of all snapshots and return where they are stored."""
-    folder = new_folder(spark, "fx")
-    snapshots = read_table(spark, data_dir, "fx_snapshots")
-    snapshots.write.json(f"{folder}/landing", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
-    fx.backfill_rates(spark, f"{folder}/landing", f"{folder}/rates")
-    return f"{folder}/rates"
-
-
 def fx_rates_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rates of every day, rebased from USD to SGD."""
-    return fx.read_rates(spark, backfilled_rates_path(spark, data_dir))
+    landing, rates = new_folder(spark, "fx-landing"), new_folder(spark, "fx-rates")
+    fx.write_snapshots(read_table(spark, data_dir, "fx_snapshots"), landing)
+    fx.backfill_rates(spark, landing, rates)
+    return fx.read_rates(spark, rates)
 
 
 def fx_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     table = shop_table(spark, database, "customers")
     table.replace(_customers(spark, data_dir))
     customers.clean_table(spark, database)
-    return spark.table(table.name)
+    return table.read()
 
 
 def customers_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ CLEAN_CUSTOMERS_SQL = f"{_WITH_CUSTOMERS} FROM cleaned"
 
 CUSTOMER_FAULTS_SQL = rf"""{_WITH_CUSTOMERS}, staged AS (
     SELECT 'before' AS stage, customer_id, email_address, first_name, last_name,
-           regexp_replace(regexp_replace(contact_number::VARCHAR, '\.0$', ''), '\b0\.', '.') AS phone
+           regexp_replace(regexp_replace(contact_number::VARCHAR, '\.0$', ''), '\b0\.', '.')
+               AS phone
     FROM shop_customers
     UNION ALL
     SELECT 'after', customer_id, email_address, first_name, last_name, contact_number::VARCHAR

@@ -36,7 +36,8 @@ def budgets_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_budgets_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per employee, budget, office and authorizer."""
-    return staff.employee_budgets_flat(spread(_employees(spark, data_dir)), _budgets(spark, data_dir))
+    employees = spread(_employees(spark, data_dir))
+    return staff.employee_budgets_flat(employees, _budgets(spark, data_dir))
 
 
 def department_budget_per_head(spark: SparkSession, data_dir: str) -> DataFrame:

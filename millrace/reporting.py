@@ -24,17 +24,20 @@ class Tally:
     def __init__(self) -> None:
         self._watched: list[tuple[Observation, list[str]]] = []
 
-    def watch(self, rows: DataFrame, total: str, **conditions: Column) -> DataFrame:
-        """Count all rows under the name ``total``, and those that meet each named condition."""
+    def watch(self, rows: DataFrame, total: str, **addends: Column) -> DataFrame:
+        """Count the rows under the name ``total``, and sum up each named number or condition.
+
+        Watch rows after their last shuffle: only there does Spark count a repeated task once.
+        """
         observation = Observation()
-        self._watched.append((observation, [total, *conditions]))
-        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-        return rows.observe(observation, F.count("*").alias(total), *counts)
+        self._watched.append((observation, [total, *addends]))
+        sums = [F.sum(addend.cast("bigint")).alias(name) for name, addend in addends.items()]
+        return rows.observe(observation, F.count("*").alias(total), *sums)
 
     def counts(self) -> dict[str, int]:
         """Return the counts. Call it after the write."""
         return {
-            name: _observed(observation).get(name, 0)
+            name: _observed(observation).get(name) or 0
             for observation, names in self._watched
             for name in names
         }

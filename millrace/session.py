@@ -5,9 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -17,14 +21,14 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session suited to the jobs. Settings made by the caller or the cluster win.
+    """Return a session suited to the jobs, with the web UI off. The caller's ``settings`` win.
 
     The jobs give the same results in any other session, whatever its time zone or ANSI mode.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
     _fill_in(spark, {**_SESSION_DEFAULTS, **local_shuffle_settings(spark)})
     return spark
 
@@ -41,6 +45,12 @@ def local_shuffle_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with a prefix, named without it."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""

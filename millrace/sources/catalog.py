@@ -31,61 +31,59 @@ def new_database(spark: SparkSession, label: str) -> str:
 def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
     """Save rows as a managed Parquet table, replacing any earlier one, and return the table."""
     name = qualified(database, table)
+    create_database(rows.sparkSession, database)
     rows.write.saveAsTable(name, format="parquet", mode="overwrite")
     return rows.sparkSession.table(name)
 
 
-class CatalogTable(VersionedTable):
-    """A versioned table whose catalog entry always points at a finished version.
+class CatalogTable:
+    """A table whose catalog entry always points at a finished version of its rows.
 
     Updates, deletions and column changes are all a :meth:`replace`, which keeps the comments.
+    Opening a table that the catalog lacks lists it: with the rows stored last, if there are any,
+    and otherwise empty and with the given ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, database: str, table: str) -> None:
+    def __init__(
+        self, spark: SparkSession, database: str, table: str, schema: StructType, comment: str
+    ) -> None:
+        create_database(spark, database)
         home = spark.catalog.getDatabase(_identifier(database)).locationUri
-        super().__init__(spark, f"{home}/{table}-versions")
         self.name = qualified(database, table)
-        if self._is_listed() and spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} exists and is not a versioned table.")
-
-    def create(self, schema: StructType, comment: str) -> None:
-        """List the table in the catalog, unless it is there. Stored rows are kept."""
-        if self._is_listed():
-            return
-        if self.exists():
-            self._list(self.location(), _with_comments(self.read().schema, schema), comment)
+        self._spark = spark
+        self._versions = VersionedTable(spark, f"{home}/{table}-versions")
+        if spark.catalog.tableExists(self.name):
+            if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} exists and is not a versioned table.")
+        elif self._versions.exists():
+            stored = _with_comments(self._versions.read().schema, schema)
+            self._list(self._versions.location(), stored, comment)
         else:
-            filesystem.make_folder(self.spark, f"{self.path}/empty")
-            self._list(f"{self.path}/empty", schema, comment)
+            filesystem.make_folder(spark, f"{self._versions.path}/empty")
+            self._list(f"{self._versions.path}/empty", schema, comment)
 
     def read(self) -> DataFrame:
-        """Read the table as it is now; one that was created but never filled is empty."""
-        return super().read() if self.exists() else self.spark.table(self.name)
+        """Read the version that the catalog points at now."""
+        return self._spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Store the rows as the next version and then point the catalog at it."""
-        super().replace(rows)
-        if not self._is_listed():
-            self._list(self.location(), rows.schema, None)
-            return
-        listed = self.spark.table(self.name)
+        self._versions.replace(rows)
+        listed, location = self.read(), self._versions.location()
         if listed.dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(self.location())}")
+            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(location)}")
             return
         # Spark cannot drop a column of a Parquet table. Dropping an external entry removes no file.
-        comment = self.spark.catalog.getTable(self.name).description
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self._list(self.location(), _with_comments(rows.schema, listed.schema), comment)
+        comment = self._spark.catalog.getTable(self.name).description
+        self._spark.sql(f"DROP TABLE {self.name}")
+        self._list(location, _with_comments(rows.schema, listed.schema), comment)
 
     def truncate(self) -> None:
         """Empty the table."""
         self.replace(self.read().limit(0))
 
-    def _is_listed(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
     def _list(self, location: str, schema: StructType, comment: str | None) -> None:
-        self.spark.catalog.createTable(self.name, location, "parquet", schema, comment)
+        self._spark.catalog.createTable(self.name, location, "parquet", schema, comment)
 
 
 def _with_comments(schema: StructType, documented: StructType) -> StructType:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.reporting import Tally
+from millrace.session import settings_under
+
+_SETTINGS = "spark.millrace.jdbc."
 
 # An extra column in every table written here. It divides the rows evenly, whatever they hold,
 # so that several connections can read the table at once.
@@ -160,23 +163,23 @@ class Database:
         return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
 
-def session_database(spark: SparkSession) -> Database:
-    """Return the database named in the session's ``spark.millrace.jdbc.*`` settings.
+def configured_database(spark: SparkSession) -> Database:
+    """The database at ``spark.millrace.jdbc.url``, with the settings beside it as JDBC options."""
+    options = settings_under(spark, _SETTINGS)
+    if "url" not in options:
+        raise RuntimeError(f"Set {_SETTINGS}url to a database that all executors can reach.")
+    return Database(spark, options.pop("url"), options)
+
+
+def trial_database(spark: SparkSession) -> Database:
+    """The configured database or, for a local session without one, a new one in memory.
 
-    ``spark.millrace.jdbc.url`` is its address, and the other settings are JDBC options. Without
-    them, a local session gets a new in-memory Derby database. That one lives inside the Spark
-    process, opens no port and cannot be seen by executors elsewhere.
+    That Derby database lives inside the Spark process and ends with it. It opens no port, so
+    executors in other processes could not see it.
     """
-    prefix = "spark.millrace.jdbc."
-    options = {
-        key.removeprefix(prefix): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(prefix)
-    }
-    if "url" in options:
-        return Database(spark, options.pop("url"), options)
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {prefix}url to a database that all executors can reach.")
+    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if "url" in settings_under(spark, _SETTINGS) or not is_one_process:
+        return configured_database(spark)
     # Keeps Derby from writing its log file into the working directory.
     discard = "java.io.OutputStream.nullOutputStream"
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", discard)

@@ -3,6 +3,8 @@
 They go through Hadoop's file system layer, so they work on every store that Spark can reach.
 """
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path lies on a disk that the machine has mounted."""
+    store, _ = locate(spark, path)
+    return store.getUri().getScheme() == "file"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in name order."""
     store, location = locate(spark, pattern)
@@ -25,6 +33,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name, to be removed when the process ends, and return it."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    store, location = locate(spark, path)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     store, location = locate(spark, source)

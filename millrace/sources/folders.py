@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 from millrace.session import default_settings
 from millrace.sources import filesystem
 
-# With many folders the cost lies in opening files, so even few bytes should use every core.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# A task can keep a file open in this many folders, and then need not sort its rows.
+FEW_FOLDERS = 32
+_DIRECT_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(FEW_FOLDERS + 1)}
 
-# With few folders a task can keep a file open in each and need not sort its rows.
-_FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# With many folders the cost lies in opening files, so even few bytes should use every core.
+_GATHERED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -23,17 +24,20 @@ def write_folders(
     path: str,
     by: Sequence[str],
     file_format: str = "parquet",
-    rebalance: bool = True,
+    mode: str = "overwrite",
+    gather: bool = True,
     **options: str | int,
 ) -> None:
-    """Write one folder per value of the ``by`` columns, replacing earlier output.
+    """Write one folder per value of the ``by`` columns. Null and empty values share a folder.
 
-    Rebalancing gathers each folder's rows, so that a small folder gets one file, while a large
-    one is split over as many tasks as it needs. Null and empty values share a folder.
+    With ``gather``, a shuffle brings each folder's rows together: a small folder gets one file,
+    and a large one is split over as many tasks as it needs. Without it, every task writes its own
+    file to each folder, which is cheaper as long as the folders are few.
     """
-    placed = rows.hint("rebalance", *by) if rebalance else rows
-    with default_settings(rows.sparkSession, _MANY_FOLDERS):
-        placed.write.save(path, file_format, "overwrite", list(by), **options)
+    placed = rows.hint("rebalance", *by) if gather else rows
+    options = {"partitionOverwriteMode": "static", **options}
+    with default_settings(rows.sparkSession, _GATHERED_WRITE if gather else _DIRECT_WRITE):
+        placed.write.save(path, file_format, mode, list(by), **options)
 
 
 def replace_folders(rows: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -41,12 +45,6 @@ def replace_folders(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     write_folders(rows, path, by, partitionOverwriteMode="dynamic")
 
 
-def split_into_folders(rows: DataFrame, path: str, by: str) -> None:
-    """Sort rows into a handful of Parquet folders in one pass and without a shuffle."""
-    with default_settings(rows.sparkSession, _FEW_FOLDERS):
-        write_folders(rows, path, [by], rebalance=False)
-
-
 def read_folders(
     spark: SparkSession,
     path: str,

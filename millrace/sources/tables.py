@@ -21,6 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_parquet_or_table(spark: SparkSession, location: str) -> DataFrame:
+    """Read Parquet files, or the catalog table named in ``table:DATABASE.NAME``."""
+    if location.startswith("table:"):
+        return spark.table(location.removeprefix("table:"))
+    return spark.read.parquet(location)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:

@@ -4,22 +4,24 @@ Neither job may ever give up on a late reading, so a state store would have to h
 history. They keep it in their Parquet output instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.dates import floor_time, utc_wall_clock
+from millrace.functions.dates import floor_time, hour_number
 from millrace.operators.intervals import merge_intervals
+from millrace.operators.partitions import fits_broadcast
 from millrace.sources import filesystem
-from millrace.sources.folders import read_folders, replace_folders
+from millrace.sources.folders import FEW_FOLDERS, read_folders, write_folders
 from millrace.sources.versioned import MergedTable
 from millrace.streaming.devices import READING_SCHEMA
 from millrace.streaming.sinks import to_function
+from millrace.workspace import materialize
 
 READING_COLUMNS = ("device_id", "device_model_id", "building_area_id", "temperature", "ts")
 SESSION_GAP_SECONDS = 60
 
-_ARCHIVE_SCHEMA = f"{READING_SCHEMA}, first_delivery int, reading_date string, batch_id bigint"
+_ARCHIVE_SCHEMA = f"{READING_SCHEMA}, first_delivery int, hour bigint"
 
 
 def archive_readings(
@@ -31,24 +33,23 @@ def archive_readings(
 ) -> StreamingQuery:
     """Archive each distinct reading once, with the first ``delivery`` that held it.
 
-    Rows without a device or time go to the quarantine. The archive has a folder per UTC day and,
-    below it, per batch. A batch is compared only with the days that it has readings for, and a
-    repeated batch overwrites its own folders.
+    Rows without a device or time go to the quarantine. The archive has a folder per hour since
+    1970, and a batch is compared only with the hours that it has readings for. A repeated batch
+    finds its readings there already and adds nothing.
     """
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        set_aside = batch.where(F.col("device_id").isNull() | F.col("ts").isNull())
+        set_aside = batch.where(~_is_complete())
         set_aside.write.parquet(f"{quarantine_path}/batch_id={batch_id}", mode="overwrite")
-        new = _new_readings(batch, batch_id, archive_path).withColumn("batch_id", F.lit(batch_id))
-        replace_folders(new, archive_path, ["reading_date", "batch_id"])
+        _append_new(batch.where(_is_complete()), archive_path)
 
     return to_function(stream, archive, progress, every)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Read all archived readings."""
-    archive = read_folders(spark, archive_path, _ARCHIVE_SCHEMA, only=_days(spark, archive_path))
-    return archive.select(*READING_COLUMNS, "first_delivery")
+    folders = list(_hour_folders(spark, archive_path).values())
+    return read_folders(spark, archive_path, _ARCHIVE_SCHEMA, only=folders).drop("hour")
 
 
 def sessions(readings: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def sessions(readings: DataFrame) -> DataFrame:
     the busiest device then brings just one row per minute to the task that sorts it.
     """
     minutes = (
-        _complete(readings)
+        readings.where(_is_complete())
         .groupBy("device_id", floor_time(F.col("ts"), SESSION_GAP_SECONDS).alias("minute"))
         .agg(
             F.min("ts").alias("first_ts"),
@@ -88,8 +89,8 @@ def keep_sessions(
     return to_function(stream.select("device_id", "ts", "temperature"), merge, progress, every)
 
 
-def _complete(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("device_id").isNotNull() & F.col("ts").isNotNull())
+def _is_complete() -> Column:
+    return F.col("device_id").isNotNull() & F.col("ts").isNotNull()
 
 
 def _merge_sessions(parts: DataFrame) -> DataFrame:
@@ -101,20 +102,36 @@ def _merge_sessions(parts: DataFrame) -> DataFrame:
     return merge_intervals(parts, "device_id", "first_ts", "last_ts", SESSION_GAP_SECONDS, totals)
 
 
-def _days(spark: SparkSession, archive_path: str) -> list[str]:
-    return filesystem.matching(spark, f"{archive_path}/reading_date=*")
+def _hour_folders(spark: SparkSession, archive_path: str) -> dict[int, str]:
+    folders = filesystem.matching(spark, f"{archive_path}/hour=*")
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
+def _append_new(readings: DataFrame, archive_path: str) -> None:
+    """Append the readings that the archive lacks. One aggregate finds repeats of both kinds."""
+    spark, hour = readings.sparkSession, hour_number(F.col("ts"))
+    (hours,) = readings.agg(F.collect_set(hour)).first()
+    folders = _hour_folders(spark, archive_path)
+    copies = readings.select(*READING_COLUMNS, "delivery", F.lit(False).alias("is_archived"))
+    if touched := [folders[each] for each in hours if each in folders]:
+        archived = read_folders(spark, archive_path, _ARCHIVE_SCHEMA, only=touched)
+        archived = _possibly_resent(archived, readings)
+        copies = copies.union(archived.select(*READING_COLUMNS, "first_delivery", F.lit(True)))
+    new = (
+        copies.groupBy(*READING_COLUMNS)
+        .agg(F.min("delivery").alias("first_delivery"), F.bool_or("is_archived").alias("is_old"))
+        .where(~F.col("is_old"))
+        .select(*READING_COLUMNS, "first_delivery", hour.alias("hour"))
+    )
+    write_folders(new, archive_path, ["hour"], mode="append", gather=len(hours) > FEW_FOLDERS)
 
 
-def _new_readings(batch: DataFrame, batch_id: int, archive_path: str) -> DataFrame:
-    spark = batch.sparkSession
-    day = utc_wall_clock(F.col("ts")).cast("date")
-    dated = _complete(batch).withColumn("reading_date", day)
-    readings = dated.groupBy("reading_date", *READING_COLUMNS).agg(
-        F.min("delivery").alias("first_delivery")
-    )
-    (days,) = dated.agg(F.collect_set("reading_date").cast("array<string>")).first()
-    touched = [path for path in _days(spark, archive_path) if path.rpartition("=")[2] in days]
-    archived = read_folders(spark, archive_path, _ARCHIVE_SCHEMA, only=touched)
-    earlier = archived.where(F.col("batch_id") < batch_id)
-    same = [readings[name].eqNullSafe(earlier[name]) for name in READING_COLUMNS]
-    return readings.join(earlier, same, "left_anti")
+def _possibly_resent(archived: DataFrame, readings: DataFrame) -> DataFrame:
+    """Narrow down the archived readings to those that a batch might repeat.
+
+    Only a late reading can be a repeat. If there are few, the archive is filtered where it lies
+    instead of being shuffled.
+    """
+    late = readings.where(F.col("ts") <= archived.agg(F.max("ts")).scalar())
+    late = materialize(late.select("device_id", "ts").distinct(), "late-readings")
+    return archived.join(late, late.columns, "left_semi") if fits_broadcast(late) else archived

@@ -30,7 +30,9 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def follow_readings(spark: SparkSession, input_path: str, has_temperature: bool = True) -> DataFrame:
+def follow_readings(
+    spark: SparkSession, input_path: str, has_temperature: bool = True
+) -> DataFrame:
     """Follow a folder of device CSV files. Those of plain devices have no temperature column."""
     fields = StructType.fromDDL(READING_SCHEMA)
     present = [field for field in fields if has_temperature or field.name != "temperature"]
@@ -89,13 +91,13 @@ def keep_window_counts(
     every: str | None = None,
     has_temperature: bool = True,
 ) -> StreamingQuery:
-    """Keep a running count of the readings per device and window, for :func:`read_window_counts`."""
+    """Keep a stored running count of the readings per device and window."""
     counts = window_counts(follow_readings(spark, input_path, has_temperature))
     return _stored_counts(spark, table_path).follow(counts, progress, every)
 
 
 def read_window_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read all running counts as of the last batch, in order of window and device."""
+    """Read the counts of :func:`keep_window_counts` so far, in order of window and device."""
     return _in_order(_stored_counts(spark, table_path).read())
 
 

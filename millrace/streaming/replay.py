@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources import filesystem
-from millrace.sources.folders import split_into_folders
+from millrace.sources.folders import write_folders
 from millrace.workspace import new_folder
 
 
@@ -32,7 +32,8 @@ def replay_deliveries(
 def _deliver(history: DataFrame, column: str, folder: str) -> Iterator[int]:
     """Split the history in one pass, then move one delivery into the inbox at each step."""
     spark = history.sparkSession
-    split_into_folders(history.withColumn("due", F.col(column)), f"{folder}/waiting", "due")
+    due = history.withColumn("due", F.col(column))
+    write_folders(due, f"{folder}/waiting", ["due"], gather=False)
     filesystem.make_folder(spark, f"{folder}/inbox")
     waiting = filesystem.matching(spark, f"{folder}/waiting/due=*")
     for delivery, path in sorted((int(path.rpartition("=")[2]), path) for path in waiting):

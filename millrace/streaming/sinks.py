@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.operators.ranking import latest_per_key
-from millrace.session import default_settings, local_shuffle_settings
+from millrace.session import default_settings, is_single_machine, local_shuffle_settings
+from millrace.sources import filesystem
 from millrace.sources.versioned import MergedTable
 
 # State lives on the executors' disks instead of their heap, and each batch saves only its changes.
+# Counting the keys in it would cost a lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk, the default way to rename a progress file starts several processes.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -33,7 +44,8 @@ def to_sink(
     File sinks take a ``path`` option and hold each row exactly once, however often the stream
     is restarted.
     """
-    return _start(rows, rows.writeStream.format(sink_format).options(**options), progress, every, mode)
+    writer = rows.writeStream.format(sink_format).options(**options)
+    return _start(rows.sparkSession, writer.outputMode(mode), progress, every)
 
 
 def to_function(
@@ -48,7 +60,8 @@ def to_function(
     If the function fails, the stream stops and delivers the same batch again when it is
     restarted. Handling a batch twice must therefore change nothing.
     """
-    return _start(rows, rows.writeStream.foreachBatch(handle), progress, every, mode)
+    writer = rows.writeStream.foreachBatch(handle)
+    return _start(rows.sparkSession, writer.outputMode(mode), progress, every)
 
 
 class RunningResult:
@@ -75,10 +88,12 @@ class RunningResult:
 
 
 def _start(
-    rows: DataFrame, writer: DataStreamWriter, progress: str, every: str | None, mode: str
+    spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    spark = rows.sparkSession
+    defaults = _STATE_DEFAULTS | local_shuffle_settings(spark)
+    if is_single_machine(spark) and filesystem.is_local(spark, progress):
+        defaults |= _LOCAL_DISK_DEFAULTS
     # The stream takes a copy of the session's settings as it starts.
-    with default_settings(spark, {**_STATE_DEFAULTS, **local_shuffle_settings(spark)}):
-        return writer.outputMode(mode).option("checkpointLocation", progress).start()
+    with default_settings(spark, defaults):
+        return writer.option("checkpointLocation", progress).start()

@@ -1,4 +1,8 @@
-"""Scratch space that every executor can reach and that outlives any of them."""
+"""Scratch space that every executor can reach and that outlives any of them.
+
+Each Spark application makes one folder of its own in the shared folder. That folder, and nothing
+else, is removed when the process ends.
+"""
 
 import tempfile
 import uuid
@@ -7,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import is_single_machine
+from millrace.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -14,25 +19,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single machine may leave it unset. It then gets a temporary folder, which is removed
-    when the process ends.
+    Only a single machine may leave it unset, and then uses its folder for temporary files.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _temporary_folder().name
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder, under this application's id."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in this application's scratch space."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and continue from there.
+    """Write rows to the scratch space and continue from there.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins a
     true size to plan with.
@@ -44,5 +47,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    return filesystem.make_temporary_folder(spark, parent, "millrace")

@@ -107,7 +107,8 @@ def _snapshots() -> list[tuple]:
 
 def _transactions() -> list[tuple]:
     dates = ["1-Jan-15", " 02-JAN-15 ", "3-jan-15", "04-Jan-15", "13-Jan-15", "29-Feb-16"]
-    dates += ["1-Mar-99", "31-Dec-14", "29-Feb-15", "0-Jan-15", "1-Jan-2015", "1-Jan-15\n", "", None]
+    dates += ["1-Mar-99", "31-Dec-14", "29-Feb-15", "0-Jan-15", "1-Jan-2015", "1-Jan-15\n"]
+    dates += ["", None]
     currencies = ["USD", " EUR ", "usd", "NIL", "\tUSD", "  ", "", None]
     amounts = ["10", " -1,000.50 ", "1.234", "1.", ".5", "+1", "1e3", "NaN", "5\n", " ", None]
     amounts += ["9" * 15 + ".99", "9" * 16, "\u0663"]
@@ -129,9 +130,9 @@ def _edits() -> list[tuple]:
         (time, "#a", "Ann", "P", None, None, 5, None, -1, None, True, False, robot, None, country)
         for time, robot, country in product(times, [True, False, None], countries)
     ]
+    flags = (True, None, None, False, None)
     rows += [
-        (times[0], *[text] * 5, -(2**40), 0, 0, True, None, None, False, None, "United States", text)
-        for text in ODD_TEXTS
+        (times[0], *[text] * 5, -(2**40), 0, 0, *flags, "United States", text) for text in ODD_TEXTS
     ]
     return [*rows, rows[4], ()]
 
@@ -166,14 +167,18 @@ def _messages() -> list[tuple]:
         (None, b'{"id": 3, "Year": -2015}'),
         *((b"10", text.encode()) for text in NOT_OBJECTS),
     ]
-    texts = [None, b"", b"Bank", b"bank", b"bank", b"a \xff bank \xe2\x82", b"\xf0\x9f\x98bank\xc0\x80"]
+    texts = [None, b"", b"Bank", b"bank", b"bank", b"a \xff bank \xe2\x82"]
+    texts += [b"\xf0\x9f\x98bank\xc0\x80"]
     texts = [f"{text}bank{text}".encode() for text in ODD_TEXTS if text is not None] + texts
     time, base = utc("2024-03-11"), 2**33
     return [
         *((*pair, "airline-topic", 0, base + n, time, 0) for n, pair in enumerate(flights)),
         (b"tie", flight, "airline-topic", 2, 5, time, 0),
         (b"tie", None, "airline-topic", 1, 5, time, 0),
-        *((None, text, "stream-events", n % 2, base + n // 2, time, 0) for n, text in enumerate(texts)),
+        *(
+            (None, text, "stream-events", n % 2, base + n // 2, time, 0)
+            for n, text in enumerate(texts)
+        ),
         (b"1", b"bank", "Stream-Events", 0, 0, time, 0),
     ]
 
@@ -303,7 +308,8 @@ def _orders() -> list[tuple]:
     times = [datetime.datetime(1997, 3, 4, 5, 6, 7, 999999), datetime.datetime(2024, 10, 6, 2, 15)]
     combinations = product([1, None], ["O", "F", "PAID", "o", " ", "", None], [*times, None])
     return [
-        (n - 3, customer, status, 1.0, time) for n, (customer, status, time) in enumerate(combinations)
+        (n - 3, customer, status, 1.0, time)
+        for n, (customer, status, time) in enumerate(combinations)
     ]
 
 
