@@ -1,5 +1,7 @@
 """Strict parsing of JSON objects held in a column."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A member name that no text can know, so that none can close or reopen the frame around it.
+_MARK = f"_{secrets.token_hex(4)}"
+_OPENING = f'{{"{_MARK}":['
+_CLOSING = f',{{"{_MARK}":1}}]}}'
+
 
 def with_json_object(rows: DataFrame, name: str, source: Column, members: str) -> DataFrame:
     """Add a struct column ``name`` with the declared members of the JSON object in ``source``.
@@ -22,12 +29,11 @@ def with_json_object(rows: DataFrame, name: str, source: Column, members: str) -
     or as ``variant`` to keep its JSON type. With any other type, a value that does not fit makes
     the whole struct null.
     """
-    # Spark's parser stops after the first value. Inside this frame it has to read on to the
-    # closing null, so that trailing garbage is an error too.
-    framed = F.concat(F.lit('{"values":['), strict_utf8_text(source), F.lit(",null]}"))
-    frame = F.from_json(framed, f"values array<struct<{members}>>, corrupt string", _STRICT)
-    parsed = F.col(name)
-    is_whole = parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 2)
-    return with_column_once(rows, name, frame).withColumn(
-        name, F.when(is_whole, F.get(parsed["values"], 0))
-    )
+    # Spark's parser stops after the first value. In a list before an end mark it has to read on,
+    # so that trailing garbage is an error too.
+    framed = F.concat(F.lit(_OPENING), strict_utf8_text(source), F.lit(_CLOSING))
+    schema = f"{_MARK} array<struct<{members}, {_MARK} int>>, corrupt string"
+    values = F.col(name)[_MARK]
+    is_whole = F.col(name)["corrupt"].isNull() & F.get(values, 1)[_MARK].isNotNull()
+    parsed = with_column_once(rows, name, F.from_json(framed, schema, _STRICT))
+    return parsed.withColumn(name, F.when(is_whole, F.get(values, 0).dropFields(_MARK)))

@@ -25,7 +25,8 @@ def infer_schema(lines: DataFrame, column: str) -> T.StructType:
     Numbers are ``bigint`` if all are 64-bit integers and ``double`` otherwise. A member of
     changing type, or one that only ever holds null, is a ``string``.
     """
-    objects = with_json_object(lines, "_object", F.col(column), "").where("_object IS NOT NULL")
+    checked = with_json_object(lines, "_object", F.col(column), "unused string")
+    objects = checked.where(F.col("_object").isNotNull())
     with default_settings(lines.sparkSession, _EXACT_NAMES):
         (merged,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(column))).first()
     if not merged.startswith("OBJECT<"):

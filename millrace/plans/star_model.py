@@ -40,7 +40,7 @@ class StarModel:
         kept = [name for name in reviews.columns if name != "review_text"]
         if len(self.review_counts) < 2:
             return reviews.select(*kept, F.lit(self.mean_stars).alias("predicted_stars"))
-        words = _word_buckets(reviews, *kept).join(F.broadcast(self.evidence), "bucket", "left")
+        words = _word_buckets(reviews, *kept).join(F.broadcast(self.evidence), "_bucket", "left")
         scored = words.groupBy(*kept).agg(*map(self._score, self.review_counts))
         scores = {stars: F.col(f"score_{stars}") for stars in self.review_counts}
         best = F.greatest(*scores.values())
@@ -65,14 +65,14 @@ def train(reviews: DataFrame) -> StarModel:
 
     counts = materialize(
         _word_buckets(rated, "whole_stars")
-        .groupBy("bucket")
+        .groupBy("_bucket")
         .agg(*(F.count_if(F.col("whole_stars") == stars).alias(f"in_{stars}") for stars in _STARS)),
         "word-counts",
     )
     totals = counts.agg(*(F.sum(f"in_{stars}") for stars in _STARS)).first()
     lengths = {stars: (total or 0) + 1 for stars, total in zip(_STARS, totals)}
     evidence = (_evidence(stars, lengths[stars] / sum(lengths.values())) for stars in _STARS)
-    return StarModel(counts.select("bucket", *evidence), review_counts, mean_stars)
+    return StarModel(counts.select("_bucket", *evidence), review_counts, mean_stars)
 
 
 def rate_reviews(
@@ -99,9 +99,8 @@ def rate_reviews(
 def _word_buckets(reviews: DataFrame, *kept: str) -> DataFrame:
     """One row per run of letters or digits. Having no words counts as a word of its own."""
     words = F.regexp_extract_all("review_text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return reviews.select(*kept, F.explode_outer(words).alias("word")).select(
-        *kept, F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)).alias("bucket")
-    )
+    bucket = F.pmod(F.hash("_word"), F.lit(_WORD_BUCKETS)).alias("_bucket")
+    return reviews.select(*kept, F.explode_outer(words).alias("_word")).select(*kept, bucket)
 
 
 def _evidence(stars: int, usual_share: float) -> Column:

@@ -19,10 +19,11 @@ WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-HEADERLESS_WRITE_OPTIONS = {**WRITE_OPTIONS, "header": "false"}
+# Quotes keep readers from taking the start of a file's first value for a byte order mark.
+HEADERLESS_WRITE_OPTIONS = {**WRITE_OPTIONS, "header": "false", "quoteAll": "true"}
 
 # Named as the null marker, text that no file holds keeps "" apart from an absent value.
-_UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
+_TYPED_READ_OPTIONS = {**READ_OPTIONS, "nullValue": "\ufdd0null\ufdd0"}
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -39,25 +40,26 @@ def read_csv(spark: SparkSession, path: str, check_headers: bool = True) -> Data
     return spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=not check_headers)
 
 
-def read_headerless_csv(
-    spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = False
-) -> DataFrame:
-    """Read CSV files written without a header. Empty text becomes null unless ``keep_empty``."""
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV files written without a header. Empty text becomes null."""
     # Without a header line to go by, the parser might take a quoted CR LF for the line end.
     options = {**READ_OPTIONS, "header": "false", "lineSep": "\n"}
-    if keep_empty:
-        options["nullValue"] = _UNUSED_NULL_MARKER
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def stream_csv(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder of CSV files with a header.
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV files with a header by a fixed schema.
 
     Absent values and those that do not fit the schema are null; quoted empty text stays empty.
     """
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, nullValue=_UNUSED_NULL_MARKER)
+    return spark.read.schema(schema).options(**_TYPED_READ_OPTIONS).csv(path)
+
+
+def stream_csv(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder of CSV files, reading each as :func:`read_typed_csv` does."""
+    reader = spark.readStream.schema(schema).options(**_TYPED_READ_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.staff import large_teams
-from millrace.sources.csv_files import HEADERLESS_WRITE_OPTIONS, read_headerless_csv, stream_csv
+from millrace.sources.csv_files import WRITE_OPTIONS, read_typed_csv, stream_csv
 from millrace.streaming.sinks import RunningResult, to_sink
 from millrace.streaming.watermarks import EVENT_CLOCK, event_time_of, with_event_clock
 
@@ -62,12 +62,12 @@ def append_large_teams(
     teams = teams.select(
         "department_name", hired_at.alias("hire_timestamp"), "employee_count", "max_hire_timestamp"
     )
-    return to_sink(teams, "csv", progress, every, path=output_path, **HEADERLESS_WRITE_OPTIONS)
+    return to_sink(teams, "csv", progress, every, path=output_path, **WRITE_OPTIONS)
 
 
 def read_appended_teams(spark: SparkSession, output_path: str) -> DataFrame:
     """Read the CSV files of :func:`append_large_teams`."""
-    return read_headerless_csv(spark, output_path, TEAM_SCHEMA, keep_empty=True)
+    return read_typed_csv(spark, output_path, TEAM_SCHEMA)
 
 
 def _stored_teams(spark: SparkSession, table_path: str) -> RunningResult:

@@ -1,13 +1,22 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from functools import partial
 
+import hypothesis
 import pytest
 
 from millrace.session import build_session
+from millrace.sources.tables import as_table
 from tests.odd_tables import write_tables
 from tests.support import settings
 
+# Every example costs Spark jobs, so tests draw few examples of many values each.
+hypothesis.settings.register_profile(
+    "spark", max_examples=6, deadline=None, database=None, derandomize=True
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +36,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a DataFrame from literal rows and a DDL schema."""
+    return partial(as_table, spark)
+
+
+@pytest.fixture
+def at(tmp_path):
+    """Gives the path, as text, of a name in the test's own folder."""
+    return lambda name: str(tmp_path / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -9,6 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+STOPPED = "stopped midway"
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -62,9 +65,37 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def data_files(folder: Path) -> list[Path]:
+def data_files(folder: str) -> list[Path]:
     """The data files at any depth below a folder."""
-    return sorted(folder.rglob("part-*"))
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def land(path: str, *lines: str) -> None:
+    """Write a text file, and its folder if need be."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def forget_last_batch(progress: str) -> None:
+    """Leave a stream's progress as a stop right after its last batch's output would have."""
+    commits = [path for path in Path(progress, "commits").iterdir() if path.name.isdigit()]
+    max(commits, key=lambda path: int(path.name)).unlink()
+
+
+def values_of(result: DataFrame) -> list:
+    """The values of a result's only column, in the order of its rows."""
+    return [value for (value,) in rows_of(result, ordered=True)]
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest task gives."""
+    sizes = values_of(result.groupBy(F.spark_partition_id()).count().select("count"))
+    return max(sizes) / sum(sizes)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows of which one task gives half, while another fails with the message ``STOPPED``."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() == 0, STOPPED).isNull())
 
 
 @contextmanager
