@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(options["save"], mode="errorifexists")
         case DataFrame():
             result.show(options["show"], truncate=False)
-        case dict():
+        case dict() | list():
             print(json.dumps(result))
 
 

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def has_json_value(value: Column) -> Column:
+    """Whether the value is neither missing nor JSON's ``null``."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def json_string(value: Column) -> Column:
     """The value if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -24,6 +24,7 @@ from millrace.plans.adjusted_ratings import adjusted_ratings
 from millrace.sources.csv_files import read_csv
 from millrace.sources.tables import stream_parquet
 from millrace.sources.text_files import read_lines
+from millrace.sources.versioned import superseded_folders
 from millrace.streaming import device_history, devices, flight_state, hires, ledger, messages
 
 JOBS = {
@@ -38,6 +39,7 @@ JOBS = {
     "bank-monthly-totals": bank.monthly_totals,
     "bank-last-known-rates": bank.last_known_rates,
     "bank-stream-totals": ledger.keep_daily_totals,
+    "bank-read-totals": ledger.read_daily_totals,
     "wiki-human-edits": wiki.store_human_edits,
     "wiki-channel-counts": wiki.store_channel_counts,
     "wiki-top-channels": wiki.top_channels,
@@ -49,6 +51,7 @@ JOBS = {
     "words-count": words.count_words_in_files,
     "words-frequent": words.frequent_words,
     "words-stream": messages.keep_word_counts,
+    "words-read-counts": messages.read_word_counts,
     "words-stream-console": messages.show_word_counts,
     "flights-profile": column_profile,
     "flights-resize": flights.resize_files,
@@ -63,6 +66,7 @@ JOBS = {
     "airline-warehouse-load": airline.load_warehouse,
     "airline-warehouse-count": airline.warehouse_row_count,
     "airline-stream-state": flight_state.keep_latest_flights,
+    "airline-read-state": flight_state.read_latest_flights,
     "messages-forward": messages.forward_messages,
     "messages-to-csv": messages.matches_to_csv,
     "messages-to-database": messages.matches_to_database,
@@ -73,14 +77,18 @@ JOBS = {
     "staff-budget-per-head": staff.budget_per_head,
     "hires-windows": staff.hiring_windows,
     "hires-stream-teams": hires.keep_large_teams,
+    "hires-read-teams": hires.read_large_teams,
+    "hires-teams-console": hires.show_large_teams,
     "hires-append-teams": hires.append_large_teams,
     "devices-counts": devices.keep_window_counts,
+    "devices-read-counts": devices.read_window_counts,
     "devices-counts-console": devices.show_window_counts,
     "devices-count-pieces": devices.append_count_pieces,
     "devices-averages": devices.append_temperature_averages,
     "devices-summaries": devices.append_window_summaries,
     "devices-archive": device_history.archive_readings,
     "devices-sessions": device_history.keep_sessions,
+    "devices-read-sessions": device_history.read_sessions,
     "temperature-dashboard": temperature.dashboard,
     "temperature-series": temperature.device_series,
     "temperature-pivot": temperature.device_pivot,
@@ -92,6 +100,7 @@ JOBS = {
     "customers-profile": customers.quality_profile,
     "customers-phone-lengths": customers.phone_length_profile,
     "customers-name-preview": customers.name_preview,
+    "customers-email-preview": customers.email_preview,
     "customers-phone-preview": customers.phone_preview,
     "customers-clean": customers.clean_table,
     "customers-alter": customers.alter_table,
@@ -102,16 +111,19 @@ JOBS = {
     "products-brands": products.brand_summary,
     "businesses-schema": businesses.export_schema,
     "businesses-merge": businesses.merge_dump,
+    "businesses-read": businesses.read_businesses,
     "businesses-adjusted-ratings": adjusted_ratings,
     "categories-dimension": categories.save_dimension,
     "categories-bridge": categories.save_bridge,
     "categories-extend": categories.extend_dimension,
+    "categories-read-extended": categories.read_extended_dimension,
     "categories-monthly-ratings": categories.monthly_ratings,
     "categories-top-businesses": categories.top_businesses,
     "categories-families": categories.families,
     "reviews-calendar": reviews.save_calendar_table,
     "reviews-weekdays": reviews.weekday_counts,
     "reviews-predict-stars": star_model.rate_reviews,
+    "tables-superseded": superseded_folders,
 }
 
 # The reader for a DataFrame parameter of each name. Any other takes Parquet or a catalog table.

@@ -127,6 +127,12 @@ def name_preview(customers: DataFrame) -> DataFrame:
     )
 
 
+def email_preview(customers: DataFrame) -> DataFrame:
+    """List the e-mail addresses that cleaning would change, beside what they would become."""
+    cleaned = complete_email()["email_address"].alias("cleaned_address")
+    return customers.where(_lacks_suffix()).select("customer_id", "email_address", cleaned)
+
+
 def phone_preview(customers: DataFrame) -> DataFrame:
     """List the phone numbers that cleaning would change or leave too long, and why."""
     stored, number = F.col("stored_number"), F.col("contact_number")

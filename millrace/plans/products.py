@@ -6,7 +6,7 @@ A document that is no valid JSON object has no members, and never costs a produc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_number
+from millrace.functions.json_values import has_json_value, json_number, json_string
 from millrace.operators.columns import with_column_once
 from millrace.operators.json_objects import with_json_object
 from millrace.sources.catalog import save_table
@@ -35,12 +35,17 @@ def details(products: DataFrame) -> DataFrame:
 def ratings(products: DataFrame) -> DataFrame:
     """One row per review of a product. A rating that is no JSON number is null."""
     reviews = _with_document(products, "reviews variant").select(
-        "product_id", F.explode(_reviews()).alias("review")
+        "product_id", "product_details", F.posexplode(_reviews()).alias("place", "review")
+    )
+    text = F.try_variant_get("review", "$.review", "variant")
+    # A variant reorders members and rewrites numbers, so the rare other value is read as written.
+    as_written = F.expr(
+        "get_json_object(string(product_details), concat('$.reviews[', place, '].review'))"
     )
     return reviews.select(
         "product_id",
         _rating(F.col("review")).alias("rating"),
-        F.try_variant_get("review", "$.review", "string").alias("reviews"),
+        F.when(has_json_value(text), F.coalesce(json_string(text), as_written)).alias("reviews"),
     )
 
 

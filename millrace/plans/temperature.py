@@ -47,7 +47,7 @@ def device_pivot(averages: DataFrame, devices: Sequence[str]) -> DataFrame:
     )
 
 
-def area_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def area_quantiles(readings: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Estimate each building area's low, middle and high temperature.
 
     Unlike minimum, mean and maximum, these are not swayed by the wild values of faulty sensors.

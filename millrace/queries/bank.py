@@ -6,8 +6,7 @@ from millrace.operators.partitions import spread
 from millrace.plans import bank, fx
 from millrace.sources.csv_files import text_schema, write_csv
 from millrace.sources.tables import read_table, stream_table, table_path
-from millrace.sources.versioned import VersionedTable
-from millrace.streaming.ledger import keep_daily_totals
+from millrace.streaming.ledger import keep_daily_totals, read_daily_totals
 from millrace.workspace import materialize, new_folder
 
 
@@ -62,7 +61,7 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = materialize(_rates(spark, data_dir), "rates")
     stream = stream_table(spark, data_dir, "bank_txns")
     keep_daily_totals(stream, rates, f"{folder}/totals", f"{folder}/progress").awaitTermination()
-    return VersionedTable(spark, f"{folder}/totals").read()
+    return read_daily_totals(spark, f"{folder}/totals")
 
 
 def _statement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table, progress = new_folder(spark, "sessions"), new_folder(spark, "progress")
     stream = stream_table(spark, data_dir, _TABLE)
     device_history.keep_sessions(stream, table, progress).awaitTermination()
-    return device_history.session_table(spark, table).read()
+    return device_history.read_sessions(spark, table)
 
 
 def _device_files(spark: SparkSession, data_dir: str) -> str:

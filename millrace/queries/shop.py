@@ -33,6 +33,11 @@ def customers_name_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.name_preview(_customers(spark, data_dir))
 
 
+def customers_email_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail addresses that cleaning would change, before and after."""
+    return customers.email_preview(_customers(spark, data_dir))
+
+
 def customers_phone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone numbers that cleaning would change or leave too long."""
     return customers.phone_preview(_customers(spark, data_dir))

@@ -61,6 +61,12 @@ FROM pieces
 WHERE lacks_name
 """
 
+EMAIL_PREVIEW_SQL = """
+SELECT customer_id, email_address, email_address || '.com' AS cleaned_address
+FROM shop_customers
+WHERE email_address NOT ILIKE '%.com%'
+"""
+
 PHONE_PREVIEW_SQL = f"""{_WITH_CUSTOMERS}
 SELECT customer_id,
        CASE WHEN contact_number IS NOT NULL AND whole_number IS NULL THEN 'no_digits'

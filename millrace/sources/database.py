@@ -124,7 +124,8 @@ class Database:
     def _load(self, rows: DataFrame, table: str) -> int:
         tally = Tally()
         slice_no = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SLICES))
-        sliced = rows.withColumn(SLICE_COLUMN, slice_no).coalesce(self.connections)
+        # Unlike coalesce, a shuffle lets all cores compute the rows that few connections send.
+        sliced = rows.repartition(self.connections).withColumn(SLICE_COLUMN, slice_no)
         tally.watch(sliced, "rows_sent").write.save(format="jdbc", dbtable=table, **self._options())
         return tally.counts()["rows_sent"]
 

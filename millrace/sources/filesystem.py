@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a file, and not a folder, a glob or nothing."""
+    store, location = locate(spark, path)
+    return store.isFile(location)
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Tell whether a path lies on a disk that the machine has mounted."""
     store, _ = locate(spark, path)

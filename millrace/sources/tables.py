@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.sources import filesystem
+
 Rows = Sequence[Sequence[Any]]
 
 
@@ -33,9 +35,11 @@ def stream_parquet(
 ) -> DataFrame:
     """Read a Parquet file, or a growing folder of them, as a stream."""
     schema = spark.read.parquet(path).schema if schema is None else schema
-    # A file stream refuses the path of a single file, but takes a glob that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    if filesystem.is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a glob that matches only it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -41,13 +41,20 @@ class _VersionFolders:
         """Tell whether the table has been written to the end at least once."""
         return bool(self._current())
 
-    def _current(self) -> list[_Folder]:
-        """The folders that make up the table now, oldest first."""
+    def superseded(self) -> list[str]:
+        """List the finished folders that are no longer part of the table."""
+        finished, current = self._finished(), self._current()
+        return [self._location(folder) for folder in finished if folder not in current]
+
+    def _finished(self) -> list[_Folder]:
         markers = filesystem.matching(self.spark, f"{self.path}/v*-*/_SUCCESS")
         names = (re.search(r"/v(\d+)-(\d+)/_SUCCESS$", marker) for marker in markers)
-        finished = [_Folder(int(name[1]), int(name[2])) for name in names if name]
+        return [_Folder(int(name[1]), int(name[2])) for name in names if name]
+
+    def _current(self) -> list[_Folder]:
+        """The folders that make up the table now, oldest first."""
         current: list[_Folder] = []
-        for folder in sorted(finished, key=lambda folder: (folder.first, -folder.last)):
+        for folder in sorted(self._finished(), key=lambda folder: (folder.first, -folder.last)):
             if not current or folder.first > current[-1].last:
                 current.append(folder)
         return current
@@ -137,3 +144,8 @@ class MergedTable(_VersionFolders):
 
     def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
         return parts[0] if len(parts) == 1 else self._combine(reduce(DataFrame.unionByName, parts))
+
+
+def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """List the old versions of a stored table, which can go once nothing reads them."""
+    return _VersionFolders(spark, table_path).superseded()

@@ -72,16 +72,11 @@ def sessions(readings: DataFrame) -> DataFrame:
     return _merge_sessions(minutes)
 
 
-def session_table(spark: SparkSession, table_path: str) -> MergedTable:
-    """The stored table of all sessions, open ones included."""
-    return MergedTable(spark, table_path, _merge_sessions)
-
-
 def keep_sessions(
     stream: DataFrame, table_path: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table of device sessions up to date. A late reading may join two sessions."""
-    table = session_table(stream.sparkSession, table_path)
+    table = MergedTable(stream.sparkSession, table_path, _merge_sessions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(sessions(batch), batch_id)
@@ -89,6 +84,11 @@ def keep_sessions(
     return to_function(stream.select("device_id", "ts", "temperature"), merge, progress, every)
 
 
+def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read all device sessions as of the last batch, open ones included."""
+    return MergedTable(spark, table_path, _merge_sessions).read()
+
+
 def _is_complete() -> Column:
     return F.col("device_id").isNotNull() & F.col("ts").isNotNull()
 

@@ -97,7 +97,7 @@ def keep_window_counts(
 
 
 def read_window_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read the counts of :func:`keep_window_counts` so far, in order of window and device."""
+    """Read the running counts as of the last batch, in order of window and device."""
     return _in_order(_stored_counts(spark, table_path).read())
 
 

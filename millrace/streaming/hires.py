@@ -32,16 +32,27 @@ def keep_large_teams(
 
     No group ever closes, so late rows count and the order of the files does not matter.
     """
-    hires = stream_csv(spark, input_path, HIRE_SCHEMA, files_per_batch)
-    teams = large_teams(hires, F.col("hire_timestamp"))
+    teams = _running_teams(spark, input_path, files_per_batch)
     return _stored_teams(spark, table_path).follow(teams, progress, every)
 
 
 def read_large_teams(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read what :func:`keep_large_teams` has found up to its last batch."""
+    """Read the groups of simultaneous hires as of the last batch."""
     return _stored_teams(spark, table_path).read()
 
 
+def show_large_teams(
+    spark: SparkSession,
+    input_path: str,
+    progress: str,
+    every: str | None = None,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Print all groups of simultaneous hires after every batch of a small feed."""
+    teams = _running_teams(spark, input_path, files_per_batch)
+    return to_sink(teams, "console", progress, every, mode="complete", truncate="false")
+
+
 def append_large_teams(
     spark: SparkSession,
     input_path: str,
@@ -70,5 +81,10 @@ def read_appended_teams(spark: SparkSession, output_path: str) -> DataFrame:
     return read_typed_csv(spark, output_path, TEAM_SCHEMA)
 
 
+def _running_teams(spark: SparkSession, input_path: str, files_per_batch: int) -> DataFrame:
+    hires = stream_csv(spark, input_path, HIRE_SCHEMA, files_per_batch)
+    return large_teams(hires, F.col("hire_timestamp"))
+
+
 def _stored_teams(spark: SparkSession, table_path: str) -> RunningResult:
     return RunningResult(spark, table_path, ["department_name", "hire_timestamp"])

@@ -1,6 +1,6 @@
 """Running totals of a bank statement whose files keep arriving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.bank import daily_net_amounts, with_net_worth
@@ -22,3 +22,8 @@ def keep_daily_totals(
         table.replace(with_net_worth(totals, rates))
 
     return to_function(daily_net_amounts(stream), store, progress, every, mode="complete")
+
+
+def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read the running daily totals as of the last batch."""
+    return VersionedTable(spark, table_path).read()

@@ -257,6 +257,7 @@ def _customers() -> list[tuple]:
 def _products() -> list[tuple]:
     reviews = [{"rating": 7.5, "review": " fine\n"}, {"rating": "8", "review": 5}, {}, None, 3]
     reviews += [{"Rating": 1}, {"rating": None, "review": {"a": [1]}}, "text", [{"rating": 1}]]
+    reviews += [{"review": 5.0}, {"review": {"z": 1, "a": 2}}, {"review": None}]
     documents = [
         {"colour": "red", "gender": None, "brand": "B", "sizes": [36, 38.0, "40 Tall", None, [1]]},
         {"brand": "B", "sizes": [], "reviews": reviews * 2},

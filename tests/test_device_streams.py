@@ -140,5 +140,5 @@ def test_sessions_do_not_depend_on_deliveries_or_repeated_batches(spark, table,
         return run
 
     replay_deliveries(read_table(spark, at("tables"), "iot_readings"), "delivery", start)
-    sessions = device_history.session_table(spark, at("table")).read()
+    sessions = device_history.read_sessions(spark, at("table"))
     assert_matches_sql(sessions, DEVICE_SESSIONS_SQL, at("tables"))

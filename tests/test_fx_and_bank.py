@@ -10,8 +10,7 @@ from pyspark.errors import AnalysisException
 
 from millrace.plans import bank, fx
 from millrace.sources.tables import stream_parquet
-from millrace.sources.versioned import VersionedTable
-from millrace.streaming.ledger import keep_daily_totals
+from millrace.streaming.ledger import keep_daily_totals, read_daily_totals
 from tests.support import data_files, forget_last_batch, land, rows_of, values_of
 
 STATEMENT_SCHEMA = (
@@ -129,7 +128,7 @@ def test_running_totals_resume_without_counting_twice(spark, table, rates, at):
     def run():
         stream = stream_parquet(spark, at("statement"))
         keep_daily_totals(stream, rates, at("totals"), at("progress")).awaitTermination()
-        return rows_of(VersionedTable(spark, at("totals")).read())
+        return rows_of(read_daily_totals(spark, at("totals")))
 
     arrive(("5-Jan-15", "USD", "1.10", "USD", "5"), ("9-Jan-15", None, None, "USD", "1"))
     unrated = (date(2015, 1, 9), "USD", 1, Decimal("1.00"), None)

@@ -85,6 +85,7 @@ SQL_OF_QUERY = {
     shop.customers_quality_profile: shop_sql.CUSTOMER_FAULTS_SQL,
     shop.contact_length_profile: shop_sql.PHONE_LENGTHS_SQL,
     shop.customers_name_preview: shop_sql.NAME_PREVIEW_SQL,
+    shop.customers_email_preview: shop_sql.EMAIL_PREVIEW_SQL,
     shop.customers_phone_preview: shop_sql.PHONE_PREVIEW_SQL,
     shop.product_details_table: shop_sql.PRODUCT_DETAILS_SQL,
     shop.product_rating_table: shop_sql.PRODUCT_RATINGS_SQL,

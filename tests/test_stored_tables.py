@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources.catalog import CatalogTable, new_database, save_table
-from millrace.sources.versioned import MergedTable, VersionedTable
+from millrace.sources.versioned import MergedTable, VersionedTable, superseded_folders
 from tests.support import STOPPED, failing, rows_of, values_of
 
 
@@ -36,8 +36,9 @@ def test_only_versions_of_the_same_run_are_ever_removed(spark, at):
     stored = VersionedTable(spark, at("table"), retain_seconds=0)
     for size in (2, 3, 4):
         stored.replace(spark.range(size))
-    sizes = [spark.read.parquet(str(path)).count() for path in sorted(Path(at("table")).iterdir())]
-    assert sizes == [1, 3, 4]
+    left = [spark.read.parquet(path).count() for path in superseded_folders(spark, at("table"))]
+    assert (left, stored.read().count()) == ([1, 3], 4)
+    assert len(list(Path(at("table")).iterdir())) == 3
 
 
 def test_merged_table_counts_a_repeated_batch_once(spark, table, at):
