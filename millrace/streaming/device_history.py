@@ -10,18 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import floor_time, hour_number
 from millrace.operators.intervals import merge_intervals
-from millrace.operators.partitions import fits_broadcast
 from millrace.sources import filesystem
 from millrace.sources.folders import FEW_FOLDERS, read_folders, write_folders
 from millrace.sources.versioned import MergedTable
 from millrace.streaming.devices import READING_SCHEMA
 from millrace.streaming.sinks import to_function
-from millrace.workspace import materialize
 
 READING_COLUMNS = ("device_id", "device_model_id", "building_area_id", "temperature", "ts")
 SESSION_GAP_SECONDS = 60
 
 _ARCHIVE_SCHEMA = f"{READING_SCHEMA}, first_delivery int, hour bigint"
+# At eight bytes each, these are well within what every executor can hold.
+_MOST_FINGERPRINTS_TO_BROADCAST = 2_000_000
 
 
 def archive_readings(
@@ -132,6 +132,9 @@ def _possibly_resent(archived: DataFrame, readings: DataFrame) -> DataFrame:
     Only a late reading can be a repeat. If there are few, the archive is filtered where it lies
     instead of being shuffled.
     """
-    late = readings.where(F.col("ts") <= archived.agg(F.max("ts")).scalar())
-    late = materialize(late.select("device_id", "ts").distinct(), "late-readings")
-    return archived.join(late, late.columns, "left_semi") if fits_broadcast(late) else archived
+    (newest,) = archived.agg(F.unix_micros(F.max("ts"))).first()
+    fingerprint = F.xxhash64("device_id", "ts")
+    late = readings.where(F.unix_micros("ts") <= newest).select(fingerprint.alias("late"))
+    if late.count() > _MOST_FINGERPRINTS_TO_BROADCAST:
+        return archived
+    return archived.join(F.broadcast(late), fingerprint == F.col("late"), "left_semi")

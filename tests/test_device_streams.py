@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -12,7 +13,7 @@ from millrace.queries.devices_sql import DEVICE_SESSIONS_SQL, DISTINCT_READINGS_
 from millrace.sources.tables import read_table, stream_parquet
 from millrace.streaming import device_history, devices
 from millrace.streaming.replay import replay_deliveries
-from tests.support import assert_matches_sql, forget_last_batch, land, rows_of, settings, utc
+from tests.support import assert_matches_sql, forget_last_batch, land, rows_of, utc
 
 START = utc("2024-03-11T23:00:00")
 DELIVERY_SCHEMA = f"{devices.READING_SCHEMA}, delivery int"
@@ -101,12 +102,12 @@ def test_late_readings_are_dropped_and_reported_per_delivery(spark, table, at):
     assert sorted(windows) == [("a", 0, 1), ("a", 10, 1), ("b", 5, 1)]
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_archive_is_the_same_delivery_by_delivery(spark, odd_tables, at, broadcast_limit):
+@pytest.mark.parametrize("late_limit", [0, 1000])
+def test_archive_is_the_same_delivery_by_delivery(spark, odd_tables, at, late_limit):
     def start(stream):
         return device_history.archive_readings(stream, at("archive"), at("bad"), at("progress"))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with patch.object(device_history, "_MOST_FINGERPRINTS_TO_BROADCAST", late_limit):
         replay_deliveries(read_table(spark, odd_tables, "iot_readings"), "delivery", start)
     archive = device_history.read_archive(spark, at("archive"))
     assert_matches_sql(archive, DISTINCT_READINGS_SQL, odd_tables)
