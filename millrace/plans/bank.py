@@ -19,8 +19,8 @@ from millrace.sources.csv_files import read_csv
 from millrace.sources.folders import write_folders
 
 SIDES = ("withdrawal", "deposit")
-PASSED_FOLDER = "verdict=passed"
-QUARANTINE_FOLDER = "verdict=quarantined"
+PASSED_FOLDER = "outcome=passed"
+QUARANTINE_FOLDER = "outcome=quarantined"
 
 
 def ingest_statement(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -81,7 +81,8 @@ def with_rejection_reason(statement: DataFrame, rates: DataFrame) -> DataFrame:
 def validate_statement(statement: DataFrame, rates: DataFrame, output_path: str) -> Report:
     """Part the transactions that can be valued from those that cannot, and count the reasons.
 
-    They go to ``PASSED_FOLDER`` and ``QUARANTINE_FOLDER`` below the output, in one pass.
+    They go to ``PASSED_FOLDER`` and ``QUARANTINE_FOLDER`` below the output, in one pass. Fails if
+    the output exists.
     """
     reason, tally = F.col("reason"), Tally()
     checked = tally.watch(
@@ -89,8 +90,9 @@ def validate_statement(statement: DataFrame, rates: DataFrame, output_path: str)
         "rows_read",
         **{name: reason == name for name in _checks()},
     )
-    verdict = F.when(reason.isNull(), "passed").otherwise("quarantined")
-    write_folders(checked.withColumn("verdict", verdict), output_path, ["verdict"], gather=False)
+    outcome = F.when(reason.isNull(), "passed").otherwise("quarantined")
+    marked = checked.withColumn("outcome", outcome)
+    write_folders(marked, output_path, ["outcome"], mode="errorifexists", gather=False)
     for folder in (PASSED_FOLDER, QUARANTINE_FOLDER):
         filesystem.make_folder(statement.sparkSession, f"{output_path}/{folder}")
     return report("bank.validate_statement", **tally.counts())

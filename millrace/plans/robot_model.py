@@ -38,13 +38,14 @@ def with_robot_score(edits: DataFrame, training: DataFrame) -> DataFrame:
 def score_edits(edits: DataFrame, output_path: str, held_out_day: str = HELD_OUT_DAY) -> Report:
     """Write robot scores for the unflagged edits and for a day that is held out of training.
 
-    Reports the area under the ROC curve on that day, if it has both robots and people.
+    Reports the area under the ROC curve on that day, if it has both robots and people. Fails if
+    the output exists.
     """
     is_held_out = F.coalesce(F.col("edit_time").startswith(held_out_day), F.lit(False))
     unseen = edits.where(is_held_out | F.col("is_robot").isNull())
     scored = with_robot_score(unseen, training=edits.where(~is_held_out))
     scored = scored.select("edit_time", "channel", "user_name", "page", "is_robot", "robot_score")
-    scored.write.parquet(output_path, mode="overwrite")
+    scored.write.parquet(output_path, mode="errorifexists")
     written = edits.sparkSession.read.schema(scored.schema).parquet(output_path)
     return report("robot_model.score_edits", area_under_roc=_area_under_roc(written))
 

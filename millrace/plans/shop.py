@@ -32,7 +32,7 @@ def load_table(source: DataFrame, database: str, name: str, quarantine_path: str
 
     Source columns are matched by name and may be landed text. A row is rejected if it lacks a
     required value, which empty text is not, or holds one that cannot be read as its column's
-    type. Rejected rows replace the content of ``quarantine_path``, as they came, with a reason.
+    type. Rejected rows are added to ``quarantine_path`` as they came, with a reason and the time.
     """
     checked = _checked(source, name)
     is_rejected, tally = F.col("_reason").isNotNull(), Tally()
@@ -40,11 +40,9 @@ def load_table(source: DataFrame, database: str, name: str, quarantine_path: str
     table = shop_table(source.sparkSession, database, name)
     table.replace(watched.where(~is_rejected).select("_typed.*"))
     counts = tally.counts()
-
-    # After a clean load this filter is constant, so the source is not read a second time.
-    rejected = checked.where(is_rejected & F.lit(counts["rows_rejected"] > 0))
-    rejected = rejected.select(F.col("_reason").alias("reason"), *source.columns)
-    rejected.write.parquet(quarantine_path, mode="overwrite")
+    if counts["rows_rejected"]:
+        reason = F.col("_reason").alias("reason")
+        _set_aside(checked.where(is_rejected).select(reason, *source.columns), quarantine_path)
     return report("shop.load_table", table_name=name, **counts)
 
 
@@ -78,15 +76,15 @@ def unshipped_items(order_items: DataFrame) -> DataFrame:
 def purge_unshipped_items(spark: SparkSession, database: str, deleted_path: str) -> Report:
     """Delete the order items that have no shipment, after counting and listing them.
 
-    The rows to be deleted are written to ``deleted_path`` first. If there are none, neither that
-    list nor the table is touched.
+    The rows to be deleted are first added to ``deleted_path``, with the time. If there are none,
+    neither that list nor the table is touched.
     """
     table = shop_table(spark, database, "order_items")
     items, is_shipped = table.read(), F.col("shipment_id").isNotNull()
     counts = items.agg(F.count("*").alias("rows"), F.count_if(~is_shipped).alias("unshipped_rows"))
     figures = report("shop.purge_unshipped_items", **counts.first().asDict())
     if figures["unshipped_rows"]:
-        unshipped_items(items).write.parquet(deleted_path, mode="overwrite")
+        _set_aside(unshipped_items(items), deleted_path)
         table.replace(items.where(is_shipped))
     return figures
 
@@ -98,6 +96,10 @@ def check_statuses(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def _set_aside(rows: DataFrame, path: str) -> None:
+    rows.withColumn("set_aside_at", F.current_timestamp()).write.parquet(path, mode="append")
+
+
 def _status_counts(name: str, rows: DataFrame, column: str, valid: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(F.lit(name).alias("table_name"), F.col(column).alias("status"))
     is_valid = F.coalesce(F.col("status").isin(*valid), F.lit(False))

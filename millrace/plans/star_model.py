@@ -81,12 +81,13 @@ def rate_reviews(
     """Write predicted stars for the unrated reviews and for a year that is held out of training.
 
     Reports the root mean squared error on that year, beside that of always guessing the mean.
+    Fails if the output exists.
     """
     is_held_out = F.coalesce(F.col("review_date").startswith(held_out_year), F.lit(False))
     model = train(reviews.where(~is_held_out))
     unseen = reviews.where(is_held_out | valid_stars().isNull())
     unseen = unseen.select("review_id", valid_stars().alias("stars"), "review_text")
-    model.predict(unseen).write.parquet(output_path, mode="overwrite")
+    model.predict(unseen).write.parquet(output_path, mode="errorifexists")
 
     errors = reviews.sparkSession.read.parquet(output_path).agg(
         F.count("stars").alias("held_out_reviews"),

@@ -2,7 +2,8 @@
 
 Spark's defaults trim values on writing, treat backslashes as escapes and break records at quoted
 line ends. These readers and writers follow RFC 4180 instead. Since a record may span lines, each
-file is read by one task: land large data as many files.
+file is read by one task: land large data as many files. Only NUL, which CSV does not allow, can
+get lost.
 """
 
 from collections.abc import Sequence

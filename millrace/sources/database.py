@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JavaPackage
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ from millrace.session import settings_under
 
 _SETTINGS = "spark.millrace.jdbc."
 
-# An extra column in every table written here. It divides the rows evenly, whatever they hold,
-# so that several connections can read the table at once.
+# An extra column for tables without a key. It divides the rows evenly, whatever they hold, so
+# that several connections can read the table at once.
 SLICE_COLUMN = "load_slice"
 _SLICES = 1024
 _LOAD_ATTEMPTS = 3
@@ -54,20 +54,18 @@ class Database:
         """Let the database answer a query and fetch only the answer."""
         return self.spark.read.load(format="jdbc", query=sql, **self._options())
 
-    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table over all connections.
+    def read_table(self, table: str, split_by: str = SLICE_COLUMN) -> DataFrame:
+        """Read a table over all connections, each taking a range of the column ``split_by``.
 
-        A table that was not written by this class needs ``split_by``: a numeric, date or time
-        column whose values are spread evenly.
+        The column holds numbers, dates or times. Tables made by :meth:`create_table` have one.
         """
-        lower, upper = 0, _SLICES
-        if split_by is not None:
-            bounds = f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}"
-            lower, upper = self.query(bounds).first()
+        column = self._quoted(split_by)
+        bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+        lower, upper = self.query(bounds).first()
         reader = self.spark.read.format("jdbc").options(dbtable=table, **self._options())
         if lower is not None:
             reader = reader.options(
-                partitionColumn=split_by or SLICE_COLUMN,
+                partitionColumn=split_by,
                 lowerBound=lower,
                 upperBound=upper,
                 numPartitions=self.connections,
@@ -83,7 +81,9 @@ class Database:
         """Create a table that appears with all its rows or not at all. Fails if it exists."""
         if self.has_table(table):
             raise TableExistsError(f"The database already has a table {table}.")
-        with self._staged(rows, table) as staging:
+        slice_no = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SLICES))
+        sliced = self._per_connection(rows).withColumn(SLICE_COLUMN, slice_no)
+        with self._staged(sliced, table) as staging:
             self._rename(staging, table)
 
     def insert_missing(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
@@ -91,21 +91,23 @@ class Database:
 
         No two of the rows may have the same keys.
         """
-        quoted = self._dialect().quoteIdentifier
-        if not self.has_table(table):
-            with self._staged(rows, table) as staging:
-                unique = ", ".join(map(quoted, keys))
-                self._execute(table, f"ALTER TABLE {staging} ADD UNIQUE ({unique})")
+        columns = ", ".join(map(self._quoted, rows.columns))
+        keys = [self._quoted(key) for key in keys]
+        with self._staged(self._per_connection(rows), table) as staging:
+            if self.has_table(table):
+                same_key = " AND ".join(f"t.{key} = s.{key}" for key in keys)
+                self._execute(
+                    table,
+                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} s "
+                    f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})",
+                )
+            else:
+                self._execute(table, f"ALTER TABLE {staging} ADD UNIQUE ({', '.join(keys)})")
                 self._rename(staging, table)
-            return
-        columns = ", ".join(map(quoted, [*rows.columns, SLICE_COLUMN]))
-        same_key = " AND ".join(f"t.{key} = s.{key}" for key in map(quoted, keys))
-        with self._staged(rows, table) as staging:
-            self._execute(
-                table,
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})",
-            )
+
+    def _per_connection(self, rows: DataFrame) -> DataFrame:
+        # Unlike coalesce, a shuffle lets all cores compute the rows that few connections send.
+        return rows.repartition(self.connections)
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
@@ -123,10 +125,7 @@ class Database:
 
     def _load(self, rows: DataFrame, table: str) -> int:
         tally = Tally()
-        slice_no = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SLICES))
-        # Unlike coalesce, a shuffle lets all cores compute the rows that few connections send.
-        sliced = rows.repartition(self.connections).withColumn(SLICE_COLUMN, slice_no)
-        tally.watch(sliced, "rows_sent").write.save(format="jdbc", dbtable=table, **self._options())
+        tally.watch(rows, "rows_sent").write.save(format="jdbc", dbtable=table, **self._options())
         return tally.counts()["rows_sent"]
 
     def _rename(self, table: str, new_name: str) -> None:
@@ -157,10 +156,13 @@ class Database:
         finally:
             connection.close()
 
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def _jdbc_package(self):
+    def _jdbc_package(self) -> JavaPackage:
         return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
 

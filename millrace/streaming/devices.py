@@ -167,7 +167,7 @@ def _reading_count() -> Column:
 
 
 def _mean_temperature() -> Column:
-    # avg() of a decimal would round to six places; the decimal sum is exact.
+    # avg() of a decimal would keep only six places; the decimal sum is exact.
     mean = F.try_divide(F.sum("temperature").cast("double"), F.count("temperature"))
     return mean.alias("avg_temperature")
 

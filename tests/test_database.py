@@ -53,16 +53,19 @@ def test_rows_that_a_repeated_task_doubled_never_reach_the_table(spark, database
     assert table_names(database) == ["NUMBERS"]
 
 
-def test_insert_missing_adds_each_key_once(spark, database):
+@pytest.mark.parametrize("made_elsewhere", [False, True])
+def test_insert_missing_adds_each_key_once(spark, database, made_elsewhere):
+    if made_elsewhere:
+        spark.range(2).write.jdbc(database.url, "numbers")
     for start in (0, 0, 3):
         database.insert_missing(spark.range(start, start + 5), "numbers", ["id"])
-    assert rows_of(database.read_table("numbers")) == rows_of(spark.range(8))
+    assert rows_of(database.read_table("numbers", split_by="id")) == rows_of(spark.range(8))
 
 
 def test_equal_rows_are_read_over_all_connections(spark, database):
-    database.create_table(spark.range(4000).selectExpr("7 AS same", "id AS N"), "copies")
-    for read in (database.read_table("copies"), database.read_table("copies", split_by="N")):
-        assert read.columns == ["same", "N"]
+    database.create_table(spark.range(4000).selectExpr("7 AS same", "id"), "copies")
+    for read in (database.read_table("copies"), database.read_table("copies", split_by="id")):
+        assert read.columns == ["same", "id"]
         assert partition_count(read) == database.connections
         assert largest_task_share(read) < 0.2
 

@@ -50,6 +50,17 @@ def test_messages_can_go_to_the_console(spark, topic, send, at):
     assert stream.lastProgress.sink.numOutputRows == 2
 
 
+def test_the_console_gets_the_full_running_result_of_small_feeds(spark, at):
+    for number, time in enumerate(["08:00:00", "09:00:00"]):
+        land_hires(at(f"hires/{number}.csv"), time, time)
+        land(at(f"lines/{number}.txt"), time)
+        teams = hires.show_large_teams(spark, at("hires"), at("teams"))
+        words = messages.show_word_counts(messages.follow_lines(spark, at("lines")), at("words"))
+        for stream in (teams, words):
+            stream.awaitTermination()
+            assert stream.lastProgress.sink.numOutputRows == number + 1
+
+
 def test_a_failed_database_write_stops_the_stream_and_is_retried(spark, topic, send, at):
     database = trial_database(spark)
 
@@ -64,7 +75,7 @@ def test_a_failed_database_write_stops_the_stream_and_is_retried(spark, topic, s
     forget_last_batch(at("progress"))
     send((None, "banker"))
     run()
-    stored = database.read_table(messages.MESSAGE_TABLE)
+    stored = messages.read_database_matches(database)
     assert sorted(values_of(stored.select("value"))) == ["bank", "bank", "banker"]
 
 

@@ -51,9 +51,10 @@ def test_a_load_types_landed_text_and_quarantines_the_rest(spark, table, databas
     assert counts == {"table_name": "orders", "rows_read": 3, "rows_loaded": 1, "rows_rejected": 2}
     typed_time = datetime(2018, 2, 4, 13, 20, 22, 123456)
     assert rows_of(stored("orders")) == [(1, typed_time, 7, " ", None)]
-    assert rows_of(spark.read.parquet(at("rejected"))) == [
-        ("missing customer_id", "3", time, "", "OPEN"),
-        ("unreadable order_datetime", "2", "04-XXX-2018", "7", "OPEN"),
+    rejected = spark.read.parquet(at("rejected")).groupBy("reason", *landed.columns)
+    assert rows_of(rejected.agg(F.count_distinct("set_aside_at"))) == [
+        ("missing customer_id", "3", time, "", "OPEN", 2),
+        ("unreadable order_datetime", "2", "04-XXX-2018", "7", "OPEN", 2),
     ]
 
 
