@@ -16,7 +16,7 @@ from millrace.operators.joins import balanced_join
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.ranking import top_per_group, with_dense_ids
 from millrace.plans.businesses import read_business_lines
-from millrace.plans.reviews import review_day, valid_stars
+from millrace.plans.reviews import dated_reviews, valid_stars
 from millrace.sources.catalog import save_table
 from millrace.sources.tables import as_table
 from millrace.sources.versioned import VersionedTable
@@ -95,10 +95,9 @@ def monthly_ratings(lines: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Reviews are summed per business and month first, so a much reviewed business stays small.
     """
-    day = review_day()
     monthly = (
-        reviews.where(day.isNotNull())
-        .groupBy("business_id", F.year(day).alias("year"), F.month(day).alias("month"))
+        dated_reviews(reviews)
+        .groupBy("business_id", F.year("day").alias("year"), F.month("day").alias("month"))
         .agg(
             F.count("*").alias("reviews"),
             F.count(valid_stars()).alias("rated"),

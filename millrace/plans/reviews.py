@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import calendar_columns, leading_date
+from millrace.operators.columns import with_column_once
 from millrace.sources.catalog import save_table
 from millrace.sources.text_files import read_json_lines
 
@@ -32,6 +33,11 @@ def review_day() -> Column:
     return leading_date(F.col("review_date"))
 
 
+def dated_reviews(reviews: DataFrame) -> DataFrame:
+    """Keep the reviews that have a real date, with that date in ``day``."""
+    return with_column_once(reviews, "day", review_day()).where(F.col("day").isNotNull())
+
+
 def valid_stars() -> Column:
     """A review's stars if they are from 1 to 5, else null."""
     return F.when(F.col("stars").between(1, 5), F.col("stars"))
@@ -57,13 +63,9 @@ def save_calendar_table(
 def weekday_counts(reviews: DataFrame) -> DataFrame:
     """Count the reviews of each ISO week, with one column for each day of the week."""
     day = F.col("day")
-    weeks = (
-        reviews.select(review_day().alias("day"))
-        .where(day.isNotNull())
-        .groupBy(
-            F.extract(F.lit("YEAROFWEEK"), day).alias("week_year"),
-            F.weekofyear(day).alias("weekofyear"),
-        )
+    weeks = dated_reviews(reviews).groupBy(
+        F.extract(F.lit("YEAROFWEEK"), day).alias("week_year"),
+        F.weekofyear(day).alias("weekofyear"),
     )
     return weeks.agg(
         *(F.count_if(F.weekday(day) == number).alias(name) for number, name in enumerate(WEEKDAYS)),

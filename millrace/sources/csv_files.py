@@ -1,9 +1,9 @@
-"""CSV files that keep every character of their values.
+"""CSV files that keep every character of their values, except NUL, which CSV does not allow.
 
 Spark's defaults trim values on writing, treat backslashes as escapes and break records at quoted
 line ends. These readers and writers follow RFC 4180 instead. Since a record may span lines, each
-file is read by one task: land large data as many files. Only NUL, which CSV does not allow, can
-get lost.
+file is read by one task. Where no value holds a line break, set ``spark.millrace.csv.multiLine``
+to ``false``, and large files are split over many.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "timeZone": "UTC"}
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -24,7 +23,13 @@ WRITE_OPTIONS = {
 HEADERLESS_WRITE_OPTIONS = {**WRITE_OPTIONS, "header": "false", "quoteAll": "true"}
 
 # Named as the null marker, text that no file holds keeps "" apart from an absent value.
-_TYPED_READ_OPTIONS = {**READ_OPTIONS, "nullValue": "\ufdd0null\ufdd0"}
+_KEEP_EMPTY = {"nullValue": "\ufdd0null\ufdd0"}
+
+
+def read_options(spark: SparkSession) -> dict[str, str]:
+    """The options that read what ``WRITE_OPTIONS`` wrote."""
+    multi_line = spark.conf.get("spark.millrace.csv.multiLine", "true")
+    return {"header": "true", "multiLine": multi_line, "escape": '"', "timeZone": "UTC"}
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -38,13 +43,13 @@ def read_csv(spark: SparkSession, path: str, check_headers: bool = True) -> Data
     With ``check_headers``, a file whose header differs from the others stops the job rather than
     shifting its columns. The check needs every column to have a name.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=not check_headers)
+    return spark.read.options(**read_options(spark)).csv(path, enforceSchema=not check_headers)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files written without a header. Empty text becomes null."""
     # Without a header line to go by, the parser might take a quoted CR LF for the line end.
-    options = {**READ_OPTIONS, "header": "false", "lineSep": "\n"}
+    options = {**read_options(spark), "header": "false", "lineSep": "\n"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
@@ -53,14 +58,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
     Absent values and those that do not fit the schema are null; quoted empty text stays empty.
     """
-    return spark.read.schema(schema).options(**_TYPED_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**read_options(spark), **_KEEP_EMPTY).csv(path)
 
 
 def stream_csv(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of CSV files, reading each as :func:`read_typed_csv` does."""
-    reader = spark.readStream.schema(schema).options(**_TYPED_READ_OPTIONS)
+    reader = spark.readStream.schema(schema).options(**read_options(spark), **_KEEP_EMPTY)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(path)

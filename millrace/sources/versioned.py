@@ -122,8 +122,8 @@ class MergedTable(_VersionFolders):
         """Read the table with all finished batches merged."""
         return self._combined([self._read(folder) for folder in self._current_or_fail()])
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch whose own rows are combined already.
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> bool:
+        """Merge a batch whose own rows are combined already, and tell whether it was new.
 
         Pass a stream's ``batch_id`` where merging twice would count twice: the batch that a
         stream repeats after a stop is then skipped.
@@ -132,7 +132,7 @@ class MergedTable(_VersionFolders):
         last = current[-1].last if current else -1
         version = last + 1 if batch_id is None else batch_id
         if version == last:
-            return
+            return False
         if version < last:
             raise ValueError(f"{self.path} is past batch {version}; it belongs to another stream.")
         first, absorbed = version, []
@@ -141,6 +141,7 @@ class MergedTable(_VersionFolders):
             first = absorbed[-1].first
         rows = self._combined([*map(self._read, absorbed), batch])
         self._write(rows, _Folder(first, version), absorbed)
+        return True
 
     def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
         return parts[0] if len(parts) == 1 else self._combine(reduce(DataFrame.unionByName, parts))

@@ -78,7 +78,10 @@ class RunningResult:
         """Start keeping the table up to date."""
 
         def merge(changed: DataFrame, batch_id: int) -> None:
-            self._table.merge(changed.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+            stamped = changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            if not self._table.merge(stamped, batch_id):
+                # The stream's state moves on only if a repeated batch is computed too.
+                changed.write.save(format="noop", mode="append")
 
         return to_function(aggregate, merge, progress, every, mode="update")
 

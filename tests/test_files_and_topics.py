@@ -7,6 +7,7 @@ from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from millrace import workspace
+from millrace.operators.partitions import partition_count
 from millrace.session import default_settings
 from millrace.sources import csv_files, text_files
 from millrace.sources.folders import read_folders, replace_folders, write_folders
@@ -32,6 +33,15 @@ def test_csv_keeps_every_character_whatever_comes_first(spark, table, at, first)
     assert rows_of(csv_files.read_typed_csv(spark, at("headed"), rows.schema)) == rows_of(rows)
 
 
+def test_a_large_csv_file_is_split_once_values_are_known_to_fit_a_line(spark, at):
+    land(at("in.csv"), "a,b", *(f'{number},"x,y"' for number in range(1000)))
+    split = {"spark.millrace.csv.multiLine": "false", "spark.sql.files.maxPartitionBytes": "2k"}
+    whole = rows_of(csv_files.read_csv(spark, at("in.csv")))
+    with settings(spark, split):
+        records = csv_files.read_csv(spark, at("in.csv"))
+        assert partition_count(records) > 1 and rows_of(records) == whole
+
+
 def test_csv_file_with_other_columns_stops_the_read(spark, at):
     land(at("in/1.csv"), "a,b", "1,2")
     land(at("in/2.csv"), "b,a", "2,1")
@@ -86,7 +96,11 @@ def test_kafka_topic_hands_the_connector_its_options_and_columns(spark, table, a
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "kafka.security.protocol": "SSL",
     }
-    subscription = connection | {"subscribe": "flights", "startingOffsets": "earliest"}
+    subscription = connection | {
+        "subscribe": "flights",
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "1000000",
+    }
     records = table([], KAFKA_SCHEMA)
     with (
         patch.object(DataFrameReader, "load", return_value=records) as batch,
