@@ -16,12 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs import JOBS, READERS
 from millrace.session import build_session
+from millrace.sources.csv_files import read_csv
 from millrace.sources.database import Database, configured_database
-from millrace.sources.tables import read_parquet_or_table
+from millrace.sources.tables import read_parquet
 from millrace.sources.topics import Topic, topic_at
 
 _FROM_SESSION = {SparkSession: lambda spark: spark, Database: configured_database}
 _TEXT_PARSERS = {datetime.date: datetime.date.fromisoformat}
+_READER_OF_PREFIX = {"parquet": read_parquet, "csv": read_csv, "table": SparkSession.table}
+
+_DESCRIPTION = (
+    "Run a data job on Apache Spark. Rows that are not in the format that an option expects can be "
+    "given as parquet:PATH, csv:PATH or table:DATABASE.NAME."
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe all jobs and their options."""
-    parser = argparse.ArgumentParser("millrace", description="Run a data job on Apache Spark.")
+    parser = argparse.ArgumentParser("millrace", description=_DESCRIPTION)
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
@@ -89,6 +96,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
 def _argument(spark: SparkSession, parameter: inspect.Parameter, given: Any) -> Any:
     if from_session := _FROM_SESSION.get(_kind(parameter)):
         return from_session(spark)
+    if _kind(parameter) is DataFrame:
+        prefix, _, location = given.partition(":")
+        if location and prefix in _READER_OF_PREFIX:
+            return _READER_OF_PREFIX[prefix](spark, location)
     opener = _opener(parameter)
     return opener(spark, given) if opener else given
 
@@ -96,7 +107,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: Any) ->
 def _opener(parameter: inspect.Parameter) -> Callable[[SparkSession, str], Any] | None:
     """The function that turns a location into the rows or the topic that a parameter takes."""
     if _kind(parameter) is DataFrame:
-        return READERS.get(parameter.name, read_parquet_or_table)
+        return READERS.get(parameter.name, read_parquet)
     return topic_at if _kind(parameter) is Topic else None
 
 

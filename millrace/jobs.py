@@ -95,6 +95,8 @@ JOBS = {
     "temperature-quantiles": temperature.area_quantiles,
     "shop-create": shop.create_tables,
     "shop-load": shop.load_table,
+    "shop-empty": shop.empty_table,
+    "shop-unshipped-items": shop.unshipped_items,
     "shop-purge-items": shop.purge_unshipped_items,
     "shop-check-statuses": shop.check_statuses,
     "customers-profile": customers.quality_profile,
@@ -126,7 +128,7 @@ JOBS = {
     "tables-superseded": superseded_folders,
 }
 
-# The reader for a DataFrame parameter of each name. Any other takes Parquet or a catalog table.
+# The reader for a DataFrame parameter of each name. Any other takes Parquet files.
 READERS = {
     "averages": temperature.read_averages,
     "budgets": staff.read_budgets,

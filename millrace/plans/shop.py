@@ -23,10 +23,17 @@ def create_tables(spark: SparkSession, database: str) -> None:
 
 def shop_table(spark: SparkSession, database: str, name: str) -> CatalogTable:
     """Open one of the shop's tables, creating it with its comments if need be."""
+    if name not in SHOP_TABLES:
+        raise ValueError(f"The shop has no table {name}, only {', '.join(SHOP_TABLES)}.")
     definition = SHOP_TABLES[name]
     return CatalogTable(spark, database, name, definition.schema(), definition.comment)
 
 
+def empty_table(spark: SparkSession, database: str, name: str) -> None:
+    """Remove all rows of a shop table, keeping its columns and comments."""
+    shop_table(spark, database, name).truncate()
+
+
 def load_table(source: DataFrame, database: str, name: str, quarantine_path: str) -> Report:
     """Empty a shop table and fill it, in one step, with the source's acceptable rows.
 
@@ -34,10 +41,9 @@ def load_table(source: DataFrame, database: str, name: str, quarantine_path: str
     required value, which empty text is not, or holds one that cannot be read as its column's
     type. Rejected rows are added to ``quarantine_path`` as they came, with a reason and the time.
     """
-    checked = _checked(source, name)
+    table, checked = shop_table(source.sparkSession, database, name), _checked(source, name)
     is_rejected, tally = F.col("_reason").isNotNull(), Tally()
     watched = tally.watch(checked, "rows_read", rows_loaded=~is_rejected, rows_rejected=is_rejected)
-    table = shop_table(source.sparkSession, database, name)
     table.replace(watched.where(~is_rejected).select("_typed.*"))
     counts = tally.counts()
     if counts["rows_rejected"]:

@@ -1,6 +1,7 @@
 """Tables that SQL users find by name in the session's catalog."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -51,12 +52,13 @@ class CatalogTable:
         home = spark.catalog.getDatabase(_identifier(database)).locationUri
         self.name = qualified(database, table)
         self._spark = spark
+        self._documented = schema
         self._versions = VersionedTable(spark, f"{home}/{table}-versions")
         if spark.catalog.tableExists(self.name):
             if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} exists and is not a versioned table.")
         elif self._versions.exists():
-            stored = _with_comments(self._versions.read().schema, schema)
+            stored = _with_comments(self._versions.read().schema, schema.fields)
             self._list(self._versions.location(), stored, comment)
         else:
             filesystem.make_folder(spark, f"{self._versions.path}/empty")
@@ -75,8 +77,9 @@ class CatalogTable:
             return
         # Spark cannot drop a column of a Parquet table. Dropping an external entry removes no file.
         comment = self._spark.catalog.getTable(self.name).description
+        schema = _with_comments(rows.schema, [*self._documented, *listed.schema])
         self._spark.sql(f"DROP TABLE {self.name}")
-        self._list(location, _with_comments(rows.schema, listed.schema), comment)
+        self._list(location, schema, comment)
 
     def truncate(self) -> None:
         """Empty the table."""
@@ -86,7 +89,7 @@ class CatalogTable:
         self._spark.catalog.createTable(self.name, location, "parquet", schema, comment)
 
 
-def _with_comments(schema: StructType, documented: StructType) -> StructType:
+def _with_comments(schema: StructType, documented: Sequence[StructField]) -> StructType:
     known = {field.name: field.metadata for field in documented}
     return StructType(
         [

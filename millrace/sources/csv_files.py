@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.sources.folders import read_folders
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -43,7 +45,8 @@ def read_csv(spark: SparkSession, path: str, check_headers: bool = True) -> Data
     With ``check_headers``, a file whose header differs from the others stops the job rather than
     shifting its columns. The check needs every column to have a name.
     """
-    return spark.read.options(**read_options(spark)).csv(path, enforceSchema=not check_headers)
+    options = {**read_options(spark), "enforceSchema": not check_headers}
+    return read_folders(spark, path, None, "csv", **options)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

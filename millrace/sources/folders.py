@@ -17,6 +17,7 @@ _DIRECT_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(FEW_FOLDERS + 1
 _GATHERED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
 def write_folders(
@@ -48,23 +49,25 @@ def replace_folders(rows: DataFrame, path: str, by: Sequence[str]) -> None:
 def read_folders(
     spark: SparkSession,
     path: str,
-    schema: StructType | str,
+    schema: StructType | str | None,
     file_format: str = "parquet",
     only: Sequence[str] | None = None,
-    **options: str,
+    **options: str | bool,
 ) -> DataFrame:
     """Read a folder layout with the columns and types of ``schema``, folder columns included.
 
+    Without a schema, the files' own columns come first, and then the folder columns as text.
     A filter on folder columns keeps Spark from opening other files. ``only`` names folders
     below ``path``, or globs for them, and keeps it from even listing the others.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(schema).format(file_format).options(**options)
     if only:
-        reader = reader.option("basePath", path)
+        options["basePath"] = path
     # By default every folder is listed in a task of its own, which costs more than the listing.
-    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        return reader.load([path] if only is None else list(only)).select(*schema.names)
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {_LISTING_TASKS: cores, _GUESS_FOLDER_TYPES: "false"}):
+        rows = spark.read.load(path if only is None else list(only), file_format, schema, **options)
+    return rows if schema is None else rows.select(*schema.names)
 
 
 def value_folders(spark: SparkSession, path: str, column: str, value: str) -> list[str]:

@@ -20,14 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
 
 
-def read_parquet_or_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read Parquet files, or the catalog table named in ``table:DATABASE.NAME``."""
-    if location.startswith("table:"):
-        return spark.table(location.removeprefix("table:"))
-    return spark.read.parquet(location)
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files."""
+    return spark.read.parquet(path)
 
 
 def stream_parquet(

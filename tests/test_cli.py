@@ -6,6 +6,7 @@ import pytest
 
 from millrace.cli import build_parser, main
 from millrace.jobs import JOBS
+from millrace.sources.catalog import new_database
 from tests.support import land, rows_of
 
 
@@ -59,3 +60,20 @@ def test_inputs_are_read_in_their_own_format_and_streams_awaited(run, at):
     options = "--topic ~/log#flights --output-path ~/csv --progress ~/progress"
     run(f"messages-to-csv {options} --keyword 2003")
     assert "2003" in run("words-count --path ~/csv")
+
+
+def test_a_layout_of_any_columns_is_read_back_with_its_folder_values_as_text(spark, run, at):
+    land(at("flights/1.csv"), "Year,Tail.Num,UniqueCarrier", "2015,N1,007", "2003,N2,007")
+    run("flights-layout --flights ~/flights --output-path ~/layout --by flight_year carrier")
+    run("flights-read-layout --path ~/layout --year 2015 --save ~/2015")
+    assert rows_of(spark.read.parquet(at("2015"))) == [("N1", "2015", "007")]
+    assert "|007    |1 " in run("flights-carrier-totals --flights ~/layout")
+
+
+def test_rows_can_come_in_another_format_or_from_the_catalog(spark, run, at):
+    # The customer is made up for the test.
+    land(at("landed/1.csv"), "customer_id,email_address,contact_number", "1,a@shop,123.5")
+    database = new_database(spark, "shop")
+    options = f"--database {database} --name customers --quarantine-path ~/rejected"
+    assert json.loads(run(f"shop-load --source csv:~/landed {options}"))["rows_loaded"] == 1
+    assert "|a@shop.com" in run(f"customers-email-preview --customers table:{database}.customers")

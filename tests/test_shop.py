@@ -106,6 +106,17 @@ def test_cleaning_reports_each_rule_and_can_be_run_again(spark, table, database,
     ]
 
 
+def test_a_reload_after_cleaning_brings_back_the_documented_columns(spark, table, database, at):
+    rows = table([(1, "a@x", "Ann Lee", None)], CUSTOMER_SCHEMA)
+    shop.load_table(rows, database, "customers", at("bad"))
+    documented = spark.catalog.listColumns(qualified(database, "customers"))
+    customers.clean_table(spark, database)
+    shop.load_table(rows, database, "customers", at("bad"))
+    shop.empty_table(spark, database, "customers")
+    assert spark.catalog.listColumns(qualified(database, "customers")) == documented
+    assert spark.table(qualified(database, "customers")).isEmpty()
+
+
 def test_added_phone_numbers_are_uniform_and_stay(spark, database, stored):
     rows = spark.range(10_000).selectExpr("id AS customer_id", "'Some Name' AS full_name")
     shop.shop_table(spark, database, "customers").replace(rows)
