@@ -1,21 +1,17 @@
 """Typed reads of JSON values held as variants.
 
-A cast would turn the string ``"7"`` into a number and the number 7 into a string. These give
-null for a value of any other JSON type instead.
+A cast would turn the string ``"7"`` into a number. These give null for a value of any other JSON
+type instead. Strings are not read here: Spark decodes a variant's text in the JVM's default
+charset, which garbles it on machines without a UTF-8 locale.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def has_json_value(value: Column) -> Column:
-    """Whether the value is neither missing nor JSON's ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def json_string(value: Column) -> Column:
-    """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_json_string(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def json_boolean(value: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import repeated_join
 from millrace.plans.reviews import valid_stars
+from millrace.session import default_settings, local_shuffle_settings
 from millrace.workspace import materialize
 
 _SWEEPS_PER_CUT = 3
@@ -38,6 +39,7 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = 10, shrinkage: float = 5)
     offset = (F.sum(unexplained) / (F.sum("reviews") + shrinkage)).alias("offset")
 
     with (
+        default_settings(reviews.sparkSession, local_shuffle_settings(reviews.sparkSession)),
         repeated_join(pairs, ["business_id"]) as with_business_offsets,
         repeated_join(pairs, ["user_id"]) as with_user_offsets,
     ):

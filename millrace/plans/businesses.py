@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_number, json_string
+from millrace.functions.json_values import json_number
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.json_schema import infer_schema, member_types
 from millrace.operators.ranking import latest_per_key
@@ -23,14 +23,7 @@ BUSINESS_SCHEMA = (
     "longitude double, first_dump_no int, last_dump_no int"
 )
 
-# Columns of the business table, with the member and the JSON type that each is read from.
-_ATTRIBUTES = {
-    "business_name": ("name", json_string),
-    "city": ("city", json_string),
-    "categories": ("categories", json_string),
-    "latitude": ("latitude", json_number),
-    "longitude": ("longitude", json_number),
-}
+_ATTRIBUTES = ("business_name", "city", "categories", "latitude", "longitude")
 
 
 def read_business_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,11 +70,19 @@ def merge_dump(lines: DataFrame, dump_no: int, table_path: str, quarantine_path:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    columns = {"business_id": ("business_id", json_string), **_ATTRIBUTES}
-    members = ", ".join(f"{member} variant" for member, _ in columns.values())
+    strings = ["business_id", "name", "city", "categories"]
+    members = (
+        "business_id string, name string, city string, categories string, "
+        "latitude variant, longitude variant"
+    )
     business = F.col("business")
-    return with_json_object(lines, "business", F.col("json_line"), members).select(
-        *(read(business[member]).alias(name) for name, (member, read) in columns.items()),
+    return with_json_object(lines, "business", F.col("json_line"), members, strings).select(
+        "business.business_id",
+        business["name"].alias("business_name"),
+        "business.city",
+        "business.categories",
+        json_number(business["latitude"]).alias("latitude"),
+        json_number(business["longitude"]).alias("longitude"),
         business.isNotNull().alias("is_object"),
         "json_line",
     )

@@ -9,7 +9,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_string
 from millrace.operators.components import connected_components
 from millrace.operators.cooccurrence import cooccurrence_links
 from millrace.operators.joins import balanced_join
@@ -28,12 +27,11 @@ def listings(lines: DataFrame, trim: bool = True) -> DataFrame:
 
     Without ``trim``, a piece keeps the space after its comma and is a category of its own.
     """
-    members = "business_id variant, categories variant"
-    businesses = with_json_object(lines, "business", F.col("json_line"), members).select(
-        json_string(F.col("business.business_id")).alias("business_id"),
-        json_string(F.col("business.categories")).alias("categories"),
+    members, names = "business_id string, categories string", ["business_id", "categories"]
+    businesses = with_json_object(lines, "business", F.col("json_line"), members, names)
+    pieces = businesses.select(
+        "business.business_id", F.explode(F.split("business.categories", ",")).alias("piece")
     )
-    pieces = businesses.select("business_id", F.explode(F.split("categories", ",")).alias("piece"))
     category = F.trim("piece") if trim else F.col("piece")
     return pieces.select("business_id", category.alias("category")).where(F.col("category") != "")
 

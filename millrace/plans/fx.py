@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import utc_text
-from millrace.functions.json_values import json_boolean, json_integer, json_number, json_string
+from millrace.functions.json_values import json_boolean, json_integer, json_number
 from millrace.operators.columns import with_column_once
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.ranking import latest_per_key
@@ -67,7 +67,7 @@ def rebase_rates(snapshots: DataFrame) -> DataFrame:
 
 def failed_fetches(snapshots: DataFrame) -> DataFrame:
     """One row per date with a failed fetch, about the latest one, even if another succeeded."""
-    members = "error variant, status variant, message variant, description variant"
+    members = "error variant, status variant, message string, description string"
     answer = F.col("answer")
     reason = (
         F.when(answer.isNull(), "unreadable")
@@ -78,14 +78,13 @@ def failed_fetches(snapshots: DataFrame) -> DataFrame:
         "reason": reason,
         "error": json_boolean(answer["error"]),
         "status": json_integer(answer["status"]),
-        "message": json_string(answer["message"]),
-        "description": json_string(answer["description"]),
+        "message": answer["message"],
+        "description": answer["description"],
     }
     failed = _with_quotes(snapshots).where(~_is_usable())
-    failed = with_json_object(failed, "answer", F.col("body"), members).withColumns(details)
-    latest = latest_per_key(
-        failed.select("run_date", "fetched_at", *details), keys=["run_date"], order=["fetched_at"]
-    )
+    failed = with_json_object(failed, "answer", F.col("body"), members, ["message", "description"])
+    records = failed.withColumns(details).select("run_date", "fetched_at", *details)
+    latest = latest_per_key(records, keys=["run_date"], order=["fetched_at"])
     return _stamped(latest, *map(F.col, details))
 
 

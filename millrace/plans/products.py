@@ -6,7 +6,7 @@ A document that is no valid JSON object has no members, and never costs a produc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import has_json_value, json_number, json_string
+from millrace.functions.json_values import is_json_string, json_number
 from millrace.operators.columns import with_column_once
 from millrace.operators.json_objects import with_json_object
 from millrace.sources.catalog import save_table
@@ -23,29 +23,31 @@ _ATTRIBUTES = {
 def details(products: DataFrame) -> DataFrame:
     """Give each product's attributes as text and its list of sizes as compact JSON."""
     members = ", ".join(f"{member} string" for member in [*_ATTRIBUTES.values(), "sizes"])
+    is_quoted = _may_quote("[") & is_json_string(_parsed_again("sizes", "variant"))
+    has_size_list = _member("sizes").startswith("[") & ~is_quoted
     return _with_document(products, members).select(
         "product_id",
         "product_name",
         "unit_price",
         *(_member(member).alias(name) for name, member in _ATTRIBUTES.items()),
-        F.when(_has_size_list(), _member("sizes")).alias("sizes"),
+        F.when(has_size_list, _member("sizes")).alias("sizes"),
     )
 
 
 def ratings(products: DataFrame) -> DataFrame:
     """One row per review of a product. A rating that is no JSON number is null."""
-    reviews = _with_document(products, "reviews variant").select(
-        "product_id", "product_details", F.posexplode(_reviews()).alias("place", "review")
-    )
-    text = F.try_variant_get("review", "$.review", "variant")
-    # A variant reorders members and rewrites numbers, so the rare other value is read as written.
-    as_written = F.expr(
-        "get_json_object(string(product_details), concat('$.reviews[', place, '].review'))"
+    texts, typed = _member("reviews"), _parsed_again("reviews", "array<variant>")
+    no_strings = F.zip_with(texts, typed, lambda text, value: F.when(~is_json_string(value), text))
+    elements = _with_document(products, "reviews array<string>").select(
+        "product_id",
+        F.explode(F.when(_may_quote("{"), no_strings).otherwise(texts)).alias("element"),
     )
-    return reviews.select(
+    as_object = F.when(F.col("element").startswith("{"), F.col("element"))
+    review = F.from_json(as_object, "rating variant, review string")
+    return with_column_once(elements, "review", review).select(
         "product_id",
-        _rating(F.col("review")).alias("rating"),
-        F.when(has_json_value(text), F.coalesce(json_string(text), as_written)).alias("reviews"),
+        json_number(F.col("review.rating")).alias("rating"),
+        F.col("review.review").alias("reviews"),
     )
 
 
@@ -63,7 +65,8 @@ def brand_summary(products: DataFrame) -> DataFrame:
     A product's ratings are summed within its row, so reviews never become rows of their own.
     """
     documents = _with_document(products, "brand string, reviews variant")
-    numbers = F.coalesce(F.array_compact(F.transform(_reviews(), _rating)), F.array())
+    reviews = F.try_variant_get(_member("reviews"), "$", "array<variant>")
+    numbers = F.coalesce(F.array_compact(F.transform(reviews, _rating)), F.array())
     rated = with_column_once(documents, "ratings", numbers)
     count = F.size("ratings")
     total = F.aggregate("ratings", F.lit(0.0), lambda so_far, rating: so_far + rating)
@@ -102,17 +105,19 @@ def _member(name: str) -> Column:
     return F.col("document").getField(name)
 
 
-def _has_size_list() -> Column:
-    # Read as text, the list [1] and the string "[1]" look alike. Only a document in which a
-    # string starts with a bracket or an escape needs a second parse to tell them apart.
-    text = F.col("product_details").cast("string")
-    is_ambiguous = text.contains('"[') | text.contains('"\\u')
-    is_list = F.from_json(text, "sizes array<string>")["sizes"].isNotNull()
-    return _member("sizes").startswith("[") & (~is_ambiguous | is_list)
+def _parsed_again(member: str, data_type: str) -> Column:
+    return F.from_json(F.col("product_details").cast("string"), f"{member} {data_type}")[member]
 
 
-def _reviews() -> Column:
-    return F.try_variant_get(_member("reviews"), "$", "array<variant>")
+def _may_quote(bracket: str) -> Column:
+    """Whether a string in the document may start with a bracket, escaped or not.
+
+    Read as text, the list ``[1]`` and the string ``"[1]"`` look alike. Only such documents need a
+    second parse to tell them apart.
+    """
+    document = F.col("product_details").cast("string")
+    escape_start = f"\\u{ord(bracket) >> 4:03x}"
+    return document.contains(f'"{bracket}') | document.contains(f'"{escape_start}')
 
 
 def _rating(review: Column) -> Column:

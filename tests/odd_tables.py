@@ -257,7 +257,7 @@ def _customers() -> list[tuple]:
 def _products() -> list[tuple]:
     reviews = [{"rating": 7.5, "review": " fine\n"}, {"rating": "8", "review": 5}, {}, None, 3]
     reviews += [{"Rating": 1}, {"rating": None, "review": {"a": [1]}}, "text", [{"rating": 1}]]
-    reviews += [{"review": 5.0}, {"review": {"z": 1, "a": 2}}, {"review": None}]
+    reviews += [{"review": 5.0}, {"review": {"z": 1, "a": 2}}, {"review": None}, '{"rating": 9}']
     documents = [
         {"colour": "red", "gender": None, "brand": "B", "sizes": [36, 38.0, "40 Tall", None, [1]]},
         {"brand": "B", "sizes": [], "reviews": reviews * 2},
@@ -287,6 +287,7 @@ def _business_lines() -> list[tuple]:
         line(5, "Numbered"),
         line("d", ["Listed"], city=""),
         line("e", 5, 7),
+        line("5", "[Bracketed]", name="true", city={"a": 1}),
         ('{"business_id": "f", "business_id": "f",\n"categories": "Aardvarks"}', 7),
         ('{"business_id": "g", "categories": "Raw\nbreak"}', 1),
         (line("h", "Trailing", after_end=1)[0] + ",", 1),

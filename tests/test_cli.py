@@ -1,6 +1,9 @@
 """The command line turns its options into the arguments of a job."""
 
 import json
+import os
+import subprocess
+import sys
 
 import pytest
 
@@ -77,3 +80,16 @@ def test_rows_can_come_in_another_format_or_from_the_catalog(spark, run, at):
     options = f"--database {database} --name customers --quarantine-path ~/rejected"
     assert json.loads(run(f"shop-load --source csv:~/landed {options}"))["rows_loaded"] == 1
     assert "|a@shop.com" in run(f"customers-email-preview --customers table:{database}.customers")
+
+
+@pytest.mark.parametrize(
+    "job", ["categories-dimension --input-path lines", "products-ratings --products documents"]
+)
+def test_json_text_survives_in_a_process_without_a_utf8_locale(spark, table, tmp_path, at, job):
+    document = '{"categories": "Café", "reviews": [{"review": "Café"}]}'
+    land(at("lines/1.json"), document)
+    table([(1, document)], "product_id int, product_details string").write.parquet(at("documents"))
+    command = f"-m millrace --master local[2] {job} --database test --save result"
+    environment = {**os.environ, "LC_ALL": "POSIX", "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, *command.split()], cwd=tmp_path, env=environment, check=True)
+    assert spark.read.parquet(at("result")).first()[-1] == "Café"
