@@ -1,14 +1,19 @@
-"""Finding items that tend to lie in the same baskets, without pairing all items of a basket.
+"""Linking items that tend to lie in the same baskets, without pairing all items of a basket.
 
-This is an exact set similarity join with prefix, length and positional filters, after Xiao et
-al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+Two items belong together if they share at least two baskets, and these make up a given share of
+the baskets that hold either. The result is exact, and comes from two methods.
 
-An item needs a known least number of shared baskets with any partner. It may therefore set aside
-one basket fewer than that and still meet every partner in the rest. Each item sets aside its
-widest baskets, so a basket that holds a large part of all items proposes no pair at all. Baskets
-set aside are only looked up afterwards, for the pairs that can still qualify.
+Rare items, the long tail, have so few baskets that any two shared ones are enough. They are
+grouped by pairs of their own baskets, and each is linked to the first of its group only.
+
+Common items look for partners with the prefix, length and positional filters of Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection" (2008). An item needs a known least
+number of shared baskets with any partner, so it may set aside one fewer and still meet every
+partner in the rest. It sets aside its widest baskets, which are only looked up afterwards, for
+the pairs that can still qualify.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,49 +22,35 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import balanced_join
 from millrace.workspace import materialize
 
+_MIN_SHARED = 2
+# Bounds the pairs of baskets per rare item. An item with more baskets is treated as common.
+_MOST_BASKETS_OF_RARE = 32
+
 
-def cooccurrence_links(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Link items that share ``min_shared`` baskets and ``min_jaccard`` of those holding either.
+def cooccurrence_links(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """Give rows of ``item`` and ``partner`` that connect the same items as all such pairs would.
 
-    ``members`` holds distinct pairs of ``item`` and ``basket`` and is read several times. Each
-    link is a row of ``item`` and ``partner``. Items with the very same baskets are linked only to
-    the first of them, which stands for them all. That connects the same items as listing every
-    pair would.
+    ``members`` holds distinct pairs of ``item`` and ``basket``, and is read twice.
     """
-    twins = materialize(_first_twins(members, min_shared), "twins")
-    leaders = twins.where(F.col("item") == F.col("partner")).select("item")
-    led = balanced_join(members, leaders, ["item"], "left_semi")
-    marked = materialize(_with_width_limits(led, min_shared, min_jaccard), "members")
+    marked = materialize(_with_width_limits(members, min_jaccard), "members")
+    rare_size = min(math.floor(1 / min_jaccard) + 1, _MOST_BASKETS_OF_RARE)
+    among_rare = _links_by_basket_pair(marked.where(F.col("size") <= rare_size))
 
     at_best = F.col("shared") + F.col("set_aside")
-    candidates = materialize(
-        _meetings(marked, min_jaccard).where(_qualifies(at_best, min_shared, min_jaccard)),
-        "candidates",
-    )
+    meetings = _meetings(marked, rare_size, min_jaccard)
+    candidates = materialize(meetings.where(_qualifies(at_best, min_jaccard)), "candidates")
     counted = candidates.join(_shared_aside(marked, candidates), ["item", "partner"], "left")
     in_all = F.col("shared") + F.coalesce("shared_aside", F.lit(0))
-    links = counted.where(_qualifies(in_all, min_shared, min_jaccard)).select("item", "partner")
-    return links.unionByName(twins.where(F.col("item") != F.col("partner")))
+    with_common = counted.where(_qualifies(in_all, min_jaccard)).select("item", "partner")
+    return among_rare.unionByName(with_common)
 
 
-def _first_twins(members: DataFrame, min_shared: int) -> DataFrame:
-    """Give each item with enough baskets the first item that has the same ones, as partner."""
-    fingerprint = F.struct(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64(F.lit(0), "basket")).alias("low_bits"),
-        F.bit_xor(F.xxhash64(F.lit(1), "basket")).alias("high_bits"),
-    )
-    items = members.groupBy("item").agg(fingerprint.alias("baskets"))
-    items = items.where(F.col("baskets.size") >= min_shared)
-    firsts = items.groupBy("baskets").agg(F.min("item").alias("partner"))
-    return balanced_join(items, firsts, ["baskets"]).select("item", "partner")
-
-
-def _with_width_limits(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+def _with_width_limits(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """Add each basket's ``width``, and each item's ``size``, ``max_width`` and ``set_aside``.
 
     An item sets aside its baskets wider than ``max_width``. The limit comes from its number of
-    baskets per width, so the baskets of a popular item are never sorted in one task.
+    baskets per width, so the baskets of a popular item are never sorted in one task. Items and
+    baskets too small for any link are left out.
     """
     widths = members.groupBy("basket").agg(F.count("*").alias("width"))
     members = materialize(balanced_join(members, widths, ["basket"]), "members")
@@ -72,38 +63,58 @@ def _with_width_limits(members: DataFrame, min_shared: int, min_jaccard: Fractio
             "wider": F.sum("count").over(item.orderBy(F.desc("width"))) - F.col("count"),
         }
     )
-    too_few_to_qualify = (F.col("wider") < min_shared) | ~_at_least(
-        F.col("wider"), min_jaccard, F.col("size")
-    )
+    wider, size = F.col("wider"), F.col("size")
+    too_few_to_qualify = (wider < _MIN_SHARED) | ~_at_least(wider, min_jaccard, size)
     limits = (
-        histogram.where(too_few_to_qualify)
+        histogram.where(too_few_to_qualify & (size >= _MIN_SHARED))
         .groupBy("item", "size")
         .agg(F.min("width").alias("max_width"), F.max("wider").alias("set_aside"))
     )
-    return balanced_join(members, limits, ["item"])
+    return balanced_join(members.where(F.col("width") > 1), limits, ["item"])
 
 
-def _meetings(marked: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Count the kept baskets in which two items of comparable size meet.
+def _links_by_basket_pair(rare: DataFrame) -> DataFrame:
+    """Link each item to the first of all items that lie in the same two baskets."""
+    baskets = rare.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
+    pairs = materialize(
+        baskets.select("item", "baskets", F.explode("baskets").alias("one"))
+        .select("item", "one", F.explode("baskets").alias("other"))
+        .where(F.col("one") < F.col("other")),
+        "basket-pairs",
+    )
+    firsts = pairs.groupBy("one", "other").agg(
+        F.min("item").alias("partner"), F.count("*").alias("items")
+    )
+    linked = balanced_join(pairs, firsts.where(F.col("items") > 1), ["one", "other"])
+    return linked.where(F.col("item") != F.col("partner")).select("item", "partner").distinct()
+
+
+def _meetings(marked: DataFrame, rare_size: int, min_jaccard: Fraction) -> DataFrame:
+    """Count the kept baskets in which a common item meets a smaller one of comparable size.
 
     In each pair ``item`` is the one with the lower width limit, so any shared basket that is not
     counted here is among those that ``item`` set aside.
     """
-    kept = marked.where(F.col("width").between(2, F.col("max_width"))).drop("width")
-    partners = kept.select(
-        "basket",
-        F.col("item").alias("partner"),
-        F.col("size").alias("partner_size"),
-        F.col("max_width").alias("partner_max_width"),
-    )
-    smaller, larger = F.least("size", "partner_size"), F.greatest("size", "partner_size")
-    return (
-        balanced_join(kept, partners, ["basket"])
-        .where(F.struct("max_width", "item") < F.struct("partner_max_width", "partner"))
-        .where(_at_least(smaller, min_jaccard, larger))
-        .groupBy("item", "partner", "size", "partner_size", "set_aside")
+    traits = ("max_width", "item", "size", "set_aside")
+    other_traits = [f"other_{name}" for name in traits]
+    kept = marked.where(F.col("width") <= F.col("max_width")).select("basket", *traits)
+    common = kept.where(F.col("size") > rare_size)
+    met = (
+        balanced_join(kept.toDF("basket", *other_traits), common, ["basket"])
+        .where(F.struct("other_size", "other_item") < F.struct("size", "item"))
+        .where(_at_least(F.col("other_size"), min_jaccard, F.col("size")))
+        .groupBy(*traits, *other_traits)
         .agg(F.count("*").alias("shared"))
     )
+    one = F.struct(*traits)
+    other = F.struct(*(F.col(f"other_{name}").alias(name) for name in traits))
+    lower, higher = F.least(one, other), F.greatest(one, other)
+    return met.select(
+        *(lower[name].alias(name) for name in ("item", "size", "set_aside")),
+        higher["item"].alias("partner"),
+        higher["size"].alias("partner_size"),
+        "shared",
+    )
 
 
 def _shared_aside(marked: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -118,9 +129,9 @@ def _shared_aside(marked: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _qualifies(shared: Column, min_shared: int, min_jaccard: Fraction) -> Column:
+def _qualifies(shared: Column, min_jaccard: Fraction) -> Column:
     either = F.col("size") + F.col("partner_size") - shared
-    return (shared >= min_shared) & _at_least(shared, min_jaccard, either)
+    return (shared >= _MIN_SHARED) & _at_least(shared, min_jaccard, either)
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

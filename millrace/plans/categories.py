@@ -123,17 +123,15 @@ def top_businesses(lines: DataFrame, reviews: DataFrame, count: int = 5) -> Data
     return top.select("category", "position", "business_id", "review_count", "avg_stars")
 
 
-def families(
-    lines: DataFrame, min_shared: int = 2, min_jaccard: Fraction = Fraction(1, 20)
-) -> DataFrame:
+def families(lines: DataFrame, min_jaccard: Fraction = Fraction(1, 20)) -> DataFrame:
     """Group the categories that businesses tend to list together into families.
 
-    Two categories are linked if ``min_shared`` businesses list both, and these make up
+    Two categories are linked if at least two businesses list both, and these make up
     ``min_jaccard`` of those that list either. A family is all that chains of links connect, and
     is named after its first member.
     """
     members = materialize(memberships(lines).toDF("basket", "item"), "memberships")
-    links = cooccurrence_links(members, min_shared, min_jaccard)
+    links = cooccurrence_links(members, min_jaccard)
     roots = connected_components(links, "item", "partner").toDF("category", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     categories = (

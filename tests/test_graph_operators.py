@@ -1,7 +1,7 @@
 """Co-occurrence links and connected components against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -22,14 +22,14 @@ def roots_of(links) -> dict:
     return {node: min(group) for group in groups for node in group if node != min(group)}
 
 
-def all_links(members, min_shared, min_jaccard) -> list[tuple]:
+def all_links(members, min_jaccard) -> list[tuple]:
     baskets = defaultdict(set)
     for basket, item in members:
         baskets[item].add(basket)
     return [
         (one, other)
         for (one, its), (other, others) in combinations(baskets.items(), 2)
-        if len(its & others) >= max(min_shared, min_jaccard * len(its | others))
+        if len(its & others) >= max(2, min_jaccard * len(its | others))
     ]
 
 
@@ -41,8 +41,8 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_loops(table):
     assert sorted(rows_of(components)) == sorted(roots_of(links).items())
 
 
-@pytest.mark.parametrize(("min_shared", "one_in"), [(2, 20), (2, 4), (3, 5), (1, 2)])
-def test_links_connect_the_same_items_as_trying_all_pairs(table, min_shared, one_in):
+@pytest.mark.parametrize("one_in", [50, 20, 5, 4, 2])
+def test_links_connect_the_same_items_as_trying_all_pairs(table, one_in):
     draw, min_jaccard = random.Random(one_in), Fraction(1, one_in)
     members = {
         (basket, int(draw.paretovariate(0.4)) % 120)
@@ -51,15 +51,30 @@ def test_links_connect_the_same_items_as_trying_all_pairs(table, min_shared, one
     }
     members |= {(basket, twin) for basket in (0, 1, 2) for twin in (900, 901, 902)}
     rows = table(list(members), "basket int, item int")
-    links = rows_of(cooccurrence_links(rows, min_shared, min_jaccard))
-    expected = all_links(members, min_shared, min_jaccard)
+    links = rows_of(cooccurrence_links(rows, min_jaccard))
+    expected = all_links(members, min_jaccard)
     assert set(map(frozenset, links)) <= set(map(frozenset, expected))
     assert roots_of(links) == roots_of(expected)
+    sizes = Counter(item for _, item in members)
+    with_common = {frozenset(link) for link in expected if max(map(sizes.get, link)) > one_in + 1}
+    assert with_common <= set(map(frozenset, links))
+
+
+def test_two_shared_baskets_link_items_up_to_the_very_limit(table):
+    sizes = [(21, 21), (21, 22), (2, 40), (2, 41), (20, 22)]
+    members = [
+        (f"{case}/{n}" if n < 2 else f"{case}/{side}/{n}", 2 * case + side)
+        for case, pair in enumerate(sizes)
+        for side, size in enumerate(pair)
+        for n in range(size)
+    ]
+    links = cooccurrence_links(table(members, "basket string, item int"), Fraction(1, 20))
+    assert roots_of(rows_of(links)) == {1: 0, 5: 4, 9: 8}
 
 
 def test_baskets_that_hold_every_item_are_not_paired_out(spark, no_broadcast):
     items = spark.range(100_000).withColumnRenamed("id", "item")
-    own = F.when(F.col("item") % 2 == 0, F.col("item")).otherwise(-2)
-    members = items.withColumn("basket", F.explode(F.array(F.lit(-1), own)))
-    links = cooccurrence_links(members, 2, Fraction(1, 20))
+    second = F.when(F.col("item") % 2 == 0, -3 - F.col("item")).otherwise(-2)
+    members = items.withColumn("basket", F.explode(F.array(F.lit(-1), second, "item")))
+    links = cooccurrence_links(members, Fraction(1, 20))
     assert sorted(rows_of(links)) == [(item, 1) for item in range(3, 100_000, 2)]
