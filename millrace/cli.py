@@ -19,15 +19,21 @@ from millrace.session import build_session
 from millrace.sources.csv_files import read_csv
 from millrace.sources.database import Database, configured_database
 from millrace.sources.tables import read_parquet
+from millrace.sources.text_files import read_json_lines
 from millrace.sources.topics import Topic, topic_at
 
 _FROM_SESSION = {SparkSession: lambda spark: spark, Database: configured_database}
 _TEXT_PARSERS = {datetime.date: datetime.date.fromisoformat}
-_READER_OF_PREFIX = {"parquet": read_parquet, "csv": read_csv, "table": SparkSession.table}
+_READER_OF_PREFIX = {
+    "parquet": read_parquet,
+    "csv": read_csv,
+    "json": read_json_lines,
+    "table": SparkSession.table,
+}
 
 _DESCRIPTION = (
     "Run a data job on Apache Spark. Rows that are not in the format that an option expects can be "
-    "given as parquet:PATH, csv:PATH or table:DATABASE.NAME."
+    "given as parquet:PATH, csv:PATH, json:PATH or table:DATABASE.NAME."
 )
 
 

@@ -1,5 +1,6 @@
 """The jobs that the command line offers, and how it reads their inputs."""
 
+from millrace.operators.flatten import flatten
 from millrace.operators.profile import column_profile
 from millrace.plans import (
     airline,
@@ -65,6 +66,7 @@ JOBS = {
     "airline-reconcile": airline.reconcile,
     "airline-warehouse-load": airline.load_warehouse,
     "airline-warehouse-count": airline.warehouse_row_count,
+    "airline-warehouse-query": airline.ask_warehouse,
     "airline-stream-state": flight_state.keep_latest_flights,
     "airline-read-state": flight_state.read_latest_flights,
     "messages-forward": messages.forward_messages,
@@ -125,6 +127,7 @@ JOBS = {
     "reviews-calendar": reviews.save_calendar_table,
     "reviews-weekdays": reviews.weekday_counts,
     "reviews-predict-stars": star_model.rate_reviews,
+    "tables-flatten": flatten,
     "tables-superseded": superseded_folders,
 }
 

@@ -1,8 +1,8 @@
 """Connected components of a graph.
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). It never holds more edges than it was given, and the number of
-passes grows with the logarithm of the longest chain.
+in MapReduce and Beyond" (2014). It never holds more edges than it was given, and in practice the
+number of passes grows with the logarithm of the longest chain.
 """
 
 from pyspark.sql import DataFrame

@@ -1,14 +1,14 @@
 """Turning nested columns into plain ones."""
 
 from collections import Counter, deque
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def flatten(rows: DataFrame, arrays: Collection[str] | None = None) -> DataFrame:
+def flatten(rows: DataFrame, arrays: Sequence[str] | None = None) -> DataFrame:
     """Flatten structs and lists of any depth into columns named by their path, as ``a_b_c``.
 
     Every list gives a row per element, so lists side by side multiply; a null or empty list

@@ -97,8 +97,10 @@ def alter_table(spark: SparkSession, database: str, blank_from: int = 385, seed:
     phone = (tenths.cast("decimal(11,0)") / 10).cast("decimal(11,1)")
     if "contact_number" in customers.columns:
         phone = F.coalesce("contact_number", phone)
-    full_name = F.when(customer_id < blank_from, F.col("full_name"))
-    table.replace(customers.withColumns({"full_name": full_name, "contact_number": phone}))
+    changes = {"contact_number": phone}
+    if "full_name" in customers.columns:
+        changes["full_name"] = F.when(customer_id < blank_from, F.col("full_name"))
+    table.replace(customers.withColumns(changes))
 
 
 def quality_profile(customers: DataFrame) -> DataFrame:

@@ -39,14 +39,17 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def read_csv(spark: SparkSession, path: str, check_headers: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header, every column as text. Empty text becomes null.
 
-    With ``check_headers``, a file whose header differs from the others stops the job rather than
-    shifting its columns. The check needs every column to have a name.
+    A file whose header differs from the others stops the job rather than shifting its columns.
+    Spark cannot check this if a column has no name; it calls such a column ``_c<place>``.
     """
-    options = {**read_options(spark), "enforceSchema": not check_headers}
-    return read_folders(spark, path, None, "csv", **options)
+    options = read_options(spark)
+    checked = read_folders(spark, path, None, "csv", enforceSchema=False, **options)
+    if any(name == f"_c{place}" for place, name in enumerate(checked.columns)):
+        return spark.read.schema(checked.schema).options(**options).csv(path)
+    return checked
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

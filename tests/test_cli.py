@@ -10,7 +10,8 @@ import pytest
 from millrace.cli import build_parser, main
 from millrace.jobs import JOBS
 from millrace.sources.catalog import new_database
-from tests.support import land, rows_of
+from millrace.sources.database import trial_database
+from tests.support import land, rows_of, settings
 
 
 @pytest.fixture
@@ -57,6 +58,7 @@ def test_dates_are_parsed_and_reports_printed(run, at):
 
 def test_inputs_are_read_in_their_own_format_and_streams_awaited(run, at):
     land(at("flights/1.csv"), ",Year,UniqueCarrier", "7,2015,Q1A", "8,2003,Q1A")
+    assert "|UniqueCarrier|3 " in run("flights-profile --records ~/flights")
     run("airline-publish --input-path ~/flights --topic ~/log#flights")
     assert "|Q1A    |2 " in run("airline-count-carriers --topic ~/log#flights")
     assert "|Q1A    |1 " in run("flights-carrier-totals --flights ~/flights")
@@ -73,6 +75,18 @@ def test_a_layout_of_any_columns_is_read_back_with_its_folder_values_as_text(spa
     assert "|007    |1 " in run("flights-carrier-totals --flights ~/layout")
 
 
+def test_any_json_can_be_flattened(run, at):
+    land(at("in.json"), '{"a": {"b": [1, 2]}}')
+    assert "|a_b|\n+---+\n|1  |\n|2  |" in run("tables-flatten --rows json:~/in.json")
+
+
+def test_the_database_is_the_one_in_the_settings(spark, run, at):
+    land(at("flights/1.csv"), "Year,UniqueCarrier", "2015,Q1A", "2003,Q1A")
+    with settings(spark, {"spark.millrace.jdbc.url": trial_database(spark).url}):
+        run("airline-warehouse-load --input-path ~/flights")
+        assert "|2        |" in run("airline-warehouse-count")
+
+
 def test_rows_can_come_in_another_format_or_from_the_catalog(spark, run, at):
     # The customer is made up for the test.
     land(at("landed/1.csv"), "customer_id,email_address,contact_number", "1,a@shop,123.5")

@@ -104,6 +104,8 @@ def test_cleaning_reports_each_rule_and_can_be_run_again(spark, table, database,
         (2, "cher.ry@x.com", "cher", "ry", 9999999999),
         (3, "c@x.com", None, None, None),
     ]
+    customers.alter_table(spark, database)
+    assert stored("customers").where("contact_number IS NULL").isEmpty()
 
 
 def test_a_reload_after_cleaning_brings_back_the_documented_columns(spark, table, database, at):
