@@ -17,7 +17,7 @@ from millrace.operators.columns import with_column_once
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.ranking import latest_per_key
 from millrace.reporting import Report, report
-from millrace.sources.folders import read_folders, replace_folders
+from millrace.sources.folders import appender, read_folders, replace_folders
 from millrace.sources.text_files import read_json_lines
 from millrace.workspace import materialize
 
@@ -46,7 +46,7 @@ def read_snapshots(
 
 def write_snapshots(snapshots: DataFrame, landing: str) -> None:
     """Add snapshots to a landing folder, as the files that :func:`read_snapshots` takes."""
-    snapshots.write.json(landing, "append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
+    appender(snapshots).json(landing, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
 
 
 def rebase_rates(snapshots: DataFrame) -> DataFrame:

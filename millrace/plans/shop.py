@@ -13,6 +13,7 @@ from millrace.operators.columns import with_column_once
 from millrace.plans.shop_schema import ORDER_STATUSES, SHIPMENT_STATUSES, SHOP_TABLES
 from millrace.reporting import Report, Tally, report
 from millrace.sources.catalog import CatalogTable, qualified
+from millrace.sources.folders import appender
 
 
 def create_tables(spark: SparkSession, database: str) -> None:
@@ -103,7 +104,7 @@ def check_statuses(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def _set_aside(rows: DataFrame, path: str) -> None:
-    rows.withColumn("set_aside_at", F.current_timestamp()).write.parquet(path, mode="append")
+    appender(rows.withColumn("set_aside_at", F.current_timestamp())).parquet(path)
 
 
 def _status_counts(name: str, rows: DataFrame, column: str, valid: Sequence[str]) -> DataFrame:

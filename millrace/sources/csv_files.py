@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.sources.folders import read_folders
+from millrace.sources.folders import appender, read_folders
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -84,4 +84,4 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def append_headerless_csv(rows: DataFrame, path: str) -> None:
     """Add CSV files without a header to a folder."""
-    rows.write.mode("append").options(**HEADERLESS_WRITE_OPTIONS).csv(path)
+    appender(rows).options(**HEADERLESS_WRITE_OPTIONS).csv(path)

@@ -1,9 +1,10 @@
 """Tables laid out in ``column=value`` folders."""
 
+import secrets
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.session import default_settings
@@ -20,6 +21,16 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, and only its own.
+
+    All jobs share one staging folder by default, so an append would also publish whatever the
+    finished tasks of a killed job had left there. A fresh attempt number gives it its own.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def write_folders(
     rows: DataFrame,
     path: str,
@@ -36,9 +47,10 @@ def write_folders(
     file to each folder, which is cheaper as long as the folders are few.
     """
     placed = rows.hint("rebalance", *by) if gather else rows
+    writer = appender(placed) if mode == "append" else placed.write
     options = {"partitionOverwriteMode": "static", **options}
     with default_settings(rows.sparkSession, _GATHERED_WRITE if gather else _DIRECT_WRITE):
-        placed.write.save(path, file_format, mode, list(by), **options)
+        writer.save(path, file_format, mode, list(by), **options)
 
 
 def replace_folders(rows: DataFrame, path: str, by: Sequence[str]) -> None:

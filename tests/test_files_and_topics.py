@@ -75,6 +75,22 @@ def test_folders_are_replaced_singly_or_all_in_any_session(spark, table, at, ses
         assert rows_of(read_folders(spark, at("out"), schema)) == [("x", 4)]
 
 
+@pytest.mark.parametrize(
+    "append",
+    [
+        csv_files.append_headerless_csv,
+        lambda rows, path: write_folders(rows, path, ["msg_key"], mode="append"),
+        lambda rows, path: FolderTopic(path, "one").send(rows),
+    ],
+    ids=["csv", "folders", "topic"],
+)
+def test_an_append_ignores_what_a_killed_one_left_behind(table, at, append):
+    land(at("out/_temporary/0/task_1_m_000000/part-of-killed-job"), "stale")
+    append(table([("k", "v")], "msg_key string, msg_value string"), at("out"))
+    names = [path.name for path in data_files(at("out"))]
+    assert names and "part-of-killed-job" not in names
+
+
 def test_folder_topic_keeps_a_key_in_one_partition_and_in_order(spark, table, at):
     topic, other = FolderTopic(at("log"), "one"), topic_at(spark, at("log") + "#other")
     for value in "abc":
