@@ -30,11 +30,11 @@ def new_database(spark: SparkSession, label: str) -> str:
 
 
 def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
-    """Save rows as a managed Parquet table, replacing any earlier one, and return the table."""
-    name = qualified(database, table)
-    create_database(rows.sparkSession, database)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite")
-    return rows.sparkSession.table(name)
+    """Save rows as a Parquet table, replacing any earlier one, and return the table."""
+    spark, name = rows.sparkSession, qualified(database, table)
+    # Without a path, Spark refuses to run again after a stop left files but no catalog entry.
+    rows.write.saveAsTable(name, "parquet", "overwrite", path=f"{_home(spark, database)}/{table}")
+    return spark.table(name)
 
 
 class CatalogTable:
@@ -48,12 +48,10 @@ class CatalogTable:
     def __init__(
         self, spark: SparkSession, database: str, table: str, schema: StructType, comment: str
     ) -> None:
-        create_database(spark, database)
-        home = spark.catalog.getDatabase(_identifier(database)).locationUri
         self.name = qualified(database, table)
         self._spark = spark
         self._documented = schema
-        self._versions = VersionedTable(spark, f"{home}/{table}-versions")
+        self._versions = VersionedTable(spark, f"{_home(spark, database)}/{table}-versions")
         if spark.catalog.tableExists(self.name):
             if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} exists and is not a versioned table.")
@@ -89,6 +87,12 @@ class CatalogTable:
         self._spark.catalog.createTable(self.name, location, "parquet", schema, comment)
 
 
+def _home(spark: SparkSession, database: str) -> str:
+    """The folder of a database, which is created if need be."""
+    create_database(spark, database)
+    return spark.catalog.getDatabase(_identifier(database)).locationUri
+
+
 def _with_comments(schema: StructType, documented: Sequence[StructField]) -> StructType:
     known = {field.name: field.metadata for field in documented}
     return StructType(

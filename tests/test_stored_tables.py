@@ -1,12 +1,13 @@
 """Versioned, merged and catalog tables change in whole steps."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.sources.catalog import CatalogTable, new_database, save_table
+from millrace.sources.catalog import CatalogTable, create_database, new_database, save_table
 from millrace.sources.versioned import MergedTable, VersionedTable, superseded_folders
 from tests.support import STOPPED, failing, rows_of, values_of
 
@@ -73,8 +74,16 @@ def test_catalog_table_is_listed_again_after_a_stop_between_two_entries(spark):
     assert rows_of(notes_table(spark, database).read()) == [(0,), (1,)]
 
 
+def test_a_saved_table_replaces_files_that_the_catalog_has_forgotten(spark, at):
+    database = f"test_{uuid.uuid4().hex}"
+    create_database(spark, database, at("warehouse"))
+    spark.range(9).write.parquet(at("warehouse/numbers"))
+    for size in (2, 3):
+        assert save_table(spark.range(size), database, "numbers").count() == size
+
+
 def test_a_managed_table_is_never_taken_over(spark):
     database = new_database(spark, "test")
-    save_table(spark.range(2), database, "notes")
+    spark.range(2).write.saveAsTable(f"{database}.notes")
     with pytest.raises(ValueError, match="not a versioned table"):
         notes_table(spark, database)
