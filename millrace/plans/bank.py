@@ -103,10 +103,11 @@ def monthly_totals(statement: DataFrame, rates: DataFrame) -> DataFrame:
 
     Amounts without a rate are counted in ``unconverted_count``. Undated rows are left out.
     """
-    worth = {side: F.try_divide(_amount(side).cast("double"), _rate(side)) for side in SIDES}
-    unconverted = [F.count_if(_rate(side).isNull() & _amount(side).isNotNull()) for side in SIDES]
+    worth = {side: F.try_divide(F.col(side), _rate(side)) for side in SIDES}
+    unconverted = [F.count_if(_rate(side).isNull() & F.col(side).isNotNull()) for side in SIDES]
     return (
         _with_rates(_dated(statement), _positive(rates))
+        .withColumns({side: _amount(side).cast("double") for side in SIDES})
         .groupBy("account_no", F.trunc("day", "month").alias("month"))
         .agg(
             F.count("*").alias("txn_count"),

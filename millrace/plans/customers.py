@@ -17,6 +17,7 @@ from millrace.functions.text import after_first, before_first, empty_to_null
 from millrace.plans.shop import shop_table
 from millrace.reporting import Report, Tally, report
 
+# A phone number's proper length, the stand-in for a shorter one, and what an address must contain.
 PHONE_LENGTH = 10
 DEFAULT_PHONE = 9999999999
 EMAIL_SUFFIX = ".com"
@@ -104,8 +105,19 @@ def alter_table(spark: SparkSession, database: str, blank_from: int = 385, seed:
 
 
 def quality_profile(customers: DataFrame) -> DataFrame:
-    """Count the faults of a customer table before and after cleaning."""
-    return _fault_counts("before", customers).union(_fault_counts("after", clean(customers)))
+    """Count the faults of a customer table before and after cleaning, in one scan."""
+    faults = _faults()
+    flags = F.struct(*(fault.alias(name) for name, fault in faults.items()))
+    flagged = clean(customers.withColumn("before", flags)).withColumn("after", flags)
+    stages = (
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("customer_count"),
+            *(F.count_if(F.col(stage)[name]).alias(name) for name in faults),
+        )
+        for stage in ("before", "after")
+    )
+    return flagged.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
 def phone_length_profile(customers: DataFrame) -> DataFrame:
@@ -159,10 +171,10 @@ def _apply(customers: DataFrame, rule: Callable[[], Changes]) -> DataFrame:
     return customers.withColumns({**changes, rule.__name__: changed})
 
 
-def _fault_counts(stage: str, customers: DataFrame) -> DataFrame:
+def _faults() -> dict[str, Column]:
     first, last = empty_to_null(F.col("first_name")), empty_to_null(F.col("last_name"))
     number = F.col("contact_number")
-    faults = {
+    return {
         "missing_name": first.isNull() | last.isNull(),
         "any_name": first.isNotNull() | last.isNotNull(),
         "email_without_com": _lacks_suffix(),
@@ -171,11 +183,6 @@ def _fault_counts(stage: str, customers: DataFrame) -> DataFrame:
         "contact_long": _phone_length() > PHONE_LENGTH,
         "contact_null": number.isNull(),
     }
-    return customers.agg(
-        F.lit(stage).alias("stage"),
-        F.count("*").alias("customer_count"),
-        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-    )
 
 
 def _email_names() -> Changes:

@@ -23,6 +23,7 @@ from millrace.workspace import materialize
 
 BASE_CURRENCY = "SGD"
 
+# The columns of a landed snapshot, and of the stored rates, failed fetches and run log.
 SNAPSHOT_SCHEMA = "run_date date, fetched_at timestamp, body string"
 RATE_SCHEMA = (
     "run_date string, target_currency string, rates_base_sgd double, rates_base_usd double, "

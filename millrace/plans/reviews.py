@@ -8,6 +8,7 @@ from millrace.operators.columns import with_column_once
 from millrace.sources.catalog import save_table
 from millrace.sources.text_files import read_json_lines
 
+# The members of a review in its JSON-lines file.
 REVIEW_FILE_SCHEMA = (
     "review_id string, user_id string, business_id string, stars double, text string, "
     "date string, cool bigint, funny bigint, useful bigint"

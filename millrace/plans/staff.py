@@ -9,9 +9,11 @@ from millrace.sources.csv_files import append_headerless_csv
 from millrace.sources.tables import Rows, as_table
 from millrace.sources.text_files import read_json_arrays
 
+# The age from which an employee is an adult, and the text shown for a missing authorizer.
 ADULT_AGE = 18
 NO_CTO = "no CTO registered"
 
+# The columns of literal employee and department rows, and the members of a budget document.
 EMPLOYEE_SCHEMA = "department_id bigint, employee_name string, age bigint"
 DEPARTMENT_SCHEMA = "department_id bigint, department_name string"
 BUDGET_SCHEMA = (

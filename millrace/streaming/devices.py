@@ -16,10 +16,12 @@ from millrace.sources.csv_files import stream_csv
 from millrace.streaming.sinks import RunningResult, to_sink
 from millrace.streaming.watermarks import EVENT_CLOCK, event_time_of, with_event_clock
 
+# The columns of a device file.
 READING_SCHEMA = (
     "device_id string, device_model_id string, building_area_id string, "
     "temperature decimal(10,2), ts timestamp"
 )
+# The length of a window, and how long after its end a reading may still arrive.
 WINDOW_SECONDS = 5
 LATENESS = "5 seconds"
 

@@ -9,6 +9,7 @@ from millrace.sources.csv_files import WRITE_OPTIONS, read_typed_csv, stream_csv
 from millrace.streaming.sinks import RunningResult, to_sink
 from millrace.streaming.watermarks import EVENT_CLOCK, event_time_of, with_event_clock
 
+# The columns of a hire file, and of the files that closed groups are appended to.
 HIRE_SCHEMA = (
     "employee_id bigint, department_name string, name string, last_name string, "
     "hire_timestamp timestamp"
@@ -17,6 +18,7 @@ TEAM_SCHEMA = (
     "department_name string, hire_timestamp timestamp, employee_count bigint, "
     "max_hire_timestamp timestamp"
 )
+# How long after its time a hire may still arrive.
 LATENESS = "10 minutes"
 
 

@@ -67,6 +67,10 @@ def test_cleaning_and_documents_take_one_scan_and_no_shuffle(read):
         assert steps(result).count("Scan") == 1
 
 
+def test_both_stages_of_the_quality_profile_share_one_scan(read):
+    assert steps(customers.quality_profile(read("shop_customers"))).count("Scan") == 1
+
+
 def test_hot_values_are_summed_up_before_the_first_shuffle(read):
     for result in (
         words.count_words(read("documents"), "text"),
