@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Noting the Python call site of every column expression triples the time to build a plan.
+    # Noting the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many stages outgrow the default of 100 classes and then compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
