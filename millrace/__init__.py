@@ -2,7 +2,8 @@
 
 ``functions`` holds column expressions, ``operators`` general DataFrame transforms and
 ``sources`` the readers and writers. ``plans`` and ``streaming`` compose them into batch and
-streaming jobs, and ``queries`` runs each job end to end on a folder of Parquet tables.
+streaming jobs, ``jobs`` names those for the command line, and ``queries`` runs each end to end on
+a folder of Parquet tables.
 """
 
 __version__ = "0.1.0"

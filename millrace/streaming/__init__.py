@@ -4,5 +4,5 @@ Every job returns its ``StreamingQuery``, so that it can be awaited or stopped,
 
 * ``progress``: its own checkpoint folder. Started again with it, the job resumes where it stopped.
 * ``every``: an interval such as ``"5 seconds"`` to run continuously. Without it the job takes
-  whatever is waiting and ends.
+  whatever is waiting and ends. The database job has a fixed interval and takes ``continuous``.
 """

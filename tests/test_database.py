@@ -53,6 +53,19 @@ def test_rows_that_a_repeated_task_doubled_never_reach_the_table(spark, database
     assert table_names(database) == ["NUMBERS"]
 
 
+def test_a_load_that_is_doubled_every_time_gives_up_and_leaves_no_table(spark, database):
+    save = DataFrameWriter.save
+
+    def save_twice(writer, **options):
+        save(writer, **options)
+        save(writer, mode="append", **options)
+
+    with patch.object(DataFrameWriter, "save", save_twice):
+        with pytest.raises(RuntimeError, match="doubled"):
+            database.create_table(spark.range(10), "numbers")
+    assert table_names(database) == []
+
+
 @pytest.mark.parametrize("made_elsewhere", [False, True])
 def test_insert_missing_adds_each_key_once(spark, database, made_elsewhere):
     if made_elsewhere:

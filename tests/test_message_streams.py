@@ -134,6 +134,8 @@ def test_large_teams_take_one_file_per_batch_and_count_late_rows(spark, at):
     stream.awaitTermination()
     assert [batch.numInputRows for batch in stream.recentProgress] == [1, 1, 1]
     morning = datetime(2024, 1, 8, 8)
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        hires.keep_large_teams(spark, at("in"), at("table"), at("afresh")).awaitTermination()
     assert rows_of(hires.read_large_teams(spark, at("table"))) == [("Ops", morning, 2, morning)]
 
 
