@@ -53,7 +53,7 @@ def merge_dump(lines: DataFrame, dump_no: int, table_path: str, quarantine_path:
     """Merge the lines of one dump into the business table and quarantine the broken ones.
 
     A business is taken wholly from its latest dump, and there from the line that sorts last.
-    Merging a dump again, or out of order, gives the same table.
+    Merging a dump again, or out of order, gives the same table and replaces its quarantined lines.
     """
     parsed, is_accepted, tally = _parsed(lines), F.col("business_id").isNotNull(), Tally()
     reason = F.when(F.col("is_object"), "no_business_id").otherwise("no_json_object")

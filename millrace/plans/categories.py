@@ -52,7 +52,7 @@ def dimension(listed: DataFrame, first_id: int = 1) -> DataFrame:
 def save_dimension(
     spark: SparkSession, input_path: str, database: str, trim: bool = True
 ) -> DataFrame:
-    """Save the categories of business files as the catalog table ``categories``."""
+    """Save the categories of business files as the catalog table ``categories``, replacing it."""
     listed = listings(read_business_lines(spark, input_path), trim)
     return save_table(dimension(listed), database, "categories")
 
@@ -60,7 +60,7 @@ def save_dimension(
 def save_bridge(
     spark: SparkSession, input_path: str, database: str, trim: bool = True
 ) -> DataFrame:
-    """Save ``categories`` and the bridge ``business_category``, which has a row per listing."""
+    """Replace ``categories`` and the bridge ``business_category``, which has a row per listing."""
     listed = materialize(listings(read_business_lines(spark, input_path), trim), "listings")
     categories = save_table(dimension(listed), database, "categories")
     bridge = balanced_join(listed, categories, ["category"]).select("business_id", "category_id")

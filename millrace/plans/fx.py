@@ -136,7 +136,7 @@ def load_day(
     errors_path: str,
     run_date: datetime.date | None = None,
 ) -> Report:
-    """The daily run: load the snapshots of one date, by default today in UTC."""
+    """The daily run: replace the rates and error record of one date, by default today in UTC."""
     run_date = run_date or datetime.datetime.now(datetime.UTC).date()
     stored = load_snapshots(read_snapshots(spark, landing, [run_date]), rates_path, errors_path)
     record_count = day.record_count if (day := stored.first()) else 0

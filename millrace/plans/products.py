@@ -79,17 +79,17 @@ def brand_summary(products: DataFrame) -> DataFrame:
 
 
 def save_details(products: DataFrame, database: str) -> DataFrame:
-    """Save the products' attributes as the catalog table ``product_details``."""
+    """Save the products' attributes as the catalog table ``product_details``, replacing it."""
     return save_table(details(products), database, "product_details")
 
 
 def save_ratings(products: DataFrame, database: str) -> DataFrame:
-    """Save the products' reviews as the catalog table ``product_rating``."""
+    """Save the products' reviews as the catalog table ``product_rating``, replacing it."""
     return save_table(ratings(products), database, "product_rating")
 
 
 def details_with_ratings(products: DataFrame, database: str) -> DataFrame:
-    """Save both product tables and list every product with each of its reviews, if it has any.
+    """Replace both product tables and list every product with each of its reviews, if it has any.
 
     All reviews of a product came from one document, so no key of this join outgrows a task.
     """
