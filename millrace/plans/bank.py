@@ -73,7 +73,7 @@ def build_ledger(
 
 def with_rejection_reason(statement: DataFrame, rates: DataFrame) -> DataFrame:
     """Name in ``reason`` the first check that a transaction fails; null if it can be valued."""
-    reason = F.coalesce(*(F.when(failed, name) for name, failed in _checks().items()))
+    reason = F.coalesce(*(F.when(failed, name) for name, failed in _rejection_rules().items()))
     rated = _with_rates(_with_day(statement), _positive(rates))
     return rated.select(reason.alias("reason"), *statement.columns)
 
@@ -88,7 +88,7 @@ def validate_statement(statement: DataFrame, rates: DataFrame, output_path: str)
     checked = tally.watch(
         with_rejection_reason(statement, rates),
         "rows_read",
-        **{name: reason == name for name in _checks()},
+        **{name: reason == name for name in _rejection_rules()},
     )
     outcome = F.when(reason.isNull(), "passed").otherwise("quarantined")
     marked = checked.withColumn("outcome", outcome)
@@ -188,7 +188,7 @@ def with_net_worth(net_amounts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _checks() -> dict[str, Column]:
+def _rejection_rules() -> dict[str, Column]:
     """The conditions under which a transaction cannot be valued, in the order they are tried."""
     used = {side: blank_to_null(F.col(f"{side}_amt")).isNotNull() for side in SIDES}
 
