@@ -55,12 +55,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file. Fails if the file exists."""
+def write_new_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a small file, with text as UTF-8. Fails if the file exists."""
     store, location = locate(spark, path)
     stream = store.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
