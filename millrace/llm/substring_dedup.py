@@ -170,11 +170,11 @@ def _print_type(decisive: bool) -> type:
 
 
 def _gather(received: pa.Table, length: int) -> pa.Table:
-    """Join hits at consecutive starts into stretches, with one row per document."""
+    """Join hits at consecutive starts into stretches, a row per document. A hit may come twice."""
     doc_ids, starts = parcels.places(received)
     order = np.lexsort((starts, doc_ids))
     doc_ids, starts = doc_ids[order], starts[order]
-    firsts = np.union1d(run_starts(doc_ids), run_starts(starts - np.arange(len(starts))))
+    firsts = np.union1d(run_starts(doc_ids), np.flatnonzero(np.diff(starts) > 1) + 1)
     ends = starts[np.append(firsts[1:], len(starts)) - 1] + length
     spans = pa.StructArray.from_arrays([starts[firsts], ends], ["start", "end"])
     rows = run_starts(doc_ids[firsts])
