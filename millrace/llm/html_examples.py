@@ -45,7 +45,7 @@ _STOCK_PHRASES = [
 _BOILERPLATE_TAGS = {tag for tags, _ in _BOILERPLATE.values() for tag in tags.split()}
 _BOILERPLATE_NAMES = {f".{name}" for _, names in _BOILERPLATE.values() for name in names.split()}
 # A character for private use, which tags main text on its way through the parser.
-_MAIN_MARK = ""
+_MAIN_MARK = "\ue000"
 
 
 def landmark_labels(page: Sequence[Leaf]) -> list[int]:

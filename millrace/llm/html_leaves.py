@@ -61,7 +61,7 @@ class _Element:
 def leaves(html: str) -> list[Leaf]:
     """Parse a page, however broken its markup, and decode its character references."""
     parser = _LeafParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     parser.end_leaf()
     return parser.leaves
@@ -77,10 +77,11 @@ class _LeafParser(HTMLParser):
         self._runs: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._open[-1].is_unread:
-            self.end_leaf()
+        if tag in _BLOCKS:
             while (inner := self._open[-1].block_tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
                 self._close(inner)
+            if not self._open[-1].is_unread:
+                self.end_leaf()
         if tag in _VOID or tag in _WHOLE_PAGE:
             return
         parent = self._open[-1]
@@ -89,7 +90,8 @@ class _LeafParser(HTMLParser):
             self._blocks += 1
             place = tag, self._blocks, parent.block
         else:
-            place = parent.block_tag, parent.block, parent.container
+            # No block within an unread element ends a paragraph around that element.
+            place = tag if tag in _UNREAD else parent.block_tag, parent.block, parent.container
         is_unread = parent.is_unread or is_hidden or tag in _UNREAD
         path = parent.path if marks <= parent.path else parent.path | marks
         self._open.append(_Element(tag, path, is_unread, *place))
