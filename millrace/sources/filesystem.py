@@ -65,6 +65,16 @@ def write_new_file(spark: SparkSession, path: str, content: str | bytes) -> None
         stream.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    store, location = locate(spark, path)
+    stream = store.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop ``FileSystem`` that holds a path, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.sources import filesystem
@@ -28,6 +29,15 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for a stream of files that takes every file, however old.
+
+    By default Spark skips a file that is a week older than the newest it has seen, as a moved or
+    backfilled one may be. The price is that the stream remembers the name of every file.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -37,7 +47,7 @@ def stream_parquet(
         # A file stream refuses the path of a single file, but takes a glob that matches only it.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return file_stream(spark).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -122,11 +122,19 @@ class MergedTable(_VersionFolders):
         """Read the table with all finished batches merged."""
         return self._combined([self._read(folder) for folder in self._current_or_fail()])
 
+    def claim(self, stream_id: str) -> None:
+        """Reserve the table for one stream, as the batch ids of two cannot be told apart."""
+        marks = filesystem.matching(self.spark, f"{self.path}/_stream-*")
+        if not marks:
+            filesystem.make_folder(self.spark, f"{self.path}/_stream-{stream_id}")
+        elif not all(mark.endswith(f"/_stream-{stream_id}") for mark in marks):
+            raise ValueError(f"{self.path} belongs to another stream; use its progress folder.")
+
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> bool:
         """Merge a batch whose own rows are combined already, and tell whether it was new.
 
         Pass a stream's ``batch_id`` where merging twice would count twice: the batch that a
-        stream repeats after a stop is then skipped.
+        stream repeats after a stop is then skipped. The stream must :meth:`claim` the table.
         """
         current = self._current()
         last = current[-1].last if current else -1

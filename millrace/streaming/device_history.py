@@ -14,7 +14,7 @@ from millrace.sources import filesystem
 from millrace.sources.folders import FEW_FOLDERS, read_folders, write_folders
 from millrace.sources.versioned import MergedTable
 from millrace.streaming.devices import READING_SCHEMA
-from millrace.streaming.sinks import to_function
+from millrace.streaming.sinks import to_function, to_table
 
 READING_COLUMNS = ("device_id", "device_model_id", "building_area_id", "temperature", "ts")
 SESSION_GAP_SECONDS = 60
@@ -39,9 +39,13 @@ def archive_readings(
     """
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        set_aside = batch.where(~_is_complete())
-        set_aside.write.parquet(f"{quarantine_path}/batch_id={batch_id}", mode="overwrite")
-        _append_new(batch.where(_is_complete()), archive_path)
+        batch.persist()
+        try:
+            set_aside = batch.where(~_is_complete())
+            set_aside.write.parquet(f"{quarantine_path}/batch_id={batch_id}", mode="overwrite")
+            _append_new(batch.where(_is_complete()), archive_path)
+        finally:
+            batch.unpersist()
 
     return to_function(stream, archive, progress, every)
 
@@ -77,11 +81,8 @@ def keep_sessions(
 ) -> StreamingQuery:
     """Keep the table of device sessions up to date. A late reading may join two sessions."""
     table = MergedTable(stream.sparkSession, table_path, _merge_sessions)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(sessions(batch), batch_id)
-
-    return to_function(stream.select("device_id", "ts", "temperature"), merge, progress, every)
+    readings = stream.select("device_id", "ts", "temperature")
+    return to_table(readings, table, lambda batch, _: sessions(batch), progress, every)
 
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:

@@ -8,25 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources import filesystem
 from millrace.sources.folders import write_folders
+from millrace.sources.tables import file_stream
 from millrace.workspace import new_folder
 
 
 def replay_deliveries(
-    history: DataFrame, column: str, start: Callable[[DataFrame], StreamingQuery]
-) -> dict[int, StreamingQuery]:
+    history: DataFrame, column: str, start: Callable[[DataFrame], StreamingQuery | DataFrame]
+) -> None:
     """Feed rows to a job one whole delivery at a time, by rising value of an integer column.
 
-    ``start`` starts the job on the stream that it is given. It is called anew for each delivery,
-    so the job resumes from its progress folder each time. Returns each delivery's finished query.
+    ``start`` starts the job on the stream that it is given, or runs it to its end. It is called
+    anew for each delivery, so the job resumes from its progress folder each time.
     """
     spark = history.sparkSession
     folder = new_folder(spark, "replay")
-    stream = spark.readStream.schema(history.schema).parquet(f"{folder}/inbox/*")
-    finished = {}
-    for delivery in _deliver(history, column, folder):
-        finished[delivery] = start(stream)
-        finished[delivery].awaitTermination()
-    return finished
+    stream = file_stream(spark).schema(history.schema).parquet(f"{folder}/inbox/*")
+    for _ in _deliver(history, column, folder):
+        if isinstance(run := start(stream), StreamingQuery):
+            run.awaitTermination()
 
 
 def _deliver(history: DataFrame, column: str, folder: str) -> Iterator[int]:

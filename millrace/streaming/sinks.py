@@ -1,5 +1,6 @@
 """Starting streams: where their rows go, how often, and how they resume."""
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -64,6 +65,29 @@ def to_function(
     return _start(rows.sparkSession, writer.outputMode(mode), progress, every)
 
 
+def to_table(
+    rows: DataFrame,
+    table: MergedTable,
+    changes: Callable[[DataFrame, int], DataFrame],
+    progress: str,
+    every: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Merge the ``changes`` that each batch and its id give into a table, exactly once.
+
+    The table and the progress folder belong together: a stream with any other folder fails.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        metadata = filesystem.read_small_file(rows.sparkSession, f"{progress}/metadata")
+        table.claim(json.loads(metadata)["id"])
+        if not table.merge(changes(batch, batch_id), batch_id):
+            # The stream's state moves on only if a repeated batch is computed too.
+            batch.write.save(format="noop", mode="append")
+
+    return to_function(rows, merge, progress, every, mode)
+
+
 class RunningResult:
     """A stored table with the full current result of a streaming aggregate.
 
@@ -77,13 +101,10 @@ class RunningResult:
     def follow(self, aggregate: DataFrame, progress: str, every: str | None) -> StreamingQuery:
         """Start keeping the table up to date."""
 
-        def merge(changed: DataFrame, batch_id: int) -> None:
-            stamped = changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            if not self._table.merge(stamped, batch_id):
-                # The stream's state moves on only if a repeated batch is computed too.
-                changed.write.save(format="noop", mode="append")
+        def stamped(changed: DataFrame, batch_id: int) -> DataFrame:
+            return changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
 
-        return to_function(aggregate, merge, progress, every, mode="update")
+        return to_table(aggregate, self._table, stamped, progress, every, mode="update")
 
     def read(self) -> DataFrame:
         """Read the result as of the last finished batch."""
