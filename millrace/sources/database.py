@@ -5,6 +5,7 @@ task that is run again after its commit leaves its rows twice. Writes here go to
 first, are checked, and reach the real table in a single statement.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -72,6 +73,31 @@ class Database:
             )
         return reader.load().drop(SLICE_COLUMN)
 
+    def read_in_ranges(self, table: str, group: str, order: str) -> DataFrame:
+        """Read a table by ranges of ``order`` within each ``group``, such as a log's partitions.
+
+        Both columns hold whole numbers and no nulls, and there are few groups. Each gets a share
+        of the connections that matches its share of the rows.
+        """
+        group, order = self._quoted(group), self._quoted(order)
+        extents = self.query(
+            f"SELECT {group}, MIN({order}) AS lo, MAX({order}) AS hi, COUNT(*) AS n "
+            f"FROM {table} GROUP BY {group}"
+        )
+        extents = [tuple(map(int, extent)) for extent in extents.toLocalIterator()]
+        total, ranges = sum(rows for *_, rows in extents), []
+        for value, low, high, rows in extents:
+            step = (high - low) // math.ceil(self.connections * rows / total) + 1
+            ranges += [
+                f"({group} = {value} AND {order} BETWEEN {start} AND {min(start + step - 1, high)})"
+                for start in range(low, high + 1, step)
+            ]
+        shares = [" OR ".join(ranges[n :: self.connections]) for n in range(self.connections)]
+        predicates = list(filter(None, shares)) or None
+        return self.spark.read.jdbc(
+            self.url, table, predicates=predicates, properties=self._options()
+        )
+
     def has_table(self, table: str) -> bool:
         """Tell whether a table exists."""
         with self._connect(table) as (connection, options):

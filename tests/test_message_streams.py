@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from millrace.sources.database import Database, trial_database
 from millrace.sources.topics import FolderTopic
 from millrace.streaming import flight_state, hires, messages
-from tests.support import STOPPED, forget_last_batch, land, rows_of, values_of
+from tests.support import STOPPED, forget_last_batch, land, largest_task_share, rows_of, values_of
 
 
 @pytest.fixture
@@ -151,3 +151,22 @@ def test_closed_teams_are_appended_once_and_then_forgotten(spark, at):
     land_hires(at("in/2.csv"), "08:00:00", "08:01:00", "08:01:00", "08:30:00")
     assert run() == [(0, 2), (1, 3)]
     assert spark.read.format("statestore").load(at("progress")).count() == 1
+
+
+def test_hires_in_one_closed_window_are_one_team(spark, at):
+    land_hires(at("in/1.csv"), "08:00:00", "08:09:59", "08:10:00", "08:21:00", "08:22:00", "08:30:00")
+    paths = at("in"), at("out"), at("progress")
+    hires.append_large_teams(spark, *paths, window="10 minutes").awaitTermination()
+    assert rows_of(hires.read_appended_teams(spark, at("out"))) == [
+        ("Ops", datetime(2024, 1, 8, 8), 2, datetime(2024, 1, 8, 8, 9, 59))
+    ]
+
+
+def test_a_busy_topic_partition_is_read_from_the_database_by_many_tasks(spark):
+    database, keys = trial_database(spark), ["partition_no", "msg_offset"]
+    rows = spark.range(1000).selectExpr(
+        "int(if(id < 20, id, 20)) AS partition_no", "if(id < 20, 0, id + 9000000000) AS msg_offset"
+    )
+    database.insert_missing(rows, messages.MESSAGE_TABLE, keys)
+    stored = messages.read_database_matches(database)
+    assert rows_of(stored) == rows_of(rows) and largest_task_share(stored) < 0.2
