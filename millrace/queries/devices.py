@@ -4,11 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.partitions import spread
 from millrace.plans import temperature
 from millrace.sources.csv_files import write_csv
 from millrace.sources.tables import read_table, stream_table
-from millrace.streaming import device_history, devices
+from millrace.streaming import device_history, devices, late_data
 from millrace.streaming.replay import replay_deliveries
 from millrace.streaming.sinks import to_sink
 from millrace.workspace import new_folder
@@ -65,12 +64,18 @@ def temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows after the job ran once per delivery, without the late readings."""
-    output, progress = new_folder(spark, "windows"), new_folder(spark, "progress")
-    start = partial(devices.append_window_summaries, output_path=output, progress=progress)
-    runs = replay_deliveries(read_table(spark, data_dir, _TABLE), "delivery", start)
-    for delivery, run in runs.items():
-        devices.report_late_data(run, delivery)
-    return devices.read_window_summaries(spark, output)
+    paths = {name: new_folder(spark, name) for name in ("output_path", "report_path", "progress")}
+    take = partial(late_data.take_delivery, **paths)
+    replay_deliveries(read_table(spark, data_dir, _TABLE), "delivery", take)
+    return devices.read_window_summaries(spark, paths["output_path"])
+
+
+def stream_late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored count of kept, late and untimed readings for each delivery."""
+    report, progress = new_folder(spark, "late-data"), new_folder(spark, "progress")
+    stream = stream_table(spark, data_dir, _TABLE)
+    late_data.keep_report(stream, report, progress).awaitTermination()
+    return late_data.read_report(spark, report)
 
 
 def stream_readings_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _device_files(spark: SparkSession, data_dir: str) -> str:
     path = new_folder(spark, "device-files")
     readings = read_table(spark, data_dir, _TABLE).select(*device_history.READING_COLUMNS)
-    write_csv(spread(readings), path)
+    write_csv(readings, path)
     return path
 
 

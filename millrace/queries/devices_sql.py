@@ -76,6 +76,23 @@ WHERE in_closed_window AND (threshold IS NULL OR window_end > threshold)
 GROUP BY ALL
 """
 
+DELIVERY_COUNTS_SQL = f"""
+WITH readings AS (
+    SELECT delivery, {utc_time("ts")} AS ts FROM iot_readings
+), thresholds AS (
+    SELECT delivery,
+           max(max(ts)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 5 SECOND AS threshold
+    FROM readings GROUP BY delivery
+)
+SELECT delivery, count(*) AS rows_read, count(*) - count(ts) AS rows_without_time,
+       count(*) FILTER (time_bucket(INTERVAL 5 SECOND, ts) + INTERVAL 5 SECOND <= threshold)
+           AS rows_late,
+       count(ts) - rows_late AS rows_kept
+FROM readings JOIN thresholds USING (delivery)
+GROUP BY delivery
+"""
+
 DISTINCT_READINGS_SQL = f"""{_WITH_READINGS}
 SELECT device_id, device_model_id, building_area_id, temperature, ts,
        min(delivery) AS first_delivery

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.dates import floor_time
-from millrace.reporting import Report, report
 from millrace.sources import filesystem
 from millrace.sources.csv_files import stream_csv
 from millrace.streaming.sinks import RunningResult, to_sink
@@ -128,6 +127,18 @@ def append_count_pieces(
     return to_sink(pieces, "parquet", progress, every, path=output_path)
 
 
+def show_count_pieces(
+    spark: SparkSession,
+    input_path: str,
+    progress: str,
+    every: str | None = None,
+    has_temperature: bool = True,
+) -> StreamingQuery:
+    """Print each device's count for each second of a small feed, once that second has closed."""
+    pieces = count_pieces(follow_readings(spark, input_path, has_temperature))
+    return to_sink(pieces, "console", progress, every, truncate="false")
+
+
 def append_temperature_averages(
     spark: SparkSession,
     input_path: str,
@@ -147,7 +158,7 @@ def append_window_summaries(
     """Append each closed window's count and average to a Parquet folder, once.
 
     Run it after each delivery. Open windows wait in the progress folder for the next one, and
-    readings of closed windows are dropped; :func:`report_late_data` tells how much that was.
+    readings of closed windows are dropped; :mod:`millrace.streaming.late_data` counts them.
     """
     return to_sink(window_summaries(stream), "parquet", progress, every, path=output_path)
 
@@ -157,13 +168,6 @@ def read_window_summaries(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.schema(_SUMMARY_SCHEMA).parquet(*filesystem.matching(spark, output_path))
 
 
-def report_late_data(run: StreamingQuery, delivery: int) -> Report:
-    """Report for how many pairs of device and closed window a finished run dropped readings."""
-    operators = [operator for batch in run.recentProgress for operator in batch.stateOperators]
-    late_windows = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    return report("devices.late_data", delivery=delivery, late_windows=late_windows)
-
-
 def _reading_count() -> Column:
     return F.count("*").alias("reading_count")
 

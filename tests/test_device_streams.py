@@ -7,11 +7,16 @@ from functools import partial
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.plans import temperature
-from millrace.queries.devices_sql import DEVICE_SESSIONS_SQL, DISTINCT_READINGS_SQL
+from millrace.queries.devices_sql import (
+    DELIVERY_COUNTS_SQL,
+    DEVICE_SESSIONS_SQL,
+    DISTINCT_READINGS_SQL,
+)
 from millrace.sources.tables import read_table, stream_parquet
-from millrace.streaming import device_history, devices
+from millrace.streaming import device_history, devices, late_data
 from millrace.streaming.replay import replay_deliveries
 from tests.support import assert_matches_sql, forget_last_batch, land, rows_of, utc
 
@@ -94,14 +99,57 @@ def test_late_readings_are_dropped_and_reported_per_delivery(spark, table, at):
     rows = [reading("a", 1), reading("a", 10), reading("a", 2, delivery=2)]
     rows += [reading("a", 3, delivery=2), reading("b", 4.9, delivery=2)]
     rows += [reading("b", 5, delivery=2), reading("b", 30, delivery=3)]
-    start = partial(devices.append_window_summaries, output_path=at("out"), progress=at("progress"))
-    runs = replay_deliveries(table(rows, DELIVERY_SCHEMA).coalesce(1), "delivery", start)
-    late = [devices.report_late_data(run, number)["late_windows"] for number, run in runs.items()]
-    assert late == [0, 2, 0]
+    rows += [reading("a", 0, delivery=3)] * 50
+    paths = {"output_path": at("out"), "report_path": at("report"), "progress": at("progress")}
+    take = partial(late_data.take_delivery, **paths)
+    replay_deliveries(table(rows, DELIVERY_SCHEMA).coalesce(1), "delivery", take)
+    report = rows_of(late_data.read_report(spark, at("report")))
+    assert report == [(1, 2, 0, 0, 2), (2, 4, 0, 3, 1), (3, 51, 0, 50, 1)]
     windows = by_second(devices.read_window_summaries(spark, at("out")), "reading_count")
     assert sorted(windows) == [("a", 0, 1), ("a", 10, 1), ("b", 5, 1)]
 
 
+def test_late_data_report_is_the_same_after_a_stop_in_each_delivery(spark, odd_tables, at):
+    def start(stream):
+        run = late_data.keep_report(stream, at("report"), at("progress"))
+        run.awaitTermination()
+        forget_last_batch(at("progress"))
+        return run
+
+    replay_deliveries(read_table(spark, odd_tables, "iot_readings"), "delivery", start)
+    assert_matches_sql(late_data.read_report(spark, at("report")), DELIVERY_COUNTS_SQL, odd_tables)
+
+
+def test_a_table_of_one_batch_refuses_a_stream_with_new_progress(spark, deliver, at):
+    deliver(("a", "01", 1))
+    devices.keep_window_counts(spark, at("in"), at("table"), at("progress")).awaitTermination()
+    deliver(("b", "01", 1))
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        devices.keep_window_counts(spark, at("in"), at("table"), at("afresh")).awaitTermination()
+    devices.keep_window_counts(spark, at("in"), at("table"), at("progress")).awaitTermination()
+    assert by_second(devices.read_window_counts(spark, at("table"))) == [("a", 0), ("b", 0)]
+
+
+def test_coarse_pieces_average_whole_degrees_per_second(spark, deliver, at):
+    deliver(("a", "01.1", "0.5"), ("a", "01.9", "-3.47"), ("a", "02", "2.5"), ("a", "07", "9"))
+    paths = at("in"), at("out"), at("progress")
+    devices.append_temperature_averages(spark, *paths, coarse_pieces=True).awaitTermination()
+    pieces = by_second(temperature.read_averages(spark, at("out")), "avg_temperature")
+    assert sorted(pieces) == [("a", 0, -1.0), ("a", 0, 3.0)]
+    shown = devices.show_count_pieces(spark, at("in"), at("console"))
+    shown.awaitTermination()
+    assert shown.lastProgress.sink.numOutputRows == 2
+
+
+def test_the_archive_reads_each_batch_once(spark, table, at):
+    for rows in ([reading("a", 1), reading("a", 9)], [reading("a", 1), reading(None, 2)]):
+        table(rows, DELIVERY_SCHEMA).write.parquet(at("in"), mode="append")
+        stream = stream_parquet(spark, at("in"))
+        run = device_history.archive_readings(stream, at("out"), at("bad"), at("progress"))
+        run.awaitTermination()
+        assert run.lastProgress.numInputRows == 2
+
+
 @pytest.mark.parametrize("late_limit", [0, 1000])
 def test_archive_is_the_same_delivery_by_delivery(spark, odd_tables, at, late_limit):
     def start(stream):
