@@ -12,6 +12,12 @@ def whole_number(text: Column, max_digits: int = 18) -> Column:
     return F.when(digits.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), digits.try_cast("bigint"))
 
 
+def signed_number(text: Column) -> Column:
+    """The int written in trimmed text as an optional minus and 1 to 9 ASCII digits, else null."""
+    digits = F.trim(text)
+    return F.when(digits.rlike(r"\A-?[0-9]{1,9}\z"), digits.try_cast("int"))
+
+
 def money_amount(text: Column) -> Column:
     """The exact amount in text such as ``' -1,000.50'``: up to 15 digits and 2 decimals."""
     plain = F.replace(F.trim(text), F.lit(","), F.lit(""))

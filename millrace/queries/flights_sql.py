@@ -26,6 +26,23 @@ GROUP BY carrier
 ORDER BY carrier NULLS FIRST
 """
 
+PUNCTUALITY_SQL = f"""
+WITH typed AS (
+    SELECT {whole_number("flight_year", 9)}::INTEGER AS year, nullif(carrier, '') AS carrier,
+           coalesce(trim(cancelled, ' ') = '1', false) AS is_cancelled,
+           if(NOT is_cancelled AND trim(arr_delay, ' ') SIMILAR TO '-?[0-9]{{1,9}}',
+              try_cast(arr_delay AS INTEGER), NULL) AS delay
+    FROM flights
+)
+SELECT year, carrier, count(*) AS flight_count, count(*) FILTER (is_cancelled) AS cancelled_count,
+       count(delay) AS arrived_count, avg(delay) AS avg_delay,
+       list(delay ORDER BY delay NULLS LAST)[(count(delay) + 1) // 2] AS median_delay,
+       list(delay ORDER BY delay NULLS LAST)[(9 * count(delay) + 9) // 10] AS p90_delay
+FROM typed
+WHERE year IS NOT NULL
+GROUP BY year, carrier
+"""
+
 COLUMN_PROFILE_SQL = f"""
 WITH names AS (
     SELECT unnest(list(column_name)) AS column_name,

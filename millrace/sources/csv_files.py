@@ -1,24 +1,25 @@
-"""CSV files that keep every character of their values, except NUL, which CSV does not allow.
+"""CSV files that keep every character of their values.
 
-Spark's defaults trim values on writing, treat backslashes as escapes and break records at quoted
-line ends. These readers and writers follow RFC 4180 instead. Since a record may span lines, each
-file is read by one task. Where no value holds a line break, set ``spark.millrace.csv.multiLine``
-to ``false``, and large files are split over many.
+Spark's defaults trim values on writing, treat backslashes and NUL as escapes and break records at
+quoted line ends. These readers and writers follow RFC 4180 instead. Since a record may span lines,
+each file is read by one task, unless a read is told that none does.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.sources.folders import appender, read_folders
+from millrace.sources.tables import file_stream
 
+_FORMAT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
+READ_OPTIONS = {**_FORMAT, "multiLine": "true"}
 WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+    **_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # Quotes keep readers from taking the start of a file's first value for a byte order mark.
@@ -26,12 +27,8 @@ HEADERLESS_WRITE_OPTIONS = {**WRITE_OPTIONS, "header": "false", "quoteAll": "tru
 
 # Named as the null marker, text that no file holds keeps "" apart from an absent value.
 _KEEP_EMPTY = {"nullValue": "\ufdd0null\ufdd0"}
-
-
-def read_options(spark: SparkSession) -> dict[str, str]:
-    """The options that read what ``WRITE_OPTIONS`` wrote."""
-    multi_line = spark.conf.get("spark.millrace.csv.multiLine", "true")
-    return {"header": "true", "multiLine": multi_line, "escape": '"', "timeZone": "UTC"}
+# A line that ends within a quoted value.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -39,23 +36,37 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Read CSV files with a header, every column as text. Empty text becomes null.
 
     A file whose header differs from the others stops the job rather than shifting its columns.
-    Spark cannot check this if a column has no name; it calls such a column ``_c<place>``.
+    A column without a name is called ``_c<place>``. With ``single_line``, large files are split
+    over many tasks, after a first pass has made sure that no value holds a line break.
     """
-    options = read_options(spark)
+    if single_line:
+        _refuse_line_breaks(spark, path)
+    options = {**READ_OPTIONS, "multiLine": not single_line}
     checked = read_folders(spark, path, None, "csv", enforceSchema=False, **options)
-    if any(name == f"_c{place}" for place, name in enumerate(checked.columns)):
-        return spark.read.schema(checked.schema).options(**options).csv(path)
-    return checked
+    unnamed = [name for place, name in enumerate(checked.columns) if name == f"_c{place}"]
+    if not unnamed:
+        return checked
+
+    def read_as(names: Sequence[str], **more: bool) -> DataFrame:
+        return spark.read.options(**options | more).csv(path, text_schema(names))
+
+    header = read_as(checked.columns, header=False).first()
+    names = ["" if name in unnamed and not header[name] else name for name in checked.columns]
+    if names.count("") <= 1:
+        return read_as(names, enforceSchema=False).toDF(*checked.columns)
+    # No schema can hold the empty name twice, so Spark cannot check these headers as it reads.
+    _refuse_differing_headers(spark, path, len(names))
+    return read_as(checked.columns)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files written without a header. Empty text becomes null."""
     # Without a header line to go by, the parser might take a quoted CR LF for the line end.
-    options = {**read_options(spark), "header": "false", "lineSep": "\n"}
+    options = {**READ_OPTIONS, "header": "false", "lineSep": "\n"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
@@ -64,14 +75,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
     Absent values and those that do not fit the schema are null; quoted empty text stays empty.
     """
-    return spark.read.schema(schema).options(**read_options(spark), **_KEEP_EMPTY).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS, **_KEEP_EMPTY).csv(path)
 
 
 def stream_csv(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of CSV files, reading each as :func:`read_typed_csv` does."""
-    reader = spark.readStream.schema(schema).options(**read_options(spark), **_KEEP_EMPTY)
+    reader = file_stream(spark).schema(schema).options(**READ_OPTIONS, **_KEEP_EMPTY)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(path)
@@ -85,3 +96,18 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def append_headerless_csv(rows: DataFrame, path: str) -> None:
     """Add CSV files without a header to a folder."""
     appender(rows).options(**HEADERLESS_WRITE_OPTIONS).csv(path)
+
+
+def _refuse_differing_headers(spark: SparkSession, path: str, width: int) -> None:
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "n").alias("line"))
+    names = F.from_csv(F.lower("line"), ", ".join(f"c{n} string" for n in range(width + 1)))
+    if len(headers.select(names).distinct().take(2)) > 1:
+        raise ValueError(f"A file's header does not conform to the others in {path}.")
+
+
+def _refuse_line_breaks(spark: SparkSession, path: str) -> None:
+    torn = spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE))
+    if found := torn.select("_metadata.file_path").first():
+        raise ValueError(f"A value in {found.file_path} spans lines, so it cannot be split.")

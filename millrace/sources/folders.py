@@ -79,7 +79,9 @@ def read_folders(
     cores = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, {_LISTING_TASKS: cores, _GUESS_FOLDER_TYPES: "false"}):
         rows = spark.read.load(path if only is None else list(only), file_format, schema, **options)
-    return rows if schema is None else rows.select(*schema.names)
+    if schema is None:
+        return rows
+    return rows.select(*("`" + name.replace("`", "``") + "`" for name in schema.names))
 
 
 def value_folders(spark: SparkSession, path: str, column: str, value: str) -> list[str]:
