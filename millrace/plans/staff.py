@@ -23,14 +23,19 @@ BUDGET_SCHEMA = (
 )
 
 
-def read_budgets(spark: SparkSession, path: str) -> DataFrame:
+def read_budgets(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read JSON files that each hold one array of budget documents."""
-    return read_json_arrays(spark, path, BUDGET_SCHEMA)
+    return read_json_arrays(spark, path, BUDGET_SCHEMA, quarantine_path)
 
 
-def flatten_budgets(spark: SparkSession, path: str) -> DataFrame:
-    """Read budget files as plain columns, with a row per office and authorizer."""
-    return flatten(read_budgets(spark, path))
+def flatten_budgets(
+    spark: SparkSession, path: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Read budget files as plain columns, with a row per office and authorizer.
+
+    Files that are no JSON are added to the quarantine; without one they stop the job.
+    """
+    return flatten(read_budgets(spark, path, quarantine_path))
 
 
 def departments_of(budgets: DataFrame) -> DataFrame:

@@ -37,10 +37,11 @@ UNITED_STATES = "United States"
 _SKETCH_BITS = 14
 
 
-def read_edits(spark: SparkSession, path: str) -> DataFrame:
+def read_edits(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read JSON-lines files of edits with the declared schema."""
     schema = ", ".join(f"`{member}` {data_type}" for _, member, data_type in EDIT_FIELDS)
-    return read_json_lines(spark, path, schema).toDF(*(name for name, _, _ in EDIT_FIELDS))
+    edits = read_json_lines(spark, path, schema, quarantine_path)
+    return edits.toDF(*(name for name, _, _ in EDIT_FIELDS))
 
 
 def write_edits(edits: DataFrame, path: str) -> None:
@@ -87,20 +88,32 @@ def channel_reach(edits: DataFrame) -> DataFrame:
 
 
 def store_human_edits(
-    spark: SparkSession, input_path: str, output_path: str, country: str = UNITED_STATES
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    country: str = UNITED_STATES,
+    quarantine_path: str | None = None,
 ) -> Report:
-    """Store the edits that people made from one country as Parquet, replacing earlier output."""
+    """Store the edits that people made from one country as Parquet, replacing earlier output.
+
+    Lines that are no JSON are added to the quarantine; without one they stop the job.
+    """
     tally = Tally()
-    edits = tally.watch(read_edits(spark, input_path), "rows_read")
+    edits = tally.watch(read_edits(spark, input_path, quarantine_path), "rows_read")
     kept = tally.watch(human_edits(edits, country), "rows_kept")
     kept.write.parquet(output_path, mode="overwrite")
     return report("wiki.store_human_edits", **tally.counts())
 
 
-def store_channel_counts(spark: SparkSession, input_path: str, output_path: str) -> Report:
-    """Store the number of edits per channel as Parquet, replacing earlier output."""
+def store_channel_counts(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
+) -> Report:
+    """Store the number of edits per channel as Parquet, replacing earlier output.
+
+    Lines that are no JSON are added to the quarantine; without one they stop the job.
+    """
     tally = Tally()
-    counts = channel_counts(read_edits(spark, input_path))
+    counts = channel_counts(read_edits(spark, input_path, quarantine_path))
     counts = tally.watch(counts, "rows_written", rows_read=F.col("edit_count"))
     counts.write.parquet(output_path, mode="overwrite")
     return report("wiki.store_channel_counts", **tally.counts())

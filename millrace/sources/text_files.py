@@ -1,9 +1,21 @@
-"""Plain text files and JSON files."""
+"""Plain text files and JSON files.
+
+In JSON files, a value that does not fit its column's type becomes null. Text that is no JSON at all
+gives no row: it is added to a quarantine if the read names one, and otherwise stops the job.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.reporting import Tally
+from millrace.sources.folders import appender
+
+_log = logging.getLogger("millrace")
+
+_BROKEN = "_broken_json"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -37,17 +49,23 @@ def write_json_texts(rows: DataFrame, column: str, path: str) -> None:
 
 
 def read_json_lines(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Read JSON-lines files. Without a schema, an extra pass over all files infers one."""
-    return spark.read.json(path, schema)
+    return _read_json(spark, path, schema, quarantine_path, multi_line=False)
 
 
 def read_json_arrays(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Read JSON files that each hold one array of objects, over any number of lines."""
-    return spark.read.json(path, schema, multiLine=True)
+    return _read_json(spark, path, schema, quarantine_path, multi_line=True)
 
 
 def write_json_arrays(rows: DataFrame, path: str, rows_per_file: int = 10_000) -> None:
@@ -63,3 +81,36 @@ def write_json_arrays(rows: DataFrame, path: str, rows_per_file: int = 10_000) -
     files = objects.groupBy("file_no").agg(F.array_join(F.array_agg("object"), ",\n").alias("body"))
     arrays = files.select(F.concat(F.lit("[\n"), "body", F.lit("\n]")))
     arrays.write.option("maxRecordsPerFile", 1).text(path)
+
+
+def _read_json(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None,
+    quarantine_path: str | None,
+    multi_line: bool,
+) -> DataFrame:
+    reader = spark.read.options(multiLine=multi_line, columnNameOfCorruptRecord=_BROKEN)
+    if schema is None:
+        schema = reader.json(path).drop(_BROKEN).schema
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not schema.fields:
+        return reader.json(path, mode="FAILFAST")
+    records = reader.json(path, StructType(list(schema)).add(_BROKEN, "string"))
+    # Spark refuses a scan that needs the broken text but no real column, so the test names one.
+    first_column = F.col("`" + schema[0].name.replace("`", "``") + "`")
+    text, file = F.when(first_column.isNull(), F.col(_BROKEN)), F.col("_metadata.file_path")
+    is_json = F.json_object_keys(text).isNotNull()
+    if multi_line:
+        is_json |= F.json_array_length(text).isNotNull()
+    is_broken = text.isNotNull() & ~is_json
+
+    if quarantine_path is None:
+        complaint = F.concat(F.lit("Broken JSON in "), file, F.lit(": "), text.substr(1, 100))
+        return records.where(F.assert_true(~is_broken, complaint).isNull()).drop(_BROKEN)
+    tally, broken = Tally(), records.where(is_broken).select(file.alias("file"), text.alias("text"))
+    appender(tally.watch(broken, "records")).parquet(quarantine_path)
+    if count := tally.counts()["records"]:
+        _log.warning("%d broken JSON records of %s are in %s", count, path, quarantine_path)
+    return records.where(~is_broken).drop(_BROKEN)

@@ -1,5 +1,7 @@
 """Readers and writers keep every value, and scratch space is where the cluster wants it."""
 
+import os
+import time
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +13,9 @@ from millrace.operators.partitions import partition_count
 from millrace.session import default_settings
 from millrace.sources import csv_files, text_files
 from millrace.sources.folders import read_folders, replace_folders, write_folders
+from millrace.sources.tables import stream_parquet
 from millrace.sources.topics import FolderTopic, topic_at
+from millrace.streaming import messages
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_same_rows, data_files, land, rows_of, settings, values_of
 
@@ -34,21 +38,64 @@ def test_csv_keeps_every_character_whatever_comes_first(spark, table, at, first)
 
 
 def test_a_large_csv_file_is_split_once_values_are_known_to_fit_a_line(spark, at):
-    land(at("in.csv"), "a,b", *(f'{number},"x,y"' for number in range(1000)))
-    split = {"spark.millrace.csv.multiLine": "false", "spark.sql.files.maxPartitionBytes": "2k"}
+    land(at("in.csv"), "a,b", *(f'{number}" wide,"x,""y"' for number in range(1000)))
     whole = rows_of(csv_files.read_csv(spark, at("in.csv")))
-    with settings(spark, split):
-        records = csv_files.read_csv(spark, at("in.csv"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        records = csv_files.read_csv(spark, at("in.csv"), single_line=True)
         assert partition_count(records) > 1 and rows_of(records) == whole
 
 
-def test_csv_file_with_other_columns_stops_the_read(spark, at):
-    land(at("in/1.csv"), "a,b", "1,2")
-    land(at("in/2.csv"), "b,a", "2,1")
+def test_a_record_over_two_lines_is_never_torn(spark, at):
+    land(at("in.csv"), "a,b", '"1,","two ""quoted""', 'lines"')
+    with pytest.raises(ValueError, match="in.csv spans lines"):
+        csv_files.read_csv(spark, at("in.csv"), single_line=True)
+
+
+@pytest.mark.parametrize("start", ["", ",", ",,", "_c0,"])
+def test_csv_file_with_other_columns_stops_the_read(spark, at, start):
+    land(at("in/1.csv"), f"{start}a,b", f"{start}1,2")
+    assert rows_of(csv_files.read_csv(spark, at("in")))[0][-2:] == ("1", "2")
+    land(at("in/2.csv"), f"{start}b,a", f"{start}2,1")
     with pytest.raises(Exception, match="header does not conform"):
         csv_files.read_csv(spark, at("in")).collect()
 
 
+@pytest.mark.parametrize(
+    ("read", "whole", "cut"),
+    [
+        (text_files.read_json_lines, '{"a": 1}\n{"a": "text"}', '{"a": 3, "b": '),
+        (text_files.read_json_arrays, '[{"a": 1},\n{"a": "text"}]', '[{"a": 3},\n{"a": 4}, {"a'),
+    ],
+    ids=["lines", "arrays"],
+)
+def test_broken_json_is_quarantined_or_stops_the_job(spark, at, caplog, read, whole, cut):
+    # The cut-off file is made up for the test.
+    land(at("in/whole.json"), whole)
+    land(at("in/cut.json"), cut)
+    with pytest.raises(Exception, match="Broken JSON in .*cut.json"):
+        read(spark, at("in"), "a int").count()
+    assert rows_of(read(spark, at("in"), "a int", at("bad"))) == [(1,), (None,)]
+    ((file, text),) = rows_of(spark.read.parquet(at("bad")))
+    assert file.endswith("cut.json") and text.startswith(cut)
+    assert "1 broken JSON records" in caplog.text
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet", "text"])
+def test_streams_take_a_file_however_old_it_is(spark, table, at, file_format):
+    follow = {
+        "csv": lambda path: csv_files.stream_csv(spark, path, "value string"),
+        "parquet": lambda path: stream_parquet(spark, path),
+        "text": lambda path: messages.follow_lines(spark, path),
+    }[file_format]
+    for word, age_in_days in (("new", 0), ("old", 30)):
+        earlier, written = data_files(at("in")), time.time() - age_in_days * 86_400
+        table([(word,)], "value string").write.save(at("in"), file_format, "append", header=True)
+        for path in set(data_files(at("in"))).difference(earlier):
+            os.utime(path, (written, written))
+        messages.keep_word_counts(follow(at("in")), at("table"), at("progress")).awaitTermination()
+    assert rows_of(messages.read_word_counts(spark, at("table"))) == [("new", 1), ("old", 1)]
+
+
 def test_json_array_files_are_limited_in_rows(spark, table, at):
     rows = table([(text, [text]) for text in ODD_TEXTS], "a string, b array<string>").coalesce(1)
     text_files.write_json_arrays(rows, at("json"), rows_per_file=10)
