@@ -1,30 +1,93 @@
-"""Typed reads of JSON values held as variants.
+"""Exact, typed reads of JSON values.
 
-A cast would turn the string ``"7"`` into a number. These give null for a value of any other JSON
-type instead. Strings are not read here: Spark decodes a variant's text in the JVM's default
-charset, which garbles it on machines without a UTF-8 locale.
+Spark's parser can give any value as text, but it respells numbers (``1.50`` as ``1.5``) and hides
+whether ``7`` or ``[1]`` stood in quotes. Its variants depend on session settings and on the
+machine's locale. So a document is first marked: each number and boolean becomes a string behind a
+mark, and a string that looks like a list or an object gets the mark too. A *value* here is the text
+that Spark then reads for any part of that document, and its start tells its type.
 """
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No document can know this mark, and so none can pass off a string as a number.
+_MARK = f"~{secrets.token_hex(4)}~"
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_BRACKET = r"[\[{]|\\u00[57][bB]"
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|true|false"
+_UNMARKED = rf'[^"\-0-9tf]++|"(?!{_BRACKET}){_CHARACTERS}"|"{_CHARACTERS}"(?=\s*+:)'
+_UP_TO_NEXT_MARK = rf'\G((?:{_UNMARKED})*+)(?:({_SCALAR})|"({_CHARACTERS})")(?=\s*+[,\]}}])'
+
+
+def marked(document: Column) -> Column:
+    """JSON text made ready for the functions here. It is valid exactly if it was before."""
+    return F.regexp_replace(document, _UP_TO_NEXT_MARK, f'$1"{_MARK}$2$3"')
+
+
+def json_type(value: Column) -> Column:
+    """``struct``, ``array``, ``boolean``, ``bigint``, ``double`` or ``string``; null for null."""
+    return (
+        F.when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(json_boolean(value).isNotNull(), "boolean")
+        .when(_token(value, r"-?[0-9]+\z").try_cast("bigint").isNotNull(), "bigint")
+        .when(json_number(value).isNotNull(), "double")
+        .when(value.isNotNull(), "string")
+    )
+
+
+def json_text(value: Column) -> Column:
+    """A string as it is, and any other value as compact JSON with its numbers as written."""
+    unmarked = F.regexp_replace(value, rf'"{_MARK}([^"\[{{]++)"|{_MARK}', "$1")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
+
 
-def is_json_string(value: Column) -> Column:
-    """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def json_string(value: Column) -> Column:
+    """The value if it is a string."""
+    is_plain = ~(value.startswith(_MARK) | value.startswith("[") | value.startswith("{"))
+    return F.when(is_plain, value).otherwise(_token(value, r"[\[{]"))
 
 
 def json_boolean(value: Column) -> Column:
     """The value if it is ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return _token(value, "[tf]") == "true"
 
 
 def json_integer(value: Column) -> Column:
     """The value if it is a 32-bit integer written without point or exponent."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return _token(value, r"-?[0-9]+\z").try_cast("int")
 
 
 def json_number(value: Column) -> Column:
-    """The value, as a double, if it is a JSON number."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    """The value, as a double, if it is a number."""
+    return _token(value, "[-0-9]").try_cast("double")
+
+
+def json_list_text(value: Column) -> Column:
+    """The value as compact JSON if it is a list."""
+    return F.when(value.startswith("["), json_text(value))
+
+
+def json_elements(value: Column) -> Column:
+    """The values in a list; null for anything else."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+
+
+def json_members(value: Column, names: Sequence[str] | None = None) -> Column:
+    """The values in an object, by name; null for anything else.
+
+    With ``names`` they form a struct, in which the last of a repeated name counts. Otherwise they
+    form a map that has an entry for each repeat.
+    """
+    schema = ", ".join(f"{name} string" for name in names) if names else "map<string, string>"
+    return F.from_json(F.when(value.startswith("{"), value), schema)
+
+
+def _token(value: Column, start: str) -> Column:
+    """What follows the mark, if it starts with a pattern."""
+    is_wanted = value.startswith(_MARK) & value.rlike(rf"\A{_MARK}{start}")
+    return F.when(is_wanted, F.substr(value, F.lit(len(_MARK) + 1)))

@@ -1,12 +1,12 @@
 """Strict parsing of JSON objects held in a column."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import is_json_string
+from millrace.functions.json_values import marked
 from millrace.functions.text import strict_utf8_text
 from millrace.operators.columns import with_column_once
 
@@ -21,37 +21,36 @@ _MARK = f"_{secrets.token_hex(4)}"
 _OPENING = f'{{"{_MARK}":['
 _CLOSING = f',{{"{_MARK}":1}}]}}'
 
-# How a list, an object, a boolean or a number looks when it is read as text.
-_NO_STRING = r'\A([\[{]|(true|false|[-+.0-9Ee]+|"-?Infinity")\z)'
-
 
 def with_json_object(
-    rows: DataFrame, name: str, source: Column, members: str, only_strings: Sequence[str] = ()
+    rows: DataFrame, name: str, source: Column, readers: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """Add a struct column ``name`` with the declared members of the JSON object in ``source``.
-
-    ``source`` is text or UTF-8 bytes. The struct is null unless it holds exactly one valid
-    object. ``members`` is a DDL list, matched by exact name; of a repeated name the last counts.
+    """Add a struct column ``name`` with some members of the JSON object in ``source``.
 
-    A ``string`` member gives strings decoded and other values as compact JSON text, or as null if
-    ``only_strings`` names it. A ``variant`` member keeps its JSON type. With any other type, a
-    value that does not fit makes the whole struct null.
+    ``source`` is text or UTF-8 bytes. The struct is null unless it holds exactly one valid object.
+    ``readers`` gives for each member a function of :mod:`millrace.functions.json_values`. Names
+    are matched exactly, and of a repeated name the last counts.
     """
+    fields = ", ".join(f"{member} string" for member in [*readers, _MARK])
+    parsed, found, is_whole = _parse(rows, name, source, f"struct<{fields}>")
+    members = F.struct(*(read(found[member]).alias(member) for member, read in readers.items()))
+    return parsed.withColumn(name, F.when(is_whole, members))
+
+
+def with_json_members(rows: DataFrame, name: str, source: Column) -> DataFrame:
+    """Like :func:`with_json_object`, but add all members, as a map of values yet to be read."""
+    parsed, found, is_whole = _parse(rows, name, source, "map<string, string>")
+    return parsed.withColumn(name, F.when(is_whole, found))
+
+
+def _parse(
+    rows: DataFrame, name: str, source: Column, object_type: str
+) -> tuple[DataFrame, Column, Column]:
     # Spark's parser stops after the first value. In a list before an end mark it has to read on,
     # so that trailing garbage is an error too.
-    framed = F.concat(F.lit(_OPENING), strict_utf8_text(source), F.lit(_CLOSING))
-    schema = f"{_MARK} array<struct<{members}, {_MARK} int>>, corrupt string"
+    framed = F.concat(F.lit(_OPENING), marked(strict_utf8_text(source)), F.lit(_CLOSING))
+    schema = f"{_MARK} array<{object_type}>, corrupt string"
     parsed = with_column_once(rows, name, F.from_json(framed, schema, _STRICT))
-
     found, end_mark = F.get(F.col(name)[_MARK], 0), F.get(F.col(name)[_MARK], 1)
-    is_whole = F.col(name)["corrupt"].isNull() & end_mark[_MARK].isNotNull()
-    value = found.dropFields(_MARK)
-    for member in only_strings:
-        value = value.withField(member, _if_string(found[member], source, member))
-    return parsed.withColumn(name, F.when(is_whole, value))
-
-
-def _if_string(text: Column, source: Column, member: str) -> Column:
-    """A member's text if it was a string. Only text that leaves a doubt costs a second parse."""
-    typed = F.from_json(source.cast("string"), f"{member} variant")[member]
-    return F.when(text.isNotNull() & (~text.rlike(_NO_STRING) | is_json_string(typed)), text)
+    is_whole = F.col(name)["corrupt"].isNull() & found.isNotNull() & end_mark[_MARK].isNotNull()
+    return parsed, found, is_whole

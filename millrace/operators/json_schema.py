@@ -1,38 +1,67 @@
 """Working out the nested schema of JSON lines.
 
 Spark's JSON reader infers a schema too, but drops empty objects, takes empty strings for nulls
-and refuses names that differ only in case. Merging the lines' variant types has none of these
-gaps and is still a single aggregate.
+and refuses names that differ only in case. Here the lines are opened level by level, and each level
+is reduced to its distinct pairs of path and type.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.json_objects import with_json_object
-from millrace.session import default_settings
+from millrace.functions.json_values import json_elements, json_members, json_type
+from millrace.operators.json_objects import with_json_members
+from millrace.workspace import materialize
 
-_EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+_PLAIN_TYPES = {"boolean": T.BooleanType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
 
-def infer_schema(lines: DataFrame, column: str) -> T.StructType:
+@dataclass
+class _Place:
+    """The types found at one path, and the places below it. A list's elements have no name."""
+
+    types: set[str] = field(default_factory=set)
+    below: dict[str | None, "_Place"] = field(default_factory=lambda: defaultdict(_Place))
+
+    def data_type(self) -> T.DataType:
+        name = _common_type_name(self.types)
+        if name == "struct":
+            members = sorted(self.below.items())
+            return T.StructType([T.StructField(key, place.data_type()) for key, place in members])
+        if name == "array":
+            return T.ArrayType(self.below[None].data_type())
+        return _PLAIN_TYPES.get(name, T.StringType())
+
+
+def infer_schema(lines: DataFrame, column: str, most_members: int = 1_000_000) -> T.StructType:
     """Return the schema that fits all JSON objects in a column; other lines are ignored.
 
     Numbers are ``bigint`` if all are 64-bit integers and ``double`` otherwise. A member of
-    changing type, or one that only ever holds null, is a ``string``.
+    changing type, or one that only ever holds null, is a ``string``. More than ``most_members``
+    at one depth are an error: the lines then use names as data, which no schema can hold.
     """
-    checked = with_json_object(lines, "_object", F.col(column), "unused string")
-    objects = checked.where(F.col("_object").isNotNull())
-    with default_settings(lines.sparkSession, _EXACT_NAMES):
-        (merged,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(column))).first()
-    if not merged.startswith("OBJECT<"):
-        return T.StructType()
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT< ", merged)
-    return _readable_type(T.DataType.fromDDL(ddl))
+    objects = with_json_members(lines, "members", F.col(column))
+    members = objects.select(F.array().cast("array<string>").alias("path"), F.explode("members"))
+    root = _Place({"struct"})
+    while True:
+        level = _distinct_members(members)
+        found = level.select("path", "type").distinct().take(most_members + 1)
+        if len(found) > most_members:
+            raise ValueError(f"The lines have more than {most_members} different members.")
+        for path, type_name in found:
+            place = root
+            for name in path:
+                place = place.below[name]
+            place.types |= {type_name} - {None}
+        if not any(type_name in ("struct", "array") for _, type_name in found):
+            return root.data_type()
+        members = level.select("path", F.explode(json_members(F.col("nested")))).union(
+            level.select("path", F.lit(None), F.explode(json_elements(F.col("nested"))))
+        )
 
 
 def member_types(schema: T.StructType) -> dict[str, str]:
@@ -44,30 +73,25 @@ def member_types(schema: T.StructType) -> dict[str, str]:
     return {path: _common_type_name(names) for path, names in found.items()}
 
 
+def _distinct_members(members: DataFrame) -> DataFrame:
+    """Each member's ``path`` and ``type``, and its value as ``nested`` if that has parts."""
+    value = F.col("value")
+    described = members.select(
+        F.concat("path", F.array("key")).alias("path"),
+        json_type(value).alias("type"),
+        F.when(value.startswith("{") | value.startswith("["), value).alias("nested"),
+    )
+    return materialize(described.distinct(), "members")
+
+
 def _members(struct: T.StructType, prefix: str) -> Iterator[tuple[str, T.DataType]]:
-    for field in struct:
-        yield prefix + field.name, field.dataType
-        if isinstance(field.dataType, T.StructType):
-            yield from _members(field.dataType, f"{prefix}{field.name}.")
+    for member in struct:
+        yield prefix + member.name, member.dataType
+        if isinstance(member.dataType, T.StructType):
+            yield from _members(member.dataType, f"{prefix}{member.name}.")
 
 
 def _common_type_name(names: set[str]) -> str:
     if len(names) == 1:
         return next(iter(names))
     return "double" if names == {"bigint", "double"} else "string"
-
-
-def _readable_type(data_type: T.DataType) -> T.DataType:
-    match data_type:
-        case T.StructType():
-            return T.StructType(
-                [T.StructField(field.name, _readable_type(field.dataType)) for field in data_type]
-            )
-        case T.ArrayType():
-            return T.ArrayType(_readable_type(data_type.elementType))
-        case T.DecimalType():
-            return T.DoubleType()
-        case T.VariantType() | T.NullType():
-            return T.StringType()
-        case _:
-            return data_type

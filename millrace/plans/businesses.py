@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import json_number
+from millrace.functions.json_values import json_number, json_string
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.json_schema import infer_schema, member_types
 from millrace.operators.ranking import latest_per_key
@@ -55,39 +55,35 @@ def merge_dump(lines: DataFrame, dump_no: int, table_path: str, quarantine_path:
     A business is taken wholly from its latest dump, and there from the line that sorts last.
     Merging a dump again, or out of order, gives the same table and replaces its quarantined lines.
     """
-    parsed, is_accepted, tally = _parsed(lines), F.col("business_id").isNotNull(), Tally()
-    reason = F.when(F.col("is_object"), "no_business_id").otherwise("no_json_object")
-    rejected = tally.watch(parsed, "lines_read", lines_rejected=~is_accepted).where(~is_accepted)
-    rejected = rejected.select(reason.alias("reason"), "json_line")
-    rejected.write.parquet(f"{quarantine_path}/dump_no={dump_no}", mode="overwrite")
-
-    accepted = parsed.where(is_accepted).drop("is_object")
-    winners = latest_per_key(accepted, ["business_id"], order=["json_line"])
-    dump = {"first_dump_no": F.lit(dump_no), "last_dump_no": F.lit(dump_no)}
-    table = MergedTable(lines.sparkSession, table_path, _latest_versions)
-    table.merge(winners.drop("json_line").withColumns(dump))
+    parsed, is_accepted, tally = _parsed(lines).persist(), F.col("business_id").isNotNull(), Tally()
+    try:
+        reason = F.when(F.col("is_object"), "no_business_id").otherwise("no_json_object")
+        watched = tally.watch(parsed, "lines_read", lines_rejected=~is_accepted)
+        rejected = watched.where(~is_accepted).select(reason.alias("reason"), "json_line")
+        rejected.write.parquet(f"{quarantine_path}/dump_no={dump_no}", mode="overwrite")
+        table = MergedTable(lines.sparkSession, table_path, _latest_versions)
+        table.merge(_last_lines(parsed.where(is_accepted), dump_no))
+    finally:
+        parsed.unpersist()
     return report("businesses.merge_dump", dump_no=dump_no, **tally.counts())
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    strings = ["business_id", "name", "city", "categories"]
-    members = (
-        "business_id string, name string, city string, categories string, "
-        "latitude variant, longitude variant"
-    )
-    business = F.col("business")
-    return with_json_object(lines, "business", F.col("json_line"), members, strings).select(
-        "business.business_id",
-        business["name"].alias("business_name"),
-        "business.city",
-        "business.categories",
-        json_number(business["latitude"]).alias("latitude"),
-        json_number(business["longitude"]).alias("longitude"),
-        business.isNotNull().alias("is_object"),
-        "json_line",
+    readers = dict.fromkeys(["business_id", "name", "city", "categories"], json_string)
+    readers |= dict.fromkeys(["latitude", "longitude"], json_number)
+    return (
+        with_json_object(lines, "business", F.col("json_line"), readers)
+        .select("business.*", F.col("business").isNotNull().alias("is_object"), "json_line")
+        .withColumnRenamed("name", "business_name")
     )
 
 
+def _last_lines(accepted: DataFrame, dump_no: int) -> DataFrame:
+    last = F.max_by(F.struct(*_ATTRIBUTES), "json_line")
+    winners = accepted.groupBy("business_id").agg(last.alias("last")).select("business_id", "last.*")
+    return winners.withColumns({"first_dump_no": F.lit(dump_no), "last_dump_no": F.lit(dump_no)})
+
+
 def _latest_versions(versions: DataFrame) -> DataFrame:
     merged = versions.groupBy("business_id").agg(
         F.max_by(F.struct(*_ATTRIBUTES), "last_dump_no").alias("latest"),

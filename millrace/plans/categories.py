@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.json_values import json_string
 from millrace.operators.components import connected_components
 from millrace.operators.cooccurrence import cooccurrence_links
 from millrace.operators.joins import balanced_join
@@ -16,7 +17,7 @@ from millrace.operators.json_objects import with_json_object
 from millrace.operators.ranking import top_per_group, with_dense_ids
 from millrace.plans.businesses import read_business_lines
 from millrace.plans.reviews import dated_reviews, valid_stars
-from millrace.sources.catalog import save_table
+from millrace.sources.catalog import qualified, save_table
 from millrace.sources.tables import as_table
 from millrace.sources.versioned import VersionedTable
 from millrace.workspace import materialize
@@ -25,15 +26,16 @@ from millrace.workspace import materialize
 def listings(lines: DataFrame, trim: bool = True) -> DataFrame:
     """One row of ``business_id`` and ``category`` per line and non-empty piece of its list.
 
-    Without ``trim``, a piece keeps the space after its comma and is a category of its own.
+    Without ``trim``, every piece is a category just as it stands, even a padded or empty one.
     """
-    members, names = "business_id string, categories string", ["business_id", "categories"]
-    businesses = with_json_object(lines, "business", F.col("json_line"), members, names)
+    readers = dict.fromkeys(["business_id", "categories"], json_string)
+    businesses = with_json_object(lines, "business", F.col("json_line"), readers)
     pieces = businesses.select(
-        "business.business_id", F.explode(F.split("business.categories", ",")).alias("piece")
+        "business.business_id", F.explode(F.split("business.categories", ",")).alias("category")
     )
-    category = F.trim("piece") if trim else F.col("piece")
-    return pieces.select("business_id", category.alias("category")).where(F.col("category") != "")
+    if not trim:
+        return pieces
+    return pieces.withColumn("category", F.trim("category")).where(F.col("category") != "")
 
 
 def memberships(lines: DataFrame) -> DataFrame:
@@ -67,6 +69,13 @@ def save_bridge(
     return save_table(bridge, database, "business_category")
 
 
+def named_bridge(spark: SparkSession, database: str) -> DataFrame:
+    """Read the saved bridge with the name that the saved dimension has for each category id."""
+    bridge = spark.table(qualified(database, "business_category"))
+    named = balanced_join(bridge, spark.table(qualified(database, "categories")), ["category_id"])
+    return named.select("business_id", "category_id", "category")
+
+
 def extend_dimension(lines: DataFrame, dump_no: int, table_path: str) -> None:
     """Add a dump's new categories to a stored dimension, so that no id ever changes.
 
@@ -103,7 +112,7 @@ def monthly_ratings(lines: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     return (
-        balanced_join(memberships(lines), monthly, ["business_id"])
+        balanced_join(_stored_memberships(lines), monthly, ["business_id"])
         .groupBy("category", "year", "month")
         .agg(
             F.sum("reviews").alias("review_count"),
@@ -118,7 +127,7 @@ def top_businesses(lines: DataFrame, reviews: DataFrame, count: int = 5) -> Data
     reviewed = reviews.groupBy("business_id").agg(
         F.count("*").alias("review_count"), F.avg(valid_stars()).alias("avg_stars")
     )
-    listed = balanced_join(memberships(lines), reviewed, ["business_id"])
+    listed = balanced_join(_stored_memberships(lines), reviewed, ["business_id"])
     top = top_per_group(listed, ["category"], [F.desc("review_count"), F.asc("business_id")], count)
     return top.select("category", "position", "business_id", "review_count", "avg_stars")
 
@@ -130,7 +139,7 @@ def families(lines: DataFrame, min_jaccard: Fraction = Fraction(1, 20)) -> DataF
     ``min_jaccard`` of those that list either. A family is all that chains of links connect, and
     is named after its first member.
     """
-    members = materialize(memberships(lines).toDF("basket", "item"), "memberships")
+    members = _stored_memberships(lines).toDF("basket", "item")
     links = cooccurrence_links(members, min_jaccard)
     roots = connected_components(links, "item", "partner").toDF("category", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
@@ -144,3 +153,8 @@ def families(lines: DataFrame, min_jaccard: Fraction = Fraction(1, 20)) -> DataF
     return sized.fillna(1, "family_size").select(
         "category", "family", "family_size", "business_count"
     )
+
+
+def _stored_memberships(lines: DataFrame) -> DataFrame:
+    """The memberships for a job that reads them more than once, but should parse only once."""
+    return materialize(memberships(lines), "memberships")

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import utc_text
-from millrace.functions.json_values import json_boolean, json_integer, json_number
+from millrace.functions.json_values import (
+    json_boolean,
+    json_integer,
+    json_members,
+    json_number,
+    json_string,
+)
 from millrace.operators.columns import with_column_once
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.ranking import latest_per_key
@@ -68,22 +74,21 @@ def rebase_rates(snapshots: DataFrame) -> DataFrame:
 
 def failed_fetches(snapshots: DataFrame) -> DataFrame:
     """One row per date with a failed fetch, about the latest one, even if another succeeded."""
-    members = "error variant, status variant, message string, description string"
+    readers = {
+        "error": json_boolean,
+        "status": json_integer,
+        "message": json_string,
+        "description": json_string,
+    }
     answer = F.col("answer")
     reason = (
         F.when(answer.isNull(), "unreadable")
-        .when(json_boolean(answer["error"]), "service_error")
+        .when(answer["error"], "service_error")
         .otherwise("no_sgd_rate")
     )
-    details = {
-        "reason": reason,
-        "error": json_boolean(answer["error"]),
-        "status": json_integer(answer["status"]),
-        "message": answer["message"],
-        "description": answer["description"],
-    }
+    details = {"reason": reason, **{member: answer[member] for member in readers}}
     failed = _with_quotes(snapshots).where(~_is_usable())
-    failed = with_json_object(failed, "answer", F.col("body"), members, ["message", "description"])
+    failed = with_json_object(failed, "answer", F.col("body"), readers)
     records = failed.withColumns(details).select("run_date", "fetched_at", *details)
     latest = latest_per_key(records, keys=["run_date"], order=["fetched_at"])
     return _stamped(latest, *map(F.col, details))
@@ -184,7 +189,7 @@ def _with_quotes(snapshots: DataFrame) -> DataFrame:
         number = json_number(member["value"])
         return F.struct(member["key"].alias("target_currency"), number.alias("quote"))
 
-    answers = with_json_object(snapshots, "quotes", F.col("body"), "rates map<string, variant>")
+    answers = with_json_object(snapshots, "quotes", F.col("body"), {"rates": json_members})
     quoted = with_column_once(answers, "quotes", F.transform(F.map_entries("quotes.rates"), quote))
     base_quotes = F.filter("quotes", lambda each: each["target_currency"] == BASE_CURRENCY)
     return quoted.withColumn("sgd_per_usd", F.try_element_at(base_quotes, F.lit(-1))["quote"])

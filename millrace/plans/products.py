@@ -3,10 +3,18 @@
 A document that is no valid JSON object has no members, and never costs a product its row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import is_json_string, json_number
+from millrace.functions.json_values import (
+    json_elements,
+    json_list_text,
+    json_members,
+    json_number,
+    json_text,
+)
 from millrace.operators.columns import with_column_once
 from millrace.operators.json_objects import with_json_object
 from millrace.sources.catalog import save_table
@@ -22,41 +30,37 @@ _ATTRIBUTES = {
 
 def details(products: DataFrame) -> DataFrame:
     """Give each product's attributes as text and its list of sizes as compact JSON."""
-    members = ", ".join(f"{member} string" for member in [*_ATTRIBUTES.values(), "sizes"])
-    is_quoted = _may_quote("[") & is_json_string(_parsed_again("sizes", "variant"))
-    has_size_list = _member("sizes").startswith("[") & ~is_quoted
-    return _with_document(products, members).select(
+    readers = dict.fromkeys(_ATTRIBUTES.values(), json_text)
+    return _with_document(products, **readers, sizes=json_list_text).select(
         "product_id",
         "product_name",
         "unit_price",
         *(_member(member).alias(name) for name, member in _ATTRIBUTES.items()),
-        F.when(has_size_list, _member("sizes")).alias("sizes"),
+        _member("sizes").alias("sizes"),
     )
 
 
 def ratings(products: DataFrame) -> DataFrame:
     """One row per review of a product. A rating that is no JSON number is null."""
-    texts, typed = _member("reviews"), _parsed_again("reviews", "array<variant>")
-    no_strings = F.zip_with(texts, typed, lambda text, value: F.when(~is_json_string(value), text))
-    elements = _with_document(products, "reviews array<string>").select(
-        "product_id",
-        F.explode(F.when(_may_quote("{"), no_strings).otherwise(texts)).alias("element"),
+    elements = _with_document(products, reviews=json_elements).select(
+        "product_id", F.explode(_member("reviews")).alias("element")
     )
-    as_object = F.when(F.col("element").startswith("{"), F.col("element"))
-    review = F.from_json(as_object, "rating variant, review string")
+    review = json_members(F.col("element"), ["rating", "review"])
     return with_column_once(elements, "review", review).select(
         "product_id",
         json_number(F.col("review.rating")).alias("rating"),
-        F.col("review.review").alias("reviews"),
+        json_text(F.col("review.review")).alias("reviews"),
     )
 
 
 def sizes(products: DataFrame) -> DataFrame:
     """One row per size of a product, as text; a product without sizes gets one row of nulls."""
-    listed = _with_document(products, "sizes array<string>").select(
+    listed = _with_document(products, sizes=json_elements).select(
         "product_id", F.posexplode_outer(_member("sizes")).alias("position", "size_label")
     )
-    return listed.withColumn("position", F.col("position") + 1)
+    return listed.withColumns(
+        {"position": F.col("position") + 1, "size_label": json_text(F.col("size_label"))}
+    )
 
 
 def brand_summary(products: DataFrame) -> DataFrame:
@@ -64,10 +68,9 @@ def brand_summary(products: DataFrame) -> DataFrame:
 
     A product's ratings are summed within its row, so reviews never become rows of their own.
     """
-    documents = _with_document(products, "brand string, reviews variant")
-    reviews = F.try_variant_get(_member("reviews"), "$", "array<variant>")
-    numbers = F.coalesce(F.array_compact(F.transform(reviews, _rating)), F.array())
-    rated = with_column_once(documents, "ratings", numbers)
+    documents = _with_document(products, brand=json_text, reviews=json_elements)
+    numbers = F.transform(F.transform(_member("reviews"), _rating), json_number)
+    rated = with_column_once(documents, "ratings", F.coalesce(F.array_compact(numbers), F.array()))
     count = F.size("ratings")
     total = F.aggregate("ratings", F.lit(0.0), lambda so_far, rating: so_far + rating)
     return rated.groupBy(_member("brand").alias("brand")).agg(
@@ -97,28 +100,13 @@ def details_with_ratings(products: DataFrame, database: str) -> DataFrame:
     return product_details.join(save_ratings(products, database), "product_id", "left")
 
 
-def _with_document(products: DataFrame, members: str) -> DataFrame:
-    return with_json_object(products, "document", F.col("product_details"), members)
+def _with_document(products: DataFrame, **readers: Callable[[Column], Column]) -> DataFrame:
+    return with_json_object(products, "document", F.col("product_details"), readers)
 
 
 def _member(name: str) -> Column:
     return F.col("document").getField(name)
 
 
-def _parsed_again(member: str, data_type: str) -> Column:
-    return F.from_json(F.col("product_details").cast("string"), f"{member} {data_type}")[member]
-
-
-def _may_quote(bracket: str) -> Column:
-    """Whether a string in the document may start with a bracket, escaped or not.
-
-    Read as text, the list ``[1]`` and the string ``"[1]"`` look alike. Only such documents need a
-    second parse to tell them apart.
-    """
-    document = F.col("product_details").cast("string")
-    escape_start = f"\\u{ord(bracket) >> 4:03x}"
-    return document.contains(f'"{bracket}') | document.contains(f'"{escape_start}')
-
-
 def _rating(review: Column) -> Column:
-    return json_number(F.try_variant_get(review, "$.rating", "variant"))
+    return json_members(review, ["rating"])["rating"]

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.partitions import spread
 from millrace.plans import businesses, categories, reviews, star_model
 from millrace.plans.adjusted_ratings import adjusted_ratings
 from millrace.sources.catalog import new_database
@@ -40,6 +39,13 @@ def business_category_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.save_bridge(spark, _business_files(spark, data_dir), database)
 
 
+def category_dimension_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved bridge with its categories' names, when the pieces of a list keep their spaces."""
+    database = new_database(spark, "directory")
+    categories.save_bridge(spark, _business_files(spark, data_dir), database, trim=False)
+    return categories.named_bridge(spark, database)
+
+
 def category_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after it was extended by each dump in turn."""
     table = new_folder(spark, "categories")
@@ -66,7 +72,7 @@ def category_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table of reviews with calendar columns."""
     files = new_folder(spark, "review-files")
-    reviews.write_reviews(spread(_reviews(spark, data_dir)), files)
+    reviews.write_reviews(_reviews(spark, data_dir), files)
     return reviews.save_calendar_table(spark, files, new_database(spark, "directory"), files=0)
 
 
@@ -83,7 +89,7 @@ def business_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars predicted from the text of each unrated or held-out review."""
     output = new_folder(spark, "predicted-stars")
-    star_model.rate_reviews(spread(_reviews(spark, data_dir)), output)
+    star_model.rate_reviews(_reviews(spark, data_dir), output)
     return spark.read.parquet(output).select("review_id", "predicted_stars")
 
 

@@ -68,6 +68,11 @@ CATEGORY_BRIDGE_SQL = f"""{_WITH_DIRECTORY}
 SELECT business_id, category_id FROM listings JOIN dimension USING (category)
 """
 
+UNTRIMMED_LISTINGS_SQL = f"""{_WITH_DIRECTORY}
+SELECT business_id, dense_rank() OVER (ORDER BY category)::INTEGER AS category_id, category
+FROM (SELECT business_id, unnest(string_split(categories, ',')) AS category FROM lines)
+"""
+
 EXTENDED_DIMENSION_SQL = f"""{_WITH_DIRECTORY}
 SELECT row_number() OVER (ORDER BY min(dump_no), category)::INTEGER AS category_id, category,
        min(dump_no) AS first_dump_no

@@ -12,10 +12,7 @@ _STARTUP_DEFAULTS = {
     # Jobs of many stages outgrow the default of 100 classes and then compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
-_SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(

@@ -53,6 +53,19 @@ def test_dumps_may_be_merged_again_and_out_of_order(spark, dump, at):
     ]
 
 
+def test_a_dump_is_read_once(spark, dump, at):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = dump(line("a"), line(None)).coalesce(1).mapInArrow(counted, "json_line string")
+    businesses.merge_dump(lines, 1, at("table"), at("bad"))
+    assert reads.value == 2
+
+
 def test_category_ids_never_change(spark, dump, at):
     for dump_no, listed in [(1, "Food, Bars"), (2, "Art,Food"), (2, "Art,Food"), (1, "Bars")]:
         categories.extend_dimension(dump(line("a", listed)), dump_no, at("table"))

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.functions.json_values import json_string, json_text, json_type
 from millrace.operators.flatten import flatten
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.json_schema import infer_schema, member_types
@@ -42,15 +43,39 @@ def test_only_one_whole_json_object_counts(table):
     # Deliberately broken text, made up for the test.
     broken = ['{"a": 1},', '{"a": 1}, {"a": 2}', '{"a": NaN}', '{"a": 01}', '{"a": 1, "b": [}']
     broken += ['{"a": 1}, null]}', '{"a": 1}, null], "more": [1', '], "values": [{"a": 1}']
+    broken += ["{1: 2}", '{"a": 1.}', '{"a": -}', '{"a": truer}', '{"a": 1 2}']
     texts = [' {"a": 1}\n', *NOT_OBJECTS, *broken, None]
     rows = table([(text,) for text in texts], "text string")
-    parsed = with_json_object(rows, "parsed", F.col("text"), "a string")
+    parsed = with_json_object(rows, "parsed", F.col("text"), {"a": json_text})
     assert values_of(parsed.where("parsed IS NOT NULL").select("text")) == texts[:1]
 
 
+def test_members_keep_their_type_and_their_numbers_spelling(table):
+    numbers = "[10.50,1e2,-0.0001,1e400,0.12345678901234567890123]"
+    expected = {
+        numbers: (numbers, "array", None),
+        "1.50": ("1.50", "double", None),
+        "12345678.0": ("12345678.0", "double", None),
+        str(2**63): (str(2**63), "double", None),
+        "-7": ("-7", "bigint", None),
+        '"-7"': ("-7", "string", "-7"),
+        "true": ("true", "boolean", None),
+        '"true"': ("true", "string", "true"),
+        '"[1.50, \\"2.50\\"]"': ('[1.50, "2.50"]', "string", '[1.50, "2.50"]'),
+        '"\\u007b}"': ("{}", "string", "{}"),
+        '{"[k]" : "{v}", "a":1.0, "a":false}': ('{"[k]":"{v}","a":1.0,"a":false}', "struct", None),
+        "null": (None, None, None),
+    }
+    rows = table([(value,) for value in expected], "value string")
+    document = F.format_string('{"text": %1$s, "type": %1$s , "string":%1$s}', "value")
+    readers = {"text": json_text, "type": json_type, "string": json_string}
+    parsed = with_json_object(rows, "parsed", document, readers).select("value", "parsed.*")
+    assert {value: tuple(rest) for value, *rest in rows_of(parsed)} == expected
+
+
 def test_json_is_parsed_once_however_often_it_is_filtered(spark):
     texts = spark.range(3).select(F.to_json(F.struct("id")).alias("text"))
-    parsed = with_json_object(texts, "parsed", F.col("text"), "id string")
+    parsed = with_json_object(texts, "parsed", F.col("text"), {"id": json_text})
     assert plan_of(parsed.where("parsed.id > '0'").select("parsed.id")).count("from_json") == 1
 
 

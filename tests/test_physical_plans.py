@@ -52,6 +52,11 @@ def test_the_ledger_does_not_shuffle_the_statement(read):
     assert "Exchange" not in ledger
 
 
+@pytest.mark.parametrize("report", [categories.monthly_ratings, categories.top_businesses])
+def test_category_reports_join_stored_memberships_and_parse_no_line_again(read, no_broadcast, report):
+    assert "from_json" not in plan_of(report(read("business_lines"), read("reviews")))
+
+
 def test_statement_dates_are_parsed_once(read):
     assert plan_of(bank.daily_net_amounts(read("bank_txns"))).count("d-MMM-yy") == 1
 
