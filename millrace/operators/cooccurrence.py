@@ -10,7 +10,7 @@ Common items look for partners with the prefix, length and positional filters of
 "Efficient Similarity Joins for Near Duplicate Detection" (2008). An item needs a known least
 number of shared baskets with any partner, so it may set aside one fewer and still meet every
 partner in the rest. It sets aside its widest baskets, which are only looked up afterwards, for
-the pairs that can still qualify.
+the pairs that can still qualify. Baskets with the same items are paired out once, with a weight.
 """
 
 import math
@@ -98,13 +98,14 @@ def _meetings(marked: DataFrame, rare_size: int, min_jaccard: Fraction) -> DataF
     traits = ("max_width", "item", "size", "set_aside")
     other_traits = [f"other_{name}" for name in traits]
     kept = marked.where(F.col("width") <= F.col("max_width")).select("basket", *traits)
+    kept = _merge_equal_baskets(kept)
     common = kept.where(F.col("size") > rare_size)
     met = (
-        balanced_join(kept.toDF("basket", *other_traits), common, ["basket"])
+        balanced_join(kept.drop("copies").toDF("basket", *other_traits), common, ["basket"])
         .where(F.struct("other_size", "other_item") < F.struct("size", "item"))
         .where(_at_least(F.col("other_size"), min_jaccard, F.col("size")))
         .groupBy(*traits, *other_traits)
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("copies").alias("shared"))
     )
     one = F.struct(*traits)
     other = F.struct(*(F.col(f"other_{name}").alias(name) for name in traits))
@@ -117,6 +118,18 @@ def _meetings(marked: DataFrame, rare_size: int, min_jaccard: Fraction) -> DataF
     )
 
 
+def _merge_equal_baskets(members: DataFrame) -> DataFrame:
+    """Keep one basket of each content, with the number of its ``copies``.
+
+    Contents are compared by a 128-bit digest, which needs no basket's items in one task.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
+    contents = members.groupBy("basket").agg(*digest).groupBy("low", "high")
+    firsts = contents.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    merged = balanced_join(members, firsts.select("basket", "copies"), ["basket"])
+    return materialize(merged, "distinct-baskets")
+
+
 def _shared_aside(marked: DataFrame, candidates: DataFrame) -> DataFrame:
     """Count, per candidate pair, the baskets that the item set aside and that hold the partner."""
     aside = marked.where(F.col("width") > F.col("max_width")).select("item", "basket")

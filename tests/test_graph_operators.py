@@ -78,3 +78,8 @@ def test_baskets_that_hold_every_item_are_not_paired_out(spark, no_broadcast):
     members = items.withColumn("basket", F.explode(F.array(F.lit(-1), second, "item")))
     links = cooccurrence_links(members, Fraction(1, 20))
     assert sorted(rows_of(links)) == [(item, 1) for item in range(3, 100_000, 2)]
+
+
+def test_many_equal_wide_baskets_are_paired_out_once(spark):
+    members = spark.range(2000 * 300).selectExpr("id div 300 AS basket", "id % 300 AS item")
+    assert cooccurrence_links(members, Fraction(1, 20)).count() == 300 * 299 // 2
