@@ -38,11 +38,12 @@ def save_table(rows: DataFrame, database: str, table: str) -> DataFrame:
 
 
 class CatalogTable:
-    """A table whose catalog entry always points at a finished version of its rows.
+    """A table whose catalog entry always shows a finished version of its rows.
 
-    Updates, deletions and column changes are all a :meth:`replace`, which keeps the comments.
-    Opening a table that the catalog lacks lists it: with the rows stored last, if there are any,
-    and otherwise empty and with the given ``schema``.
+    The entry is a view of that version's files, because only a view can change its rows and its
+    columns in one catalog operation. Updates, deletions and column changes are all a
+    :meth:`replace`, which keeps the comments. Opening a table that the catalog lacks lists it: with
+    the rows stored last, if there are any, and otherwise empty and with the given ``schema``.
     """
 
     def __init__(
@@ -52,39 +53,36 @@ class CatalogTable:
         self._spark = spark
         self._documented = schema
         self._versions = VersionedTable(spark, f"{_home(spark, database)}/{table}-versions")
-        if spark.catalog.tableExists(self.name):
-            if spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} exists and is not a versioned table.")
-        elif self._versions.exists():
-            stored = _with_comments(self._versions.read().schema, schema.fields)
-            self._list(self._versions.location(), stored, comment)
-        else:
-            filesystem.make_folder(spark, f"{self._versions.path}/empty")
-            self._list(f"{self._versions.path}/empty", schema, comment)
+        if not spark.catalog.tableExists(self.name):
+            filesystem.make_folder(spark, self._versions.path)
+            self._list(comment)
+        elif not filesystem.exists(spark, self._versions.path):
+            raise ValueError(f"{self.name} exists and is not a versioned table.")
 
     def read(self) -> DataFrame:
-        """Read the version that the catalog points at now."""
+        """Read the version that the catalog shows now."""
         return self._spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Store the rows as the next version and then point the catalog at it."""
-        self._versions.replace(rows)
-        listed, location = self.read(), self._versions.location()
-        if listed.dtypes == rows.dtypes:
-            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(location)}")
-            return
-        # Spark cannot drop a column of a Parquet table. Dropping an external entry removes no file.
-        comment = self._spark.catalog.getTable(self.name).description
-        schema = _with_comments(rows.schema, [*self._documented, *listed.schema])
-        self._spark.sql(f"DROP TABLE {self.name}")
-        self._list(location, schema, comment)
+        # A view takes its columns' comments from the files.
+        self._versions.replace(_with_comments(rows, [*self._documented, *self.read().schema]))
+        self._spark.sql(f"ALTER VIEW {self.name} AS {self._latest_rows()}")
 
     def truncate(self) -> None:
         """Empty the table."""
         self.replace(self.read().limit(0))
 
-    def _list(self, location: str, schema: StructType, comment: str | None) -> None:
-        self._spark.catalog.createTable(self.name, location, "parquet", schema, comment)
+    def _latest_rows(self) -> str:
+        return f"SELECT * FROM parquet.{_identifier(self._versions.location())}"
+
+    def _list(self, comment: str) -> None:
+        if self._versions.exists():
+            columns, rows = "", self._latest_rows()
+        else:
+            columns = f"({', '.join(map(_commented_name, self._documented))})"
+            rows = f"SELECT {', '.join(map(_typed_null, self._documented))} WHERE false"
+        self._spark.sql(f"CREATE VIEW {self.name} {columns} COMMENT {_literal(comment)} AS {rows}")
 
 
 def _home(spark: SparkSession, database: str) -> str:
@@ -93,16 +91,22 @@ def _home(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(_identifier(database)).locationUri
 
 
-def _with_comments(schema: StructType, documented: Sequence[StructField]) -> StructType:
-    known = {field.name: field.metadata for field in documented}
-    return StructType(
-        [
-            StructField(field.name, field.dataType, metadata=known.get(field.name, field.metadata))
-            for field in schema
-        ]
+def _with_comments(rows: DataFrame, documented: Sequence[StructField]) -> DataFrame:
+    known = {field.name: field.metadata for field in [*rows.schema, *documented] if field.metadata}
+    return rows.select(
+        *(rows[_identifier(name)].alias(name, metadata=known.get(name)) for name in rows.columns)
     )
 
 
+def _commented_name(field: StructField) -> str:
+    comment = field.metadata.get("comment")
+    return _identifier(field.name) + (f" COMMENT {_literal(comment)}" if comment else "")
+
+
+def _typed_null(field: StructField) -> str:
+    return f"CAST(NULL AS {field.dataType.simpleString()}) AS {_identifier(field.name)}"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -2,6 +2,7 @@
 
 import uuid
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,14 +67,29 @@ def test_catalog_table_keeps_its_comments_when_columns_change(spark, table):
     assert stored.read().isEmpty()
 
 
-def test_catalog_table_is_listed_again_after_a_stop_between_two_entries(spark):
+def test_catalog_table_is_listed_again_by_a_catalog_that_has_forgotten_it(spark):
     database = new_database(spark, "test")
     stored = notes_table(spark, database)
     stored.replace(spark.range(2))
-    spark.sql(f"DROP TABLE {stored.name}")
+    spark.sql(f"DROP VIEW {stored.name}")
     assert rows_of(notes_table(spark, database).read()) == [(0,), (1,)]
 
 
+def test_sql_users_find_the_old_or_the_new_table_around_every_catalog_call(spark, table):
+    stored = notes_table(spark, new_database(spark, "test"))
+    stored.replace(table([(1, "a")], "id bigint, note string"))
+    run, seen = spark.sql, []
+
+    def watched(statement):
+        seen.append(rows_of(spark.table(stored.name)))
+        run(statement)
+        seen.append(rows_of(spark.table(stored.name)))
+
+    with patch.object(spark, "sql", watched):
+        stored.replace(stored.read().drop("note"))
+    assert seen == [[(1, "a")], [(1,)]]
+
+
 def test_a_saved_table_replaces_files_that_the_catalog_has_forgotten(spark, at):
     database = f"test_{uuid.uuid4().hex}"
     create_database(spark, database, at("warehouse"))
