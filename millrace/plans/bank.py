@@ -17,15 +17,23 @@ from millrace.reporting import Report, Tally, report
 from millrace.sources import filesystem
 from millrace.sources.csv_files import read_csv
 from millrace.sources.folders import write_folders
+from millrace.workspace import materialize
 
 SIDES = ("withdrawal", "deposit")
 PASSED_FOLDER = "outcome=passed"
 QUARANTINE_FOLDER = "outcome=quarantined"
 
+_MONEY_TOTAL = "decimal(28,2)"
 
-def ingest_statement(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Convert statement CSV files to Parquet, every value as it is. Fails if the output exists."""
-    read_csv(spark, input_path).write.parquet(output_path, mode="errorifexists")
+
+def ingest_statement(
+    spark: SparkSession, input_path: str, output_path: str, single_line: bool = False
+) -> None:
+    """Convert statement CSV files to Parquet, every value as it is. Fails if the output exists.
+
+    ``single_line`` splits large files over many tasks, and fails if a value holds a line break.
+    """
+    read_csv(spark, input_path, single_line).write.parquet(output_path, mode="errorifexists")
 
 
 def with_currency_side(statement: DataFrame) -> DataFrame:
@@ -40,6 +48,15 @@ def split_by_currency(statement: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned.where(currency.isNotNull()), cleaned.where(currency.isNull())
 
 
+def store_currency_sides(statement: DataFrame, output_path: str) -> None:
+    """Store the transactions with and without a withdrawal currency apart, in one pass.
+
+    They go to ``side=with_currency`` and ``side=without_currency``. Fails if the output exists.
+    """
+    sides = with_currency_side(statement)
+    write_folders(sides, output_path, ["side"], mode="errorifexists", gather=False)
+
+
 def ledger(statement: DataFrame, rates: DataFrame, single_precision: bool = False) -> DataFrame:
     """Give each transaction an ISO date and, for each side, the day's rate and rate times amount.
 
@@ -167,14 +184,20 @@ def last_known_rates(statement: DataFrame, rates: DataFrame) -> DataFrame:
 
 def daily_net_amounts(statement: DataFrame) -> DataFrame:
     """Total deposits minus withdrawals, exactly, per date and currency. Works on streams too."""
-    signed = {"withdrawal": -_amount("withdrawal"), "deposit": _amount("deposit")}
-    sides = (
-        F.struct(_currency(side).alias("currency"), signed[side].alias("net")) for side in SIDES
-    )
-    entries = _dated(statement).select("day", F.inline(F.array(*sides))).dropna()
-    return entries.groupBy("day", "currency").agg(
-        F.count("*").alias("entry_count"), F.sum("net").cast("decimal(28,2)").alias("net_amount")
-    )
+    days = _entries(statement).groupBy("day", "currency")
+    return days.agg(F.count("*").alias("entry_count"), _net_amount())
+
+
+def account_balances(statement: DataFrame) -> DataFrame:
+    """Give each account's exact net amount and running balance per currency and date.
+
+    Entries are summed per day first, so even the busiest account brings one row per day to the
+    task that orders it. There is no opening balance.
+    """
+    account = ["account_no", "currency"]
+    days = _entries(statement, "account_no").groupBy(*account, F.col("day").alias("value_date"))
+    balance = F.sum("net_amount").over(Window.partitionBy(*account).orderBy("value_date"))
+    return days.agg(_net_amount()).withColumn("balance", balance.cast(_MONEY_TOTAL))
 
 
 def with_net_worth(net_amounts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -188,6 +211,20 @@ def with_net_worth(net_amounts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def _entries(statement: DataFrame, *kept: str) -> DataFrame:
+    """One row per side with a ``day``, a ``currency`` and an amount, which is signed in ``net``."""
+    signed = {"withdrawal": -_amount("withdrawal"), "deposit": _amount("deposit")}
+    sides = (
+        F.struct(_currency(side).alias("currency"), signed[side].alias("net")) for side in SIDES
+    )
+    entries = _dated(statement).select(*kept, "day", F.inline(F.array(*sides)))
+    return entries.dropna(subset=["currency", "net"])
+
+
+def _net_amount() -> Column:
+    return F.sum("net").cast(_MONEY_TOTAL).alias("net_amount")
+
+
 def _rejection_rules() -> dict[str, Column]:
     """The conditions under which a transaction cannot be valued, in the order they are tried."""
     used = {side: blank_to_null(F.col(f"{side}_amt")).isNotNull() for side in SIDES}
@@ -207,11 +244,11 @@ def _rejection_rules() -> dict[str, Column]:
 
 def _with_rates(dated: DataFrame, rates: DataFrame) -> DataFrame:
     """Add, for each side of a transaction, the rate of its currency on its ``day``."""
-    rated = dated
+    rated, rates = dated, materialize(_keyed(rates), "rates")
     for side in SIDES:
         rated = balanced_join(
             rated.withColumn("currency", _currency(side)),
-            _keyed(rates).withColumnRenamed("rates_base_sgd", f"{side}_sgd"),
+            rates.withColumnRenamed("rates_base_sgd", f"{side}_sgd"),
             keys=["day", "currency"],
             how="left",
             key_source=dated.withColumn("currency", _currency(side)),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.partitions import spread
 from millrace.plans import bank, fx
 from millrace.sources.csv_files import text_schema, write_csv
 from millrace.sources.tables import read_table, stream_table, table_path
@@ -13,7 +12,7 @@ from millrace.workspace import materialize, new_folder
 def bank_statement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement after its conversion from CSV files to Parquet."""
     folder = new_folder(spark, "statement")
-    write_csv(spread(_statement(spark, data_dir)), f"{folder}/csv")
+    write_csv(_statement(spark, data_dir), f"{folder}/csv")
     bank.ingest_statement(spark, f"{folder}/csv", f"{folder}/parquet")
     return spark.read.parquet(f"{folder}/parquet")
 
@@ -50,6 +49,11 @@ def bank_monthly_sgd_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank.monthly_totals(_statement(spark, data_dir), _rates(spark, data_dir))
 
 
+def bank_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's running balance in each currency, day by day."""
+    return bank.account_balances(_statement(spark, data_dir))
+
+
 def bank_last_known_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known rate for every day and currency of the statement."""
     return bank.last_known_rates(_statement(spark, data_dir), _rates(spark, data_dir))

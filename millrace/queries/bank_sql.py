@@ -25,8 +25,8 @@ _WITH_TRANSACTIONS = f"""{WITH_RATES}, parsed AS (
     LEFT JOIN rates outgoing ON outgoing.run_date = day AND outgoing.currency = out_code
     LEFT JOIN rates incoming ON incoming.run_date = day AND incoming.currency = in_code
 ), sides AS (
-    FROM (SELECT day, out_code AS currency, -out_amount AS net FROM parsed
-          UNION ALL SELECT day, in_code, in_amount FROM parsed)
+    FROM (SELECT account_no, day, out_code AS currency, -out_amount AS net FROM parsed
+          UNION ALL SELECT account_no, day, in_code, in_amount FROM parsed)
     WHERE day IS NOT NULL AND currency IS NOT NULL
 )"""
 
@@ -101,3 +101,12 @@ FROM sides LEFT JOIN rates ON run_date = day AND rates.currency = sides.currency
 WHERE net IS NOT NULL
 GROUP BY day, sides.currency
 """
+
+ACCOUNT_BALANCES_SQL = f"""{_WITH_TRANSACTIONS}
+SELECT account_no, currency, day AS value_date, sum(net)::DECIMAL(28, 2) AS net_amount,
+       (sum(sum(net)) OVER (PARTITION BY account_no, currency ORDER BY day))::DECIMAL(28, 2)
+           AS balance
+FROM sides
+WHERE net IS NOT NULL
+GROUP BY account_no, currency, day
+"""
