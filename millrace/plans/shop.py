@@ -10,11 +10,15 @@ from pyspark.sql.types import StringType, StructField, TimestampNTZType
 from millrace.functions.dates import order_time
 from millrace.functions.text import empty_to_null
 from millrace.operators.columns import with_column_once
+from millrace.operators.ranking import with_dense_ids
 from millrace.plans.shop_schema import ORDER_STATUSES, SHIPMENT_STATUSES, SHOP_TABLES
 from millrace.reporting import Report, Tally, report
 from millrace.sources.catalog import CatalogTable, qualified
 from millrace.sources.folders import appender
 
+# The column of a source, if it has one, that gives the order in which its rows were landed.
+LOAD_ORDER = "load_seq"
+
 
 def create_tables(spark: SparkSession, database: str) -> None:
     """Create the shop's database and its seven documented tables, where they do not exist."""
@@ -35,17 +39,28 @@ def empty_table(spark: SparkSession, database: str, name: str) -> None:
     shop_table(spark, database, name).truncate()
 
 
-def load_table(source: DataFrame, database: str, name: str, quarantine_path: str) -> Report:
+def load_table(
+    source: DataFrame, database: str, name: str, quarantine_path: str, generate_keys: bool = False
+) -> Report:
     """Empty a shop table and fill it, in one step, with the source's acceptable rows.
 
     Source columns are matched by name and may be landed text. A row is rejected if it lacks a
     required value, which empty text is not, or holds one that cannot be read as its column's
     type. Rejected rows are added to ``quarantine_path`` as they came, with a reason and the time.
+
+    If the source lacks the key column, or with ``generate_keys``, accepted rows without a key get
+    consecutive ones above the source's greatest: in the order of ``load_seq``, or of their values.
     """
-    table, checked = shop_table(source.sparkSession, database, name), _checked(source, name)
+    table, key = shop_table(source.sparkSession, database, name), SHOP_TABLES[name].identity
+    generated = key if generate_keys or key not in source.columns else None
+    checked = _checked(source, name, optional=generated)
     is_rejected, tally = F.col("_reason").isNotNull(), Tally()
     watched = tally.watch(checked, "rows_read", rows_loaded=~is_rejected, rows_rejected=is_rejected)
-    table.replace(watched.where(~is_rejected).select("_typed.*"))
+    accepted = watched.where(~is_rejected).select("_typed.*")
+    if generated:
+        keyed = accepted.where(F.col(generated).isNotNull())
+        accepted = keyed.unionByName(_with_new_keys(checked, generated))
+    table.replace(accepted)
     counts = tally.counts()
     if counts["rows_rejected"]:
         reason = F.col("_reason").alias("reason")
@@ -113,21 +128,29 @@ def _status_counts(name: str, rows: DataFrame, column: str, valid: Sequence[str]
     return counts.agg(F.count("*").alias("row_count")).withColumn("is_valid", is_valid)
 
 
-def _checked(source: DataFrame, name: str) -> DataFrame:
+def _with_new_keys(checked: DataFrame, key: str) -> DataFrame:
+    """The accepted rows that came without a key, numbered on from the greatest key of any row."""
+    given = F.col("_typed")[key]
+    (greatest,) = checked.agg(F.greatest(F.max(given), F.lit(0))).first()
+    keyless = checked.where(F.col("_reason").isNull() & given.isNull())
+    order = [LOAD_ORDER] if LOAD_ORDER in checked.columns else []
+    rows = keyless.select(*order, "_typed.*").drop(key)
+    return with_dense_ids(rows, key, rows.columns, first=greatest + 1).drop(LOAD_ORDER)
+
+
+def _checked(source: DataFrame, name: str, optional: str | None) -> DataFrame:
     """Add a row's values in the table's types as ``_typed``, and any ``_reason`` to reject it."""
-    definition = SHOP_TABLES[name]
     values, reasons = [], []
-    for field in definition.schema():
+    for field in SHOP_TABLES[name].schema():
+        is_required = not field.nullable and field.name != optional
         if field.name in source.columns:
             given, value = _given_and_typed(source, field)
-        elif field.name == definition.identity:
-            given, value = F.lit(True), F.monotonically_increasing_id() + 1
-        elif field.nullable:
+        elif not is_required:
             given, value = F.lit(None), F.lit(None).cast(field.dataType)
         else:
             raise ValueError(f"The source of {name} lacks the required column {field.name}.")
         values.append(value.alias(field.name))
-        if not field.nullable:
+        if is_required:
             reasons.append(F.when(given.isNull(), f"missing {field.name}"))
         is_unreadable = given.isNotNull() & F.col("_typed")[field.name].isNull()
         reasons.append(F.when(is_unreadable, f"unreadable {field.name}"))

@@ -11,7 +11,7 @@ SHIPMENT_STATUSES = ("CREATED", "SHIPPED", "IN-TRANSIT", "DELIVERED")
 
 @dataclass(frozen=True)
 class ShopTable:
-    """A table's comment and column definitions. A load without ``identity`` generates it."""
+    """A table's comment and column definitions. A load can generate the key ``identity``."""
 
     comment: str
     columns: str

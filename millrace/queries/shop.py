@@ -1,12 +1,16 @@
-"""Shop jobs on the tables ``shop_customers`` and ``shop_products``."""
+"""Shop jobs on the tables whose names start with ``shop_``."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators.partitions import spread
-from millrace.plans import customers, products
-from millrace.plans.shop import shop_table
-from millrace.sources.catalog import new_database
+from millrace.plans import customers, products, stock
+from millrace.plans.shop import load_table, shop_table
+from millrace.plans.shop_schema import SHOP_TABLES
+from millrace.sources.catalog import new_database, qualified
 from millrace.sources.tables import read_table
+from millrace.workspace import new_folder
 
 
 def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +72,41 @@ def brand_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.brand_summary(_products(spark, data_dir))
 
 
+def shop_inventory_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the loaded stores, shipments and inventory, each with its given or new key."""
+    listed = [
+        rows.select(
+            F.lit(name).alias("table_name"), F.col(SHOP_TABLES[name].identity).alias("row_key"), "*"
+        )
+        for name, rows in _loaded_stock(spark, data_dir).items()
+    ]
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), listed)
+    return together.drop("shipment_id", "inventory_id")
+
+
+def shop_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys and unknown references in the loaded stores, shipments and inventory."""
+    known = {"customers": _customers(spark, data_dir), "products": _products(spark, data_dir)}
+    return stock.integrity_faults(**_loaded_stock(spark, data_dir), **known)
+
+
+def store_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded store's stock, its worth and the store's open shipments."""
+    return stock.stock_report(**_loaded_stock(spark, data_dir), products=_products(spark, data_dir))
+
+
+def _loaded_stock(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    database, quarantine = new_database(spark, "shop"), new_folder(spark, "quarantine")
+    names = ("stores", "shipments", "inventory")
+    for name in names:
+        landed = read_table(spark, data_dir, f"shop_{name}")
+        load_table(landed, database, name, f"{quarantine}/{name}", generate_keys=True)
+    return {name: spark.table(qualified(database, name)) for name in names}
+
+
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_customers")
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "shop_products"))
+    return read_table(spark, data_dir, "shop_products")

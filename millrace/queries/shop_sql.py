@@ -115,3 +115,73 @@ SELECT brand, count(DISTINCT product_id) AS product_count,
 FROM details LEFT JOIN ratings USING (product_id)
 GROUP BY brand
 """
+
+
+def _key(column: str, source: str) -> str:
+    """The given key, or the next free one in the order of loading."""
+    greatest = f"(SELECT greatest(max({column}), 0) FROM {source})"
+    place = f"row_number() OVER (PARTITION BY {column} IS NULL ORDER BY load_seq)"
+    return f"coalesce({column}, {greatest} + {place}) AS {column}"
+
+
+_WITH_STOCK = f"""
+WITH stores AS (
+    SELECT * EXCLUDE (load_seq) REPLACE ({_key("store_id", "shop_stores")})
+    FROM shop_stores WHERE store_name <> ''
+), shipments AS (
+    SELECT * EXCLUDE (load_seq) REPLACE ({_key("shipment_id", "shop_shipments")})
+    FROM shop_shipments
+    WHERE store_id IS NOT NULL AND customer_id IS NOT NULL
+      AND delivery_address <> '' AND shipment_status <> ''
+), inventory AS (
+    SELECT row_number() OVER (ORDER BY load_seq) AS inventory_id, * EXCLUDE (load_seq)
+    FROM shop_inventory
+    WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND product_inventory IS NOT NULL
+)"""
+
+LOADED_STOCK_SQL = f"""{_WITH_STOCK}
+SELECT 'stores' AS table_name, store_id AS row_key, * FROM stores
+UNION ALL BY NAME
+SELECT 'shipments' AS table_name, shipment_id AS row_key, * EXCLUDE (shipment_id) FROM shipments
+UNION ALL BY NAME
+SELECT 'inventory' AS table_name, inventory_id AS row_key, * EXCLUDE (inventory_id) FROM inventory
+"""
+
+INTEGRITY_FAULTS_SQL = f"""{_WITH_STOCK}, suspects (table_name, fault, id_value) AS (
+    SELECT 'stores', 'repeated_key', store_id FROM stores
+    UNION ALL SELECT 'shipments', 'repeated_key', shipment_id FROM shipments
+    UNION ALL SELECT 'inventory', 'repeated_key', inventory_id FROM inventory
+    UNION ALL SELECT 'shipments', 'unknown_store', store_id
+              FROM shipments ANTI JOIN stores USING (store_id)
+    UNION ALL SELECT 'inventory', 'unknown_store', store_id
+              FROM inventory ANTI JOIN stores USING (store_id)
+    UNION ALL SELECT 'shipments', 'unknown_customer', customer_id
+              FROM shipments ANTI JOIN shop_customers USING (customer_id)
+    UNION ALL SELECT 'inventory', 'unknown_product', product_id
+              FROM inventory ANTI JOIN shop_products USING (product_id)
+)
+SELECT table_name, fault, id_value, count(*) AS row_count
+FROM suspects
+GROUP BY table_name, fault, id_value
+HAVING fault <> 'repeated_key' OR count(*) > 1
+"""
+
+STORE_STOCK_SQL = f"""{_WITH_STOCK}, names AS (
+    SELECT store_id, min(store_name) AS store_name FROM stores GROUP BY store_id
+), stock AS (
+    SELECT store_id, product_id, sum(product_inventory)::BIGINT AS units FROM inventory GROUP BY ALL
+)
+SELECT names.store_id, store_name,
+       count(*) FILTER (units > 0) AS products_in_stock,
+       count(*) FILTER (units <= 0) AS products_sold_out,
+       coalesce(sum(units) FILTER (units > 0), 0)::BIGINT AS units_in_stock,
+       coalesce(sum(units * unit_price) FILTER (units > 0), 0)::DECIMAL(38, 2) AS stock_value,
+       coalesce(sum(units) FILTER (units > 0 AND unit_price IS NULL), 0)::BIGINT AS unpriced_units,
+       (SELECT count(*) FROM shipments
+        WHERE shipments.store_id = names.store_id
+          AND shipment_status IN ('CREATED', 'SHIPPED', 'IN-TRANSIT')) AS open_shipments
+FROM names
+LEFT JOIN stock ON stock.store_id = names.store_id
+LEFT JOIN shop_products USING (product_id)
+GROUP BY names.store_id, store_name
+"""

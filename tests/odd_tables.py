@@ -37,6 +37,8 @@ ODD_TEXTS = [
     "\u00a0no-break",
     "null",
     "x" * 40_000,
+    'a,\0"b',
+    '\0\0"\0',
 ]
 
 NOT_OBJECTS = ["", " ", "null", "7", '"text"', "[]", "ping", '{"cut": ', "{} {}", "{'a': 1}"]
@@ -55,6 +57,9 @@ def write_tables(folder: Path, like: str, empty: bool) -> str:
         "iot_readings": _readings(),
         "shop_customers": _customers(),
         "shop_products": _products(),
+        "shop_stores": _stores(),
+        "shop_shipments": _shipments(),
+        "shop_inventory": _inventory(),
         "business_lines": _business_lines(),
         "reviews": _reviews(),
         "documents": list(enumerate([*ODD_TEXTS, "a  b a\r\r\nA a "])),
@@ -87,6 +92,7 @@ def _snapshots() -> list[tuple]:
         refusal,
         None,
         *NOT_OBJECTS,
+        '{"rates": {"SGD": 2, "X": {"a": 1, "a": 2}}}',
     ]
     first = datetime.date(2015, 1, 1)
     rows = [
@@ -140,9 +146,16 @@ def _edits() -> list[tuple]:
 def _flights() -> list[tuple]:
     years = ["2015", " 2015", "2015 ", "02015", "2004", "2005", "NA", "15", "9" * 10, "", None]
     carriers = ["Q1A", "q1a", "A/B", "Z (1)", " ", "a=b%41", "*[{", 'é"\\', "..", "_x", "", None]
+    years += [" " * 300 + "2015", "9" * 300, "~2015"]
+    carriers += ["__HIVE_DEFAULT_PARTITION__", "/" * 64, "x" * 65, "\0\n"]
+    delays = ["-5", " 0 ", "7", "7", "120", "+3", "1.5", "9" * 10, "NA", None]
     rows = [(str(number), year, "1", "2", "Q1A") for number, year in enumerate(years)]
     rows += [(" 007 ", "2015", "1", "2", carrier, *"abcdefg") for carrier in carriers]
     rows += [(text, "2016", text, None, "Q1A", *[text] * 7) for text in ODD_TEXTS]
+    rows += [
+        ("8", "2005", *[None] * 7, delay, None, cancelled)
+        for delay, cancelled in product(delays, ["0", " 1 ", "01", None])
+    ]
     header = ("", "Year", "flight_month", "day_of_month", "Reporting_Airline")
     return [*rows, rows[0], rows[1], rows[1], ("9" * 19, "2015"), header, ()]
 
@@ -268,7 +281,26 @@ def _products() -> list[tuple]:
     ]
     texts = [json.dumps(document, indent=n % 2 or None) for n, document in enumerate(documents)]
     texts += [texts[1][:-2], texts[0] + "}", None, *NOT_OBJECTS]
-    return [(n, ["", " ", "Hat"][n % 3], None, text) for n, text in enumerate(texts)]
+    texts += ['{"brand":"B","reviews":[{"rating":3,"review":"x","review":"x"},{"rating":5}]}']
+    prices = [None, Decimal("99999999.99")]
+    return [(n, ["", " ", "Hat"][n % 3], prices[n % 2], text) for n, text in enumerate(texts)]
+
+
+def _stores() -> list[tuple]:
+    named = [(1, "b"), (1, "B"), (None, "New"), (None, "New"), (7, ""), (None, None), (-2, " ")]
+    return [(100 - 3 * n, store_id, name) for n, (store_id, name) in enumerate(named)]
+
+
+def _shipments() -> list[tuple]:
+    statuses = ["CREATED", "IN-TRANSIT", "DELIVERED", "shipped", ""]
+    rows = product([-4, None], [1, 7, 8, None], [350, 1, None], [" ", ""], statuses)
+    return [(7 * n % 241, *row) for n, row in enumerate(rows)]
+
+
+def _inventory() -> list[tuple]:
+    rows = [*product([1, 9, 99, None], [0, 1, 999, None], [999_999_999] * 3 + [None])]
+    rows += [(8, 1, 5), (8, 1, -5), (8, 2, 0), (8, 3, -1)]
+    return [(-n, *row) for n, row in enumerate(rows)]
 
 
 def _business_lines() -> list[tuple]:

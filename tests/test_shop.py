@@ -60,11 +60,58 @@ def test_a_load_types_landed_text_and_quarantines_the_rest(spark, table, databas
 
 def test_a_load_generates_missing_keys_but_no_other_column(table, database, stored, at):
     shop.load_table(table([("Same",)] * 20, "store_name string"), database, "stores", at("bad"))
-    assert len(set(values_of(stored("stores").select("store_id")))) == 20
+    assert sorted(values_of(stored("stores").select("store_id"))) == list(range(1, 21))
     with pytest.raises(ValueError, match="store_name"):
         shop.load_table(table([(1,)], "store_id int"), database, "stores", at("bad"))
 
 
+@pytest.mark.parametrize("splits", [1, 5])
+def test_new_keys_follow_the_greatest_in_the_order_of_landing(table, database, stored, at, splits):
+    rows = [(9, None, "c"), (1, 4, "a"), (5, None, "z"), (6, None, ""), (7, 40, None)]
+    landed = table(rows, "load_seq int, store_id int, store_name string").repartition(splits)
+    counts = shop.load_table(landed, database, "stores", at("bad"), generate_keys=True)
+    assert (counts["rows_loaded"], counts["rows_rejected"]) == (3, 2)
+    keys = rows_of(stored("stores").select("store_id", "store_name"))
+    assert keys == [(4, "a"), (41, "z"), (42, "c")]
+
+
+def test_loading_several_tables_accounts_for_every_row_and_refuses_null_keys(
+    spark, table, database, at
+):
+    sources = {
+        "stores": table([(1, "A"), (1, "A"), (None, "B")], "store_id int, store_name string"),
+        "order_items": table([(1, 1, None, 1, 1, 9)], ITEM_SCHEMA),
+    }
+    accounts = rows_of(shop.load_tables(spark, sources, database, at("bad")))
+    assert accounts == [("order_items", 1, 0, 1), ("stores", 3, 2, 1)]
+
+
+def test_statuses_are_checked_against_their_own_table(table):
+    orders = table([("PAID",), ("PAID",), ("DELIVERED",), (None,)], "order_status string")
+    shipments = table([("DELIVERED",), ("delivered",)], "shipment_status string")
+    assert rows_of(shop.check_statuses(orders, shipments)) == [
+        ("orders", "DELIVERED", 1, False),
+        ("orders", "PAID", 2, True),
+        ("orders", None, 1, False),
+        ("shipments", "DELIVERED", 1, True),
+        ("shipments", "delivered", 1, False),
+    ]
+
+
+def test_previews_list_only_what_cleaning_would_change(table):
+    numbers = ["1234567890", "1234567890.5", "12", "12345678901", "0.5"]
+    addresses = ["a@x.com", "b@x.COMpany", "c@x.org", "d@x.com", "e@x.com"]
+    rows = [(n, addresses[n], None, Decimal(number)) for n, number in enumerate(numbers)]
+    landed = table(rows, CUSTOMER_SCHEMA)
+    assert rows_of(customers.email_preview(landed)) == [(2, "c@x.org", "c@x.org.com")]
+    assert rows_of(customers.phone_preview(landed).drop("stored_number")) == [
+        (1, "fraction", 1234567890),
+        (2, "too_short", 9999999999),
+        (3, "too_long", 12345678901),
+        (4, "no_digits", None),
+    ]
+
+
 def test_a_stopped_load_leaves_the_old_rows(table, database, stored, at):
     stores = table([(number, "Name") for number in range(9)], "store_id int, store_name string")
     shop.load_table(stores.limit(2), database, "stores", at("bad"))
