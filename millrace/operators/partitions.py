@@ -3,29 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Less compressed input than this is done sooner than it could be sent to another task.
-_BYTES_WORTH_A_TASK = 64 * 1024
-_ROWS_KEPT_TOGETHER = 256
-
 
 def partition_count(scan: DataFrame) -> int:
     """The number of partitions that a scan is split into."""
     return scan.rdd.getNumPartitions()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a file scan that has too few splits to keep the cores busy with costly rows.
-
-    Any large input has splits enough and is returned as it is, without a shuffle. Neighbouring
-    rows stay together, so that data in order of time still aggregates well within a task.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, estimated_bytes(scan) // _BYTES_WORTH_A_TASK)
-    if tasks <= 2 or tasks <= 2 * partition_count(scan):
-        return scan
-    return scan.repartition(tasks, F.floor(F.monotonically_increasing_id() / _ROWS_KEPT_TOGETHER))
-
-
 def salt(rows: DataFrame, buckets: Column | int) -> Column:
     """A number below ``buckets`` that scatters the rows of one key evenly.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.operators.partitions import spread
 from millrace.plans import staff
 from millrace.sources.csv_files import read_headerless_csv, write_csv
 from millrace.sources.tables import read_table
@@ -36,7 +35,7 @@ def budgets_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_budgets_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per employee, budget, office and authorizer."""
-    employees = spread(_employees(spark, data_dir))
+    employees = _employees(spark, data_dir)
     return staff.employee_budgets_flat(employees, _budgets(spark, data_dir))
 
 
@@ -94,5 +93,5 @@ def _budget_files(spark: SparkSession, data_dir: str) -> str:
 def _hire_files(spark: SparkSession, data_dir: str) -> str:
     path = new_folder(spark, "hire-files")
     records = _employees(spark, data_dir).withColumnRenamed("employee_name", "name")
-    write_csv(spread(records.select(*StructType.fromDDL(hires.HIRE_SCHEMA).names)), path)
+    write_csv(records.select(*StructType.fromDDL(hires.HIRE_SCHEMA).names), path)
     return path

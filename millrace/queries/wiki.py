@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.partitions import spread
 from millrace.plans import robot_model, wiki
 from millrace.sources.tables import read_table
 from millrace.workspace import new_folder
@@ -50,5 +49,5 @@ def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _edit_files(spark: SparkSession, data_dir: str) -> str:
     path = new_folder(spark, "edit-files")
-    wiki.write_edits(spread(_edits(spark, data_dir)), path)
+    wiki.write_edits(_edits(spark, data_dir), path)
     return path

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.partitions import spread
 from millrace.plans import words
 from millrace.sources.tables import read_table
 from millrace.sources.text_files import write_lines
@@ -19,4 +18,4 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the review texts, with estimated counts."""
     texts = read_table(spark, data_dir, "reviews").select("review_text")
-    return words.frequent_words(spread(texts), "review_text")
+    return words.frequent_words(texts, "review_text")

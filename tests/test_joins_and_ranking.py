@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import balanced_join, repeated_join
-from millrace.operators.partitions import partition_count, spread
 from millrace.operators.ranking import latest_per_key, top_per_group, with_dense_ids
 from tests.support import largest_task_share, plan_of, rows_of, settings
 
@@ -80,14 +79,3 @@ def test_dense_ids_follow_code_point_order_across_ranges(spark, table, names):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_dense_ids(rows, "id", ["name"], first=5)
     assert sorted(rows_of(numbered)) == list(enumerate(sorted(names), 5))
-
-
-def test_spread_shuffles_only_scans_with_too_few_splits(spark, at):
-    cores = spark.sparkContext.defaultParallelism
-    noise = spark.range(200_000).select(F.xxhash64("id").alias("noise"))
-    noise.coalesce(1).write.parquet(at("one"))
-    noise.repartition(cores).write.parquet(at("many"))
-    one, many = spark.read.parquet(at("one")), spark.read.parquet(at("many"))
-    assert spread(many) is many
-    assert partition_count(spread(one)) >= min(cores, 8) // 2
-    assert spread(one).exceptAll(one).isEmpty() and spread(one).count() == 200_000
