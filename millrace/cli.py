@@ -7,7 +7,8 @@ import argparse
 import datetime
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -27,21 +28,25 @@ _TEXT_PARSERS = {datetime.date: datetime.date.fromisoformat}
 _READER_OF_PREFIX = {
     "parquet": read_parquet,
     "csv": read_csv,
+    "csv-lines": partial(read_csv, single_line=True),
     "json": read_json_lines,
     "table": SparkSession.table,
 }
 
 _DESCRIPTION = (
     "Run a data job on Apache Spark. Rows that are not in the format that an option expects can be "
-    "given as parquet:PATH, csv:PATH, json:PATH or table:DATABASE.NAME."
+    "given as parquet:PATH, csv:PATH, json:PATH or table:DATABASE.NAME. With csv-lines:PATH, large "
+    "CSV files without line breaks in their values are split over many tasks."
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, name: str = "millrace"
+) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(argv))
-    job = JOBS[options["job"]]
-    spark = build_session(f"millrace {options['job']}", options["master"], dict(options["conf"]))
+    options = vars(build_parser(jobs, name).parse_args(argv))
+    job = jobs[options["job"]]
+    spark = build_session(f"{name} {options['job']}", options["master"], dict(options["conf"]))
     arguments = {
         parameter.name: _argument(spark, parameter, options.get(parameter.name))
         for parameter in inspect.signature(job).parameters.values()
@@ -57,15 +62,17 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(json.dumps(result))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "millrace"
+) -> argparse.ArgumentParser:
     """Describe all jobs and their options."""
-    parser = argparse.ArgumentParser("millrace", description=_DESCRIPTION)
+    parser = argparse.ArgumentParser(program, description=_DESCRIPTION)
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             help=_summary(job),

@@ -16,6 +16,7 @@ from millrace.plans import (
     shop,
     staff,
     star_model,
+    stock,
     taxi,
     temperature,
     wiki,
@@ -26,7 +27,15 @@ from millrace.sources.csv_files import read_csv
 from millrace.sources.tables import stream_parquet
 from millrace.sources.text_files import read_lines
 from millrace.sources.versioned import superseded_folders
-from millrace.streaming import device_history, devices, flight_state, hires, ledger, messages
+from millrace.streaming import (
+    device_history,
+    devices,
+    flight_state,
+    hires,
+    late_data,
+    ledger,
+    messages,
+)
 
 JOBS = {
     "fx-backfill": fx.backfill_rates,
@@ -36,6 +45,8 @@ JOBS = {
     "bank-ingest": bank.ingest_statement,
     "bank-ledger": bank.build_ledger,
     "bank-currency-sides": bank.with_currency_side,
+    "bank-store-sides": bank.store_currency_sides,
+    "bank-balances": bank.account_balances,
     "bank-validate": bank.validate_statement,
     "bank-monthly-totals": bank.monthly_totals,
     "bank-last-known-rates": bank.last_known_rates,
@@ -59,6 +70,7 @@ JOBS = {
     "flights-layout": flights.write_layout,
     "flights-read-layout": flights.read_layout,
     "flights-carrier-totals": flights.carrier_totals,
+    "flights-punctuality": flights.punctuality,
     "flights-time-layouts": flights.time_layouts,
     "airline-publish": airline.publish_flights,
     "airline-count-carriers": airline.count_carriers,
@@ -86,8 +98,12 @@ JOBS = {
     "devices-read-counts": devices.read_window_counts,
     "devices-counts-console": devices.show_window_counts,
     "devices-count-pieces": devices.append_count_pieces,
+    "devices-pieces-console": devices.show_count_pieces,
     "devices-averages": devices.append_temperature_averages,
     "devices-summaries": devices.append_window_summaries,
+    "devices-take-delivery": late_data.take_delivery,
+    "devices-late-report": late_data.keep_report,
+    "devices-read-late-report": late_data.read_report,
     "devices-archive": device_history.archive_readings,
     "devices-sessions": device_history.keep_sessions,
     "devices-read-sessions": device_history.read_sessions,
@@ -101,6 +117,8 @@ JOBS = {
     "shop-unshipped-items": shop.unshipped_items,
     "shop-purge-items": shop.purge_unshipped_items,
     "shop-check-statuses": shop.check_statuses,
+    "shop-check-integrity": stock.integrity_faults,
+    "shop-stock-report": stock.stock_report,
     "customers-profile": customers.quality_profile,
     "customers-phone-lengths": customers.phone_length_profile,
     "customers-name-preview": customers.name_preview,
@@ -119,6 +137,7 @@ JOBS = {
     "businesses-adjusted-ratings": adjusted_ratings,
     "categories-dimension": categories.save_dimension,
     "categories-bridge": categories.save_bridge,
+    "categories-read-bridge": categories.named_bridge,
     "categories-extend": categories.extend_dimension,
     "categories-read-extended": categories.read_extended_dimension,
     "categories-monthly-ratings": categories.monthly_ratings,

@@ -48,14 +48,20 @@ def at(tmp_path):
     return lambda name: str(tmp_path / name)
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -75,6 +75,26 @@ def test_a_layout_of_any_columns_is_read_back_with_its_folder_values_as_text(spa
     assert "|007    |1 " in run("flights-carrier-totals --flights ~/layout")
 
 
+def test_late_readings_are_counted_one_by_one(spark, run, at):
+    paths = "--output-path ~/out --report-path ~/report --progress ~/progress"
+    for delivery, count, second in ((1, 1, 60), (2, 50, 1)):
+        spark.range(count).selectExpr(
+            "'a' AS device_id",
+            "1.0 AS temperature",
+            f"timestamp_seconds({second}) AS ts",
+            f"{delivery} AS delivery",
+        ).write.parquet(at("in"), mode="append")
+        printed = run(f"devices-take-delivery --stream ~/in {paths}")
+    assert "|2|50|0|50|0|" in printed.replace(" ", "")
+
+
+def test_both_currency_sides_get_a_folder(spark, run, at):
+    land(at("in/1.csv"), "txn_ref,withdrawal_currency", "1,USD", "2, ")
+    run("bank-store-sides --statement csv-lines:~/in --output-path ~/sides")
+    assert rows_of(spark.read.parquet(at("sides/side=with_currency"))) == [("1", "USD")]
+    assert rows_of(spark.read.parquet(at("sides/side=without_currency"))) == [("2", None)]
+
+
 def test_any_json_can_be_flattened(run, at):
     land(at("in.json"), '{"a": {"b": [1, 2]}}')
     assert "|a_b|\n+---+\n|1  |\n|2  |" in run("tables-flatten --rows json:~/in.json")
@@ -97,13 +117,19 @@ def test_rows_can_come_in_another_format_or_from_the_catalog(spark, run, at):
 
 
 @pytest.mark.parametrize(
-    "job", ["categories-dimension --input-path lines", "products-ratings --products documents"]
+    "job",
+    [
+        "categories-dimension --input-path lines --database test",
+        "products-ratings --products documents --database test",
+        "businesses-schema --input-path names --schema-path schema.json",
+    ],
 )
 def test_json_text_survives_in_a_process_without_a_utf8_locale(spark, table, tmp_path, at, job):
     document = '{"categories": "Café", "reviews": [{"review": "Café"}]}'
     land(at("lines/1.json"), document)
+    land(at("names/1.json"), '{"Café": 1}')
     table([(1, document)], "product_id int, product_details string").write.parquet(at("documents"))
-    command = f"-m millrace --master local[2] {job} --database test --save result"
+    command = f"-m millrace --master local[2] {job} --save result"
     environment = {**os.environ, "LC_ALL": "POSIX", "PYTHONPATH": os.pathsep.join(sys.path)}
     subprocess.run([sys.executable, *command.split()], cwd=tmp_path, env=environment, check=True)
-    assert spark.read.parquet(at("result")).first()[-1] == "Café"
+    assert "Café" in tuple(spark.read.parquet(at("result")).first())

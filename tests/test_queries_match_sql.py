@@ -38,6 +38,7 @@ SQL_OF_QUERY = {
     bank.bank_statement_validation: bank_sql.QUARANTINED_TRANSACTIONS_SQL,
     bank.fx_backfill_dates: bank_sql.DATES_TO_BACKFILL_SQL,
     bank.bank_monthly_sgd_totals: bank_sql.MONTHLY_TOTALS_SQL,
+    bank.bank_account_balances: bank_sql.ACCOUNT_BALANCES_SQL,
     bank.bank_last_known_rates: bank_sql.LAST_KNOWN_RATES_SQL,
     bank.stream_ledger_totals: bank_sql.DAILY_TOTALS_SQL,
     wiki.wiki_human_us_edits: wiki_sql.HUMAN_US_EDITS_SQL,
@@ -50,6 +51,7 @@ SQL_OF_QUERY = {
     flights.flights_year_folder_read: flights_sql.FLIGHTS_OF_2015_SQL,
     flights.carrier_counts_by_layout: flights_sql.CARRIER_COUNTS_SQL,
     flights.carrier_totals_since_2005: flights_sql.CARRIER_TOTALS_SQL,
+    flights.carrier_punctuality: flights_sql.PUNCTUALITY_SQL,
     flights.flights_column_profile: flights_sql.COLUMN_PROFILE_SQL,
     airline.airline_topic_publish: airline_sql.PUBLISHED_MESSAGES_SQL,
     airline.airline_topic_carrier_counts: airline_sql.MESSAGES_PER_CARRIER_SQL,
@@ -79,6 +81,7 @@ SQL_OF_QUERY = {
     devices.temperature_device_series: devices_sql.DEVICE_SERIES_SQL,
     devices.temperature_pivot: devices_sql.DEVICE_PIVOT_SQL,
     devices.stream_late_readings: devices_sql.TIMELY_WINDOWS_SQL,
+    devices.stream_late_data_report: devices_sql.DELIVERY_COUNTS_SQL,
     devices.stream_readings_once: devices_sql.DISTINCT_READINGS_SQL,
     devices.stream_device_sessions: devices_sql.DEVICE_SESSIONS_SQL,
     shop.customers_clean: shop_sql.CLEAN_CUSTOMERS_SQL,
@@ -92,10 +95,14 @@ SQL_OF_QUERY = {
     shop.products_with_ratings: shop_sql.PRODUCTS_WITH_RATINGS_SQL,
     shop.product_sizes: shop_sql.PRODUCT_SIZES_SQL,
     shop.brand_rating_summary: shop_sql.BRAND_RATINGS_SQL,
+    shop.shop_inventory_load: shop_sql.LOADED_STOCK_SQL,
+    shop.shop_integrity_check: shop_sql.INTEGRITY_FAULTS_SQL,
+    shop.store_stock_report: shop_sql.STORE_STOCK_SQL,
     directory.business_schema_export: directory_sql.MEMBER_TYPES_SQL,
     directory.businesses_upsert: directory_sql.CURRENT_BUSINESSES_SQL,
     directory.category_dimension: directory_sql.CATEGORY_DIMENSION_SQL,
     directory.business_category_bridge: directory_sql.CATEGORY_BRIDGE_SQL,
+    directory.category_dimension_untrimmed: directory_sql.UNTRIMMED_LISTINGS_SQL,
     directory.category_dimension_merge: directory_sql.EXTENDED_DIMENSION_SQL,
     directory.category_monthly_ratings: directory_sql.MONTHLY_RATINGS_SQL,
     directory.category_top_businesses: directory_sql.TOP_BUSINESSES_SQL,
