@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The ASCII white space that parts words, as the inside of a character class.
-SPACE = r"\x20\x09-\x0D"
+# The ASCII white space that parts words.
+SPACE = " \t\n\v\f\r"
 
 
 def text_or_empty() -> Column:
@@ -14,7 +14,10 @@ def text_or_empty() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
+    # Splitting at one plain character bypasses the regular expression engine.
+    for other in SPACE[1:]:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def as_bytes(documents: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ RULES = (
 # A document that is this short or this repetitive fails whatever the rules say.
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
+_SENTENCE_ENDS = '.!?…。"”»'
 # There are at most three to the power of this many combinations of votes to collect.
 _MOST_RULES = 12
 
@@ -81,37 +82,35 @@ def measure(documents: DataFrame, carried: Column) -> DataFrame:
     end like a sentence.
     ``n_repeat_words``: words in runs of three that the text holds more than once.
     """
-    text, word_list, lines = F.col("text"), F.col("words"), F.col("lines")
-    has_word = f"[^{SPACE}]"
-    parts = documents.select(carried, text_or_empty().alias("text")).withColumns(
-        {"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(has_word))}
+    text, word_list, lines, spaced = map(F.col, ("text", "words", "lines", "spaced"))
+    with_word = F.filter(F.split(text, "\n"), lambda line: _stripped(line) != "")
+    parts = (
+        documents.select(carried, text_or_empty().alias("text"))
+        .withColumns({"words": words(text), "lines": with_word})
+        .withColumn("spaced", F.concat_ws(" ", F.lit(""), word_list))
+        .withColumn("keys", _sorted_triple_keys(word_list))
+        .withColumn("triples", _suspect_triples(F.col("keys"), word_list))
     )
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(spaced, F.lit(pattern))
 
-    def whole_words(pattern: str) -> Column:
-        return F.regexp_count(F.col("spaced"), F.lit(f" {pattern}(?![^ ])"))
+    def ends_sentence(line: Column) -> Column:
+        return F.contains(F.lit(_SENTENCE_ENDS), F.right(_stripped(line), F.lit(1)))
 
-    sentence_end = f"[.!?…。\"”»][{SPACE}]*+$"
     counts = {
         "n_words": F.size(word_list),
-        "word_chars": F.length("spaced") - F.size(word_list),
+        "word_chars": F.length(spaced) - F.size(word_list),
         "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("triples")),
-        "n_non_letters": F.regexp_count(F.col("spaced"), F.lit(r"[^\p{L} \p{M}]")),
-        "n_letterless": whole_words(r"[^\p{L} ]++"),
-        "n_short_words": whole_words(r"\p{L}{1,3}+"),
+        "n_non_letters": matches(r"[^a-z \p{L}\p{M}]"),
+        "n_letterless": matches(r" [^\p{L} ]++(?![^ ])"),
+        "n_short_words": matches(r" \p{L}{1,3}+(?![^ ])"),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(sentence_end))),
+        "n_ended_lines": F.size(F.filter(lines, ends_sentence)),
     }
-    prepared = parts.withColumns(
-        {"triples": _sorted_triples(word_list), "spaced": F.concat_ws(" ", F.lit(""), word_list)}
-    )
-    return prepared.select(
-        prepared[0], *(count.cast("long").alias(name) for name, count in counts.items())
-    )
+    return parts.select(parts[0], *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def fit_rules(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -135,23 +134,37 @@ def _judged(measures: DataFrame, rules: Sequence[Rule], threshold: float) -> Dat
     )
 
 
-def _sorted_triples(word_list: Column) -> Column:
-    """Each run of three words with its place, sorted so that equal runs are neighbours."""
-    count = F.greatest(F.size(word_list) - 2, F.lit(0))
-    triples = F.arrays_zip(
-        F.slice(word_list, 1, count).alias("first"),
-        F.slice(word_list, 2, count).alias("second"),
-        F.slice(word_list, 3, count).alias("third"),
-        F.slice(F.sequence(F.lit(0), count), 1, count).alias("place"),
-    )
-    return F.sort_array(triples)
+def _stripped(line: Column) -> Column:
+    return F.rtrim(line, F.lit(SPACE))
+
+
+def _sorted_triple_keys(word_list: Column) -> Column:
+    """For each run of three words a number, with its hash above its place. Numbers sort fastest."""
+
+    def key(third: Column, place: Column) -> Column:
+        digest = F.hash(word_list[place], word_list[place + 1], third)
+        return F.shiftleft(digest.cast("long"), 32) + place
+
+    return F.sort_array(F.transform(F.slice(word_list, 3, F.size(word_list)), key))
+
+
+def _suspect_triples(keys: Column, word_list: Column) -> Column:
+    """The runs that share their hash, with their places, sorted so that equal ones are neighbours."""
+
+    def shares_hash(key: Column, index: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, index + n)), 32) for n in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def triple(key: Column) -> Column:
+        place = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.slice(word_list, place + 1, 3).alias("words"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), triple))
 
 
 def _words_in_repeats(triples: Column) -> Column:
     def equals_next(index: Column) -> Column:
-        one, other = F.get(triples, index), F.get(triples, index + 1)
-        first, second, third = (one[word] == other[word] for word in ("first", "second", "third"))
-        return first & second & third
+        return F.get(triples, index)["words"] == F.get(triples, index + 1)["words"]
 
     def covered(index: Column) -> Column:
         starts = [triples[index]["place"], triples[index + 1]["place"]]
