@@ -71,7 +71,7 @@ def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the passages of 50 words that an earlier document has, and digest what remains."""
     cleaned = substring_dedup.remove_repeats(_documents(spark, sf_dir), window=50)
     digest = F.sha2(F.concat_ws(" ", words(F.col("text"))), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def dialogue_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
