@@ -47,8 +47,11 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among those of ``unwanted``, which has each once."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    """The documents whose ``doc_id`` is not among those of ``unwanted``, which has each once.
+
+    The ids grow with the corpus and are never broadcast. A hash join spares sorting the texts.
+    """
+    ids = unwanted.select(F.col("doc_id").alias("unwanted_id")).hint("shuffle_hash")
     return documents.join(ids, documents["doc_id"] == ids["unwanted_id"], "left_anti")
 
 

@@ -11,6 +11,8 @@ and no bucket is capped:
 3. Buckets that still hold strangers are cut into chunks. Every two chunks that could hold a new
    link compare signatures, and then the texts of those who may be similar.
 
+All texts are shuffled once, to pick out those that share a bucket; only these move again.
+
 A text shorter than a shingle is only similar to the same words; null and empty texts form one
 class. Rows without an id are left out, and rows that share an id are one document: the one with
 the greatest text. Long texts are read whole, and no rows give no rows.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from millrace.llm import near_meetings
 from millrace.llm.corpus import as_bytes, one_row_per_id, without_ids
 from millrace.llm.near_meetings import Similarity
-from millrace.llm.scratch import store
+from millrace.llm.scratch import store, store_bucketed
 from millrace.llm.tasks import map_batches, map_groups
 from millrace.operators.components import connected_components
 from millrace.operators.joins import balanced_join
@@ -59,7 +61,9 @@ def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = _bucket_members(distinct, similarity)
 
     groups = _anchor_groups(members)
-    first = _verified(_first_meetings(groups).join(signatures, "doc_id"), texts, similarity)
+    suspects = texts.join(groups.hint("shuffle_hash"), "doc_id", "left_semi")
+    suspects = store_bucketed(suspects, "doc_id", "suspects")
+    first = _verified(_first_meetings(groups).join(signatures, "doc_id"), suspects, similarity)
 
     # A group of one chunk has compared all its pairs; a larger one, in effect, those in a class.
     circle = F.when(F.col("chunks") == 1, F.col("eldest")).otherwise(F.col("class_id"))
@@ -67,7 +71,7 @@ def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     invited = _chunk_meetings(members.drop("anchor").join(circles, "doc_id"), signatures)
     screen = partial(near_meetings.attendees, similarity=similarity)
     attendees = store(map_groups(invited, _MEETING, screen, invited.schema), "attendees")
-    return _followed(copies, _followed(first, _verified(attendees, texts, similarity)))
+    return _followed(copies, _followed(first, _verified(attendees, suspects, similarity)))
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
