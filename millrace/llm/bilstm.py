@@ -16,14 +16,14 @@ _BOTH_DIRECTIONS = np.arange(2)[:, None]
 
 
 class Bags(NamedTuple):
-    """The feature slots of all items, one item after the other, and how many (1 or more) each has."""
+    """The feature slots of one item after the other, and how many each has, which is never 0."""
 
     slots: np.ndarray
     sizes: np.ndarray
 
 
 class Items(NamedTuple):
-    """A sequence. The vectors of an item's ``marks`` are summed, those of its ``words`` averaged."""
+    """A sequence. An item's ``marks`` are summed as vectors, and its ``words`` averaged."""
 
     marks: Bags
     words: Bags
@@ -78,7 +78,8 @@ class BiLstm:
         for update in range(1, updates + 1):
             chosen = generator.integers(len(examples), size=batch_size)
             sequences, labels = zip(*(examples[index] for index in chosen))
-            size = rate * (1 - (update - 1) / updates) * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
+            correction = (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
+            size = rate * correction * (1 - (update - 1) / updates)
             for name, (rows, gradient) in self.gradients(sequences, np.concatenate(labels)).items():
                 mean, square = moments[name]
                 mean[rows] = 0.9 * mean[rows] + 0.1 * gradient
@@ -106,7 +107,8 @@ class BiLstm:
     def _forward(self, sequences: Sequence[Items], keep_steps: bool) -> _Pass:
         weights = self.weights
         items = Items(*(Bags(*map(np.concatenate, zip(*bags))) for bags in zip(*sequences)))
-        marks, words = _summed(weights["marks"], items.marks), _summed(weights["words"], items.words)
+        marks = _summed(weights["marks"], items.marks)
+        words = _summed(weights["words"], items.words)
         inputs = np.hstack([marks, words / items.words.sizes[:, None].astype(words.dtype)])
         drive = inputs @ weights["input"] + weights["bias"]
 
@@ -117,7 +119,8 @@ class BiLstm:
         state = cell = np.zeros((2, len(lengths), hidden), drive.dtype)
         states, steps = np.zeros((2, len(inputs), hidden), drive.dtype), []
         for active in np.searchsorted(-lengths[order], -np.arange(lengths.max())):
-            at, state, cell = (_BOTH_DIRECTIONS, places[:, :active]), state[:, :active], cell[:, :active]
+            at = _BOTH_DIRECTIONS, places[:, :active]
+            state, cell = state[:, :active], cell[:, :active]
             gates = _sigmoid(drive[at] + state @ weights["recurrent"])
             admit, keep, show, proposal = _quarters(gates)
             new_cell = keep * cell + admit * (2 * proposal - 1)

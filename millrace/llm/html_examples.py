@@ -32,6 +32,8 @@ _ARTICLE_TAGS = ["article", "main"]
 _ARTICLE_NAMES = ["article", "content", "entry", "main", "post", "story"]
 _NEUTRAL_NAMES = "block body box col container grid inner item page row site text wrapper".split()
 _MISLEADING_NAMES = ["has-sidebar", "content-sidebar-wrap", "with-ads", "menu-closed"]
+# Layouts whose markup says nothing; in a loose one the article is not even an element.
+_UNMARKED_STYLES = ["bare", "bare", "loose"]
 _STOCK_PHRASES = [
     "© 2020 All rights reserved",
     "Copyright © Privacy policy | Terms of use",
@@ -41,6 +43,14 @@ _STOCK_PHRASES = [
     "Sign in or register",
     "Share this page",
 ]
+_OWN_SHAPES = {
+    "header": ["<h1>{short}</h1>", "<h1>{short}</h1><p>{text}</p>"],
+    "comments": [
+        "<h2>{short}</h2><article><p>{text}</p></article><article>{other}</article>",
+        "<div><b>{short}</b><div class=content><p>{text}</p><p>{other}</p></div></div>",
+        "<div><b>{short}</b><p>{text}</p></div><div><b>{short}</b><p>{other}</p></div>",
+    ],
+}
 
 _BOILERPLATE_TAGS = {tag for tags, _ in _BOILERPLATE.values() for tag in tags.split()}
 _BOILERPLATE_NAMES = {f".{name}" for _, names in _BOILERPLATE.values() for name in names.split()}
@@ -73,7 +83,7 @@ class _Layout:
 
     def __init__(self, texts: Sequence[str], seed: int) -> None:
         self._texts, self._random = texts, random.Random(seed)
-        self._style = self._pick(["tags", "names", "names", "either", "either", "bare"])
+        self._style = self._pick(["tags", "names", "names", "either", "either", *_UNMARKED_STYLES])
         self._paragraph = self._pick(["<p>{}</p>"] * 4 + ["<p>{}", "<div>{}</div>", "{}<br>"])
 
     def page(self) -> str:
@@ -89,21 +99,23 @@ class _Layout:
 
     def _article(self) -> str:
         blocks = [self._article_block() for _ in range(self._pick([1, 1, 2, 3, 5, 8, 12, 16]))]
-        if self._style != "bare":
-            for _ in range(self._pick([0, 0, 1, 2])):
+        if self._style not in _UNMARKED_STYLES:
+            for _ in range(self._pick([0, 0, 1, 2, 3])):
                 kind = self._pick([kind for kind in _BOILERPLATE if kind != "header"])
-                blocks.insert(self._random.randint(0, len(blocks)), self._boilerplate(kind))
+                blocks.insert(self._random.randint(0, len(blocks)), self._boilerplate(kind, True))
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._element(body, ["section"], _ARTICLE_NAMES + _NEUTRAL_NAMES)
         title = f"<h1>{self._main(10)}</h1>" if self._chance(0.8) else ""
         if self._style == "tags" and self._chance(0.2):
             title = f"<header>{title}</header>"
-        if self._style == "bare" and self._chance(0.4):
+        if self._style == "loose":
             return title + body
         return self._element(title + body, _ARTICLE_TAGS, _ARTICLE_NAMES + _NEUTRAL_NAMES[:3])
 
     def _article_block(self) -> str:
+        if self._style != "loose" and self._chance(0.04):
+            return self._paragraph.format(_MAIN_MARK + self._pick(_STOCK_PHRASES))
         if self._chance(0.75):
             emphasis = self._pick(["{}"] * 5 + ["<b>{}</b>", "<em>{}</em>", "<span>{}</span>"])
             link = f" <a href=x>{self._text(3)}</a> {self._text()}" if self._chance(0.2) else ""
@@ -124,27 +136,32 @@ class _Layout:
 
     def _parts(self, kinds: Sequence[str], most: int) -> str:
         count = self._random.randint(0, most)
-        return "".join(self._boilerplate(self._pick(kinds)) for _ in range(count))
+        parts = (self._boilerplate(self._pick(kinds), self._chance(0.8)) for _ in range(count))
+        return "".join(parts)
 
-    def _boilerplate(self, kind: str) -> str:
-        links = [f"<a href=x>{self._text(5)}</a> " for _ in range(self._random.randint(2, 5))]
-        contents = ["".join(links), "<ul><li>{}</ul>".format("<li>".join(links))]
+    def _boilerplate(self, kind: str, is_marked: bool) -> str:
+        shapes = ["{links}", "<ul><li>{listed}</ul>", "<h3>{short}</h3><ul><li>{listed}</ul>"]
         if kind != "menu":
-            contents.append(self._pick(["{}", "<p>{}</p>"]).format(self._pick(_STOCK_PHRASES)))
-        if self._style != "bare":
-            shapes = ["{1}", "{1}", "<p>{1}</p>", "<h3>{0}</h3><p>{1}</p><p>{2}</p>", "<ul><li>{1}</ul>"]
-            if kind == "comments":
-                shapes = ["<h2>{0}</h2><article><p>{1}</p></article><article>{2}</article>", *shapes]
-                shapes.append("<div><b>{0}</b><div class=content><p>{1}</p><p>{2}</p></div></div>")
-            if kind == "header":
-                shapes += ["<h1>{0}</h1>", "<h1>{0}</h1><p>{1}</p>"]
-            contents += [shape.format(self._text(4), self._text(), self._text()) for shape in shapes]
-        tags, names = _BOILERPLATE[kind]
-        return self._element(self._pick(contents), tags.split(), names.split())
+            shapes += ["{stock}", "<p>{stock}</p>"]
+        if self._style != "loose":
+            shapes += ["{text}", "{text}", "<p>{text}</p>", "<ul><li>{text}<li>{other}</ul>"]
+            shapes += ["<h3>{short}</h3><p>{text}</p><p>{other}</p>"]
+            shapes += ["<h3>{links}</h3><p>{text}</p>"] + _OWN_SHAPES.get(kind, []) * 2
+        links = [f"<a href=x>{self._text(5)}</a> " for _ in range(self._random.randint(2, 5))]
+        content = self._pick(shapes).format(
+            links="".join(links),
+            listed="<li>".join(links),
+            stock=self._pick(_STOCK_PHRASES),
+            short=self._text(4),
+            text=self._text(),
+            other=self._text(),
+        )
+        tags, names = map(str.split, _BOILERPLATE[kind]) if is_marked else ([], _NEUTRAL_NAMES)
+        return self._element(content, tags, names)
 
     def _element(self, content: str, tags: Sequence[str], names: Sequence[str]) -> str:
         style = self._pick(["tags", "names", "both"]) if self._style == "either" else self._style
-        if style == "bare":
+        if style in _UNMARKED_STYLES:
             return self._pick(["<div>{}</div>"] * 3 + ["<table><tr><td>{}</table>"]).format(content)
         has_tag = bool(tags) and style != "names"
         tag = self._pick(tags if has_tag else ["div", "div", "div", "section"])

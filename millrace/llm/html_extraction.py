@@ -29,7 +29,7 @@ from millrace.llm.html_leaves import Leaf, leaves
 from millrace.llm.tasks import Batches, map_batches, sized_batches
 
 _BATCH_BYTES = 1 << 20
-_LAYOUTS_PER_UPDATE = 6
+_LAYOUTS_PER_UPDATE = 5
 # Training takes this many leaves from each end of a sampled page, and this much of each leaf.
 _SAMPLED_LEAVES = 24
 _SAMPLED_CHARACTERS = 600
@@ -37,7 +37,7 @@ _LONGEST_LENGTH_CLASS = 9
 
 
 def train_labeller(
-    pages: DataFrame, sample_pages: int = 300, updates: int = 300, seed: int = 0
+    pages: DataFrame, sample_pages: int = 300, updates: int = 500, seed: int = 0
 ) -> BiLstm:
     """Train on at most ``sample_pages`` rows of ``html``, drawn by a seeded hash from all."""
     draw = F.xxhash64(F.lit(seed), "html")
@@ -45,17 +45,16 @@ def train_labeller(
     excerpts = map_batches(sample, _excerpts, "leaves binary").toArrow()["leaves"].to_pylist()
     real = list(filter(None, map(pickle.loads, excerpts)))
     texts = [leaf.text for page in real for leaf in page if not leaf.link_share]
-    examples = chain(
-        ((page, html_examples.landmark_labels(page)) for page in real),
-        (html_examples.composed_page(texts, seed + n) for n in range(_LAYOUTS_PER_UPDATE * updates)),
-    )
+    examples = [(page, html_examples.landmark_labels(page)) for page in real]
+    layouts = range(seed, seed + _LAYOUTS_PER_UPDATE * updates)
+    examples += [html_examples.composed_page(texts, layout) for layout in layouts]
     labeller = BiLstm(seed=seed)
     labeller.fit([(features(page), labels) for page, labels in examples], updates, seed=seed)
     return labeller
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
-    """Give each ``page_id`` and ``url`` its main ``text``, a line per block, and its ``n_chars``."""
+    """Give each ``page_id`` and ``url`` its main ``text``, a line per block, and ``n_chars``."""
     rows = pages.select("page_id", "url", _html())
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
     schema = rows.drop("html").schema.add("text", "string")
@@ -73,25 +72,31 @@ def main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
 
 def features(page: Sequence[Leaf]) -> Items:
     """Each leaf's hashed words, and its marks: its tag path, its shape and its company."""
-    in_path, in_container = Counter(), Counter()
+    in_container, paths = Counter(), {leaf.path for leaf in page}
     for leaf in page:
-        in_path[leaf.path] += len(leaf.text)
         in_container[leaf.container] += len(leaf.text)
-    total = in_path.total()
-    everywhere = frozenset.intersection(*in_path) if len(in_container) > 1 else frozenset()
+    fullest = max(in_container.values(), default=0)
+    everywhere = frozenset.intersection(*paths) if len(in_container) > 1 else frozenset()
 
-    marks, words = [], []
-    for previous, leaf in zip([None, *page], page):
+    marks, words, depth, title_depth = [], [], 0, None
+    for leaf in page:
+        if leaf.tag == "h1":
+            title_depth = leaf.depth
+        elif title_depth is not None and leaf.common_depth < title_depth - 1:
+            title_depth = None
         shape = _shape_slots(
             tag=leaf.tag,
             length=min(len(leaf.text).bit_length(), _LONGEST_LENGTH_CLASS),
             links=round(3 * leaf.link_share),
             sentence=leaf.text.endswith((".", "!", "?", "。")),
-            sibling=previous is not None and previous.container == leaf.container,
-            share=round(3 * in_container[leaf.container] / total),
+            up=min(depth - leaf.common_depth, 3),
+            down=min(leaf.depth - leaf.common_depth, 3),
+            titled=title_depth is not None,
+            share=3 * in_container[leaf.container] // fullest,
         )
         marks.append(_path_slots(leaf.path, everywhere) + shape)
         words.append(leaf.text.encode().lower().split())
+        depth = leaf.depth
     mark_slots = np.fromiter(chain.from_iterable(marks), np.int32)
     word_slots = (word_hashes(list(chain.from_iterable(words))) % SLOTS).astype(np.int32)
     return Items(Bags(mark_slots, _sizes(marks)), Bags(word_slots, _sizes(words)))

@@ -38,13 +38,16 @@ class Leaf:
     """A block of text, with white space as single spaces, and where it stands.
 
     ``path`` holds the tags around it, and as ``.word`` the words of their classes, ids and roles.
-    ``tag`` is its own block's, and ``container`` numbers the block around that one.
+    ``tag`` is its own block's, and ``container`` numbers the block around that one. It lies
+    ``depth`` blocks deep, of which it shares ``common_depth`` with the leaf before it.
     """
 
     text: str
     path: frozenset[str]
     tag: str
     container: int
+    depth: int
+    common_depth: int
     link_share: float
 
 
@@ -56,6 +59,7 @@ class _Element:
     block_tag: str
     block: int
     container: int
+    depth: int
 
 
 def leaves(html: str) -> list[Leaf]:
@@ -63,7 +67,6 @@ def leaves(html: str) -> list[Leaf]:
     parser = _LeafParser()
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
-    parser.end_leaf()
     return parser.leaves
 
 
@@ -71,38 +74,38 @@ class _LeafParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.leaves: list[Leaf] = []
-        self._open = [_Element("body", frozenset(), False, "body", 0, 0)]
+        self._open = [_Element("body", frozenset(), False, "body", 0, 0, 0)]
         self._open_tags = Counter()
         self._blocks = 0
+        self._common_depth = 0
         self._runs: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
+            self._break_line()
             while (inner := self._open[-1].block_tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
                 self._close(inner)
-            if not self._open[-1].is_unread:
-                self.end_leaf()
         if tag in _VOID or tag in _WHOLE_PAGE:
             return
         parent = self._open[-1]
         marks, is_hidden = _marks(tag, tuple(attrs))
         if tag in _BLOCKS:
             self._blocks += 1
-            place = tag, self._blocks, parent.block
+            place = tag, self._blocks, parent.block, parent.depth + 1
         else:
             # No block within an unread element ends a paragraph around that element.
-            place = tag if tag in _UNREAD else parent.block_tag, parent.block, parent.container
+            block_tag = tag if tag in _UNREAD else parent.block_tag
+            place = block_tag, parent.block, parent.container, parent.depth
         is_unread = parent.is_unread or is_hidden or tag in _UNREAD
         path = parent.path if marks <= parent.path else parent.path | marks
         self._open.append(_Element(tag, path, is_unread, *place))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        block = self._open[-1].block if not self._open[-1].is_unread else None
+        if tag in _BLOCKS:
+            self._break_line()
         if self._open_tags[tag]:
             self._close(tag)
-        if block is not None and (tag in _BLOCKS or block != self._open[-1].block):
-            self.end_leaf()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
@@ -112,25 +115,34 @@ class _LeafParser(HTMLParser):
         # Browsers take "<![...>" for a comment; some versions of the base class raise an error.
         return self.parse_bogus_comment(i, report)
 
-    def end_leaf(self) -> None:
-        """Turn the text since the last block boundary into a leaf."""
-        if not self._runs:
-            return
+    def close(self) -> None:
+        super().close()
+        self._end_leaf()
+
+    def _break_line(self) -> None:
+        if self._runs and not self._open[-1].is_unread:
+            self._end_leaf()
+
+    def _end_leaf(self) -> None:
+        """Turn the text since the last block boundary into a leaf, placed where most of it is."""
         runs, self._runs = self._runs, []
-        if text := " ".join("".join(run for run, _ in runs).split()):
+        if text := " ".join("".join([run for run, _ in runs]).split()):
             sizes = [len(run.strip()) for run, _ in runs]
-            _, element = runs[sizes.index(max(sizes))]
-            linked = sum(size for size, (_, at) in zip(sizes, runs) if "a" in at.path) / sum(sizes)
-            self.leaves.append(
-                Leaf(text, element.path, element.block_tag, element.container, linked)
-            )
+            linked = sum([size for size, (_, at) in zip(sizes, runs) if "a" in at.path])
+            _, at = runs[sizes.index(max(sizes))]
+            place = at.block_tag, at.container, at.depth, self._common_depth
+            self.leaves.append(Leaf(text, at.path, *place, linked / sum(sizes)))
+            self._common_depth = at.depth
 
     def _close(self, tag: str) -> None:
-        while True:
-            closed = self._open.pop().tag
+        closed = None
+        while closed != tag:
+            closed = self._open[-1].tag
+            if closed in _BLOCKS:
+                self._break_line()
+            self._open.pop()
             self._open_tags[closed] -= 1
-            if closed == tag:
-                return
+        self._common_depth = min(self._common_depth, self._open[-1].depth)
 
 
 @lru_cache(maxsize=4096)

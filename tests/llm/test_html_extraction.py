@@ -17,13 +17,16 @@ LAYOUTS = [
     f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><h1>Title</h1><p>{FIRST}</p>
     <aside><p>{OTHER}</p></aside><p>{SECOND}</p></article><section id="comments"><h2>Comments</h2>
     <article><p>{OTHER}</p></article></section></main><footer><p>{OTHER}</p></footer>""",
-    f"""<body class="has-sidebar"><div id="cookieBanner">{OTHER}</div><div class="navbar">{LINKS}</div>
-    <div class="post"><h1>Title</h1><div class="entry-content"><p>{FIRST}<div class="ad-slot">{OTHER}
-    </div><p>{SECOND}</div></div><div class="sidebar"><p>{OTHER}</div><form><p>{OTHER}</form>""",
+    f"""<body class="has-sidebar"><div id="cookieBanner">{OTHER}</div>
+    <div class="navbar">{LINKS}</div><div class="post"><h1>Title</h1><div class="entry-content">
+    <p>{FIRST}<div class="ad-slot">{OTHER}</div><p>{SECOND}</div></div>
+    <div class="sidebar"><p>{OTHER}</div><form><p>{OTHER}</form>""",
     f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}</table>
     <div>Copyright © 2019 All rights reserved</div>""",
     f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>",
     f"<form><nav>{LINKS}</nav><div id=story><h1>Title</h1>{FIRST}<br>{SECOND}</div></form>",
+    f"""<div class="x1">{LINKS}</div><div class="x2">{OTHER}</div><div class="x3"><h1>Title</h1>
+    <p>{FIRST}<p>{SECOND}</div><div class="x4"><div><b>Ann</b><p>{OTHER}</div></div>""",
 ]
 
 
@@ -67,7 +70,7 @@ def test_a_block_is_judged_by_what_stands_before_and_after_it(labeller):
     assert middle("main", "nav") != middle("nav", "nav") != middle("nav", "main")
 
 
-@pytest.mark.parametrize("html", LAYOUTS, ids=["tags", "names", "table", "bare", "form"])
+@pytest.mark.parametrize("html", LAYOUTS, ids="tags names table bare form nameless".split())
 def test_the_article_is_found_in_layouts_that_no_sampled_page_has(labeller, html):
     assert html_extraction.main_texts([html], labeller) == [f"Title\n{FIRST}\n{SECOND}"]
 
