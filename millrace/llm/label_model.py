@@ -57,7 +57,10 @@ class LabelModel:
 
 
 def fit_label_model(counts: Mapping[Votes, int], rule_count: int) -> LabelModel:
-    """Fit the model to the number of documents with each combination of votes."""
+    """Fit the model to the number of documents with each combination of votes.
+
+    The good share is held at a half or more, so a document that no rule objects to is never bad.
+    """
     patterns = sorted(counts)
     beliefs = [0.5 ** votes.count(BAD) for votes in patterns]
     for _ in range(_MOST_ITERATIONS):
@@ -65,7 +68,7 @@ def fit_label_model(counts: Mapping[Votes, int], rule_count: int) -> LabelModel:
         bad = [counts[votes] * (1 - belief) for votes, belief in zip(patterns, beliefs)]
         ballots = ([votes[rule] for votes in patterns] for rule in range(rule_count))
         model = LabelModel(
-            _smoothed(sum(good), sum(good) + sum(bad), _ASSUMED_GOOD_SHARE),
+            max(_smoothed(sum(good), sum(good) + sum(bad), _ASSUMED_GOOD_SHARE), 0.5),
             tuple(Accuracy(_accuracy(b, good, GOOD), _accuracy(b, bad, BAD)) for b in ballots),
         )
         earlier, beliefs = beliefs, [model.probability(votes) for votes in patterns]

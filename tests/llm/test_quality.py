@@ -40,6 +40,11 @@ def test_a_clean_corpus_loses_nothing(documents):
     assert rows_of(quality.keep_good(rows)) == rows_of(rows)
 
 
+def test_a_flood_of_bad_documents_does_not_condemn_one_without_objections():
+    model = fit_label_model({(BAD, BAD): 9000, (GOOD, GOOD): 500, (ABSTAIN, ABSTAIN): 500}, 2)
+    assert model.probability((BAD, BAD)) < 0.5 <= model.probability((ABSTAIN, ABSTAIN))
+
+
 def test_measures_of_a_hand_counted_text(documents):
     rows = documents([(1, "a b c\n \n \na b c\né# <> a b\n")])
     assert rows_of(quality.assess(rows))[0][:6] == (1, 10, 12, 3, 1, 6)
