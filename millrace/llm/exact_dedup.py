@@ -34,7 +34,7 @@ def normalized_text() -> Column:
 
 
 def duplicate_groups(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
-    """Give each document ``keep_id``, the greatest id with its text, ``group_size`` and ``kept``."""
+    """Give each id its ``keep_id``, the greatest with that text, ``group_size`` and ``kept``."""
     return _groups(one_row_per_id(documents.select("doc_id", "text")), block_bytes)
 
 

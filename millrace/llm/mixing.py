@@ -89,8 +89,8 @@ def _plan(sizes: DataFrame, weights: Weights, budget: float, max_epochs: float)
     if budget < 0 or max_epochs < 0:
         raise ValueError("The budget and the number of epochs cannot be negative.")
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
-    sources = _weighted(sources, weights).withColumn("cap", F.col("source_size") * float(max_epochs))
-    sources = store(sources, "sources")
+    cap = F.col("source_size") * float(max_epochs)
+    sources = store(_weighted(sources, weights).withColumn("cap", cap), "sources")
     target = F.least(F.col("weight") * _water_level(sources, budget), F.col("cap"))
     whole_epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     targets = sources.select(
@@ -111,7 +111,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         raise ValueError("Give at least one weight, and no negative one.")
     if by_name:
         names = F.array(*(F.struct(F.lit(name).cast("string").alias("value")) for name in weights))
-        return sources.withColumn("weight", F.lit([0.0, *values])[F.array_position(names, sources.key)])
+        place_or_zero = F.array_position(names, F.col("key"))
+        return sources.withColumn("weight", F.lit([0.0, *values])[place_or_zero])
     ordered = sources.withColumn("unnamed", F.col("key.value").isNull())
     numbered = with_dense_ids(ordered, "number", ["unnamed", "key"], first=0)
     return numbered.withColumn("weight", F.lit(values)[F.col("number") % len(values)])
@@ -122,9 +123,9 @@ def _water_level(sources: DataFrame, budget: float) -> float:
     level = 0.0
     while True:
         clamped = F.col("weight") * level >= F.col("cap")
+        spent = F.sum(F.when(clamped, F.col("cap")).otherwise(0))
         to_share, free_weight = sources.agg(
-            F.sum("source_size") * float(budget) - F.sum(F.when(clamped, F.col("cap")).otherwise(0)),
-            F.sum(F.when(~clamped, F.col("weight"))),
+            F.sum("source_size") * float(budget) - spent, F.sum(F.when(~clamped, F.col("weight")))
         ).first()
         if not free_weight or to_share / free_weight <= level:
             return level

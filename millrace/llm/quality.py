@@ -56,7 +56,9 @@ _SENTENCE_ENDS = '.!?…。"”»'
 _MOST_RULES = 12
 
 
-def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+def assess(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+) -> DataFrame:
     """Give each ``doc_id`` its measures, ``base_failed``, ``kept`` and ``quality``.
 
     ``quality`` is the probability of a good document, which must reach ``threshold``.
@@ -110,7 +112,7 @@ def measure(documents: DataFrame, carried: Column) -> DataFrame:
         "n_lines": F.size(lines),
         "n_ended_lines": F.size(F.filter(lines, ends_sentence)),
     }
-    return parts.select(parts[0], *(count.cast("long").alias(name) for name, count in counts.items()))
+    return parts.select(parts[0], *(counts[name].cast("long").alias(name) for name in counts))
 
 
 def fit_rules(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -149,7 +151,7 @@ def _sorted_triple_keys(word_list: Column) -> Column:
 
 
 def _suspect_triples(keys: Column, word_list: Column) -> Column:
-    """The runs that share their hash, with their places, sorted so that equal ones are neighbours."""
+    """The runs that share their hash, with their places, sorted so that equal ones adjoin."""
 
     def shares_hash(key: Column, index: Column) -> Column:
         before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, index + n)), 32) for n in (-1, 1))

@@ -185,7 +185,7 @@ def _gather(received: pa.Table, length: int) -> pa.Table:
 def _cut_batches(batches: Batches, window: int) -> Batches:
     for batch in sized_batches(batches, "text", _BATCH_BYTES):
         rows = zip(batch["text"].to_pylist(), batch["stretches"].to_pylist())
-        word_counts, spans, texts = zip(*(_cut(text, stretches, window) for text, stretches in rows))
+        word_counts, spans, texts = zip(*(_cut(*row, window) for row in rows))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

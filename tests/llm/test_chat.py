@@ -30,7 +30,8 @@ def test_three_speakers_give_three_examples(rotated):
     examples = rotated(rows)
     assert list(examples) == [(1, 0, "al"), (1, 0, "bo"), (1, 0, "cy")]
     assert examples[1, 0, "al"] == (
-        "<system>Be kind$|<assistant>Hi$|<user:bo>Yo$|<user:cy>😀 <assistant>no$$|<assistant>Bye$|",
+        "<system>Be kind$|<assistant>Hi$|<user:bo>Yo$|"
+        "<user:cy>😀 <assistant>no$$|<assistant>Bye$|",
         ["Hi$", "Bye$"],
     )
     assert examples[1, 0, "cy"][1] == ["😀 <assistant>no$$"]
@@ -44,14 +45,16 @@ def test_the_default_template_is_chatml(rotated):
 def test_odd_rows(rotated):
     rows = [(None, None, "al", "last"), (None, 1, "al", "b"), (None, 1, "al", "a")] * 2
     rows += [(None, 0, None, None), (2, 0, "system", "alone"), (3, 0, "", LONG_TEXT)]
+    ordered = "<user>$|<assistant>a$|<assistant>b$|<assistant>last$|"
     assert rotated(rows) == {
-        (None, 0, "al"): ("<user>$|<assistant>a$|<assistant>b$|<assistant>last$|", ["a$", "b$", "last$"]),
+        (None, 0, "al"): (ordered, ["a$", "b$", "last$"]),
         (3, 0, ""): (f"<assistant>{LONG_TEXT}$|", [f"{LONG_TEXT}$"]),
     }
 
 
 def test_a_long_dialogue_comes_in_parts_that_lose_no_turn(rotated, no_broadcast):
-    rows = [(None, n // 500, "abc"[n // 100 % 3], f"{n:03}") for n in range(900)] + [(7, 0, "a", "")]
+    rows = [(None, n // 500, "abc"[n // 100 % 3], f"{n:03}") for n in range(900)]
+    rows += [(7, 0, "a", "")]
     examples = rotated(rows + rows[:50], turns_per_part=100)
     assert {part for conv_id, part, _ in examples if conv_id is None} == set(range(9))
     masked = [span for _, spans in examples.values() for span in spans]

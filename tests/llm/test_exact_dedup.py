@@ -19,7 +19,7 @@ def expected_groups(rows) -> list[tuple]:
 
 def test_texts_of_the_same_blocks_in_any_order_or_number_stay_apart(documents, no_broadcast):
     draw = random.Random(1)
-    texts = ["".join(draw.choices("aAbéÉ", [9, 3, 2, 1, 1], k=draw.randrange(12))) for _ in range(900)]
+    texts = ["".join(draw.choices("aaaaaaAAbéÉ", k=draw.randrange(12))) for _ in range(900)]
     rows = list(enumerate(texts))
     groups = exact_dedup.duplicate_groups(documents(rows), block_bytes=3)
     assert sorted(rows_of(groups)) == expected_groups(rows)

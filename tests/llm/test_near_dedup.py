@@ -71,7 +71,7 @@ def test_no_link_is_lost_among_groups_chains_and_near_misses(documents, no_broad
     texts = [*chain, *(edited(base, draw.randrange(7), draw) for _ in range(150))]
     texts += [made_up_words(3, 60) + made_up_words(n, draw.randrange(25)) for n in range(10, 40)]
     texts += [base[:20] * repeats + base[20:60] for repeats in (1, 2, 3, 9, 40)]
-    texts += [made_up_words(4, 104), made_up_words(4, 84), made_up_words(5, 104), made_up_words(5, 83)]
+    texts += [made_up_words(*each) for each in [(4, 104), (4, 84), (5, 104), (5, 83)]]
     rows = list(zip(draw.sample(range(10_000), len(texts)), map(" ".join, texts)))
     with patch.multiple(near_dedup, _FIRST_MEETING_SEATS=seats[0], _CHUNK_SEATS=seats[1]):
         classes = near_dedup.near_duplicate_classes(documents(rows))
