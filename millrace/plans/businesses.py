@@ -79,8 +79,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 
 def _last_lines(accepted: DataFrame, dump_no: int) -> DataFrame:
-    last = F.max_by(F.struct(*_ATTRIBUTES), "json_line")
-    winners = accepted.groupBy("business_id").agg(last.alias("last")).select("business_id", "last.*")
+    last = F.max_by(F.struct(*_ATTRIBUTES), "json_line").alias("last")
+    winners = accepted.groupBy("business_id").agg(last).select("business_id", "last.*")
     return winners.withColumns({"first_dump_no": F.lit(dump_no), "last_dump_no": F.lit(dump_no)})
 
 

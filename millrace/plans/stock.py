@@ -73,7 +73,8 @@ def stock_report(
 
 def _stock_totals(inventory: DataFrame, products: DataFrame) -> DataFrame:
     units, price = F.col("units"), F.col("unit_price")
-    stock = inventory.groupBy("store_id", "product_id").agg(F.sum("product_inventory").alias("units"))
+    listed = inventory.groupBy("store_id", "product_id")
+    stock = listed.agg(F.sum("product_inventory").alias("units"))
     prices = products.select("product_id", "unit_price")
     priced = balanced_join(stock, prices, ["product_id"], "left", key_source=inventory)
 

@@ -100,8 +100,9 @@ def append_headerless_csv(rows: DataFrame, path: str) -> None:
 
 def _refuse_differing_headers(spark: SparkSession, path: str, width: int) -> None:
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "n").alias("line"))
+    place = F.monotonically_increasing_id().alias("place")
+    numbered = lines.select("_metadata.file_path", "value", place)
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
     names = F.from_csv(F.lower("line"), ", ".join(f"c{n} string" for n in range(width + 1)))
     if len(headers.select(names).distinct().take(2)) > 1:
         raise ValueError(f"A file's header does not conform to the others in {path}.")

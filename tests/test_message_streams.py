@@ -154,7 +154,8 @@ def test_closed_teams_are_appended_once_and_then_forgotten(spark, at):
 
 
 def test_hires_in_one_closed_window_are_one_team(spark, at):
-    land_hires(at("in/1.csv"), "08:00:00", "08:09:59", "08:10:00", "08:21:00", "08:22:00", "08:30:00")
+    land_hires(at("in/1.csv"), "08:00:00", "08:09:59", "08:10:00")
+    land_hires(at("in/2.csv"), "08:21:00", "08:22:00", "08:30:00")
     paths = at("in"), at("out"), at("progress")
     hires.append_large_teams(spark, *paths, window="10 minutes").awaitTermination()
     assert rows_of(hires.read_appended_teams(spark, at("out"))) == [

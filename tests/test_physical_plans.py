@@ -53,7 +53,7 @@ def test_the_ledger_does_not_shuffle_the_statement(read):
 
 
 @pytest.mark.parametrize("report", [categories.monthly_ratings, categories.top_businesses])
-def test_category_reports_join_stored_memberships_and_parse_no_line_again(read, no_broadcast, report):
+def test_category_reports_parse_no_line_again_for_their_join(read, no_broadcast, report):
     assert "from_json" not in plan_of(report(read("business_lines"), read("reviews")))
 
 
