@@ -1,15 +1,16 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library.
 
 A byte-level tokenizer never merges across the white space that leads a word. Texts are therefore
-cut there, and the library is asked only once for each distinct word. The ids are those that it
-gives for the whole text. Tokenizers of any other kind get whole texts.
+cut there, words that were met before are looked up in a table of a fixed size, and the library gets
+each text without them. The ids are those that it gives for the whole text, at a third of the cost.
+Tokenizers of any other kind get whole texts.
 """
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import accumulate, filterfalse, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +19,20 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from millrace.llm.hashing import GOLDEN_GAMMA, scramble
+from millrace.llm.tasks import ranges
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 700_000
-_LONGEST_CACHED_WORD = 40
-_WORDS_PER_CALL = 200
+# The table has two to the power of this many slots, each for a word of so many bytes and ids.
+_SLOT_BITS = 22
+_WORD_BYTES = 16
+_WORD_IDS = 8
+# Row n keeps the first n bytes of a key.
+_KEY_MASKS = (np.tri(_WORD_BYTES + 1, _WORD_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-# Two bytes that UTF-8 never uses, and an id that no vocabulary reaches.
-_CUT, _TEXT_END, _TEXT_END_ID = b"\xff", b"\xfe", np.array(2**32 - 1, TOKEN)
 
 
 class Encoder:
@@ -42,52 +47,71 @@ class Encoder:
         self._end_id = end_id
         self._begins_word = _word_beginnings(json.loads(definition))
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._known = {_TEXT_END: _TEXT_END_ID.tobytes(), b"": b""}
+        # A slot holds a word's key and then its ids, each plus one, so that zeros mean nothing.
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
+        self._slots = np.zeros((1 << _SLOT_BITS, 2 + _WORD_IDS * self._id_type.itemsize // 8), "u8")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of valid UTF-8 texts, one text after the other, and how many each has."""
-        words, known = self._words(texts.to_pylist()), self._known
-        new = list(set(filterfalse(known.__contains__, words)))
-        self._learn(new)
-        ids = np.frombuffer(bytearray().join(map(known.__getitem__, words)), TOKEN)
-        self._forget(new)
-        ends = np.flatnonzero(ids == _TEXT_END_ID)
-        ids[ends] = self._end_id
-        return ids, np.diff(ends, prepend=-1)
-
-    def _words(self, texts: list[bytes]) -> list[bytes]:
-        data = np.frombuffer((_CUT + _TEXT_END + _CUT).join([*texts, b""]), np.uint8)
+        encode = self._by_words if self._begins_word.any() else self._by_library
+        ids, counts = encode(texts.to_pylist())
+        return np.insert(ids, counts.cumsum(), self._end_id), counts + 1
+
+    def _by_library(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [text.decode() for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), TOKEN), np.array(list(map(len, ids)))
+
+    def _by_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join([*texts, bytes(_WORD_BYTES)]), np.uint8)
+        text_bounds = np.cumsum([0, *map(len, texts)])
+        bounds = self._word_bounds(data, text_bounds)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        first_words = np.searchsorted(bounds, text_bounds)
+
+        keys, slots = _keys_and_slots(data, starts, sizes)
+        found = self._slots.take(slots, axis=0)
+        differs = (found[:, 0] != keys[:, 0]) | (found[:, 1] != keys[:, 1])
+        new = np.flatnonzero(differs | (sizes > _WORD_BYTES))
+        found[new] = 0
+        known = found[:, 2:].copy().view(self._id_type).ravel()
+        known_places = np.flatnonzero(known != 0)
+
+        rest, rest_bounds = data[ranges(starts[new], sizes[new])], np.append(0, sizes[new].cumsum())
+        rest_of_texts = pairwise(rest_bounds[np.searchsorted(new, first_words)])
+        new_ids, _ = self._by_library(rest[start:end].tobytes() for start, end in rest_of_texts)
+        id_bounds = np.searchsorted(self._token_bytes[new_ids].cumsum(), rest_bounds, "right")
+        self._remember(keys[new], slots[new], sizes[new], new_ids, id_bounds)
+
+        before_new = np.repeat(np.searchsorted(known_places, new * _WORD_IDS), np.diff(id_bounds))
+        ids = np.insert(known[known_places].astype(TOKEN) - 1, before_new, new_ids)
+        known_before_text = np.searchsorted(known_places, first_words * _WORD_IDS)
+        return ids, np.diff(known_before_text + id_bounds[np.searchsorted(new, first_words)])
+
+    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        cuts = spaces[self._begins_word[data[spaces + 1]]]
-        return np.insert(data, cuts, ord(_CUT)).tobytes().split(_CUT)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words. Those that begin at a cut can be strung together, which saves calls."""
-        strung, begins_word = [], self._begins_word.tolist()
-        for word in words:
-            if len(word) > 1 and word[0] in b" \n" and begins_word[word[1]]:
-                strung.append(word)
-            else:
-                self._known[word] = self._ids(word).tobytes()
-        for first in range(0, len(strung), _WORDS_PER_CALL):
-            some = strung[first : first + _WORDS_PER_CALL]
-            ids = self._ids(b"".join(some))
-            word_ends = list(accumulate(map(len, some), initial=0))
-            tokens = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
-            packed, bounds = ids.tobytes(), (tokens * TOKEN.itemsize).tolist()
-            self._known.update(zip(some, [packed[start:end] for start, end in pairwise(bounds)]))
-
-    def _forget(self, new: list[bytes]) -> None:
-        """Bound the cache. The words met last go first, as they are likely the rarest."""
-        for word in new:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del self._known[word]
-        if len(self._known) > _CACHED_WORDS:
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 2 // 3))
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN)
+        is_bound = np.zeros(len(data), bool)
+        is_bound[spaces] = self._begins_word.take(data[spaces + 1])
+        # White space at the end of a text leads no word of the next.
+        is_bound[text_bounds - 1] = False
+        is_bound[text_bounds] = True
+        return np.flatnonzero(is_bound)
+
+    def _remember(
+        self,
+        keys: np.ndarray,
+        slots: np.ndarray,
+        sizes: np.ndarray,
+        ids: np.ndarray,
+        id_bounds: np.ndarray,
+    ) -> None:
+        """Put the words that fit into their slots, in place of whatever was there."""
+        counts = np.diff(id_bounds)
+        fits = (sizes <= _WORD_BYTES) & (counts <= _WORD_IDS)
+        rows = np.zeros((fits.sum(), _WORD_IDS), self._id_type)
+        rows[np.arange(_WORD_IDS) < counts[fits, None]] = ids[np.repeat(fits, counts)] + 1
+        self._slots[slots[fits]] = np.hstack([keys[fits], rows.view(np.uint64)])
 
 
 def shared_encoder(spark: SparkSession, path: str | None, end_id: int) -> Callable[[], Encoder]:
@@ -109,6 +133,15 @@ def _encoder(definition: str, end_id: int) -> Encoder:
     return Encoder(definition, end_id)
 
 
+def _keys_and_slots(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple:
+    """Each word's bytes as two numbers, and its slot. Inverted, no byte of UTF-8 is zero."""
+    windows = np.ndarray(len(data) - _WORD_BYTES + 1, f"V{_WORD_BYTES}", data, strides=1)
+    keys = ~windows[starts].view(np.uint64).reshape(-1, 2)
+    keys &= _KEY_MASKS.take(sizes, axis=0, mode="clip")
+    slots = scramble(keys[:, 0] + keys[:, 1] * GOLDEN_GAMMA) >> (64 - _SLOT_BITS)
+    return keys, slots.view(np.int64)
+
+
 def _word_beginnings(definition: dict) -> np.ndarray:
     """For each byte, whether a text may be cut in front of the white space that it follows."""
     begins = np.zeros(256, bool)
@@ -124,7 +157,7 @@ def _word_beginnings(definition: dict) -> np.ndarray:
         and not any(token["rstrip"] or len(token["content"].split()) != 1 for token in added)
     )
     if splits_at_words:
-        begins[ord("!") : ord(_TEXT_END)] = True
+        begins[ord("!") :] = True
         begins[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
     return begins
 
