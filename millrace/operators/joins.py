@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.operators.partitions import fits_broadcast, salt
 from millrace.workspace import materialize
 
+_ROWS = "_rows"
 _SALT = "_salt"
 _SALT_COUNT = "_salt_count"
 
@@ -25,18 +26,24 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``large``, whose keys may be skewed, with ``other``. No row is lost or added.
 
     If ``other`` passes Spark's size check it is broadcast and ``large`` is not shuffled at all.
     Beyond that, hot keys are counted first. ``key_source`` names cheaper rows with the same keys
-    as ``large`` to count them in.
+    as ``large`` to count them in. If ``other`` is a stored aggregate of ``large``, ``counted_in``
+    names its column with each key's number of rows, and nothing is counted again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A balanced join cannot keep unmatched rows of the other side: {how}")
     if fits_broadcast(other):
         return large.join(other, list(keys), how)
-    split = _KeySplit(large if key_source is None else key_source, keys)
+    if counted_in:
+        counts = other.select(*keys, F.col(counted_in).alias(_ROWS))
+    else:
+        counts = _key_counts(large if key_source is None else key_source, keys)
+    split = _KeySplit(counts, keys)
     return split.scatter(large).join(split.replicate(other), split.join_keys, how).drop(_SALT)
 
 
@@ -49,7 +56,7 @@ def repeated_join(
     ``large`` is shuffled once and cached for the length of the block, so each join moves only
     the other side. A lost executor's share of the cache is computed anew.
     """
-    split = _KeySplit(large, keys)
+    split = _KeySplit(_key_counts(large, keys), keys)
     placed = split.scatter(large).repartition(*split.join_keys).persist()
 
     def join(other: DataFrame) -> DataFrame:
@@ -62,16 +69,19 @@ def repeated_join(
         placed.unpersist()
 
 
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(_ROWS))
+
+
 class _KeySplit:
     """The keys with more rows than an average shuffle partition, and the tasks that each needs.
 
     There are fewer such keys than partitions, whatever the data, so they are safe to broadcast.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        tasks = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * partitions)
+    def __init__(self, counts: DataFrame, keys: Sequence[str]) -> None:
+        partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = F.ceil(F.col(_ROWS) / counts.agg(F.sum(_ROWS)).scalar() * partitions)
         needs = counts.select(*keys, tasks.cast("int").alias(_SALT_COUNT))
         hot = materialize(needs.where(F.col(_SALT_COUNT) > 1), "hot-keys")
         self._keys = keys

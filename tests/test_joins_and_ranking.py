@@ -40,6 +40,13 @@ def test_balanced_join_splits_hot_and_null_keys(spark, skewed, no_broadcast, unm
         assert largest_task_share(balanced_join(skewed, other, ["key"], "left")) < 0.1
 
 
+def test_known_counts_split_a_hot_key_too(skewed, no_broadcast, unmerged_tasks):
+    keyed = skewed.where("key IS NOT NULL")
+    with settings(skewed.sparkSession, {"spark.sql.shuffle.partitions": "64"}):
+        joined = balanced_join(keyed, keyed.groupBy("key").count(), ["key"], counted_in="count")
+        assert joined.count() == 20_000 and largest_task_share(joined) < 0.15
+
+
 def test_balanced_join_leaves_the_large_side_in_place_for_a_small_one(table, skewed):
     plan = plan_of(balanced_join(skewed, table([(0,)], "key bigint"), ["key"]))
     assert "BroadcastHashJoin" in plan
