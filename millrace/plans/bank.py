@@ -17,7 +17,7 @@ from millrace.reporting import Report, Tally, report
 from millrace.sources import filesystem
 from millrace.sources.csv_files import read_csv
 from millrace.sources.folders import write_folders
-from millrace.workspace import materialize
+from millrace.workspace import materialize, short_lived_folders
 
 SIDES = ("withdrawal", "deposit")
 PASSED_FOLDER = "outcome=passed"
@@ -85,7 +85,8 @@ def build_ledger(
 ) -> None:
     """Write the ledger of a stored statement as Parquet. Fails if the output exists."""
     statement, rates = spark.read.parquet(statement_path), fx.read_rates(spark, rates_path)
-    ledger(statement, rates, single_precision).write.parquet(output_path, mode="errorifexists")
+    with short_lived_folders(spark):
+        ledger(statement, rates, single_precision).write.parquet(output_path, mode="errorifexists")
 
 
 def with_rejection_reason(statement: DataFrame, rates: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from millrace.sources import filesystem
 from millrace.sources.tables import as_table
 from millrace.sources.text_files import read_lines
 from millrace.sources.versioned import MergedTable
+from millrace.workspace import short_lived_folders
 
 BUSINESS_SCHEMA = (
     "business_id string, business_name string, city string, categories string, latitude double, "
@@ -38,7 +39,8 @@ def export_schema(spark: SparkSession, input_path: str, schema_path: str) -> Dat
     """
     if filesystem.exists(spark, schema_path):
         raise FileExistsError(schema_path)
-    schema = infer_schema(read_business_lines(spark, input_path), "json_line")
+    with short_lived_folders(spark):
+        schema = infer_schema(read_business_lines(spark, input_path), "json_line")
     filesystem.write_new_file(spark, schema_path, json.dumps(schema.jsonValue(), indent=2) + "\n")
     return as_table(spark, list(member_types(schema).items()), "path string, data_type string")
 

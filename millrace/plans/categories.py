@@ -20,7 +20,7 @@ from millrace.plans.reviews import dated_reviews, valid_stars
 from millrace.sources.catalog import qualified, save_table
 from millrace.sources.tables import as_table
 from millrace.sources.versioned import VersionedTable
-from millrace.workspace import materialize
+from millrace.workspace import materialize, short_lived_folders
 
 
 def listings(lines: DataFrame, trim: bool = True) -> DataFrame:
@@ -63,10 +63,11 @@ def save_bridge(
     spark: SparkSession, input_path: str, database: str, trim: bool = True
 ) -> DataFrame:
     """Replace ``categories`` and the bridge ``business_category``, which has a row per listing."""
-    listed = materialize(listings(read_business_lines(spark, input_path), trim), "listings")
-    categories = save_table(dimension(listed), database, "categories")
-    bridge = balanced_join(listed, categories, ["category"]).select("business_id", "category_id")
-    return save_table(bridge, database, "business_category")
+    with short_lived_folders(spark):
+        listed = materialize(listings(read_business_lines(spark, input_path), trim), "listings")
+        names = save_table(dimension(listed), database, "categories")
+        bridge = balanced_join(listed, names, ["category"]).select("business_id", "category_id")
+        return save_table(bridge, database, "business_category")
 
 
 def named_bridge(spark: SparkSession, database: str) -> DataFrame:

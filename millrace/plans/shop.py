@@ -15,6 +15,7 @@ from millrace.plans.shop_schema import ORDER_STATUSES, SHIPMENT_STATUSES, SHOP_T
 from millrace.reporting import Report, Tally, report
 from millrace.sources.catalog import CatalogTable, qualified
 from millrace.sources.folders import appender
+from millrace.workspace import short_lived_folders
 
 # The column of a source, if it has one, that gives the order in which its rows were landed.
 LOAD_ORDER = "load_seq"
@@ -57,10 +58,11 @@ def load_table(
     is_rejected, tally = F.col("_reason").isNotNull(), Tally()
     watched = tally.watch(checked, "rows_read", rows_loaded=~is_rejected, rows_rejected=is_rejected)
     accepted = watched.where(~is_rejected).select("_typed.*")
-    if generated:
-        keyed = accepted.where(F.col(generated).isNotNull())
-        accepted = keyed.unionByName(_with_new_keys(checked, generated))
-    table.replace(accepted)
+    with short_lived_folders(source.sparkSession):
+        if generated:
+            keyed = accepted.where(F.col(generated).isNotNull())
+            accepted = keyed.unionByName(_with_new_keys(checked, generated))
+        table.replace(accepted)
     counts = tally.counts()
     if counts["rows_rejected"]:
         reason = F.col("_reason").alias("reason")

@@ -33,6 +33,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Count the files that Spark wrote below a folder, without gathering their names."""
+    store, location = locate(spark, path)
+    return store.getContentSummary(location).getFileCount() - exists(spark, f"{path}/_SUCCESS")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     store, location = locate(spark, path)

@@ -1,11 +1,14 @@
 """Scratch space that every executor can reach and that outlives any of them.
 
 Each Spark application makes one folder of its own in the shared folder. That folder, and nothing
-else, is removed when the process ends.
+else, is removed when the process ends. A long job can free parts of it sooner.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from millrace.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -31,7 +36,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in this application's scratch space."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    _short_lived.get([]).append(path)
+    return path
+
+
+@contextmanager
+def short_lived_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends. Write its result elsewhere."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for own_folder in made:
+            store, location = filesystem.locate(spark, own_folder)
+            store.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

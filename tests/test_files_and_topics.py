@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from millrace import workspace
 from millrace.operators.partitions import partition_count
 from millrace.session import default_settings
-from millrace.sources import csv_files, text_files
+from millrace.sources import csv_files, filesystem, text_files
 from millrace.sources.folders import read_folders, replace_folders, write_folders
 from millrace.sources.tables import stream_parquet
 from millrace.sources.topics import FolderTopic, topic_at
@@ -192,6 +192,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(own_folder in path for path in numbers.inputFiles())
 
 
+def test_a_block_frees_the_scratch_tables_that_it_made_and_no_others(spark):
+    lasting = workspace.materialize(spark.range(3), "lasting")
+    with workspace.short_lived_folders(spark):
+        passing = workspace.materialize(lasting, "passing").inputFiles()
+    assert lasting.count() == 3 and not any(filesystem.exists(spark, path) for path in passing)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     with (
         patch.object(type(spark.conf), "get", return_value=None),
