@@ -1,6 +1,7 @@
 """Running this package's Python in Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.sources import filesystem
-from millrace.workspace import new_folder
+from millrace.workspace import shared_folder
 
 Batches = Iterable[pa.RecordBatch]
 Schema = StructType | str
@@ -73,6 +74,7 @@ def _ship_package(context: SparkContext) -> None:
                 elif entry.name.endswith(".py"):
                     archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
     spark = SparkSession.active()
-    path = f"{new_folder(spark, 'package')}.zip"
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark), "millrace-code")
+    path = f"{folder}/{uuid.uuid4().hex}.zip"
     filesystem.write_new_file(spark, path, content.getvalue())
     context.addPyFile(path)
