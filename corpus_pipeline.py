@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm import exact_dedup, mixing, near_dedup, packing, quality
 from millrace.llm.queries import STANDARD_MIX
-from millrace.llm.scratch import store
 from millrace.sources.tables import read_table
+from millrace.workspace import new_folder, short_lived_folders
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on the ``documents`` of a folder, with each result stored as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with short_lived_folders(spark):
+            stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
