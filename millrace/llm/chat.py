@@ -8,7 +8,7 @@ Turns are ordered by ``turn``, with nulls last and ties by speaker and text. A r
 once, a null text is empty, and rows with a null ``conv_id`` form one dialogue. System turns and
 turns without a speaker are only context, so a dialogue with no others gives no example, like an
 empty table. A very long dialogue is cut into parts, so that no task has to hold all of it; each
-part is rendered for those who speak in it.
+part is rendered for those who speak in it. Further columns are ignored, whatever their names.
 """
 
 from dataclasses import dataclass

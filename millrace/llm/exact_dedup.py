@@ -7,7 +7,8 @@ and name exactly if their texts are equal. The texts are shuffled once; after th
 
 Texts are equal if they are identical after lower-casing A to Z, and null counts as empty. Rows
 without an id are left out, and rows that share an id are one document: the one with the greatest
-text. A long text only takes more levels, and no rows give no rows.
+text. A long text only takes more levels, and no rows give no rows. Further columns may have any
+names.
 """
 
 import string

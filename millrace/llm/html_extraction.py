@@ -7,7 +7,7 @@ label (``html_examples``). Extraction then reads each page once, whole, without
 
 Every row gives one row, whatever its id or address. Null and empty pages, and pages without main
 text, give the empty text. Broken markup and very long pages are read to their end, and no rows give
-no rows.
+no rows. Further columns are ignored, whatever their names.
 """
 
 import pickle

@@ -9,7 +9,7 @@ vocabulary. Learning and predicting each read the texts once, whole, and never s
 Every row is judged on its own, whatever its id, and repeated rows are learned from again. Rows
 without a language or a letter teach nothing. A text that is null or has no letter is ``und`` with
 score 0, as is every text if nothing was learned. A tie goes to the language first by name, and no
-rows give no rows.
+rows give no rows. Further columns are ignored, whatever their names.
 """
 
 import sys

@@ -7,9 +7,10 @@ source. For the last, fractional epoch the documents line up in a seeded random
 taken as far as brings the source nearest to its target, which is within half a document.
 
 Every row is a document of its own, whatever its id; identical rows share their fate. A null text
-has no words, and a null source is a source like any other, last in order. A source without words
-or weight is not taken at all. If all others reach their cap, the mix stays below the budget. No
-rows give no rows. Sources are never collected, so there may be any number of them.
+has no words, and a null source is a source like any other, last in order. A source without words or
+weight is not taken at all. If all others reach their cap, the mix stays below the budget. No rows
+give no rows. Sources are never collected, so there may be any number of them. Further columns may
+have any names.
 """
 
 from collections.abc import Mapping, Sequence

@@ -14,8 +14,9 @@ and no bucket is capped:
 All texts are shuffled once, to pick out those that share a bucket; only these move again.
 
 A text shorter than a shingle is only similar to the same words; null and empty texts form one
-class. Rows without an id are left out, and rows that share an id are one document: the one with
-the greatest text. Long texts are read whole, and no rows give no rows.
+class. Rows without an id are left out, and rows that share an id are one document: the one with the
+greatest text. Long texts are read whole, and no rows give no rows. Further columns may have any
+names.
 """
 
 from functools import partial

@@ -44,6 +44,7 @@ def pack(
 
     Every row is packed, also one whose id is null or repeated, since repeats are how a mix asks
     for more epochs. A null or empty text is just ``end_id``, and no rows give no sequences.
+    Further columns are ignored, whatever their names.
     """
     if sequence_length < 1 or group_bytes < 1:
         raise ValueError("The sequence length and the group size must be positive.")

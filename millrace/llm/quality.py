@@ -5,8 +5,9 @@ rule can be trusted is estimated from the votes on all documents (``label_model`
 is kept if it is probably good. One objection can so be outweighed, which it cannot where all rules
 must pass. The texts are measured once, with Spark's own functions, and never shuffled.
 
-Every row is judged on its own, whatever its id. A null text is an empty one, which has no words
-and fails. A text of n words takes O(n log n) time, and no rows give no rows.
+Every row is judged on its own, whatever its id. A null text is an empty one, which has no words and
+fails. A text of n words takes O(n log n) time, and no rows give no rows. Further columns may have
+any names.
 """
 
 from collections.abc import Sequence

@@ -10,9 +10,9 @@ compared by fingerprint: of 32 bits where a chance match only keeps a candidate
 64 bits where words are removed, each among the few million windows that another hash sends to the
 same place.
 
-Words are runs of characters between ASCII white space, and a null text has none. Rows without an
-id are left out, and rows that share an id are one document: the one with the greatest text. Long
-texts are searched whole, and no rows give no rows.
+Words are runs of characters between ASCII white space, and a null text has none. Rows without an id
+are left out, and rows that share an id are one document: the one with the greatest text. Long texts
+are searched whole, and no rows give no rows. Further columns are ignored, whatever their names.
 """
 
 import math

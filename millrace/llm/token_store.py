@@ -40,6 +40,7 @@ def write_tokens(
 
     Every row is stored. Null ids come first, and rows that share an id follow each other. A null
     or empty text is just ``end_id``, a long one is stored whole, and no rows give an empty store.
+    Further columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     # The further keys fix the order of rows that share an id, and let them span several shards.
