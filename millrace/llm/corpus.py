@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The ASCII white space that parts words.
 SPACE = " \t\n\v\f\r"
 
+_BYTES_PER_ROW = 32
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -27,8 +29,8 @@ def as_bytes(documents: DataFrame) -> DataFrame:
 
 
 def total_bytes(documents: DataFrame) -> int:
-    """The size of all texts, with one more byte for each so that empty ones count too."""
-    size = F.sum(F.octet_length(F.col("text")).cast("long") + 1)
+    """The size of all texts, and a little for each row, so that empty texts count too."""
+    size = F.sum(F.octet_length(F.col("text")).cast("long") + _BYTES_PER_ROW)
     return documents.agg(size).first()[0] or 0
 
 
