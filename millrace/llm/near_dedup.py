@@ -19,8 +19,10 @@ greatest text. Long texts are read whole, and no rows give no rows. Further colu
 names.
 """
 
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from millrace.llm import near_meetings
 from millrace.llm.corpus import as_bytes, one_row_per_id, without_ids
 from millrace.llm.near_meetings import Similarity
 from millrace.llm.scratch import store, store_bucketed
-from millrace.llm.tasks import map_batches, map_groups
+from millrace.llm.tasks import Schema, map_batches, map_groups
 from millrace.operators.components import connected_components
 from millrace.operators.joins import balanced_join
 
@@ -39,8 +41,10 @@ _CHUNK_SEATS = 512
 _BYTES_PER_SEAT = 16 << 10
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Give each document its ``class_id``, the least id in its class, and whether it is ``kept``."""
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """Give each id its ``class_id``, the least id in its class, and whether it is ``kept``."""
     texts = as_bytes(one_row_per_id(documents))
     classes = _with_classes(texts.select("doc_id"), _roots(texts, similarity))
     return classes.withColumn("kept", F.col("class_id") == F.col("doc_id"))
@@ -71,16 +75,16 @@ def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     circles = _with_classes(groups, first).select("doc_id", "class_id", circle.alias("circle"))
     invited = _chunk_meetings(members.drop("anchor").join(circles, "doc_id"), signatures)
     screen = partial(near_meetings.attendees, similarity=similarity)
-    attendees = store(map_groups(invited, _MEETING, screen, invited.schema), "attendees")
+    attendees = store(_hold(invited, screen, invited.schema), "attendees")
     return _followed(copies, _followed(first, _verified(attendees, suspects, similarity)))
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     digests = sketches.select("digest", F.col("doc_id").alias("node"))
     shared = digests.groupBy("digest").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    roots = store(shared.where(F.col("size") > 1).drop("size"), "digests")
-    copies = balanced_join(digests, roots, ["digest"]).where(F.col("node") != F.col("root"))
-    return store(copies.select("node", "root"), "copies")
+    roots = store(shared.where(F.col("size") > 1), "digests")
+    copies = balanced_join(digests, roots, ["digest"], counted_in="size").select("node", "root")
+    return store(copies.where(F.col("node") != F.col("root")), "copies")
 
 
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -96,12 +100,12 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         F.posexplode(F.array(*buckets)).alias("band", "bucket"),
     )
     sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n"))
-    shared = store(sizes.where(F.col("n") > 1).drop("n"), "buckets")
-    return store(balanced_join(members, shared, ["bucket"]), "members")
+    shared = store(sizes.where(F.col("n") > 1), "buckets")
+    return store(balanced_join(members, shared, ["bucket"], counted_in="n").drop("n"), "members")
 
 
 def _anchor_groups(members: DataFrame) -> DataFrame:
-    """Each document's least ``anchor``, with the ``chunks`` and the ``eldest`` of all that have it."""
+    """Each document's least ``anchor``, with the ``chunks`` and the ``eldest`` of that group."""
     anchored = members.groupBy("doc_id", "seats").agg(F.min("anchor").alias("anchor"))
     anchored = store(anchored, "anchors")
     groups = anchored.groupBy("anchor").agg(
@@ -158,17 +162,22 @@ def _chunk(chunks: Column, deal: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), chunks)
 
 
+def _hold(meetings: DataFrame, work: Callable[[pa.Table], pa.Table], schema: Schema) -> DataFrame:
+    """Meetings differ much in size, so tasks get ranges of them with equally many members."""
+    return map_groups(meetings.repartitionByRange(*_MEETING), _MEETING, work, schema)
+
+
 def _verified(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     verify = partial(near_meetings.links, similarity=similarity)
-    links = map_groups(meetings.join(texts, "doc_id"), _MEETING, verify, near_meetings.LINKS)
+    links = _hold(meetings.join(texts, "doc_id"), verify, near_meetings.LINKS)
     return connected_components(store(links.distinct(), "links"), "node", "root")
 
 
 def _followed(first: DataFrame, then: DataFrame) -> DataFrame:
     """Two mappings from ``node`` to ``root`` as one, where ``then`` moves roots of ``first``."""
     onward = then.select(F.col("node").alias("root"), F.col("root").alias("next"))
-    moved = balanced_join(first, onward, ["root"], "left").select("node", F.coalesce("next", "root"))
-    return store(then.union(moved), "roots")
+    moved = balanced_join(first, onward, ["root"], "left")
+    return store(then.union(moved.select("node", F.coalesce("next", "root"))), "roots")
 
 
 def _by_document(roots: DataFrame) -> DataFrame:
