@@ -39,9 +39,8 @@ _LONGEST_LENGTH_CLASS = 9
 def train_labeller(
     pages: DataFrame, sample_pages: int = 300, updates: int = 500, seed: int = 0
 ) -> BiLstm:
-    """Train on at most ``sample_pages`` rows of ``html``, drawn by a seeded hash from all."""
-    draw = F.xxhash64(F.lit(seed), "html")
-    sample = pages.select(_html()).where(F.length("html") > 0).orderBy(draw).limit(sample_pages)
+    """Train on at most ``sample_pages`` pages, drawn from all by a seeded hash."""
+    sample = _sample(pages, sample_pages, seed)
     excerpts = map_batches(sample, _excerpts, "leaves binary").toArrow()["leaves"].to_pylist()
     real = list(filter(None, map(pickle.loads, excerpts)))
     texts = [leaf.text for page in real for leaf in page if not leaf.link_share]
@@ -102,6 +101,13 @@ def features(page: Sequence[Leaf]) -> Items:
     return Items(Bags(mark_slots, _sizes(marks)), Bags(word_slots, _sizes(words)))
 
 
+def _sample(pages: DataFrame, size: int, seed: int) -> DataFrame:
+    """The pages with the least draws. Only about twice as many ever leave their tasks."""
+    filled = pages.select("page_id", _html()).where(F.length("html") > 0)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "page_id", "html"), 1) / 2.0**63
+    return filled.where(draw * filled.count() < 2 * size).orderBy(draw).limit(size)
+
+
 def _html() -> Column:
     return F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("html")
 
