@@ -7,7 +7,7 @@ import pytest
 
 from millrace.llm import exact_dedup
 from tests.llm.samples import ODD_ROWS, by_id, prose
-from tests.support import rows_of
+from tests.support import largest_task_share, rows_of, settings
 
 
 def expected_groups(rows) -> list[tuple]:
@@ -38,6 +38,14 @@ def test_the_last_of_many_copies_stays_with_all_its_columns(documents):
     assert kept.columns == rows.columns
 
 
+def test_the_blocks_of_a_hot_text_are_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "store", lambda rows, label: rows)
+    rows = spark.range(9000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        names = exact_dedup._named(rows, lambda some: exact_dedup._blocks(some, 8))
+        assert largest_task_share(names) < 0.2
+
+
 def test_a_block_needs_a_size(documents):
     with pytest.raises(ValueError, match="block"):
         exact_dedup.duplicate_groups(documents([]), block_bytes=0)
