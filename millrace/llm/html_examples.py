@@ -84,7 +84,8 @@ class _Layout:
     def __init__(self, texts: Sequence[str], seed: int) -> None:
         self._texts, self._random = texts, random.Random(seed)
         self._style = self._pick(["tags", "names", "names", "either", "either", *_UNMARKED_STYLES])
-        self._paragraph = self._pick(["<p>{}</p>"] * 4 + ["<p>{}", "<div>{}</div>", "{}<br>"])
+        others = ["<p>{}", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"]
+        self._paragraph = self._pick(["<p>{}</p>"] * 4 + others)
 
     def page(self) -> str:
         before = self._parts(["header", "menu", "menu", "notice", "advert", "sidebar", "form"], 4)
@@ -106,9 +107,9 @@ class _Layout:
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._element(body, ["section"], _ARTICLE_NAMES + _NEUTRAL_NAMES)
-        title = f"<h1>{self._main(10)}</h1>" if self._chance(0.8) else ""
-        if self._style == "tags" and self._chance(0.2):
-            title = f"<header>{title}</header>"
+        title = self._pick(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", ""]).format(self._main(10))
+        if self._style in ("tags", "either") and self._chance(0.25):
+            title = self._element(title, ["header"], ["entry-header", "title"])
         if self._style == "loose":
             return title + body
         return self._element(title + body, _ARTICLE_TAGS, _ARTICLE_NAMES + _NEUTRAL_NAMES[:3])
@@ -123,6 +124,7 @@ class _Layout:
         shapes = [
             "<h2>{0}</h2>",
             "<h3>{0}</h3>",
+            "<h2><a href=x>{0}</a></h2>",
             "<blockquote>{1}</blockquote>",
             "<blockquote><p>{1}</p></blockquote>",
             "<pre><code>{1}</code></pre>",
@@ -156,6 +158,8 @@ class _Layout:
             text=self._text(),
             other=self._text(),
         )
+        if kind == "comments":
+            content *= self._pick([1, 1, 2, 5])
         tags, names = map(str.split, _BOILERPLATE[kind]) if is_marked else ([], _NEUTRAL_NAMES)
         return self._element(content, tags, names)
 
