@@ -52,8 +52,12 @@ _OWN_SHAPES = {
     ],
 }
 
-_BOILERPLATE_TAGS = {tag for tags, _ in _BOILERPLATE.values() for tag in tags.split()}
-_BOILERPLATE_NAMES = {f".{name}" for _, names in _BOILERPLATE.values() for name in names.split()}
+# The kind that each of those tags and names hints at, as they appear in a tag path.
+KIND_OF_MARK = {
+    mark: kind
+    for kind, (tags, names) in _BOILERPLATE.items()
+    for mark in [*tags.split(), *(f".{name}" for name in names.split())]
+}
 # A character for private use, which tags main text on its way through the parser.
 _MAIN_MARK = "\ue000"
 
@@ -63,7 +67,7 @@ def landmark_labels(page: Sequence[Leaf]) -> list[int]:
     has_article = any(leaf.path.intersection(_ARTICLE_TAGS) for leaf in page)
 
     def label(leaf: Leaf) -> int:
-        is_marked = bool(leaf.path & _BOILERPLATE_TAGS or leaf.path & _BOILERPLATE_NAMES)
+        is_marked = not leaf.path.isdisjoint(KIND_OF_MARK)
         if leaf.path.intersection(_ARTICLE_TAGS):
             return UNKNOWN if is_marked or leaf.link_share > 0.5 else MAIN
         return BOILERPLATE if is_marked and has_article else UNKNOWN

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm import html_examples
 from millrace.llm.bilstm import SLOTS, Bags, BiLstm, Items
 from millrace.llm.hashing import word_hashes
+from millrace.llm.html_examples import KIND_OF_MARK, composed_page, landmark_labels
 from millrace.llm.html_leaves import Leaf, leaves
 from millrace.llm.tasks import Batches, map_batches, sized_batches
 
@@ -44,9 +44,9 @@ def train_labeller(
     excerpts = map_batches(sample, _excerpts, "leaves binary").toArrow()["leaves"].to_pylist()
     real = list(filter(None, map(pickle.loads, excerpts)))
     texts = [leaf.text for page in real for leaf in page if not leaf.link_share]
-    examples = [(page, html_examples.landmark_labels(page)) for page in real]
+    examples = [(page, landmark_labels(page)) for page in real]
     layouts = range(seed, seed + _LAYOUTS_PER_UPDATE * updates)
-    examples += [html_examples.composed_page(texts, layout) for layout in layouts]
+    examples += [composed_page(texts, layout) for layout in layouts]
     labeller = BiLstm(seed=seed)
     labeller.fit([(features(page), labels) for page, labels in examples], updates, seed=seed)
     return labeller
@@ -138,8 +138,14 @@ def _sizes(bags: Sequence[Sequence]) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def _path_slots(path: frozenset[str], everywhere: frozenset[str]) -> tuple[int, ...]:
-    """A mark that the whole page bears tells its parts no more apart, and so is another feature."""
-    return tuple(sorted(_slot(f"page {mark}" if mark in everywhere else mark) for mark in path))
+    """The marks of a tag path, and the kinds that they hint at, by which rare names share lessons.
+
+    A mark that the whole page bears tells its parts no more apart, and so is another feature.
+    """
+    own = path - everywhere
+    kinds = {f"kind={KIND_OF_MARK[mark]}" for mark in own.intersection(KIND_OF_MARK)}
+    marks = [*own, *kinds, f"hints={bool(kinds)}", *(f"page {mark}" for mark in everywhere)]
+    return tuple(sorted(map(_slot, marks)))
 
 
 @lru_cache(maxsize=4096)
