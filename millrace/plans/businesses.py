@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from millrace.functions.json_values import json_number, json_string
 from millrace.operators.json_objects import with_json_object
 from millrace.operators.json_schema import infer_schema, member_types
-from millrace.operators.ranking import latest_per_key
 from millrace.reporting import Report, Tally, report
 from millrace.sources import filesystem
 from millrace.sources.tables import as_table
