@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 # Elements of the HTML standard: those that break the line, those without content, and those whose
 # content is not text to be read.
@@ -28,6 +29,16 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _WHOLE_PAGE = frozenset(["html", "head", "body"])
+
+# Elements whose content is not markup, then tags, comments and declarations. Any may be cut off.
+_MARKUP = re.compile(
+    r"""<(?:(script|style|textarea|title)(?=[\s>])(?![^>]*/>).*?(?:</\1\b[^>]*+>?|\Z)
+        |(/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+        |!(?=--).*?(?:-->|\Z)
+        |[!?/][^>]*+>?)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -62,62 +73,65 @@ class _Element:
     depth: int
 
 
+class _Tag(NamedTuple):
+    name: str
+    opens: bool
+    closes: bool
+    marks: frozenset[str]
+    is_unread: bool
+
+
 def leaves(html: str) -> list[Leaf]:
     """Parse a page, however broken its markup, and decode its character references."""
-    parser = _LeafParser()
-    parser.feed(html.removeprefix("\ufeff"))
-    parser.close()
-    return parser.leaves
+    return _Reader().read(html.removeprefix("\ufeff"))
+
 
+class _Reader:
+    """Follows a page's open elements, and gathers its runs of text into leaves."""
 
-class _LeafParser(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
-        self.leaves: list[Leaf] = []
+        self._leaves: list[Leaf] = []
         self._open = [_Element("body", frozenset(), False, "body", 0, 0, 0)]
         self._open_tags = Counter()
         self._blocks = 0
         self._common_depth = 0
         self._runs: list[tuple[str, _Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._break_line()
-            while (inner := self._open[-1].block_tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
+    def read(self, html: str) -> list[Leaf]:
+        parts = _MARKUP.split(html)
+        for text, source in zip(parts[::3], [*parts[2::3], None]):
+            if text and not self._open[-1].is_unread:
+                self._runs.append((unescape(text), self._open[-1]))
+            if source:
+                tag = _tag(source)
+                if tag.name in _BLOCKS:
+                    self._break_line()
+                if tag.opens:
+                    self._start(tag)
+                if tag.closes and self._open_tags[tag.name]:
+                    self._close(tag.name)
+        self._end_leaf()
+        return self._leaves
+
+    def _start(self, tag: _Tag) -> None:
+        name = tag.name
+        if name in _BLOCKS:
+            ended = _IMPLIED_ENDS.get(name, ())
+            while (inner := self._open[-1].block_tag) == "p" or inner in ended:
                 self._close(inner)
-        if tag in _VOID or tag in _WHOLE_PAGE:
+        if name in _VOID or name in _WHOLE_PAGE:
             return
         parent = self._open[-1]
-        marks, is_hidden = _marks(tag, tuple(attrs))
-        if tag in _BLOCKS:
+        if name in _BLOCKS:
             self._blocks += 1
-            place = tag, self._blocks, parent.block, parent.depth + 1
+            place = name, self._blocks, parent.block, parent.depth + 1
         else:
             # No block within an unread element ends a paragraph around that element.
-            block_tag = tag if tag in _UNREAD else parent.block_tag
+            block_tag = name if name in _UNREAD else parent.block_tag
             place = block_tag, parent.block, parent.container, parent.depth
-        is_unread = parent.is_unread or is_hidden or tag in _UNREAD
-        path = parent.path if marks <= parent.path else parent.path | marks
-        self._open.append(_Element(tag, path, is_unread, *place))
-        self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._break_line()
-        if self._open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._runs.append((data, self._open[-1]))
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        # Browsers take "<![...>" for a comment; some versions of the base class raise an error.
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_leaf()
+        path = _longer_path(parent.path, tag.marks)
+        self._open.append(_Element(name, path, parent.is_unread or tag.is_unread, *place))
+        self._open_tags[name] += 1
 
     def _break_line(self) -> None:
         if self._runs and not self._open[-1].is_unread:
@@ -131,7 +145,7 @@ class _LeafParser(HTMLParser):
             linked = sum([size for size, (_, at) in zip(sizes, runs) if "a" in at.path])
             _, at = runs[sizes.index(max(sizes))]
             place = at.block_tag, at.container, at.depth, self._common_depth
-            self.leaves.append(Leaf(text, at.path, *place, linked / sum(sizes)))
+            self._leaves.append(Leaf(text, at.path, *place, linked / sum(sizes)))
             self._common_depth = at.depth
 
     def _close(self, tag: str) -> None:
@@ -146,9 +160,19 @@ class _LeafParser(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _marks(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[frozenset[str], bool]:
-    """What an element adds to the tag path, and whether it is hidden."""
-    values = dict(attrs)
-    names = " ".join(values.get(name) or "" for name in _NAMING_ATTRIBUTES)
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
-    return frozenset([tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names))]), is_hidden
+def _tag(source: str) -> _Tag:
+    """Read what stands between a tag's angle brackets."""
+    (name, _), *attributes = _ATTRIBUTE.findall(source)
+    name, values = name.lower(), {key.lower(): value for key, value in attributes}
+    names = " ".join([values[key] for key in _NAMING_ATTRIBUTES if key in values])
+    marks = frozenset([name, *[f".{part.lower()}" for part in _NAME_PART.findall(names)]])
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    # A slash at the end closes the element, unless it belongs to a value without quotes.
+    is_empty = source.endswith("/") and not (attributes and attributes[-1][1].endswith("/"))
+    is_end = source.startswith("/")
+    return _Tag(name, not is_end, is_end or is_empty, marks, is_hidden or name in _UNREAD)
+
+
+@lru_cache(maxsize=4096)
+def _longer_path(path: frozenset[str], marks: frozenset[str]) -> frozenset[str]:
+    return path | marks

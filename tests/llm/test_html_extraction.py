@@ -45,6 +45,12 @@ def test_leaves_are_the_visible_blocks_with_decoded_text():
     assert page[2].path == {"ul", ".main", ".menu", "li", "a"} and page[2].link_share == 1
 
 
+@pytest.mark.parametrize("cut", ["<a href='", "<!-- x", "<script>y", "<", "</"])
+def test_markup_may_be_cut_off_anywhere(cut):
+    page = leaves(f"""<P title="a > b"><A HREF=/x/>one</A><svg/><!--><br/>two {cut * 50_000}""")
+    assert [leaf.text.rstrip("< ") for leaf in page] == ["one", "two"] and page[0].link_share == 1
+
+
 def test_gradients_match_finite_differences():
     pages, labels = zip(*(html_examples.composed_page([FIRST, SECOND], seed) for seed in range(3)))
     sequences, labels, network = list(map(features, pages)), np.concatenate(labels), BiLstm()
