@@ -10,9 +10,9 @@ import zstandard
 
 from millrace.llm.tasks import run_starts
 
-SCHEMA = "address long, places binary, prints binary"
+SCHEMA = "address int, places binary, prints binary"
 
-_ARROW_SCHEMA = pa.schema({"address": pa.int64(), "places": pa.binary(), "prints": pa.binary()})
+_ARROW_SCHEMA = pa.schema({"address": pa.int32(), "places": pa.binary(), "prints": pa.binary()})
 
 
 def wrap(

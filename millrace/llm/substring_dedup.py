@@ -7,7 +7,7 @@ length, until no candidates survive or the wanted length is reached.
 The texts are shuffled once, into buckets. On each level a task first settles the repeats within
 its own batch, and sends on one occurrence per distinct window, however common that is. Windows are
 compared by fingerprint: of 32 bits where a chance match only keeps a candidate for longer, and of
-64 bits where words are removed, each among the few million windows that another hash sends to the
+64 bits where words are removed, each among the few million windows that other hash bits send to the
 same place.
 
 Words are runs of characters between ASCII white space, and a null text has none. Rows without an id
@@ -28,7 +28,14 @@ from millrace.llm import parcels
 from millrace.llm.corpus import as_bytes, one_row_per_id, total_bytes
 from millrace.llm.hashing import scramble, window_hashes, word_hashes
 from millrace.llm.scratch import store, store_bucketed
-from millrace.llm.tasks import Batches, map_batches, map_groups, ranges, run_starts, sized_batches
+from millrace.llm.tasks import (
+    Batches,
+    map_batches,
+    map_numbered_groups,
+    ranges,
+    run_starts,
+    sized_batches,
+)
 
 _SPANS = "array<struct<start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -105,17 +112,18 @@ def _long_enough(found: DataFrame, length: int) -> DataFrame:
 def _search(candidates: DataFrame, length: int, addresses: int, decisive: bool) -> DataFrame:
     """Find the windows that repeat or, on the ``decisive`` level, that an earlier document has."""
     level = {"addresses": addresses, "decisive": decisive}
-    sent = map_batches(candidates, partial(_send, length=length, **level), parcels.SCHEMA)
-    hits = map_groups(sent, ["address"], partial(_compare, **level), parcels.SCHEMA)
-    gather = partial(_gather, length=length)
-    return store(map_groups(hits, ["address"], gather, f"doc_id long, stretches {_SPANS}"), "level")
+    send, compare = partial(_send, length=length, **level), partial(_compare, **level)
+    sent = map_batches(candidates, send, parcels.SCHEMA)
+    hits = map_numbered_groups(sent, "address", addresses, compare, parcels.SCHEMA)
+    gather, schema = partial(_gather, length=length), f"doc_id long, stretches {_SPANS}"
+    return store(map_numbered_groups(hits, "address", addresses, gather, schema), "level")
 
 
 def _send(batches: Batches, length: int, addresses: int, decisive: bool) -> Batches:
     for batch in sized_batches(batches, "text", _BATCH_BYTES):
         hashes, places, doc_ids, starts = _candidate_windows(batch.sort_by("doc_id"), length)
         prints = window_hashes(hashes, length)[places]
-        routes = window_hashes(scramble(hashes), length)[places]
+        routes = window_hashes(scramble(hashes), length)[places] if decisive else prints >> 32
         hit, first = _matches(prints, doc_ids, decisive)
         yield _home(doc_ids[hit], starts[hit], addresses)
         prints = prints[first].astype(_print_type(decisive))

@@ -35,6 +35,14 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
+def map_numbered_groups(
+    rows: DataFrame, key: str, count: int, work: Callable[[pa.Table], pa.Table], schema: Schema
+) -> DataFrame:
+    """Like :func:`map_groups` for ``count`` groups numbered from 0; each task gets equally many."""
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return map_groups(rows.repartitionById(tasks, key), [key], work, schema)
+
+
 def sized_batches(
     batches: Batches, column: str, size: int, row_size: int = 1
 ) -> Iterator[pa.RecordBatch]:
