@@ -14,18 +14,22 @@ from millrace.workspace import new_folder
 
 def replay_deliveries(
     history: DataFrame, column: str, start: Callable[[DataFrame], StreamingQuery | DataFrame]
-) -> None:
+) -> list[int]:
     """Feed rows to a job one whole delivery at a time, by rising value of an integer column.
 
     ``start`` starts the job on the stream that it is given, or runs it to its end. It is called
-    anew for each delivery, so the job resumes from its progress folder each time.
+    anew for each delivery, so the job resumes from its progress folder each time. Returns the
+    deliveries in the order in which they were fed.
     """
     spark = history.sparkSession
     folder = new_folder(spark, "replay")
     stream = file_stream(spark).schema(history.schema).parquet(f"{folder}/inbox/*")
-    for _ in _deliver(history, column, folder):
+    fed = []
+    for delivery in _deliver(history, column, folder):
         if isinstance(run := start(stream), StreamingQuery):
             run.awaitTermination()
+        fed.append(delivery)
+    return fed
 
 
 def _deliver(history: DataFrame, column: str, folder: str) -> Iterator[int]:
