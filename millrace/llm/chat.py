@@ -7,8 +7,9 @@ Everything is done with Spark's own functions, and the turns are shuffled once.
 Turns are ordered by ``turn``, with nulls last and ties by speaker and text. A repeated row counts
 once, a null text is empty, and rows with a null ``conv_id`` form one dialogue. System turns and
 turns without a speaker are only context, so a dialogue with no others gives no example, like an
-empty table. A very long dialogue is cut into parts, so that no task has to hold all of it; each
-part is rendered for those who speak in it. Further columns are ignored, whatever their names.
+empty table. A very long dialogue is cut into parts, so that no task has to hold all of it. Every
+participant gets every part, also one in which they are silent, so their parts in order make up the
+whole dialogue. Further columns are ignored, whatever their names.
 """
 
 from dataclasses import dataclass
@@ -48,6 +49,9 @@ def rotate_perspectives(
     (role, name, content), their rendered ``text``, and ``loss_mask``. The mask lists the spans of
     the text, from ``start`` to before ``end`` in code points from 0, that hold an assistant's
     message and its end-of-turn mark. It comes from lengths, so no content can mislead it.
+
+    A part holds at most ``turns_per_part`` turns. Its mask counts from the start of its own text,
+    and is empty if the assistant says nothing in it.
     """
     if turns_per_part < 1:
         raise ValueError("A part must hold at least one turn.")
@@ -58,13 +62,7 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         text_or_empty().alias("text"),
     )
-    dialogues = (
-        _in_parts(rows, turns_per_part)
-        .groupBy("key", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns"))
-    )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
-    views = dialogues.withColumn("assistant", F.explode(participants)).select(
+    views = _parts_per_participant(rows, turns_per_part, system_speaker).select(
         F.col("key.value").alias("conv_id"),
         "part",
         "assistant",
@@ -76,18 +74,38 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Number the parts of ``size`` turns. Only dialogues longer than that are sorted for it."""
+def _parts_per_participant(rows: DataFrame, size: int, system_speaker: str) -> DataFrame:
+    """The ``turns`` of each ``part``, once for every participant of its dialogue as ``assistant``.
+
+    Only dialogues of more than ``size`` turns are sorted and joined for it.
+    """
     long_keys = store(rows.groupBy("key").count().where(F.col("count") > size), "long-dialogues")
     if long_keys.isEmpty():
-        return rows.withColumn("part", F.lit(0).cast("long"))
+        return _in_one_part(rows, system_speaker)
     marked = balanced_join(rows, long_keys, ["key"], "left")
-    short = marked.where(F.col("count").isNull()).select(*rows.columns, F.lit(0).alias("part"))
-    long = marked.where(F.col("count").isNotNull()).select(*rows.columns).distinct()
-    numbered = with_dense_ids(long, "number", ["key", *_TURN_ORDER])
+    short = marked.where(F.col("count").isNull()).select(*rows.columns)
+    long = marked.where(F.col("count").isNotNull()).select(*rows.columns)
+    return _in_one_part(short, system_speaker).unionByName(_in_parts(long, size, system_speaker))
+
+
+def _in_one_part(rows: DataFrame, system_speaker: str) -> DataFrame:
+    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
+    return _gathered(rows, F.lit(0).cast("long")).withColumn("assistant", F.explode(participants))
+
+
+def _in_parts(rows: DataFrame, size: int, system_speaker: str) -> DataFrame:
+    numbered = with_dense_ids(rows.distinct(), "number", ["key", *_TURN_ORDER])
     firsts = store(numbered.groupBy("key").agg(F.min("number").alias("first")), "first-turns")
     part = F.floor((F.col("number") - F.col("first")) / size)
-    return short.union(balanced_join(numbered, firsts, ["key"]).select(*rows.columns, part))
+    parts = _gathered(balanced_join(numbered, firsts, ["key"]), part)
+    speakers = numbered.select("key", F.col("speaker").alias("assistant")).distinct()
+    participants = store(speakers.where(F.col("assistant") != system_speaker), "participants")
+    return balanced_join(parts, participants, ["key"], key_source=numbered)
+
+
+def _gathered(rows: DataFrame, part: Column) -> DataFrame:
+    turns = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
+    return rows.withColumn("part", part).groupBy("key", "part").agg(turns.alias("turns"))
 
 
 def _message(turn: Column, system_speaker: str) -> Column:

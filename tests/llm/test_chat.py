@@ -59,3 +59,24 @@ def test_a_long_dialogue_comes_in_parts_that_lose_no_turn(rotated, no_broadcast)
     assert {part for conv_id, part, _ in examples if conv_id is None} == set(range(9))
     masked = [span for _, spans in examples.values() for span in spans]
     assert sorted(masked) == sorted(f"{text}$" for *_, text in rows)
+
+
+def test_the_parts_of_each_participant_make_up_the_uncut_dialogue(rotated, no_broadcast):
+    rows = [(None, n, "abc"[n // 100 % 3], f"{n:03}") for n in range(900)]
+    speakers = ["system"] * 100 + ["d"] * 100 + [None] * 100 + ["e"]
+    rows += [(1, n, who, f"{n:03}") for n, who in enumerate(speakers)]
+    rows += [(2, 0, "a", "short"), *((3, n, "system", "alone") for n in range(101))]
+    in_parts, joined = rotated(rows + rows[:50], turns_per_part=100), {}
+    for conv_id, part, who in sorted(in_parts, key=lambda example: example[1]):
+        text, spans = joined.get((conv_id, 0, who), ("", []))
+        more_text, more_spans = in_parts[conv_id, part, who]
+        assert more_text.count("|") <= 100
+        joined[conv_id, 0, who] = (text + more_text, spans + more_spans)
+    assert joined == rotated(rows, turns_per_part=len(rows))
+
+
+def test_a_late_speaker_gets_all_that_was_said_before(rotated):
+    rows = [(1, 0, "system", "Be kind"), *((1, n, "al", "Hi") for n in range(1, 512))]
+    examples = rotated([*rows, (1, 512, "bo", "Yo")])
+    assert examples[1, 0, "bo"] == ("<system>Be kind$|" + "<user:al>Hi$|" * 511, [])
+    assert examples[1, 1, "bo"] == ("<assistant>Yo$|", ["Yo$"])
