@@ -30,19 +30,16 @@ from millrace.llm.tasks import Batches, map_batches, sized_batches
 
 _BATCH_BYTES = 1 << 20
 _LAYOUTS_PER_UPDATE = 5
-# Training takes this many leaves from each end of a sampled page, and this much of each leaf.
-_SAMPLED_LEAVES = 24
-_SAMPLED_CHARACTERS = 600
 _LONGEST_LENGTH_CLASS = 9
 
 
 def train_labeller(
     pages: DataFrame, sample_pages: int = 300, updates: int = 500, seed: int = 0
 ) -> BiLstm:
-    """Train on at most ``sample_pages`` pages, drawn from all by a seeded hash."""
+    """Train on at most ``sample_pages`` whole pages, drawn from all by a seeded hash."""
     sample = _sample(pages, sample_pages, seed)
-    excerpts = map_batches(sample, _excerpts, "leaves binary").toArrow()["leaves"].to_pylist()
-    real = list(filter(None, map(pickle.loads, excerpts)))
+    parsed = map_batches(sample, _parsed, "leaves binary").toArrow()["leaves"].to_pylist()
+    real = list(filter(None, map(pickle.loads, parsed)))
     texts = [leaf.text for page in real for leaf in page if not leaf.link_share]
     examples = [(page, landmark_labels(page)) for page in real]
     layouts = range(seed, seed + _LAYOUTS_PER_UPDATE * updates)
@@ -116,13 +113,9 @@ def _decoded(batch: pa.RecordBatch) -> list[str]:
     return [html.decode(errors="replace") for html in batch["html"].to_pylist()]
 
 
-def _excerpts(batches: Batches) -> Batches:
+def _parsed(batches: Batches) -> Batches:
     for batch in sized_batches(batches, "html", _BATCH_BYTES):
-        pages = list(map(leaves, _decoded(batch)))
-        for page in pages:
-            del page[_SAMPLED_LEAVES:-_SAMPLED_LEAVES]
-            for leaf in page:
-                leaf.text = leaf.text[-_SAMPLED_CHARACTERS:]
+        pages = map(leaves, _decoded(batch))
         yield pa.record_batch({"leaves": list(map(pickle.dumps, pages))})
 
 

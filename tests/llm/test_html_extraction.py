@@ -1,5 +1,7 @@
 """Parsing, the network and extraction from unseen layouts. All pages are made up for the tests."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -68,6 +70,17 @@ def test_gradients_match_finite_differences():
         network.weights[name][rows] -= step
 
 
+def test_training_sees_every_block_of_a_sampled_page_in_full(documents):
+    lengths = [5] * 50 + [400] + [5] * 50 + [300]
+    html = "<article>" + "".join(f"<p>{prose(n, length)}" for n, length in enumerate(lengths))
+    pages = documents([(1, "u", html)], "page_id long, url string, html string")
+    with patch.object(BiLstm, "fit") as fit:
+        html_extraction.train_labeller(pages, updates=1)
+    items, labels = fit.call_args.args[0][0]
+    assert items.words.sizes.tolist() == lengths
+    assert labels == [html_examples.MAIN] * len(lengths)
+
+
 def test_a_block_is_judged_by_what_stands_before_and_after_it(labeller):
     def middle(before: str, after: str) -> float:
         page = leaves(f"<{before}>x</{before}><div>{FIRST}</div><{after}>x</{after}>")
