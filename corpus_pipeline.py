@@ -2,8 +2,8 @@
 
 Every stage takes the documents that the one before it kept. All but the last return the columns
 that they were given, and the last returns one row per sequence, as ``packing.pack`` describes.
-Odd rows fare as each operator says: null and empty texts fail the quality rules, and of rows that
-share an id one passes the removal of exact duplicates, which rows without an id do not.
+Odd rows fare as each operator says: null and empty texts fail the quality rules, and no stage drops
+a row for lacking or sharing an id.
 """
 
 from pyspark.sql import DataFrame, SparkSession

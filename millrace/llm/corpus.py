@@ -34,20 +34,6 @@ def total_bytes(documents: DataFrame) -> int:
     return documents.agg(size).first()[0] or 0
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """The documents that an id can name.
-
-    Rows without an id are left out, and of rows that share an id the one with the greatest text
-    stays. Only the ids are shuffled unless one of them does repeat.
-    """
-    named = documents.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return named
-    row = F.struct("*")
-    winner = F.max_by(row, F.struct(text_or_empty(), F.to_json(row)))
-    return named.groupBy("doc_id").agg(winner.alias("row")).select("row.*")
-
-
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among those of ``unwanted``, which has each once.
 

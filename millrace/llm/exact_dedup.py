@@ -5,10 +5,9 @@ integer name. Adjacent pairs of names are then named in the same way, level by l
 document has one name (Karp, Miller and Rosenberg, 1972). Two documents end with the same level
 and name exactly if their texts are equal. The texts are shuffled once; after that only names move.
 
-Texts are equal if they are identical after lower-casing A to Z, and null counts as empty. Rows
-without an id are left out, and rows that share an id are one document: the one with the greatest
-text. A long text only takes more levels, and no rows give no rows. Further columns may have any
-names.
+Texts are equal if they are identical after lower-casing A to Z, and null counts as empty. Every
+row is compared and counted, also one whose id is null or repeated. A long text only takes more
+levels, and no rows give no rows. Further columns may have any names.
 """
 
 import string
@@ -18,7 +17,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import one_row_per_id, text_or_empty, without_ids
+from millrace.llm.corpus import text_or_empty
+from millrace.llm.row_keys import KeyedRows
 from millrace.llm.scratch import store
 from millrace.operators.joins import balanced_join
 
@@ -34,16 +34,27 @@ def normalized_text() -> Column:
     return F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def duplicate_groups(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
-    """Give each id its ``keep_id``, the greatest with that text, ``group_size`` and ``kept``."""
-    return _groups(one_row_per_id(documents.select("doc_id", "text")), block_bytes)
+def duplicate_groups(
+    documents: DataFrame, block_bytes: int = 1024, with_digest: bool = False
+) -> DataFrame:
+    """Give each row its ``keep_id``, the greatest id with that text, ``group_size`` and ``kept``.
+
+    Exactly one row of each text is kept, and ``keep_id`` is null only if none of them has an id.
+    ``with_digest`` adds ``text_sha256``, of the text as it was compared.
+    """
+    rows = KeyedRows(documents.select("doc_id", "text"), unnamed_first=True)
+    groups = _groups(rows.texts, block_bytes)
+    if with_digest:
+        digest = F.sha2(normalized_text(), 256).alias("text_sha256")
+        groups = groups.join(rows.texts.select("doc_id", digest), "doc_id")
+    return rows.with_ids(groups, leader="keep_id")
 
 
 def drop_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
-    """Keep, with all its columns, the document with the greatest id of each text."""
-    documents = one_row_per_id(documents)
-    dropped = _groups(documents, block_bytes).where(~F.col("kept")).select("doc_id")
-    return without_ids(documents, store(dropped, "copies"))
+    """Keep, with all its columns, one row of each text: that with the greatest id, if any."""
+    rows = KeyedRows(documents, unnamed_first=True)
+    dropped = _groups(rows.texts, block_bytes).where(~F.col("kept")).select("doc_id")
+    return rows.without(store(dropped, "copies"))
 
 
 def _groups(documents: DataFrame, block_bytes: int) -> DataFrame:

@@ -14,9 +14,8 @@ and no bucket is capped:
 All texts are shuffled once, to pick out those that share a bucket; only these move again.
 
 A text shorter than a shingle is only similar to the same words; null and empty texts form one
-class. Rows without an id are left out, and rows that share an id are one document: the one with the
-greatest text. Long texts are read whole, and no rows give no rows. Further columns may have any
-names.
+class. Every row is compared, also one whose id is null or repeated. Long texts are read whole, and
+no rows give no rows. Further columns may have any names.
 """
 
 from collections.abc import Callable
@@ -27,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import near_meetings
-from millrace.llm.corpus import as_bytes, one_row_per_id, without_ids
+from millrace.llm.corpus import as_bytes, without_ids
 from millrace.llm.near_meetings import Similarity
+from millrace.llm.row_keys import KeyedRows
 from millrace.llm.scratch import store, store_bucketed
 from millrace.llm.tasks import Schema, map_batches, map_groups
 from millrace.operators.components import connected_components
@@ -44,16 +44,22 @@ _BYTES_PER_SEAT = 16 << 10
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """Give each id its ``class_id``, the least id in its class, and whether it is ``kept``."""
-    texts = as_bytes(one_row_per_id(documents))
+    """Give each row its ``class_id``, the least id in its class, and whether it is ``kept``.
+
+    Exactly one row of each class is kept. As ``class_id`` is that row's id, it is null for a class
+    without ids, and the same for classes whose kept rows share an id.
+    """
+    rows = KeyedRows(documents.select(F.col("doc_id").cast("long"), "text"))
+    texts = as_bytes(rows.texts)
     classes = _with_classes(texts.select("doc_id"), _roots(texts, similarity))
-    return classes.withColumn("kept", F.col("class_id") == F.col("doc_id"))
+    judged = classes.withColumn("kept", F.col("class_id") == F.col("doc_id"))
+    return rows.with_ids(judged, leader="class_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each class."""
-    documents = one_row_per_id(documents)
-    return without_ids(documents, _by_document(_roots(as_bytes(documents), similarity)))
+    rows = KeyedRows(documents)
+    return rows.without(_by_document(_roots(as_bytes(rows.texts), similarity)))
 
 
 def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -18,7 +18,7 @@ from millrace.llm import (
     substring_dedup,
     token_store,
 )
-from millrace.llm.corpus import one_row_per_id, words
+from millrace.llm.corpus import words
 from millrace.llm.tasks import Batches, map_batches
 from millrace.llm.tokenizer import TOKEN
 from millrace.sources.tables import read_table
@@ -91,10 +91,7 @@ def mix_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document the copy of it that stays, and a digest of the text that was compared."""
-    documents = _documents(spark, sf_dir)
-    digest = F.sha2(exact_dedup.normalized_text(), 256).alias("text_sha256")
-    digests = one_row_per_id(documents).select("doc_id", digest)
-    return exact_dedup.duplicate_groups(documents).join(digests, "doc_id")
+    return exact_dedup.duplicate_groups(_documents(spark, sf_dir), with_digest=True)
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:

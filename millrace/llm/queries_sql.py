@@ -16,7 +16,8 @@ WITH texts AS (
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
-       doc_id = keep_id AS kept, sha256(text) AS text_sha256
+       row_number() OVER (PARTITION BY text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(text) AS text_sha256
 FROM texts
 WINDOW copies AS (PARTITION BY text)
 """

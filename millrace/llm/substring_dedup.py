@@ -10,9 +10,10 @@ compared by fingerprint: of 32 bits where a chance match only keeps a candidate
 64 bits where words are removed, each among the few million windows that other hash bits send to the
 same place.
 
-Words are runs of characters between ASCII white space, and a null text has none. Rows without an id
-are left out, and rows that share an id are one document: the one with the greatest text. Long texts
-are searched whole, and no rows give no rows. Further columns are ignored, whatever their names.
+Words are runs of characters between ASCII white space, and a null text has none. Every row is a
+document of its own: those without an id count as the latest, and those that share one are ordered
+as ``row_keys`` says. Long texts are searched whole, and no rows give no rows. Further columns are
+ignored, whatever their names.
 """
 
 import math
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import parcels
-from millrace.llm.corpus import as_bytes, one_row_per_id, total_bytes
+from millrace.llm.corpus import as_bytes, total_bytes
 from millrace.llm.hashing import scramble, window_hashes, word_hashes
+from millrace.llm.row_keys import KeyedRows
 from millrace.llm.scratch import store, store_bucketed
 from millrace.llm.tasks import (
     Batches,
@@ -45,14 +47,14 @@ _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, first_length: int = 13) -> DataFrame:
-    """Remove each word in a run of ``window`` words that a document with a smaller id also holds.
+    """Remove each word in a run of ``window`` words that an earlier document, by id, also holds.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of words (from ``start``,
     counted from 0, to before ``end``) and the remaining ``text`` with its own white space. Runs
     are judged on the input, and a repeat within one document is no reason for removal. Doubling
     stops at ``window``, because a longer repeat is covered by its windows of that length.
     """
-    texts = _bucketed_texts(documents)
+    rows, texts = _bucketed_texts(documents)
     found = dict(_levels(texts, first_length, window)).get(window)
     if found is None:
         marked = texts.withColumn("stretches", F.lit(None).cast(_SPANS))
@@ -60,7 +62,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, first_length: int = 1
         marked = texts.join(found.hint("shuffle_hash"), "doc_id", "left")
     schema = f"doc_id long, n_words long, n_removed long, removed {_SPANS}, text binary"
     cleaned = map_batches(marked, partial(_cut_batches, window=window), schema)
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+    return rows.with_ids(cleaned.withColumn("text", F.col("text").cast("string")))
 
 
 def repeated_stretches(documents: DataFrame, first_length: int = 13) -> DataFrame:
@@ -70,15 +72,17 @@ def repeated_stretches(documents: DataFrame, first_length: int = 13) -> DataFram
     window of that length also occurs elsewhere, in any document. As fingerprints are short here,
     about one window in 3,000 is listed by chance.
     """
+    rows, texts = _bucketed_texts(documents)
     levels = [
         found.select(F.lit(length).alias("length"), "doc_id", F.inline("stretches"))
-        for length, found in _levels(_bucketed_texts(documents), first_length, math.inf)
+        for length, found in _levels(texts, first_length, math.inf)
     ]
-    return reduce(DataFrame.union, levels)
+    return rows.with_ids(reduce(DataFrame.union, levels))
 
 
-def _bucketed_texts(documents: DataFrame) -> DataFrame:
-    return store_bucketed(as_bytes(one_row_per_id(documents)), "doc_id", "texts")
+def _bucketed_texts(documents: DataFrame) -> tuple[KeyedRows, DataFrame]:
+    rows = KeyedRows(documents.select(F.col("doc_id").cast("long"), "text"))
+    return rows, store_bucketed(as_bytes(rows.texts), "doc_id", "texts")
 
 
 def _levels(texts: DataFrame, first_length: int, window: float) -> Iterator[tuple[int, DataFrame]]:

@@ -1,6 +1,7 @@
 """Texts that are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from tests.odd_tables import ODD_TEXTS
 
@@ -40,6 +41,7 @@ ODD_ROWS = [
 ]
 
 
-def by_id(rows) -> dict[int, str]:
-    """The documents that ids name: none for a null id, and the greatest text for a repeated one."""
-    return dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
+def in_order(rows) -> list[tuple[int | None, str]]:
+    """All rows by id, null last, and then by the digest of their text, which is never null."""
+    texts = [(doc_id, text or "") for doc_id, text in rows]
+    return sorted(texts, key=lambda row: (row[0] is None, row[0], sha256(row[1].encode()).digest()))

@@ -6,15 +6,19 @@ from collections import defaultdict
 import pytest
 
 from millrace.llm import exact_dedup
-from tests.llm.samples import ODD_ROWS, by_id, prose
-from tests.support import largest_task_share, rows_of, settings
+from tests.llm.samples import ODD_ROWS, in_order, prose
+from tests.support import assert_same_rows, largest_task_share, rows_of, settings
 
 
 def expected_groups(rows) -> list[tuple]:
     groups = defaultdict(list)
-    for doc_id, text in by_id(rows).items():
+    for doc_id, text in in_order(rows):
         groups[text.encode().lower()].append(doc_id)
-    return sorted((n, max(ids), len(ids), n == max(ids)) for ids in groups.values() for n in ids)
+    expected = []
+    for ids in groups.values():
+        keep_id = max(set(ids) - {None}, default=None)
+        expected += [(n, keep_id, len(ids), at == ids.index(keep_id)) for at, n in enumerate(ids)]
+    return expected
 
 
 def test_texts_of_the_same_blocks_in_any_order_or_number_stay_apart(documents, no_broadcast):
@@ -22,13 +26,19 @@ def test_texts_of_the_same_blocks_in_any_order_or_number_stay_apart(documents, n
     texts = ["".join(draw.choices("aaaaaaAAbéÉ", k=draw.randrange(12))) for _ in range(900)]
     rows = list(enumerate(texts))
     groups = exact_dedup.duplicate_groups(documents(rows), block_bytes=3)
-    assert sorted(rows_of(groups)) == expected_groups(rows)
+    assert_same_rows(rows_of(groups), expected_groups(rows))
 
 
 def test_odd_rows(documents):
     rows = [*ODD_ROWS, (200, "x" * 39_999 + "y"), (201, "X" * 40_000)]
     groups = exact_dedup.duplicate_groups(documents(rows), block_bytes=20_000)
-    assert sorted(rows_of(groups)) == expected_groups(rows)
+    assert_same_rows(rows_of(groups), expected_groups(rows))
+
+
+def test_every_distinct_text_stays_once_whatever_its_id(documents):
+    distinct = [(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "e")]
+    kept = exact_dedup.drop_duplicates(documents([*distinct * 2, (None, "c"), (1, "e")]))
+    assert rows_of(kept) == rows_of(documents(distinct))
 
 
 def test_the_last_of_many_copies_stays_with_all_its_columns(documents):

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from millrace.llm import near_dedup, probminhash
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, by_id, made_up_words
-from tests.support import rows_of, values_of
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, in_order, made_up_words
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def plain_weights(text: str) -> dict:
@@ -30,14 +30,15 @@ def plain_similarity(x: dict, y: dict) -> float:
 
 
 def classes_of_all_pairs(rows) -> list[tuple]:
-    weights = {doc_id: plain_weights(text) for doc_id, text in by_id(rows).items()}
-    classes = {doc_id: doc_id for doc_id in weights}
+    ids, texts = zip(*in_order(rows))
+    weights = dict(enumerate(map(plain_weights, texts)))
+    classes = {n: n for n in weights}
     for one, other in combinations(weights, 2):
         low, high = sorted((classes[one], classes[other]))
         if low != high and not weights[one].keys().isdisjoint(weights[other].keys()):
             if plain_similarity(weights[one], weights[other]) >= 0.8 - 1e-9:
                 classes = {n: low if root == high else root for n, root in classes.items()}
-    return sorted((doc_id, root, doc_id == root) for doc_id, root in classes.items())
+    return [(ids[n], ids[root], n == root) for n, root in classes.items()]
 
 
 def edited(words: list[str], edits: int, draw: random.Random) -> list[str]:
@@ -82,5 +83,13 @@ def test_odd_rows_keep_one_document_of_each_class_with_all_its_columns(documents
     rows = [*ODD_ROWS, (200, "Another start. " + LONG_TEXT), (201, LONG_TEXT[:200_000])]
     kept = near_dedup.drop_near_duplicates(documents(rows))
     expected = [doc_id for doc_id, _, is_kept in classes_of_all_pairs(rows) if is_kept]
-    assert sorted(values_of(kept.select("doc_id"))) == expected
+    assert Counter(values_of(kept.select("doc_id"))) == Counter(expected)
     assert 200 not in expected and 201 in expected and kept.columns == documents(rows).columns
+
+
+def test_rows_that_lack_or_share_an_id_get_their_classes(documents, no_broadcast):
+    one, two, three = (" ".join(made_up_words(seed, 100)) for seed in range(3))
+    rows = [(None, one), (None, f"{one} end"), (1, two), (1, two), (1, three), (None, f"{two} end")]
+    rows += [(0, f"{three} end")]
+    classes = near_dedup.near_duplicate_classes(documents(rows))
+    assert_same_rows(rows_of(classes), classes_of_all_pairs(rows))

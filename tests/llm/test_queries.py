@@ -53,6 +53,13 @@ def test_query_matches_sql(spark, medium_tables, query):
     assert_matches_sql(query(spark, medium_tables), SQL_OF_QUERY[query], medium_tables)
 
 
+def test_exact_duplicates_match_sql_with_null_and_repeated_ids(spark, documents, at, no_broadcast):
+    rows = [(None, "a"), (None, "A"), (None, "b"), (1, "b"), (1, "c"), (2, None), (3, "")]
+    documents(rows + [(4, "d")] * 50).write.parquet(at("tables/documents.parquet"))
+    groups = queries.exact_duplicates(spark, at("tables"))
+    assert_matches_sql(groups, queries_sql.EXACT_DUPLICATES_SQL, at("tables"))
+
+
 @pytest.mark.parametrize("query", WITHOUT_PYTHON + WITH_PYTHON, ids=lambda query: query.__name__)
 def test_no_rows_give_no_rows(spark, no_rows, query):
     result = query(spark, no_rows)
@@ -103,4 +110,4 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, at):
     corpus.write.parquet(at("tables/documents.parquet"))
     pieces = corpus_pipeline.run(spark, at("tables")).select(F.inline("pieces"))
     copies = Counter(values_of(pieces.where("start = 0").select("doc_id")))
-    assert copies == {100: 1} | dict.fromkeys([102, *range(201, 260), 301, 2**63 - 1], 2)
+    assert copies == {100: 1, 102: 4} | dict.fromkeys([None, *range(201, 260), 301, 2**63 - 1], 2)

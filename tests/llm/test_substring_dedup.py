@@ -8,25 +8,25 @@ import pyarrow as pa
 import pytest
 
 from millrace.llm import parcels, substring_dedup
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, by_id, made_up_words
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, in_order, made_up_words
 from tests.support import plan_of, rows_of
 
 
 def cleaned_by_all_windows(rows, window: int) -> list[tuple]:
     seen, cleaned = set(), []
-    for doc_id, text in by_id(rows).items():
+    for doc_id, text in in_order(rows):
         words = text.encode().split()
         windows = [tuple(words[n : n + window]) for n in range(len(words) - window + 1)]
         gone = {n + k for n, each in enumerate(windows) if each in seen for k in range(window)}
         kept = [word for n, word in enumerate(words) if n not in gone]
         cleaned.append((doc_id, len(words), len(gone), kept))
         seen.update(windows)
-    return cleaned
+    return sorted(cleaned, key=repr)
 
 
 def cleaned_by_doubling(rows, **lengths) -> list[tuple]:
     result = rows_of(substring_dedup.remove_repeats(rows, **lengths).drop("removed"))
-    return sorted((*counts, text.encode().split()) for *counts, text in result)
+    return sorted(((*counts, text.encode().split()) for *counts, text in result), key=repr)
 
 
 @pytest.mark.parametrize(("first_length", "window"), [(1, 11), (3, 12), (9, 9)])
@@ -45,6 +45,14 @@ def test_odd_rows_and_passages_at_the_very_length(documents):
     assert cleaned_by_doubling(documents(rows)) == cleaned_by_all_windows(rows, 50)
 
 
+def test_rows_that_lack_or_share_an_id_are_searched_too(documents):
+    rows = documents([(1, "a b c"), (1, "x y z"), (2, "a b c d"), (None, "x y z w")])
+    cleaned = substring_dedup.remove_repeats(rows, window=3).select("doc_id", "text")
+    assert rows_of(cleaned) == [(1, "a b c"), (1, "x y z"), (2, "d"), (None, "w")]
+    stretches = substring_dedup.repeated_stretches(rows, first_length=3)
+    assert rows_of(stretches) == [(3, doc_id, 0, 3) for doc_id in (1, 1, 2, None)]
+
+
 def test_what_remains_keeps_its_white_space_and_the_texts_are_not_shuffled_again(documents):
     rows = documents([(1, "b c d"), (2, " a\n\nb  c d\te\n")])
     cleaned = substring_dedup.remove_repeats(rows, window=3).where("n_removed > 0")
